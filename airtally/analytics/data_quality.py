@@ -5,10 +5,10 @@ from pyspark.sql import DataFrame
 from airtally.functions.clock import MICROS_PER_HOUR, add_hours, micros_between
 from airtally.functions.sql import aggregate, derive, literal, one_row_each, project
 from airtally.operators.dedup import dedup_keep_last
-from airtally.operators.gaps import grid_extents, with_following_gap
+from airtally.operators.gaps import grid_extents, mark_gaps
 from airtally.operators.profile import describe_numeric, profile_schema
 from airtally.operators.ranges import PARTICLE_CHECK, failed_checks
-from airtally.operators.series import Series, first_after, last_before, max_before, total_before
+from airtally.operators.series import POSITION, Series, first_after, last_before, max_before
 from airtally.operators.spans import merge_spans
 from airtally.operators.standardize import coerce_numeric
 from airtally.schema import KEY, MEASURES, READING_COLUMNS
@@ -33,7 +33,7 @@ def null_counts(deduped: Series) -> DataFrame:
     last_known = {
         f"known_{name}": max_before(f"IF({name} IS NULL, NULL, position)") for name in MEASURES
     }
-    rows = deduped.scan(position=total_before("1")).scan(**last_known).rows
+    rows = deduped.scan(position=POSITION).scan(**last_known).rows
     runs = {
         f"run_{name}": f"max(IF({name} IS NULL, position - coalesce(known_{name}, -1), 0))"
         for name in MEASURES
@@ -90,7 +90,7 @@ def order_violations(readings: DataFrame) -> DataFrame:
 def gap_summary(timeline: Series) -> DataFrame:
     """Missing hours and outages of each incomplete city, to spot series that are mostly filler."""
     gaps = project(
-        with_following_gap(timeline).where("n_missing > 0"),
+        mark_gaps(timeline).rows.where("n_missing > 0"),
         "city",
         "n_missing",
         start_time="gap_start",
@@ -119,11 +119,11 @@ def stuck_sensor_runs(deduped: Series, min_readings: int = 6) -> DataFrame:
     """Runs of consecutive readings in which a measure repeats one value."""
     values = f"struct({', '.join(STICKY_MEASURES)})"
     rows = deduped.scan(
-        position=total_before("1"), earlier=last_before(values), later=first_after(values)
+        position=POSITION, earlier=last_before(values), later=first_after(values)
     )
     opens = {m: f"({m} = later.{m} AND NOT {m} <=> earlier.{m})" for m in STICKY_MEASURES}
     closes = {m: f"({m} = earlier.{m} AND NOT {m} <=> later.{m})" for m in STICKY_MEASURES}
-    edges = rows.transform(lambda frame: frame.where(" OR ".join([*opens.values(), *closes.values()])))
+    edges = rows.where(" OR ".join([*opens.values(), *closes.values()]))
     starts = {
         f"start_{m}": last_before(f"IF({opens[m]}, struct(position, timestamp), NULL)")
         for m in STICKY_MEASURES

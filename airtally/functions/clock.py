@@ -7,6 +7,7 @@ shift readings around daylight-saving changes. Nothing here does.
 from datetime import datetime
 
 HOUR = "INTERVAL '1' HOUR"
+MICROSECOND = "INTERVAL '0.000001' SECOND"
 EPOCH = "TIMESTAMP_NTZ '1970-01-01 00:00:00'"
 MICROS_PER_HOUR = 3_600_000_000
 
@@ -38,7 +39,17 @@ def add_hours(time: str, hours: str) -> str:
 
 def micros_between(start: str, end: str) -> str:
     """Microseconds from one timestamp to another."""
-    return f"(({end} - {start}) DIV INTERVAL '0.000001' SECOND)"
+    return f"(({end} - {start}) DIV {MICROSECOND})"
+
+
+def epoch_micros(time: str) -> str:
+    """A timestamp as microseconds from 1970, on which arithmetic is much cheaper."""
+    return micros_between(EPOCH, time)
+
+
+def at_micros(micros: str) -> str:
+    """The timestamp so many microseconds from 1970."""
+    return f"({EPOCH} + ({micros}) * {MICROSECOND})"
 
 
 def hours_between(start: str, end: str) -> str:

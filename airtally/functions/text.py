@@ -4,7 +4,7 @@ _TIDY_NAME = r"r'\A[A-Z][a-z]*+(?: [A-Z][a-z]*+)*+\z'"
 _WHITE_SPACE = r"r'(?U)\s+'"
 _UNCASED = r"r'[^\p{IsLowercase}\p{IsUppercase}\p{IsTitlecase}]'"
 _TIME_SHAPE = r"r'\A(?!0000)\d{4}-\d\d-\d\d[T ]\d\d:\d\d(?::\d\d(?:\.\d{1,6})?)?\z'"
-_NUMBER_CHARACTERS = r"r'\A[0-9.eE +-]++\z'"
+_NOT_IN_NUMBERS = "'[^0-9.eE +-]'"
 
 
 def tidy_name(text: str) -> str:
@@ -35,7 +35,7 @@ def parse_time(text: str) -> str:
 
 def parse_number(text: str) -> str:
     """A finite plain decimal as a double, else null. A bare cast accepts ``1d`` and ``NaN``."""
-    return finite(f"IF({text} RLIKE {_NUMBER_CHARACTERS}, try_cast({text} AS DOUBLE), NULL)")
+    return finite(f"IF({text} RLIKE {_NOT_IN_NUMBERS}, NULL, try_cast({text} AS DOUBLE))")
 
 
 def finite(number: str) -> str:

@@ -1,16 +1,16 @@
 """The cleaning steps in their one correct order, and an account of what each of them did."""
 
 from collections.abc import Mapping
-from functools import cached_property, partial, reduce
+from functools import cached_property, reduce
 
 from pyspark.sql import DataFrame
 
 from airtally.functions.sql import aggregate, literal, one_row_each, project
 from airtally.operators.dedup import dedup_exact, dedup_keep_last
-from airtally.operators.gaps import fill_gaps, with_following_gap
-from airtally.operators.impute import fill_global_median, interpolate_linear
+from airtally.operators.gaps import GAP_MARKS, fill_gaps, mark_gaps
+from airtally.operators.impute import fill_global_median, interpolate_along, interpolate_linear
 from airtally.operators.ranges import PARTICLE_CHECK, failed_checks, repair
-from airtally.operators.series import Series
+from airtally.operators.series import POSITION, Series
 from airtally.operators.standardize import (
     normalize_labels,
     parse_timestamps,
@@ -40,37 +40,41 @@ class Cleaning:
         self.order = order
         self.ranges = ranges
 
-    @cached_property
-    def _survivors(self) -> Series:
-        versions = dedup_exact(valid_readings(self.raw, self.aliases), self.order)
-        survivors = dedup_keep_last(versions, KEY, self.order, n_versions="count(*)")
-        return Series.of(survivors.drop(self.order))
-
     @property
     def deduped(self) -> Series:
         """One typed row per city and time."""
         return self._survivors.drop("n_versions")
 
-    @cached_property
-    def interpolated(self) -> Series:
-        """Missing measures filled from each city's own series."""
-        return interpolate_linear(self.deduped)
+    @property
+    def interpolated(self) -> DataFrame:
+        """The rows with missing measures filled from each city's own series."""
+        return interpolate_linear(self.deduped).rows
 
-    @cached_property
-    def imputed(self) -> Series:
-        """Measures that a city never reports filled with the median over all cities."""
-        return self.interpolated.transform(fill_global_median)
+    @property
+    def imputed(self) -> DataFrame:
+        """The rows with the overall median for measures that a city never reports."""
+        return self._marked.drop(*GAP_MARKS)
 
-    @cached_property
+    @property
     def clean(self) -> DataFrame:
         """The repaired, gap-free readings."""
-        return fill_gaps(self.imputed.transform(partial(repair, ranges=self.ranges)))
+        return fill_gaps(repair(self._marked, self.ranges))
 
     def report(self) -> DataFrame:
         """The number ``n`` of rows or values that each ``step`` touched, by ``subject``."""
         parts = (self._loading_counts(), self._dedup_and_fill_counts(), self._repair_counts())
         return aggregate(reduce(DataFrame.union, parts), "step", "subject", n="sum(n)")
 
+    @cached_property
+    def _survivors(self) -> Series:
+        versions = dedup_exact(valid_readings(self.raw, self.aliases), self.order)
+        survivors = dedup_keep_last(versions, KEY, self.order, n_versions="count(*)")
+        return Series.of(survivors.drop(self.order))
+
+    @cached_property
+    def _marked(self) -> DataFrame:
+        return fill_global_median(interpolate_and_mark(self.deduped))
+
     def _loading_counts(self) -> DataFrame:
         # Exact duplicates are the valid rows, counted here, less the versions, counted next.
         return _count(
@@ -99,7 +103,7 @@ class Cleaning:
     def _repair_counts(self) -> DataFrame:
         checks = failed_checks(self.ranges)
         return _count(
-            with_following_gap(self.imputed),
+            self._marked,
             clamped={name: f"count_if({checks[name]})" for name in self.ranges},
             pm10_raised={"all": f"count_if({checks[PARTICLE_CHECK]})"},
             inserted={"all": "sum(n_missing)"},
@@ -107,6 +111,12 @@ class Cleaning:
         )
 
 
+def interpolate_and_mark(deduped: Series) -> DataFrame:
+    """``interpolate_linear`` and ``mark_gaps`` together: all that needs a city's rows in order."""
+    marked = mark_gaps(deduped, _position=POSITION)
+    return interpolate_along(marked, "_position").drop("_position").rows
+
+
 def _count(frame: DataFrame, /, **steps: Mapping[str, str]) -> DataFrame:
     """Take every step's aggregates in one pass and list them as ``step, subject, n``."""
     figures = [(step, *figure) for step, subjects in steps.items() for figure in subjects.items()]

@@ -7,20 +7,23 @@ clock hours. Gaps are read off consecutive rows, so the grid is never built just
 from pyspark.sql import DataFrame
 
 from airtally.functions.clock import (
+    MICROS_PER_HOUR,
     add_hours,
+    at_micros,
+    epoch_micros,
     hour_number,
     hour_start,
-    started_hours_between,
     whole_hours_between,
 )
 from airtally.functions.numeric import on_line
 from airtally.functions.sql import aggregate, derive, project
 from airtally.operators.impute import interpolate_along
 from airtally.operators.ranges import blank_impossible
-from airtally.operators.series import Series, first_after, min_before
-from airtally.schema import KEY, MEASURES
+from airtally.operators.series import Scan, Series, first_after, max_before, min_before
+from airtally.schema import KEY, MEASURES, READING_COLUMNS
 
 CHUNK_HOURS = 4096
+GAP_MARKS = ("n_missing", "after_gap", "gap_start")
 
 
 def timeline(readings: DataFrame) -> Series:
@@ -28,33 +31,36 @@ def timeline(readings: DataFrame) -> Series:
     return Series.of(readings.selectExpr(*KEY).distinct())
 
 
-def with_following_gap(series: Series, carry: tuple[str, ...] = ()) -> DataFrame:
-    """Describe the grid times strictly between each row and the next.
+def mark_gaps(series: Series, /, **other_scans: Scan) -> Series:
+    """Describe the grid times that are missing on either side of each row.
 
-    Adds the city's ``grid_start``, their number ``n_missing``, the first of them ``gap_start``,
-    and the next value of each ``carry`` column as ``next_<column>``.
+    Adds ``n_missing``, their number between this row and the next, ``gap_start``, the first of
+    those, and ``after_gap``, whether any are missing between the previous row and this one.
+    ``other_scans`` are taken in the same pass.
     """
-    following = {f"next_{name}": first_after(name) for name in ("timestamp", *carry)}
-    scanned = series.scan(grid_start=min_before("timestamp"), **following)
-    rows = derive(scanned.rows, grid_start="coalesce(grid_start, timestamp)")
-    rows = derive(rows, _step=f"{whole_hours_between('grid_start', 'timestamp')} + 1")
-    next_step = started_hours_between("grid_start", "next_timestamp")
-    return derive(
-        rows,
-        gap_start=add_hours("grid_start", "_step"),
-        n_missing=f"coalesce({next_step} - _step, 0)",
-    ).drop("_step")
+    scans = {"_first": min_before("_at"), "_previous": max_before("_at"), "_next": first_after("_at")}
+
+    def step(micros: str) -> str:
+        return f"(({micros} - coalesce(_first, _at)) DIV {MICROS_PER_HOUR})"
+
+    next_step = f"coalesce(_first, _at) + ({step('_at')} + 1) * {MICROS_PER_HOUR}"
+    scanned = series.derive(_at=epoch_micros("timestamp")).scan(**scans, **other_scans)
+    marked = scanned.derive(
+        n_missing=f"coalesce({step('_next - 1')} - {step('_at')}, 0)",
+        after_gap=f"coalesce({step('_at - 1')} > {step('_previous')}, false)",
+    )
+    return marked.derive(gap_start=f"IF(n_missing > 0, {at_micros(next_step)}, NULL)").drop("_at", *scans)
 
 
 def find_gaps(series: Series) -> DataFrame:
     """Every grid time at which a city has no row."""
-    gaps = with_following_gap(series).where("n_missing > 0")
-    return _list_hours(project(gaps, "city", first_time="gap_start", n_hours="n_missing"))
+    gaps = mark_gaps(series).rows.where("n_missing > 0")
+    return _list_hours(gaps, "gap_start", "n_missing").selectExpr(*KEY)
 
 
 def hourly_grid(readings: DataFrame) -> DataFrame:
     """Every grid time of every city, present or not."""
-    return _list_hours(grid_extents(readings))
+    return _list_hours(grid_extents(readings), "first_time", "n_hours").selectExpr(*KEY)
 
 
 def grid_extents(readings: DataFrame) -> DataFrame:
@@ -63,13 +69,19 @@ def grid_extents(readings: DataFrame) -> DataFrame:
     return aggregate(readings, "city", first_time="min(timestamp)", n_hours=n_hours)
 
 
-def fill_gaps(series: Series) -> DataFrame:
-    """Insert the missing grid times into imputed readings, spaced evenly between their neighbours."""
-    steps = _repeat(with_following_gap(series, MEASURES), "n_missing + 1")
-    inserted = {"timestamp": add_hours("gap_start", "_copy - 1")} | {
-        name: on_line("_copy", "0", name, "n_missing + 1", f"next_{name}") for name in MEASURES
+def fill_gaps(marked: DataFrame) -> DataFrame:
+    """Insert the missing grid times, spacing their measures evenly between the rows around them.
+
+    It takes imputed rows of ``mark_gaps``. Only the two rows around each gap are shuffled, so the
+    window holds at most two rows per hour, however often a city reports.
+    """
+    following = {
+        f"next_{m}": f"lead({m}) OVER (PARTITION BY city ORDER BY timestamp)" for m in MEASURES
     }
-    return project(steps, "city", **{c: f"IF(_copy = 0, {c}, {new})" for c, new in inserted.items()})
+    gaps = project(marked.where("n_missing > 0 OR after_gap"), "*", **following).where("n_missing > 0")
+    between = {m: on_line("_copy + 1", "0", m, "n_missing + 1", f"next_{m}") for m in MEASURES}
+    inserted = project(_list_hours(gaps, "gap_start", "n_missing"), *KEY, **between)
+    return marked.selectExpr(*READING_COLUMNS).union(inserted)
 
 
 def resample_hourly(readings: DataFrame) -> DataFrame:
@@ -98,10 +110,10 @@ def _with_empty_hours(hourly: DataFrame) -> DataFrame:
     )
 
 
-def _list_hours(stretches: DataFrame) -> DataFrame:
+def _list_hours(stretches: DataFrame, start: str, n_hours: str) -> DataFrame:
     """List each stretch's hours. A mistyped year makes a long one, so its chunks are shared out."""
-    chunks = _chunks(stretches, "n_hours").repartition("city", "first_time", "_chunk")
-    return project(_copies(chunks, "n_hours"), "city", timestamp=add_hours("first_time", "_copy"))
+    chunks = _chunks(stretches, n_hours).repartition("city", start, "_chunk")
+    return derive(_copies(chunks, n_hours), timestamp=add_hours(start, "_copy"))
 
 
 def _repeat(frame: DataFrame, times: str) -> DataFrame:

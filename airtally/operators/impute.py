@@ -8,7 +8,7 @@ from airtally.functions.numeric import on_line
 from airtally.functions.sql import count_true, derive, literal
 from airtally.operators.lineage import checkpoint_with
 from airtally.operators.ranking import medians_of, tally_values
-from airtally.operators.series import Series, first_after, last_before, total_before
+from airtally.operators.series import POSITION, Series, first_after, last_before
 from airtally.schema import MEASURES
 
 MISSING_MEASURES = count_true(f"{measure} IS NULL" for measure in MEASURES)
@@ -21,17 +21,17 @@ def interpolate_along(series: Series, axis: str, columns: Sequence[str] = MEASUR
     """
     scans, filled = {}, {}
     for name in columns:
-        known_at = f"IF({name} IS NULL, NULL, {axis})"
+        known_at = f"IF({name} IS NULL, NULL, _x)"
         x0, y0, x1, y1 = (f"_{name}_{part}" for part in ("x0", "y0", "x1", "y1"))
         scans |= {x0: last_before(known_at), y0: last_before(name)}
         scans |= {x1: first_after(known_at), y1: first_after(name)}
-        filled[name] = f"coalesce({name}, {on_line(axis, x0, y0, x1, y1)}, {y0}, {y1})"
-    return series.scan(**scans).derive(**filled).drop(*scans)
+        filled[name] = f"coalesce({name}, {on_line('_x', x0, y0, x1, y1)}, {y0}, {y1})"
+    return series.derive(_x=f"double({axis})").scan(**scans).derive(**filled).drop("_x", *scans)
 
 
 def interpolate_linear(series: Series, columns: Sequence[str] = MEASURES) -> Series:
     """Interpolate by row position, not by time: hours 0, 1, 4 holding 0, null, 40 give 20."""
-    numbered = series.scan(_position=total_before("1"))
+    numbered = series.scan(_position=POSITION)
     return interpolate_along(numbered, "_position", columns).drop("_position")
 
 

@@ -48,10 +48,10 @@ def medians_of(tallies: DataFrame) -> dict[str, float]:
 
 def rank_descending(frame: DataFrame, key: str, value: str, name: str) -> DataFrame:
     """Add 1 plus the number of the key's rows with a strictly higher value."""
-    tallies = aggregate(frame, key, f"-{value} AS _place", _n="count(*)")
-    counted = Series.of(tallies, key, "_place").scan(_n_higher=total_before("_n")).rows
-    ranks = project(counted, key, "_place", **{name: "_n_higher + 1"})
-    return derive(frame, _place=f"-{value}").join(ranks, [key, "_place"]).drop("_place")
+    tallies = aggregate(frame, key, f"-{value} AS _negated", _n="count(*)")
+    counted = Series.of(tallies, key, "_negated").scan(_n_higher=total_before("_n")).rows
+    ranks = project(counted, key, "_negated", **{name: "_n_higher + 1"})
+    return derive(frame, _negated=f"-{value}").join(ranks, [key, "_negated"]).drop("_negated")
 
 
 def _quantile(fraction: float) -> str:

@@ -14,7 +14,7 @@ from pyspark.ml.feature import Bucketizer
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from airtally.functions.clock import EPOCH, micros_between
+from airtally.functions.clock import epoch_micros
 from airtally.functions.sql import aggregate, derive, project
 from airtally.operators.lineage import checkpoint_counted
 
@@ -25,6 +25,7 @@ MAX_SLICES = 20_000
 PROBES_PER_SLICE = 25
 
 _SLICE = "_slice"
+_PLACE = "_place_in_series"
 _UNCUT = -1
 _EARLIER_ROWS = "ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING"
 
@@ -72,6 +73,9 @@ def first_after(value: str) -> Scan:
     return Scan(value, "lead({value}) IGNORE NULLS", "", summary, "coalesce({own}, {other})")
 
 
+POSITION = total_before("1")
+
+
 @dataclass(frozen=True)
 class Series:
     """Rows ordered within each key. Keys are not null, and no key has an ``order`` value twice."""
@@ -86,16 +90,16 @@ class Series:
         """Checkpoint the rows and decide where to cut the keys that are too large for one task."""
         rows, n_rows = checkpoint_counted(frame)
         is_time = dict(rows.dtypes)[order] == "timestamp_ntz"
-        place = f"double({micros_between(EPOCH, order) if is_time else order})"
+        place = f"double({epoch_micros(order) if is_time else order})"
         crowded, cuts = _choose_cuts(rows, n_rows, key, place)
         if not cuts:
             return cls(derive(rows, **{_SLICE: str(_UNCUT)}), key, order, has_cuts=False)
-        placed = rows.withColumn("_place", F.when(F.col(key).isin(crowded), F.expr(place)))
+        placed = rows.withColumn(_PLACE, F.when(F.col(key).isin(crowded), F.expr(place)))
         cutter = Bucketizer(
-            splits=[-math.inf, *cuts, math.inf], inputCol="_place", outputCol=_SLICE
+            splits=[-math.inf, *cuts, math.inf], inputCol=_PLACE, outputCol=_SLICE
         )
         sliced = derive(cutter.transform(placed), **{_SLICE: f"coalesce(int({_SLICE}), {_UNCUT})"})
-        return cls(sliced.drop("_place"), key, order, has_cuts=True)
+        return cls(sliced.drop(_PLACE), key, order, has_cuts=True)
 
     @property
     def rows(self) -> DataFrame:
@@ -110,6 +114,10 @@ class Series:
         """Add or replace columns."""
         return replace(self, sliced=derive(self.sliced, **columns))
 
+    def where(self, condition: str) -> "Series":
+        """Keep some of the rows; later scans see only those."""
+        return replace(self, sliced=self.sliced.where(condition))
+
     def drop(self, *columns: str) -> "Series":
         """Remove columns."""
         return replace(self, sliced=self.sliced.drop(*columns))

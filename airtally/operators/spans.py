@@ -14,21 +14,22 @@ def merge_spans(spans: DataFrame, within_hours: int, **combine: str) -> DataFram
     Spans run from ``start_time`` to ``end_time`` and do not overlap. ``combine`` names the other
     columns to keep and how to combine each: ``sum``, ``min`` or ``max``.
 
-    Spans are first merged inside blocks of time. Only those that come close to a block's edge are
-    then brought together per city, so no task holds a city's whole history.
+    Spans are first merged inside blocks of time. Only a block's first span and one that reaches its
+    end are then brought together per city, so no task holds a city's whole history.
     """
 
     def block(time: str, shift: int = 0) -> str:
         return f"floor({hour_number(add_hours(time, str(shift)))} / {BLOCK_HOURS})"
 
     pieces = _merge_within(spans, block("start_time"), within_hours, combine)
-    interior = f"{block('start_time', -within_hours)} = {block('end_time', within_hours)}"
-    return _merge_within(pieces, f"IF({interior}, start_time, NULL)", within_hours, combine)
+    interior = f"_span > 1 AND _group = {block('end_time', within_hours)}"
+    merged = _merge_within(pieces, f"IF({interior}, start_time, NULL)", within_hours, combine)
+    return merged.drop("_group", "_span")
 
 
 def merge_overlapping(spans: DataFrame, within_hours: int, **combine: str) -> DataFrame:
     """Merge the results of several ``merge_spans``, which may overlap and are few per city."""
-    return _merge_within(spans, "0", within_hours, combine)
+    return _merge_within(spans, "0", within_hours, combine).drop("_group", "_span")
 
 
 def _merge_within(
@@ -38,7 +39,7 @@ def _merge_within(
     last_end = f"max(end_time) OVER ({in_order} ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING)"
     reach = add_hours(last_end, str(within_hours))
     flagged = derive(derive(spans, _group=group), _opens=f"IF(start_time <= {reach}, 0, 1)")
-    merged = aggregate(
+    return aggregate(
         derive(flagged, _span=f"sum(_opens) OVER ({in_order})"),
         "city",
         "_group",
@@ -47,4 +48,3 @@ def _merge_within(
         end_time="max(end_time)",
         **{name: f"{function}({name})" for name, function in combine.items()},
     )
-    return merged.drop("_group", "_span")

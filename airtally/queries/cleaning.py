@@ -79,7 +79,7 @@ def approx_median_fill(
 ) -> DataFrame:
     """Write the readings imputed with estimated medians, and list where those were used."""
     destination = destination or Destination.fresh(spark, "impute")
-    interpolated = inputs.cleaning_run(spark, data_dir).interpolated.rows
+    interpolated = inputs.cleaning_run(spark, data_dir).interpolated
     return publish.fill_with_approx_medians(interpolated, destination)
 
 

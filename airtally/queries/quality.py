@@ -54,7 +54,7 @@ def duplicate_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def range_violations(spark: SparkSession, data_dir: str) -> DataFrame:
     """Impossible values per city and check, filled values included."""
-    return data_quality.range_violations(inputs.cleaning_run(spark, data_dir).imputed.rows)
+    return data_quality.range_violations(inputs.cleaning_run(spark, data_dir).imputed)
 
 
 def gap_summary(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -108,12 +108,12 @@ def dedup_keep_last(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def interpolate_linear(spark: SparkSession, data_dir: str) -> DataFrame:
     """The deduplicated readings, filled from each city's own series only."""
-    return inputs.cleaning_run(spark, data_dir).interpolated.rows
+    return inputs.cleaning_run(spark, data_dir).interpolated
 
 
 def fill_global_median(spark: SparkSession, data_dir: str) -> DataFrame:
     """The interpolated readings, with the overall median for measures that a city lacks."""
-    return inputs.cleaning_run(spark, data_dir).imputed.rows
+    return inputs.cleaning_run(spark, data_dir).imputed
 
 
 def clip_ranges(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -10,6 +10,8 @@ from airtally.schema import TABLE_SCHEMAS
 
 SMALLEST_SPLIT_BYTES = 4 * 1024 * 1024
 
+_ROW_IDS = {"raw_readings": "ingest_seq", "csv_uploads": "upload_id"}
+
 
 @dataclass(frozen=True)
 class Tables:
@@ -35,12 +37,12 @@ class Tables:
         reader = self.spark.readStream.schema(TABLE_SCHEMAS[name])
         # A file stream refuses the path of a single file, but takes a pattern that matches one.
         pattern = re.sub(r"([][{}*?\\])", r"\\\1", self.path(name)).removesuffix("t") + "[t]"
-        return reader.option("maxFilesPerTrigger", files_per_batch).parquet(pattern)
+        return self._spread(name, reader.option("maxFilesPerTrigger", files_per_batch).parquet(pattern))
 
     @property
     def raw_readings(self) -> DataFrame:
         """Readings as delivered, all text, in the order of ``ingest_seq``."""
-        return self.read("raw_readings")
+        return self._spread("raw_readings", self.read("raw_readings"))
 
     @property
     def published_readings(self) -> DataFrame:
@@ -55,7 +57,7 @@ class Tables:
     @property
     def csv_uploads(self) -> DataFrame:
         """Delivered CSV files, one row each."""
-        return self.read("csv_uploads")
+        return self._spread("csv_uploads", self.read("csv_uploads"))
 
     @property
     def locations(self) -> DataFrame:
@@ -72,13 +74,13 @@ class Tables:
         """Each feed's endpoint and variables."""
         return self.read("feeds")
 
+    def _spread(self, name: str, rows: DataFrame) -> DataFrame:
+        """Share a text table too small to be scanned in parallel between the cores that parse it.
 
-def spread(frame: DataFrame, key: str) -> DataFrame:
-    """Share an input too small to be scanned in parallel between the cores, ahead of parsing.
-
-    Any larger input is returned as it is, so this never adds a shuffle at scale.
-    """
-    cores = frame.sparkSession.sparkContext.defaultParallelism
-    if estimated_bytes(frame) >= cores * SMALLEST_SPLIT_BYTES / 2:
-        return frame
-    return frame.repartition(cores, key)
+        A larger table is left as it is, so this never adds a shuffle at scale.
+        """
+        cores = self.spark.sparkContext.defaultParallelism
+        stored = self.read(name) if rows.isStreaming else rows
+        if name not in _ROW_IDS or estimated_bytes(stored) >= cores * SMALLEST_SPLIT_BYTES / 2:
+            return rows
+        return rows.repartition(cores, _ROW_IDS[name])

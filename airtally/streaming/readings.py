@@ -7,9 +7,10 @@ from pyspark.sql import DataFrame
 from airtally.analytics.cities import highest_day
 from airtally.functions.clock import date_of
 from airtally.functions.sql import aggregate, derive, project
+from airtally.operators.cleaning import interpolate_and_mark
 from airtally.operators.dedup import dedup_exact, dedup_keep_last
 from airtally.operators.gaps import fill_gaps
-from airtally.operators.impute import MISSING_MEASURES, fill_with, interpolate_linear
+from airtally.operators.impute import MISSING_MEASURES, fill_with
 from airtally.operators.lineage import checkpoint, checkpoint_with
 from airtally.operators.ranges import floor_nonnegative, repair
 from airtally.operators.ranking import medians_of, tally_values
@@ -54,7 +55,7 @@ def live_clean_readings(raw: DataFrame, aliases: DataFrame, destination: Destina
         versions.merge(batch_id, dedup_exact(batch))
         touched = checkpoint(batch.select("city").distinct())
         deduped = dedup_keep_last(versions.read(only(touched))).drop("ingest_seq")
-        interpolated.replace(batch_id, interpolate_linear(Series.of(deduped)).rows)
+        interpolated.replace(batch_id, interpolate_and_mark(Series.of(deduped)))
         rows = _clean_again(interpolated.read(), touched)
         clean.replace(batch_id, rows, audit=partial(require_publishable, allow_empty=True))
 
@@ -102,9 +103,9 @@ def _clean_again(interpolated: DataFrame, touched: DataFrame) -> DataFrame:
     medians = medians_of(tally_values(interpolated, incomplete)) if incomplete else {}
     if unknown := [name for name in incomplete if name not in medians]:
         log.warning("clean table not updated: no city has reported %s", ", ".join(unknown))
-        return interpolated.limit(0)
+        return interpolated.select(*KEY, *MEASURES).where("false")
     stale = only(touched.union(lacking.select("city")))(interpolated)
-    return fill_gaps(Series.of(repair(fill_with(stale, medians))))
+    return fill_gaps(repair(fill_with(stale, medians)))
 
 
 def _mark_worst(days: DataFrame) -> DataFrame:

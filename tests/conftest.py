@@ -8,7 +8,8 @@ import pytest
 from airtally.operators.series import SLICE_ROWS_SETTING
 from airtally.session import build_session
 from airtally.sources.destination import Destination
-from tests.support import settings
+from tests.odd_tables import odd_tables
+from tests.support import settings, write_tables
 
 
 @pytest.fixture(scope="session")
@@ -18,6 +19,7 @@ def spark(tmp_path_factory):
         "local[*]",
         {
             "spark.driver.memory": "6g",
+            "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
             "spark.sql.shuffle.partitions": "8",
             "spark.sql.session.timeZone": "America/New_York",
             "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("warehouse")),
@@ -44,6 +46,11 @@ def data_dir(data_root) -> str:
     return str(data_root / "sf0.01")
 
 
+@pytest.fixture(scope="session")
+def odd_dir(tmp_path_factory) -> str:
+    return write_tables(tmp_path_factory.mktemp("odd"), **odd_tables())
+
+
 @pytest.fixture
 def destination(spark, tmp_path) -> Destination:
     return Destination(spark, str(tmp_path / "output"), "test_output")
