@@ -109,10 +109,10 @@ def gap_summary(timeline: Series) -> DataFrame:
 
 
 def recovered_readings(gaps: DataFrame, uploaded: DataFrame) -> DataFrame:
-    """For each gap that typed upload lines cover, the last of those lines."""
-    ordered = derive(uploaded, arrival="struct(upload_id, line_no)")
-    matching = ordered.join(gaps.hint("merge"), list(KEY), "left_semi")
-    return dedup_keep_last(matching, KEY, "arrival").drop("arrival")
+    """For each gap that uploaded lines cover, the last of them. Only their measures are parsed."""
+    matching = coerce_numeric(uploaded.join(gaps.hint("merge"), list(KEY), "left_semi"))
+    ordered = derive(matching, arrival="struct(upload_id, line_no)")
+    return dedup_keep_last(ordered, KEY, "arrival").drop("arrival")
 
 
 def stuck_sensor_runs(deduped: Series, min_readings: int = 6) -> DataFrame:

@@ -27,7 +27,7 @@ PROBES_PER_SLICE = 25
 _SLICE = "_slice"
 _PLACE = "_place_in_series"
 _UNCUT = -1
-_EARLIER_ROWS = "ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING"
+_NEAREST = "IF({own} IS NULL, {other}, {own})"
 
 
 @dataclass(frozen=True)
@@ -40,37 +40,36 @@ class Scan:
 
     value: str
     window: str
-    frame: str
     summary: str
     merge: str
 
 
 def total_before(value: str) -> Scan:
     """The sum over all earlier rows; 0 for the first row."""
-    merge = "coalesce({own}, 0) + coalesce({other}, 0)"
-    return Scan(value, "sum({value})", _EARLIER_ROWS, "sum({value})", merge)
+    window = "coalesce(sum({value}) OVER ({earlier}), 0)"
+    return Scan(value, window, "sum({value})", "{own} + coalesce({other}, 0)")
 
 
 def max_before(value: str) -> Scan:
     """The highest value of any earlier row."""
-    return Scan(value, "max({value})", _EARLIER_ROWS, "max({value})", "greatest({own}, {other})")
+    return Scan(value, "max({value}) OVER ({earlier})", "max({value})", "greatest({own}, {other})")
 
 
 def min_before(value: str) -> Scan:
     """The lowest value of any earlier row."""
-    return Scan(value, "min({value})", _EARLIER_ROWS, "min({value})", "least({own}, {other})")
+    return Scan(value, "min({value}) OVER ({earlier})", "min({value})", "least({own}, {other})")
 
 
 def last_before(value: str) -> Scan:
     """The nearest earlier value that is not null."""
     summary = "max_by({value}, IF({value} IS NULL, NULL, {order}))"
-    return Scan(value, "last({value}, true)", _EARLIER_ROWS, summary, "coalesce({own}, {other})")
+    return Scan(value, "last({value}, true) OVER ({earlier})", summary, _NEAREST)
 
 
 def first_after(value: str) -> Scan:
     """The nearest later value that is not null. A frame open to the end would be quadratic."""
     summary = "min_by({value}, IF({value} IS NULL, NULL, {order}))"
-    return Scan(value, "lead({value}) IGNORE NULLS", "", summary, "coalesce({own}, {other})")
+    return Scan(value, "lead({value}) IGNORE NULLS OVER ({rows})", summary, _NEAREST)
 
 
 POSITION = total_before("1")
@@ -129,13 +128,14 @@ class Series:
             for name, scan in scans.items()
         }
         scanned = project(self.sliced, "*", **own)
-        if self.has_cuts:
-            scanned = scanned.join(self._from_other_slices(scans), [self.key, _SLICE], "left")
+        if not self.has_cuts:
+            return replace(self, sliced=scanned)
         merged = {
-            name: scan.merge.format(own=name, other=f"_other_{name}" if self.has_cuts else "NULL")
+            name: scan.merge.format(own=name, other=f"_other_{name}")
             for name, scan in scans.items()
         }
-        return replace(self, sliced=project(scanned, *self.sliced.columns, **merged))
+        joined = scanned.join(self._from_other_slices(scans), [self.key, _SLICE], "left")
+        return replace(self, sliced=project(joined, *self.sliced.columns, **merged))
 
     def _from_other_slices(self, scans: dict[str, Scan]) -> DataFrame:
         summaries = {
@@ -150,8 +150,9 @@ class Series:
 
 
 def _over(scan: Scan, value: str, partition: str, order: str) -> str:
-    function = scan.window.format(value=value)
-    return f"{function} OVER (PARTITION BY {partition} ORDER BY {order} {scan.frame})"
+    rows = f"PARTITION BY {partition} ORDER BY {order}"
+    earlier = f"{rows} ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING"
+    return scan.window.format(value=value, rows=rows, earlier=earlier)
 
 
 def _choose_cuts(

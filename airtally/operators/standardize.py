@@ -6,7 +6,7 @@ from functools import reduce
 
 from pyspark.sql import DataFrame
 
-from airtally.functions.sql import derive, project
+from airtally.functions.sql import derive, project, quoted
 from airtally.functions.text import finite, parse_number, parse_time, tidy_name
 from airtally.operators.lookup import lookup
 from airtally.schema import KEY, MEASURES
@@ -37,7 +37,8 @@ def apply_aliases(
     """Replace each city that is exactly an ``alias`` by its current name, once."""
     renames = project(aliases, city="alias", _current_name="city")
     matched = lookup(readings, renames, "city", spread_by)
-    return derive(matched, city="coalesce(_current_name, city)").selectExpr(*readings.columns)
+    renamed = derive(matched, city="coalesce(_current_name, city)")
+    return renamed.selectExpr(*map(quoted, readings.columns))
 
 
 def parse_timestamps(readings: DataFrame) -> DataFrame:
@@ -65,10 +66,14 @@ def drop_missing_keys(readings: DataFrame) -> DataFrame:
     return readings.dropna(subset=list(KEY))
 
 
+def standard_keys(raw: DataFrame, aliases: DataFrame) -> DataFrame:
+    """Every raw row with its standard city and its timestamp; the measures stay as they are."""
+    return apply_aliases(parse_timestamps(normalize_labels(raw)), aliases)
+
+
 def typed_readings(raw: DataFrame, aliases: DataFrame) -> DataFrame:
     """Every raw row with a standard city, a timestamp and numbers, or null for what is unreadable."""
-    keyed = apply_aliases(parse_timestamps(normalize_labels(raw)), aliases)
-    return coerce_numeric(keyed)
+    return coerce_numeric(standard_keys(raw, aliases))
 
 
 def valid_readings(raw: DataFrame, aliases: DataFrame) -> DataFrame:

@@ -53,7 +53,7 @@ def repair_ranges(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def find_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every hour that is missing from a city's series."""
-    return gaps.find_gaps(gaps.timeline(inputs.valid(spark, data_dir)))
+    return gaps.find_gaps(gaps.timeline(inputs.valid_keys(spark, data_dir)))
 
 
 def resample_hourly(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -109,4 +109,4 @@ def refresh_end_to_end(
 
 
 def _spellings(tables: Tables) -> DataFrame:
-    return names.city_spellings(tables.raw_readings, tables.city_aliases, tables.locations)
+    return names.city_spellings(tables.read("raw_readings"), tables.city_aliases, tables.locations)

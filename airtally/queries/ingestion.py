@@ -6,8 +6,9 @@ from pyspark.sql import DataFrame, SparkSession
 
 from airtally.analytics import data_quality, feed_health
 from airtally.operators import gaps, responses, uploads
-from airtally.operators.standardize import valid_readings
+from airtally.operators.standardize import standard_keys
 from airtally.plans import extract, stage
+from airtally.queries import inputs
 from airtally.sources import feeds
 from airtally.sources.destination import Destination
 from airtally.sources.tables import Tables
@@ -27,10 +28,9 @@ def fetch_feed_responses(
     policy: feeds.FetchPolicy = feeds.FetchPolicy(),
 ) -> DataFrame:
     """Start a run: fetch every feed for every location, and save each answer unparsed."""
-    run_at = datetime.now(UTC).replace(tzinfo=None, microsecond=0)
     destination = destination or Destination.fresh(spark, "fetch")
     requests = feed_requests(spark, data_dir)
-    return extract.fetch_and_save(requests, run_at, destination, transport, policy)
+    return extract.fetch_and_save(requests, _now(), destination, transport, policy)
 
 
 def pending_requests(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -39,6 +39,21 @@ def pending_requests(spark: SparkSession, data_dir: str) -> DataFrame:
     return feed_health.pending_requests(tables.locations, tables.feed_responses)
 
 
+def fetch_pending_responses(
+    spark: SparkSession,
+    data_dir: str,
+    destination: Destination | None = None,
+    transport: feeds.Transport = feeds.http_get,
+    policy: feeds.FetchPolicy = feeds.FetchPolicy(),
+) -> DataFrame:
+    """Complete the latest run: fetch just its pending requests, and save them with its others."""
+    run_at = Tables(spark, data_dir).feed_responses.selectExpr("max(run_at)").first()[0]
+    pending = pending_requests(spark, data_dir)
+    requests = feed_requests(spark, data_dir).join(pending, ["city", "feed"], "left_semi")
+    destination = destination or Destination(spark, data_dir)
+    return extract.fetch_and_save(requests, run_at or _now(), destination, transport, policy)
+
+
 def screen_responses(
     spark: SparkSession, data_dir: str, destination: Destination | None = None
 ) -> DataFrame:
@@ -94,6 +109,10 @@ def stage_csv_uploads(
 def backfill_from_uploads(spark: SparkSession, data_dir: str) -> DataFrame:
     """Real readings from the delivered files for hours that the raw readings lack."""
     tables = Tables(spark, data_dir)
-    missing = gaps.find_gaps(gaps.timeline(valid_readings(tables.raw_readings, tables.city_aliases)))
-    uploaded = valid_readings(uploads.staged_rows(tables.csv_uploads), tables.city_aliases)
+    missing = gaps.find_gaps(gaps.timeline(inputs.valid_keys(spark, data_dir)))
+    uploaded = standard_keys(uploads.staged_rows(tables.csv_uploads), tables.city_aliases)
     return data_quality.recovered_readings(missing, uploaded)
+
+
+def _now() -> datetime:
+    return datetime.now(UTC).replace(tzinfo=None, microsecond=0)

@@ -4,7 +4,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from airtally.operators.cleaning import Cleaning
 from airtally.operators.dedup import dedup_readings
-from airtally.operators.standardize import valid_readings
+from airtally.operators.standardize import drop_missing_keys, standard_keys, valid_readings
+from airtally.schema import KEY
 from airtally.sources.tables import Tables
 
 
@@ -24,6 +25,13 @@ def valid(spark: SparkSession, data_dir: str) -> DataFrame:
     return valid_readings(tables.raw_readings, tables.city_aliases)
 
 
+def valid_keys(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Just the city, time and arrival number of the valid readings."""
+    tables = Tables(spark, data_dir)
+    keys = tables.read("raw_readings").selectExpr("ingest_seq", *KEY)
+    return drop_missing_keys(standard_keys(keys, tables.city_aliases))
+
+
 def deduped(spark: SparkSession, data_dir: str) -> DataFrame:
     """The valid readings, one per city and time."""
     return dedup_readings(valid(spark, data_dir))

@@ -28,7 +28,7 @@ def approx_raw_profile(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def approx_reporting_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimated numbers of cities and city-hours that the raw feed covers per day and month."""
-    return estimates.approx_reporting_coverage(inputs.valid(spark, data_dir))
+    return estimates.approx_reporting_coverage(inputs.valid_keys(spark, data_dir))
 
 
 def validate_contract(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -59,7 +59,7 @@ def range_violations(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def gap_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each incomplete city's missing hours and longest outage."""
-    return data_quality.gap_summary(timeline(inputs.valid(spark, data_dir)))
+    return data_quality.gap_summary(timeline(inputs.valid_keys(spark, data_dir)))
 
 
 def stuck_sensor_runs(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -69,4 +69,4 @@ def stuck_sensor_runs(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def late_arrivals(spark: SparkSession, data_dir: str) -> DataFrame:
     """How far out of order each city's readings arrive, which sets the look-back it needs."""
-    return data_quality.late_arrivals(inputs.valid(spark, data_dir))
+    return data_quality.late_arrivals(inputs.valid_keys(spark, data_dir))

@@ -138,7 +138,7 @@ def order_violations(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def hourly_grid(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every hour that each city's series is expected to have."""
-    return gaps.hourly_grid(inputs.valid(spark, data_dir))
+    return gaps.hourly_grid(inputs.valid_keys(spark, data_dir))
 
 
 def fill_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
