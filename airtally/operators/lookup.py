@@ -19,7 +19,7 @@ def lookup(
     """Join ``rows`` to a table with one row per value of ``on``.
 
     The table is broadcast if it is within ``spark.sql.autoBroadcastJoinThreshold``. Otherwise the
-    join is salted with ``spread_by``, an expression that varies among the rows of one key, so a
+    join is salted with ``spread_by``, expressions that vary among the rows of one key, so a
     busy key is shared between tasks even in streams, where adaptive skew handling is off.
     """
     settings = table.sparkSession._jsparkSession.sessionState().conf()

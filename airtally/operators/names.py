@@ -3,14 +3,16 @@
 from pyspark.sql import DataFrame
 
 from airtally.functions.sql import aggregate, derive, project
-from airtally.operators.lineage import checkpoint_with
+from airtally.operators.lineage import checkpoint, checkpoint_with
 from airtally.operators.standardize import apply_aliases, normalize_labels
 
+LONGEST_FORM = 128
+
 
 def city_spellings(raw: DataFrame, aliases: DataFrame, locations: DataFrame) -> DataFrame:
     """Each standard city's rows and raw spellings, and whether it is a listed location."""
     spellings = derive(aggregate(raw, "city", n="count(*)"), spelling="city")
-    named = apply_aliases(normalize_labels(spellings), aliases, spread_by="spelling")
+    named = apply_aliases(normalize_labels(spellings), aliases)
     cities = aggregate(
         named.where("city IS NOT NULL"),
         "city",
@@ -29,14 +31,10 @@ def suggest_aliases(unknown: DataFrame, locations: DataFrame, max_edits: int = 2
     those shortened forms finds every match without comparing all pairs, and unlike shared
     fragments, they do not bring together the many names that merely start or end alike.
     """
-    unknown, longest = checkpoint_with(unknown, length="coalesce(max(length(city)), 0)")
-    known = project(locations, candidate="city")
-    known = known.where(f"length(candidate) <= {longest['length'] + max_edits}")
-    reach = aggregate(known, length=f"max(length(candidate)) + {max_edits}").scalar()
-    sought = derive(unknown, length="length(city)")
-    pairs = _shortened(sought.where(sought["length"] <= reach), "city", max_edits).join(
-        _shortened(known, "candidate", max_edits).hint("merge"), "form"
-    )
+    unknown = checkpoint(unknown)
+    known = _shortened(project(locations, candidate="city"), "candidate", max_edits)
+    # The planner cannot see how many forms a name has, so it must not broadcast either side.
+    pairs = _shortened(unknown, "city", max_edits).join(known.hint("merge"), "form")
     scored = derive(pairs, edits=f"levenshtein(city, candidate, {max_edits})").where("edits >= 0")
     closest = aggregate(
         scored,
@@ -84,12 +82,17 @@ def _doubled(walks: DataFrame) -> DataFrame:
 
 
 def _shortened(names: DataFrame, column: str, max_deletions: int) -> DataFrame:
-    """Hashes of each name with up to so many characters deleted, from right to left.
+    """A key for each different text that remains of a name after up to so many deletions.
 
-    A ``cut`` of 0 deletes nothing.
+    Characters go from right to left, and a ``cut`` of 0 deletes nothing. Of equal neighbours only
+    the last is cut. Texts too long to be real names are keyed by their length alone, which keeps
+    their number small and still matches everything that the texts themselves would.
     """
     forms = project(names, column, form=column, cut=f"length({column}) + 1")
+    overlong, last = f"length({column}) > {LONGEST_FORM + max_deletions}", "greatest(cut - 1, 0)"
     for _ in range(max_deletions):
-        forms = derive(forms, cut="explode(sequence(0, greatest(cut - 1, 0)))")
+        forms = derive(forms, cut=f"explode(IF({overlong}, array(0, {last}), sequence(0, {last})))")
+        forms = forms.where("cut = 0 OR substring(form, cut, 1) <> substring(form, cut + 1, 1)")
         forms = derive(forms, form="concat(left(form, cut - 1), substring(form, cut + 1))")
-    return project(forms, column, form="xxhash64(form)")
+    key = f"IF(length(form) > {LONGEST_FORM}, length(form), xxhash64(form))"
+    return project(forms, column, form=key)

@@ -7,10 +7,9 @@ first, and a sliced running total over the tallies gives each value its place in
 from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from airtally.functions.sql import aggregate, derive, literal, project
-from airtally.operators.series import Series, total_before
+from airtally.operators.series import Series, total_before, total_overall
 
 
 def tally_values(frame: DataFrame, columns: Sequence[str]) -> DataFrame:
@@ -19,17 +18,21 @@ def tally_values(frame: DataFrame, columns: Sequence[str]) -> DataFrame:
     return aggregate(cells, "column_name", "value", n="count(*)")
 
 
+def add_tallies(tallies: DataFrame) -> DataFrame:
+    """Add up stacked tallies. A negative ``n`` takes values out again."""
+    return aggregate(tallies, "column_name", "value", n="sum(n)").where("n <> 0")
+
+
 def summarize_tallies(tallies: DataFrame, quantiles: Mapping[str, float]) -> DataFrame:
     """Count, mean, sample deviation, extremes and named exact quantiles of each tallied column.
 
     Quantile q lies at position q(n - 1) of the sorted values, interpolated linearly.
     """
-    series = Series.of(tallies, "column_name", "value")
-    totals = aggregate(series.rows, "column_name", total="sum(n)", mean="sum(value * n) / sum(n)")
-    # One row per column, so the totals are always small enough to broadcast.
-    placed = series.scan(n_lower=total_before("n")).rows.join(F.broadcast(totals), "column_name")
+    placed = Series.of(tallies, "column_name", "value").scan(
+        n_lower=total_before("n"), total=total_overall("n"), value_sum=total_overall("value * n")
+    )
     return aggregate(
-        placed,
+        derive(placed.rows, mean="value_sum / total"),
         "column_name",
         n_numbers="sum(n)",
         mean_value="max(mean)",

@@ -28,7 +28,7 @@ def known_feeds(responses: DataFrame) -> DataFrame:
 
 def distinct_responses(responses: DataFrame) -> DataFrame:
     """Every attempt once, although it may have been saved twice."""
-    return responses.dropDuplicates(["response_id"])
+    return responses.dropDuplicates([*PULL, "response_id"])
 
 
 def latest_responses(responses: DataFrame, **figures: str) -> DataFrame:

@@ -32,7 +32,7 @@ _NEAREST = "IF({own} IS NULL, {other}, {own})"
 
 @dataclass(frozen=True)
 class Scan:
-    """A figure taken from the rows on one side of the current row, as SQL templates.
+    """A figure taken from other rows of the current row's series, as SQL templates.
 
     ``window`` takes it from neighbouring rows or slices, ``summary`` reduces a slice to one value,
     and ``merge`` combines the figure from the row's own slice with that from the other slices.
@@ -50,6 +50,11 @@ def total_before(value: str) -> Scan:
     return Scan(value, window, "sum({value})", "{own} + coalesce({other}, 0)")
 
 
+def total_overall(value: str) -> Scan:
+    """The sum over all the key's rows."""
+    return Scan(value, "sum({value}) OVER ({all})", "sum({value})", "coalesce({other}, {own})")
+
+
 def max_before(value: str) -> Scan:
     """The highest value of any earlier row."""
     return Scan(value, "max({value}) OVER ({earlier})", "max({value})", "greatest({own}, {other})")
@@ -152,7 +157,7 @@ class Series:
 def _over(scan: Scan, value: str, partition: str, order: str) -> str:
     rows = f"PARTITION BY {partition} ORDER BY {order}"
     earlier = f"{rows} ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING"
-    return scan.window.format(value=value, rows=rows, earlier=earlier)
+    return scan.window.format(value=value, all=f"PARTITION BY {partition}", rows=rows, earlier=earlier)
 
 
 def _choose_cuts(

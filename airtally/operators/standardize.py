@@ -31,12 +31,11 @@ def normalize_labels(readings: DataFrame) -> DataFrame:
     return derive(readings, city=tidy_name("string(city)"))
 
 
-def apply_aliases(
-    readings: DataFrame, aliases: DataFrame, spread_by: str = "timestamp"
-) -> DataFrame:
+def apply_aliases(readings: DataFrame, aliases: DataFrame) -> DataFrame:
     """Replace each city that is exactly an ``alias`` by its current name, once."""
     renames = project(aliases, city="alias", _current_name="city")
-    matched = lookup(readings, renames, "city", spread_by)
+    row_identity = ", ".join(quoted(name) for name in readings.columns if name not in MEASURES)
+    matched = lookup(readings, renames, "city", spread_by=row_identity)
     renamed = derive(matched, city="coalesce(_current_name, city)")
     return renamed.selectExpr(*map(quoted, readings.columns))
 

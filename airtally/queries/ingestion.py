@@ -25,7 +25,7 @@ def fetch_feed_responses(
     data_dir: str,
     destination: Destination | None = None,
     transport: feeds.Transport = feeds.http_get,
-    policy: feeds.FetchPolicy = feeds.FetchPolicy(),
+    policy: feeds.FetchPolicy = feeds.DEFAULT_POLICY,
 ) -> DataFrame:
     """Start a run: fetch every feed for every location, and save each answer unparsed."""
     destination = destination or Destination.fresh(spark, "fetch")
@@ -42,15 +42,14 @@ def pending_requests(spark: SparkSession, data_dir: str) -> DataFrame:
 def fetch_pending_responses(
     spark: SparkSession,
     data_dir: str,
-    destination: Destination | None = None,
     transport: feeds.Transport = feeds.http_get,
-    policy: feeds.FetchPolicy = feeds.FetchPolicy(),
+    policy: feeds.FetchPolicy = feeds.DEFAULT_POLICY,
 ) -> DataFrame:
-    """Complete the latest run: fetch just its pending requests, and save them with its others."""
+    """Fetch the latest run's pending requests, and add the answers to the data folder's responses."""
     run_at = Tables(spark, data_dir).feed_responses.selectExpr("max(run_at)").first()[0]
     pending = pending_requests(spark, data_dir)
     requests = feed_requests(spark, data_dir).join(pending, ["city", "feed"], "left_semi")
-    destination = destination or Destination(spark, data_dir)
+    destination = Destination(spark, data_dir)
     return extract.fetch_and_save(requests, run_at or _now(), destination, transport, policy)
 
 

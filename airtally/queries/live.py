@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from airtally.sources.destination import Destination
 from airtally.sources.tables import Tables
-from airtally.streaming import intake, monitors, readings
+from airtally.streaming import clean, intake, monitors, readings
 
 
 def stream_extract_readings(
@@ -42,7 +42,7 @@ def stream_clean_readings(
 ) -> DataFrame:
     """Keep the gap-free clean table current."""
     tables, destination = Tables(spark, data_dir), destination or Destination.fresh(spark, "live")
-    job = readings.live_clean_readings(
+    job = clean.live_clean_readings(
         tables.stream("raw_readings"), tables.city_aliases, destination
     )
     return job.catch_up()

@@ -13,6 +13,7 @@ POLLUTANTS = ("pm2_5", "pm10", "nitrogen_dioxide", "ozone")
 MEASURES = WEATHER_MEASURES + POLLUTANTS
 
 KEY = ("city", "timestamp")
+CITY_DAY = ("city", "reading_date")
 READING_COLUMNS = KEY + MEASURES
 
 FEED_MEASURES = {"weather": WEATHER_MEASURES, "air_quality": POLLUTANTS}

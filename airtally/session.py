@@ -1,5 +1,6 @@
 """A Spark session set up for these jobs, and the shared folder they work in."""
 
+import logging
 import tempfile
 import uuid
 from collections.abc import Callable, Mapping
@@ -9,6 +10,8 @@ from typing import Any
 from pyspark import inheritable_thread_target
 from pyspark.sql import SparkSession
 
+log = logging.getLogger("airtally")
+
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
 RECOMMENDED_SETTINGS = {

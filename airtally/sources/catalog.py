@@ -49,6 +49,8 @@ def attach_table(spark: SparkSession, name: str, path: str, schema: StructType)
     create = f"CREATE TABLE {table} ({columns}) USING parquet LOCATION {location}"
     if not spark.catalog.tableExists(table):
         spark.sql(create)
+    elif spark.catalog.getTable(table).tableType != "EXTERNAL":
+        raise ValueError(f"{name} is a view or owns its files, so it will not be replaced")
     elif spark.table(table).schema.simpleString() == schema.simpleString():
         spark.sql(f"ALTER TABLE {table} SET LOCATION {location}")
     else:

@@ -1,19 +1,16 @@
 """Where a job's results go."""
 
 import json
-import logging
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 
-from airtally.session import fresh_folder
+from airtally.session import fresh_folder, log
 from airtally.sources import catalog, csv_files, files
 from airtally.sources.versions import Audit
 
 DEFAULT_DATABASE = "air_quality"
 
-log = logging.getLogger("airtally")
-
 
 @dataclass(frozen=True)
 class Destination:

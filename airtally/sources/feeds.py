@@ -39,6 +39,9 @@ class FetchPolicy:
     threads: int = 8
 
 
+DEFAULT_POLICY = FetchPolicy()
+
+
 def feed_requests(
     locations: DataFrame, feeds: DataFrame, past_days: int = LOOK_BACK_DAYS
 ) -> DataFrame:
@@ -70,7 +73,7 @@ def http_get(url: str, timeout_seconds: float) -> tuple[int, str]:
 
 
 def fetch_payloads(
-    requests: DataFrame, transport: Transport = http_get, policy: FetchPolicy = FetchPolicy()
+    requests: DataFrame, transport: Transport = http_get, policy: FetchPolicy = DEFAULT_POLICY
 ) -> DataFrame:
     """Send each request, retrying on timeouts, throttling and server errors; one row per attempt.
 

@@ -1,6 +1,5 @@
 """The input tables: one Parquet file or folder each, named ``<table>.parquet``."""
 
-import re
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -10,7 +9,12 @@ from airtally.schema import TABLE_SCHEMAS
 
 SMALLEST_SPLIT_BYTES = 4 * 1024 * 1024
 
-_ROW_IDS = {"raw_readings": "ingest_seq", "csv_uploads": "upload_id"}
+# The tables whose text is costly to parse, with the columns to share their rows out by.
+_SPREAD_BY = {
+    "raw_readings": ["ingest_seq"],
+    "feed_responses": ["run_at", "city"],
+    "csv_uploads": ["upload_id"],
+}
 
 
 @dataclass(frozen=True)
@@ -36,7 +40,7 @@ class Tables:
         """A table as a stream of the files that it has and later gains."""
         reader = self.spark.readStream.schema(TABLE_SCHEMAS[name])
         # A file stream refuses the path of a single file, but takes a pattern that matches one.
-        pattern = re.sub(r"([][{}*?\\])", r"\\\1", self.path(name)).removesuffix("t") + "[t]"
+        pattern = self.path(name).removesuffix("t") + "[t]"
         return self._spread(name, reader.option("maxFilesPerTrigger", files_per_batch).parquet(pattern))
 
     @property
@@ -52,7 +56,7 @@ class Tables:
     @property
     def feed_responses(self) -> DataFrame:
         """The saved answers of the feeds, one row per attempt."""
-        return self.read("feed_responses")
+        return self._spread("feed_responses", self.read("feed_responses"))
 
     @property
     def csv_uploads(self) -> DataFrame:
@@ -81,6 +85,6 @@ class Tables:
         """
         cores = self.spark.sparkContext.defaultParallelism
         stored = self.read(name) if rows.isStreaming else rows
-        if name not in _ROW_IDS or estimated_bytes(stored) >= cores * SMALLEST_SPLIT_BYTES / 2:
+        if name not in _SPREAD_BY or estimated_bytes(stored) >= cores * SMALLEST_SPLIT_BYTES / 2:
             return rows
-        return rows.repartition(cores, _ROW_IDS[name])
+        return rows.repartition(cores, *_SPREAD_BY[name])

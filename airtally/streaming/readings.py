@@ -4,27 +4,19 @@ from functools import partial
 
 from pyspark.sql import DataFrame
 
-from airtally.analytics.cities import highest_day
 from airtally.functions.clock import date_of
+from airtally.functions.numeric import settled
 from airtally.functions.sql import aggregate, derive, project
-from airtally.operators.cleaning import interpolate_and_mark
-from airtally.operators.dedup import dedup_exact, dedup_keep_last
-from airtally.operators.gaps import fill_gaps
-from airtally.operators.impute import MISSING_MEASURES, fill_with
-from airtally.operators.lineage import checkpoint, checkpoint_with
+from airtally.operators.dedup import dedup_keep_last
+from airtally.operators.lineage import checkpoint
 from airtally.operators.ranges import floor_nonnegative, repair
-from airtally.operators.ranking import medians_of, tally_values
-from airtally.operators.series import Series
 from airtally.operators.standardize import rejected_readings, valid_readings
-from airtally.operators.validation import require_publishable
-from airtally.schema import KEY, MEASURES
+from airtally.schema import CITY_DAY, KEY
 from airtally.session import run_together
-from airtally.sources.destination import Destination, log
+from airtally.sources.destination import Destination
 from airtally.streaming.job import LiveJob
 from airtally.streaming.sinks import AppendTable, FoldedTable, GroupedTable, only
 
-CITY_DAY = ["city", "reading_date"]
-
 
 def live_readings(raw: DataFrame, aliases: DataFrame, destination: Destination) -> LiveJob:
     """Keep the last delivered reading of each city and time, typed and repaired on arrival."""
@@ -41,73 +33,44 @@ def live_readings(raw: DataFrame, aliases: DataFrame, destination: Destination)
     return LiveJob("live_readings", destination, raw, update, table.read)
 
 
-def live_clean_readings(raw: DataFrame, aliases: DataFrame, destination: Destination) -> LiveJob:
-    """Keep the clean table equal to a full cleaning run over everything received.
+def live_daily_pollution(raw: DataFrame, aliases: DataFrame, destination: Destination) -> LiveJob:
+    """Keep each city's daily PM2.5 and its worst day.
 
-    A batch recomputes the cities that it has rows for, and those that depend on an overall median.
-    While some measure has no value anywhere, the table keeps its last complete state.
+    A batch writes the days that it touches, and those that thereby become or stop being the worst.
     """
-    versions = FoldedTable(destination, "live/reading_versions", dedup_exact)
-    interpolated = GroupedTable(destination, "live/interpolated_readings", ["city"])
-    clean = GroupedTable(destination, "live/clean_air_weather", ["city"])
-
-    def update(batch: DataFrame, batch_id: int) -> None:
-        versions.merge(batch_id, dedup_exact(batch))
-        touched = checkpoint(batch.select("city").distinct())
-        deduped = dedup_keep_last(versions.read(only(touched))).drop("ingest_seq")
-        interpolated.replace(batch_id, interpolate_and_mark(Series.of(deduped)))
-        rows = _clean_again(interpolated.read(), touched)
-        clean.replace(batch_id, rows, audit=partial(require_publishable, allow_empty=True))
-
-    return LiveJob("live_clean_readings", destination, valid_readings(raw, aliases), update, clean.read)
-
-
-def live_daily_pollution(raw: DataFrame, aliases: DataFrame, destination: Destination) -> LiveJob:
-    """Keep each city's daily PM2.5 and its worst day. A batch recomputes only the days it touches."""
     newest = partial(dedup_keep_last, keys=(*KEY, "reading_date"))
     values = FoldedTable(destination, "live/pm25_values", newest)
-    daily = GroupedTable(destination, "live/daily_pollution", ["city"])
+    daily = GroupedTable(destination, "live/daily_pollution", CITY_DAY)
 
     def update(batch: DataFrame, batch_id: int) -> None:
         values.merge(batch_id, newest(batch))
-        touched = checkpoint(batch.select(CITY_DAY).distinct())
-        days = aggregate(
-            values.read(only(touched, clustered_by="reading_date")).where("pm2_5 IS NOT NULL"),
-            *CITY_DAY,
-            n_values="count(*)",
-            daily_pm25="avg(pm2_5)",
-            peak_pm25="max(pm2_5)",
-        )
-        cities = touched.select("city").distinct()
-        if batch_id > 0:
-            earlier = daily.read(only(cities)).drop("is_worst")
-            days = days.unionByName(earlier.join(touched, CITY_DAY, "left_anti"))
-        daily.replace(batch_id, _mark_worst(checkpoint(days)), cleared=cities)
+        if batch_id == 0:
+            daily.replace(batch_id, _mark_worst(_daily_figures(values.read())))
+            return
+        touched = checkpoint(batch.select(*CITY_DAY).distinct())
+        renewed = _daily_figures(values.read(only(touched, clustered_by="reading_date")))
+        others = daily.read(only(touched.select("city"))).join(touched, list(CITY_DAY), "left_anti")
+        days = renewed.unionByName(others, allowMissingColumns=True)
+        marked = _mark_worst(days.withColumnRenamed("is_worst", "was_worst"))
+        changed = marked.where("is_worst IS DISTINCT FROM was_worst").drop("was_worst")
+        daily.replace(batch_id, changed, cleared=touched)
 
     valid = floor_nonnegative(valid_readings(raw, aliases), ["pm2_5"])
     stream = project(valid, *KEY, "ingest_seq", "pm2_5", reading_date=date_of("timestamp"))
     return LiveJob("live_daily_pollution", destination, stream, update, daily.read)
 
 
-def _clean_again(interpolated: DataFrame, touched: DataFrame) -> DataFrame:
-    """The clean rows of the touched cities and of those that lack a measure altogether."""
-    lacking, is_lacking = checkpoint_with(
-        aggregate(
-            interpolated.where(f"{MISSING_MEASURES} > 0"),
-            "city",
-            **{name: f"bool_or({name} IS NULL)" for name in MEASURES},
-        ),
-        **{name: f"count_if({name})" for name in MEASURES},
+def _daily_figures(values: DataFrame) -> DataFrame:
+    return aggregate(
+        values.where("pm2_5 IS NOT NULL"),
+        *CITY_DAY,
+        n_values="count(*)",
+        daily_pm25="avg(pm2_5)",
+        peak_pm25="max(pm2_5)",
     )
-    incomplete = [name for name in MEASURES if is_lacking[name]]
-    medians = medians_of(tally_values(interpolated, incomplete)) if incomplete else {}
-    if unknown := [name for name in incomplete if name not in medians]:
-        log.warning("clean table not updated: no city has reported %s", ", ".join(unknown))
-        return interpolated.select(*KEY, *MEASURES).where("false")
-    stale = only(touched.union(lacking.select("city")))(interpolated)
-    return fill_gaps(repair(fill_with(stale, medians)))
 
 
 def _mark_worst(days: DataFrame) -> DataFrame:
-    worst = project(highest_day(days), *CITY_DAY, is_worst="true")
-    return derive(days.join(worst, CITY_DAY, "left"), is_worst="is_worst IS NOT NULL")
+    """The window sees one row per city and date."""
+    order = f"PARTITION BY city ORDER BY {settled('daily_pm25')} DESC, reading_date"
+    return derive(days, is_worst=f"row_number() OVER ({order}) = 1")

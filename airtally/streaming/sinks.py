@@ -17,6 +17,11 @@ FULL_COPY_EVERY = 16
 Step = Callable[[DataFrame], DataFrame]
 
 
+def everything(rows: DataFrame) -> DataFrame:
+    """The step that keeps all rows."""
+    return rows
+
+
 class AppendTable:
     """A table that only grows. Each batch owns one partition, which a replay overwrites."""
 
@@ -52,9 +57,12 @@ class FoldedTable:
             folded = self.fold(self._unfolded(latest).unionByName(folded))
         self.versions.write(batch_id, folded, audit)
 
-    def read(self, narrow: Step = lambda rows: rows) -> DataFrame:
-        """The current rows. ``narrow`` picks whole keys first, so that only those are folded."""
-        latest = self.versions.latest()
+    def read(self, narrow: Step = everything, as_of: int | None = None) -> DataFrame:
+        """The rows after the latest batch, or after a recent one.
+
+        ``narrow`` picks whole keys first, so that only those are folded.
+        """
+        latest = self.versions.latest() if as_of is None else as_of
         if latest is None:
             raise FileNotFoundError(f"no batch has been written to {self.versions.folder}")
         rows = narrow(self._unfolded(latest))
@@ -88,9 +96,9 @@ class GroupedTable:
         check = audit and (lambda written: audit(self._visible(written)))
         self.changes.merge(batch_id, derive(changes, _batch=f"{batch_id}L"), check)
 
-    def read(self, narrow: Step = lambda rows: rows) -> DataFrame:
-        """The current rows, of the groups that ``narrow`` picks."""
-        return self._visible(self.changes.read(narrow))
+    def read(self, narrow: Step = everything, as_of: int | None = None) -> DataFrame:
+        """The rows of the groups that ``narrow`` picks, after the latest batch or a recent one."""
+        return self._visible(self.changes.read(narrow, as_of))
 
     def _newest_groups(self, changes: DataFrame) -> DataFrame:
         newest = aggregate(changes, *self.keys, _batch="max(_batch)")
@@ -105,11 +113,13 @@ class GroupedTable:
 def only(groups: DataFrame, clustered_by: str | None = None) -> Step:
     """A step that keeps the rows that match one of ``groups`` in all its columns.
 
-    ``clustered_by`` names a date or time column among them. Its earliest value becomes a filter
-    that lets the scan skip the files of older data.
+    ``clustered_by`` names a date or time column among them, by which older files can be skipped.
     """
-    recent = "true"
-    if clustered_by:
-        earliest = aggregate(groups, at=f"string(min({clustered_by}))").collect()[0]["at"]
-        recent = f"{clustered_by} >= {literal(earliest)}" if earliest else "false"
+    recent = not_before(clustered_by, groups, clustered_by) if clustered_by else "true"
     return lambda rows: rows.where(recent).join(groups, groups.columns, "left_semi")
+
+
+def not_before(column: str, frame: DataFrame, time: str) -> str:
+    """SQL for a column having reached the frame's earliest time, as a constant that scans can use."""
+    earliest = aggregate(frame, at=f"string(min({time}))").collect()[0]["at"]
+    return f"{column} >= {literal(earliest)}" if earliest else "false"

@@ -57,7 +57,7 @@ def test_a_failed_fetch_is_completed_and_then_extracted(spark, tmp_path):
     assert reported(home, "fetch") == {"requests": 4, "attempts": 5, "answered": 3}
     assert rows_of(ingestion.pending_requests(spark, data_dir)) == [("Brill", "air_quality", 2, None)]
 
-    assert ingestion.fetch_pending_responses(spark, data_dir, home, working, policy).count() == 1
+    assert ingestion.fetch_pending_responses(spark, data_dir, working, policy).count() == 1
     extracted = ingestion.extract_raw_readings(spark, data_dir, home)
     assert rows_of(extracted, "city", "ozone") == [("Arden", 40), ("Brill", 40)]
 

@@ -56,8 +56,9 @@ def scattered_places() -> list[tuple]:
 def test_no_close_name_is_missed(spark):
     rng = random.Random(4)
     words = sorted({"".join(rng.choices("abé😀", k=rng.randrange(1, 9))) for _ in range(400)})
-    known = ["", "x" * 150, *words[::6]]
-    unknown = [word for word in words if word not in known] + ["x" * 148 + "yz", "y" * 5000]
+    known = ["", "x" * 150, "xy" * 64, "z" * 131, *words[::6]]
+    unknown = [word for word in words if word not in known] + ["y" * 5000]
+    unknown += ["x" * 148 + "yz", "x" * 148, "yx" * 64, "xy" * 65, "z" * 129, "z" * 128, "w" * 150]
     suggested = names.suggest_aliases(
         spark.createDataFrame(zip(unknown), ["city"]), spark.createDataFrame(zip(known), ["city"])
     )

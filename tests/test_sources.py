@@ -57,6 +57,13 @@ def test_a_write_that_stops_halfway_leaves_the_old_table(spark, destination):
     assert destination.read_table("numbers").count() == 3
 
 
+def test_a_table_that_owns_its_files_is_never_taken_over(spark, destination):
+    spark.range(3).write.saveAsTable(destination.table_name("someone_elses"))
+    with pytest.raises(ValueError, match="owns its files"):
+        destination.write_table(spark.range(1), "someone_elses")
+    assert spark.table("test_output.someone_elses").count() == 3
+
+
 def test_database_tables_read_back_exactly(spark):
     database = Database("jdbc:derby:memory:read_back", connections=2)
     written = frame(spark, "published_readings", AWKWARD_READINGS)

@@ -95,6 +95,26 @@ def test_the_clean_table_follows_a_moving_grid_and_median(destination):
     ]
 
 
+def test_new_readings_rewrite_only_the_end_of_the_clean_table(spark, destination):
+    rng, feed = random.Random(2), Feed(live.stream_clean_readings, destination)
+
+    def patchy(hour: float, city: str) -> dict:
+        ozone = None if city == "Crale" or rng.random() < 0.7 else rng.choice([40, 40, 40, 90, 10])
+        pm10 = None if city == "Brill" and 170 < hour < 250 else rng.uniform(0, 50)
+        return reading(hour, city, ozone=ozone, pm10=pm10)
+
+    hours = [-0.25] + [hour for hour in range(300) if rng.random() < 0.8 and hour % 24 > 1]
+    rows = as_delivered([patchy(hour, city) for hour in hours for city in ("Arden", "Brill", "Crale")])
+    late, cut = rows.pop(len(rows) // 2), len(rows) * 4 // 5
+    feed.deliver(rows[:cut])
+    feed.deliver(rows[cut:])
+    feed.forget_commit(1)
+    assert_matches_sql(feed.catch_up(), EXPECTED_SQL[feed.query], feed.data_dir)
+    changes = Versions(spark, destination.path("live/clean_air_weather")).path(1)
+    assert rows_of(spark.read.parquet(changes), "timestamp")[0][0] > at(5 * 24)
+    assert_matches_sql(feed.deliver([late]), EXPECTED_SQL[feed.query], feed.data_dir)
+
+
 def test_a_crash_between_two_tables_loses_nothing(destination, monkeypatch):
     feed, write = Feed(live.stream_daily_pollution, destination), Versions.write
     rows = as_delivered([reading(0, pm2_5=90), reading(24, pm2_5=-4), reading(0, pm2_5=None)])
