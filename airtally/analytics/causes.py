@@ -1,11 +1,9 @@
 """What moves a city's pollution: weather, rain, the working week and the local clock."""
 
-from itertools import product
-
 from pyspark.sql import DataFrame
 
 from airtally.functions.clock import day_type, hour_start, is_weekend
-from airtally.functions.sql import aggregate, derive, literal, one_row_each, project
+from airtally.functions.sql import aggregate, derive, project
 from airtally.functions.statistics import correlation, student_upper_tail
 from airtally.operators.lookup import lookup
 from airtally.operators.periods import Hours, daily_means, hourly_means, over_hours
@@ -17,13 +15,12 @@ MIN_STANDARD_ERROR = 1e-4
 
 def weather_pollution_correlation(readings: DataFrame) -> DataFrame:
     """Each city's correlation of every weather measure with every pollutant, in one pass."""
-    pairs = {f"{x}_with_{y}": (x, y) for x, y in product(WEATHER_MEASURES, POLLUTANTS)}
-    figures = {name: correlation(*pair) for name, pair in pairs.items()}
-    listed = one_row_each(
-        {"weather_measure": literal(x), "pollutant": literal(y), "n": "n_rows", "correlation": name}
-        for name, (x, y) in pairs.items()
+    levels = readings.unpivot(["city", *WEATHER_MEASURES], list(POLLUTANTS), "pollutant", "level")
+    figures = {name: correlation(name, "level") for name in WEATHER_MEASURES}
+    listed = aggregate(levels, "city", "pollutant", n="count(*)", **figures).unpivot(
+        ["city", "pollutant", "n"], list(figures), "weather_measure", "correlation"
     )
-    return project(aggregate(readings, "city", n_rows="count(*)", **figures), "city", listed)
+    return listed.selectExpr("city", "weather_measure", "pollutant", "n", "correlation")
 
 
 def rain_washout(readings: DataFrame) -> DataFrame:

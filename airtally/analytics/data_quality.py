@@ -6,9 +6,10 @@ from airtally.functions.clock import MICROS_PER_HOUR, add_hours, micros_between
 from airtally.functions.sql import aggregate, derive, literal, one_row_each, project
 from airtally.operators.dedup import dedup_keep_last
 from airtally.operators.gaps import grid_extents, mark_gaps
-from airtally.operators.profile import describe_numeric, profile_schema
+from airtally.operators.profile import QUARTILES, profile_schema
 from airtally.operators.ranges import PARTICLE_CHECK, failed_checks
-from airtally.operators.series import POSITION, Series, first_after, last_before, max_before
+from airtally.operators.ranking import add_tallies, summarize_tallies, tally_values
+from airtally.operators.series import POSITION, Series, last_before, max_before
 from airtally.operators.spans import merge_spans
 from airtally.operators.standardize import coerce_numeric
 from airtally.schema import KEY, MEASURES, READING_COLUMNS
@@ -18,9 +19,14 @@ STICKY_MEASURES = tuple(name for name in MEASURES if name != "precipitation")
 
 
 def raw_profile(raw: DataFrame) -> DataFrame:
-    """Size, type and filled cells of each reading column, and statistics of each measure."""
+    """Size, type and filled cells of each reading column, and statistics of each measure.
+
+    Texts are tallied before they are parsed, so each different text is parsed only once.
+    """
     readings = raw.selectExpr(*READING_COLUMNS)
-    statistics = describe_numeric(coerce_numeric(readings))
+    numbers = coerce_numeric(tally_values(readings, MEASURES), ["value"])
+    known = derive(numbers, n="IF(value IS NULL, 0, n)")
+    statistics = summarize_tallies(add_tallies(known), QUARTILES)
     is_measure = f"column_name IN ({', '.join(map(literal, MEASURES))})"
     return derive(
         profile_schema(readings).join(statistics, "column_name", "left"),
@@ -117,28 +123,26 @@ def recovered_readings(gaps: DataFrame, uploaded: DataFrame) -> DataFrame:
 
 def stuck_sensor_runs(deduped: Series, min_readings: int = 6) -> DataFrame:
     """Runs of consecutive readings in which a measure repeats one value."""
-    values = f"struct({', '.join(STICKY_MEASURES)})"
-    rows = deduped.scan(
-        position=POSITION, earlier=last_before(values), later=first_after(values)
-    )
-    opens = {m: f"({m} = later.{m} AND NOT {m} <=> earlier.{m})" for m in STICKY_MEASURES}
-    closes = {m: f"({m} = earlier.{m} AND NOT {m} <=> later.{m})" for m in STICKY_MEASURES}
-    edges = rows.where(" OR ".join([*opens.values(), *closes.values()]))
-    starts = {
-        f"start_{m}": last_before(f"IF({opens[m]}, struct(position, timestamp), NULL)")
-        for m in STICKY_MEASURES
-    }
-    runs = one_row_each(
-        {
-            "measure_name": literal(m),
-            "start_time": f"start_{m}.timestamp",
-            "end_time": "timestamp",
-            "n_readings": f"IF({closes[m]}, position - start_{m}.position + 1, NULL)",
-            "stuck_value": m,
-        }
-        for m in STICKY_MEASURES
+    # NaN stands in for null, so that a missing value ends a run instead of being skipped.
+    previous = {f"previous_{m}": last_before(f"coalesce({m}, double('NaN'))") for m in STICKY_MEASURES}
+    starts, runs = {}, []
+    for m in STICKY_MEASURES:
+        repeats = f"{m} = previous_{m}"
+        starts[f"first_row_{m}"] = max_before(f"IF({repeats}, NULL, position)")
+        starts[f"first_time_{m}"] = max_before(f"IF({repeats}, NULL, timestamp)")
+        so_far = f"IF({repeats}, position - first_row_{m} + 1, NULL)"
+        runs.append({"measure_name": literal(m), "start_time": f"first_time_{m}", "n": so_far, "value": m})
+    rows = deduped.scan(position=POSITION, **previous).scan(**starts).rows
+    stuck = rows.where(" OR ".join(f"{run['n']} >= {min_readings}" for run in runs))
+    return aggregate(
+        project(stuck, *KEY, one_row_each(runs)).where(f"n >= {min_readings}"),
+        "city",
+        "measure_name",
+        "start_time",
+        end_time="max(timestamp)",
+        n_readings="max(n)",
+        stuck_value="max(value)",
     )
-    return project(edges.scan(**starts).rows, "city", runs).where(f"n_readings >= {min_readings}")
 
 
 def late_arrivals(valid: DataFrame) -> DataFrame:

@@ -17,7 +17,7 @@ def profile_raw_readings(
 ) -> DataFrame:
     """Filled cells and exact statistics per raw column. Types and a preview are written too."""
     destination = destination or Destination.fresh(spark, "profile")
-    described = stage.profile(inputs.raw(spark, data_dir), destination)
+    described = stage.profile(Tables(spark, data_dir).read("raw_readings"), destination)
     return described.drop("dtype", "n_cols")
 
 

@@ -7,7 +7,8 @@ from pyspark.sql import DataFrame, SparkSession
 from airtally.operators.lookup import estimated_bytes
 from airtally.schema import TABLE_SCHEMAS
 
-SMALLEST_SPLIT_BYTES = 4 * 1024 * 1024
+# Spark scans no less than 4 MB per task, so below this size most cores would get no rows.
+SMALL_BYTES_PER_CORE = 1024 * 1024
 
 # The tables whose text is costly to parse, with the columns to share their rows out by.
 _SPREAD_BY = {
@@ -85,6 +86,6 @@ class Tables:
         """
         cores = self.spark.sparkContext.defaultParallelism
         stored = self.read(name) if rows.isStreaming else rows
-        if name not in _SPREAD_BY or estimated_bytes(stored) >= cores * SMALLEST_SPLIT_BYTES / 2:
+        if name not in _SPREAD_BY or estimated_bytes(stored) >= cores * SMALL_BYTES_PER_CORE:
             return rows
         return rows.repartition(cores, *_SPREAD_BY[name])

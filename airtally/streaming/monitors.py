@@ -13,8 +13,8 @@ from airtally.operators.periods import daily_means
 from airtally.operators.ranges import count_outside, repair
 from airtally.operators.spans import merge_overlapping, merge_spans
 from airtally.operators.spatial import with_coordinates
-from airtally.operators.standardize import valid_readings
-from airtally.schema import KEY, POLLUTANTS
+from airtally.operators.standardize import coerce_numeric, drop_missing_keys, standard_keys, valid_readings
+from airtally.schema import KEY, PHYSICAL_RANGES, POLLUTANTS
 from airtally.sources.destination import Destination
 from airtally.streaming.job import LiveJob
 from airtally.streaming.sinks import FoldedTable, GroupedTable, only
@@ -47,10 +47,12 @@ def live_conditions(
     """Keep each city's latest reading, repaired, with its heat stress and coordinates."""
     table = GroupedTable(destination, "live/current_conditions", ["city"])
     newest = f"max(struct(timestamp, ingest_seq, {', '.join(MAP_MEASURES)}))"
-    latest = aggregate(repair(valid_readings(raw, aliases)), "city", reading=newest)
+    latest = aggregate(drop_missing_keys(standard_keys(raw, aliases)), "city", reading=newest)
 
     def update(changed: DataFrame, batch_id: int) -> None:
-        points = with_coordinates(with_heat_stress(changed.select("city", "reading.*")), locations)
+        typed = coerce_numeric(changed.select("city", "reading.*"), MAP_MEASURES)
+        repaired = repair(typed, {name: PHYSICAL_RANGES[name] for name in MAP_MEASURES})
+        points = with_coordinates(with_heat_stress(repaired), locations)
         shown = points.selectExpr(*KEY, "lat", "lon", *MAP_MEASURES, "heat_index_c", "heat_stress")
         table.replace(batch_id, shown)
 
