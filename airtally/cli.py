@@ -1,4 +1,4 @@
-"""The command line: ``python -m airtally list``, ``init`` and ``run``."""
+"""The command line: ``python -m airtally list``, ``init``, ``upload``, ``run`` and ``sql``."""
 
 import argparse
 import inspect
@@ -7,6 +7,7 @@ from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame
 
+from airtally.plans.report import catalog_inputs, expose_to_sql
 from airtally.queries import (
     analyses,
     cleaning,
@@ -18,7 +19,8 @@ from airtally.queries import (
     quality,
     steps,
 )
-from airtally.session import build_session
+from airtally.session import build_session, fresh_folder
+from airtally.sources.csv_files import read_as_uploads
 from airtally.sources.destination import DEFAULT_DATABASE, Destination
 from airtally.sources.starter import starter_tables
 from airtally.sources.tables import Tables
@@ -49,20 +51,30 @@ def _parser() -> argparse.ArgumentParser:
     commands = parser.add_subparsers(required=True)
     commands.add_parser("list", help="list the jobs and queries").set_defaults(command=_list)
 
-    init = commands.add_parser("init", help="create the lookup tables in a new data folder")
-    init.add_argument("--data", required=True, help="folder of the input tables")
+    def add_command(name: str, command: Callable, purpose: str) -> argparse.ArgumentParser:
+        added = commands.add_parser(name, help=purpose)
+        added.add_argument("--data", required=True, help="folder of the input tables")
+        added.set_defaults(command=command)
+        return added
+
+    init = add_command("init", _init, "create the lookup tables in a new data folder")
     init.add_argument("--weather-endpoint", required=True)
     init.add_argument("--air-quality-endpoint", required=True)
-    init.set_defaults(command=_init)
 
-    run = commands.add_parser("run", help="run a job or query")
+    upload = add_command("upload", _upload, "add delivered CSV files to the data folder")
+    upload.add_argument("files", help="a file, folder or pattern")
+
+    sql = add_command("sql", _sql, "query the input tables and clean_air_weather with Spark SQL")
+    sql.add_argument("statement")
+    sql.add_argument("--database", default=DEFAULT_DATABASE, help="database to list the tables in")
+
+    run = add_command("run", _run, "run a job or query")
     run.add_argument("name", choices=entry_points(), metavar="name")
-    run.add_argument("--data", required=True, help="folder of the input tables")
     run.add_argument("--output", help="folder for what a job writes; use it again to resume")
     run.add_argument("--database", default=DEFAULT_DATABASE, help="database for a job's tables")
     run.add_argument("--pollutant", help="restrict a dashboard query to one pollutant")
-    run.add_argument("--save", help="write the result to this new Parquet folder, not the screen")
-    run.set_defaults(command=_run)
+    for with_result in (run, sql):
+        with_result.add_argument("--save", help="write the whole result to this new Parquet folder")
     return parser
 
 
@@ -78,6 +90,22 @@ def _init(options: argparse.Namespace) -> None:
         table.write.parquet(Tables(spark, options.data).path(name))
 
 
+def _upload(options: argparse.Namespace) -> None:
+    tables = Tables(build_session(), options.data)
+    uploads = read_as_uploads(tables.spark, options.files, tables.next_id("csv_uploads", "upload_id"))
+    uploads.write.mode("append").parquet(tables.path("csv_uploads"))
+
+
+def _sql(options: argparse.Namespace) -> None:
+    spark = build_session()
+    tables = Tables(spark, options.data)
+    destination = Destination(spark, fresh_folder(spark, "sql"), options.database)
+    if "published_readings" in catalog_inputs(tables, destination):
+        expose_to_sql(tables, destination)
+    spark.catalog.setCurrentDatabase(options.database)
+    _deliver(spark.sql(options.statement), options)
+
+
 def _run(options: argparse.Namespace) -> None:
     function = entry_points()[options.name]
     accepted = inspect.signature(function).parameters
@@ -91,7 +119,10 @@ def _run(options: argparse.Namespace) -> None:
     extras = {"pollutant": options.pollutant} if options.pollutant else {}
     if options.output:
         extras["destination"] = Destination(spark, options.output, options.database)
-    result = function(spark, options.data, **extras)
+    _deliver(function(spark, options.data, **extras), options)
+
+
+def _deliver(result: DataFrame, options: argparse.Namespace) -> None:
     if options.save:
         result.write.parquet(options.save)
     else:

@@ -10,8 +10,8 @@ import math
 from pyspark.sql import DataFrame
 
 from airtally.analytics.exposure import is_smog
-from airtally.functions.clock import hour_start, is_weekend
-from airtally.functions.sql import derive, literal, project
+from airtally.functions.clock import date_of, hour_start, is_weekend
+from airtally.functions.sql import aggregate, derive, literal, project
 from airtally.models.linear import LinearModel, fit_linear
 from airtally.operators.lineage import checkpoint_with
 from airtally.operators.periods import daily_means, hourly_means
@@ -82,6 +82,27 @@ def forecast_smog_days(features: DataFrame, model: LinearModel) -> DataFrame:
     )
 
 
+def next_day_outlook(readings: DataFrame, hourly: LinearModel, daily: LinearModel) -> DataFrame:
+    """For each city that reported on the latest date: the next day's levels and chance of smog.
+
+    Only the recent days that the features use are read.
+    """
+    last = aggregate(readings, day=f"string({date_of('max(timestamp)')})").collect()[0]["day"]
+    today = f"DATE '{last or '1970-01-01'}'"
+    recent = readings.where(f"timestamp >= CAST({today} - {USUAL_DAYS - 1} AS TIMESTAMP_NTZ)")
+    is_today = f"day = unix_date({today})"
+    levels = aggregate(
+        forecast_hours(hourly_features(recent).where(is_today), hourly),
+        "city",
+        n_hours="count(*)",
+        expected_pm25="avg(predicted_pm25)",
+        peak_pm25="max(predicted_pm25)",
+        peak_hour="min(struct(-predicted_pm25, hour_start)).hour_start",
+    )
+    chances = forecast_smog_days(daily_features(recent).where(is_today), daily)
+    return project(chances, "city", "reading_date", smog_probability="probability").join(levels, "city")
+
+
 def _with_history(periods: DataFrame, series: str) -> DataFrame:
     """Add the shared features and the outcome. Each series has at most one row per ``day``."""
     by_day = f"PARTITION BY {series} ORDER BY day"

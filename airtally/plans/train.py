@@ -4,9 +4,11 @@ from pyspark.sql import DataFrame
 
 from airtally.functions.sql import aggregate, literal
 from airtally.models import clusters, forecast, ozone
+from airtally.models.linear import LinearModel
 from airtally.operators.lineage import checkpoint_with
 from airtally.operators.ranking import medians_of, tally_values
 from airtally.session import run_together
+from airtally.sources import files
 from airtally.sources.destination import Destination
 
 HOURLY_MODEL = "models/hourly_pm25.json"
@@ -38,6 +40,16 @@ def backtest_smog_days(readings: DataFrame, destination: Destination) -> DataFra
     return forecast.forecast_smog_days(held_out, model)
 
 
+def outlook(readings: DataFrame, destination: Destination) -> DataFrame:
+    """Forecast the day after the readings with the saved models, fitting those that are not saved."""
+    spark, models = destination.spark, []
+    for name, fit in ((HOURLY_MODEL, backtest_hourly_forecast), (SMOG_MODEL, backtest_smog_days)):
+        if not files.matching(spark, destination.path(name)):
+            fit(readings, destination)
+        models.append(LinearModel.load(spark, destination.path(name)))
+    return forecast.next_day_outlook(readings, *models)
+
+
 def cross_validate_ozone(readings: DataFrame, destination: Destination) -> DataFrame:
     """Return the ozone estimates, and report their error beside that of the overall median."""
     estimated, medians = run_together(

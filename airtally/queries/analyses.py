@@ -64,5 +64,5 @@ def analysis_report(
 ) -> DataFrame:
     """Write all ten analyses as tables, and return a one-line scorecard per city."""
     destination = destination or Destination.fresh(spark, "analyses")
-    readings = report.expose_to_sql(Tables(spark, data_dir).path("published_readings"), destination)
+    readings = report.expose_to_sql(Tables(spark, data_dir), destination)
     return report.write_analyses(readings, destination)

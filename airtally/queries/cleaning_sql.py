@@ -4,7 +4,6 @@ from airtally.queries import analyses_sql
 from airtally.queries.common_sql import (
     CLEAN_ROWS,
     DEDUPED_ROWS,
-    INTERPOLATED_ROWS,
     MISSING_HOURS,
     TYPED_ROWS,
     VALID_ROWS,
@@ -13,7 +12,6 @@ from airtally.queries.common_sql import (
     each,
     first_copies,
     interpolated,
-    long_form,
     median_filled,
     on_lines,
     repaired,

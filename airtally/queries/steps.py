@@ -1,5 +1,7 @@
 """The data after each single step of extraction and cleaning, for tracing where a value came from."""
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 
 from airtally.analytics import data_quality, exposure
@@ -170,6 +172,18 @@ def write_csv(
     return csv_files.read_csv(spark, destination.path(publish.CLEAN_CSV), CLEAN_SCHEMA, multi_line=True)
 
 
+def ensure_database(
+    spark: SparkSession, data_dir: str, destination: Destination | None = None
+) -> DataFrame:
+    """Create the database if it is absent, list the input tables in it, and give their sizes."""
+    destination = destination or Destination.fresh(spark, "catalog")
+    shapes = (
+        profile.table_shape(table).selectExpr(f"'{name}' AS table_name", "*")
+        for name, table in report.catalog_inputs(Tables(spark, data_dir), destination).items()
+    )
+    return reduce(DataFrame.union, shapes)
+
+
 def write_table(
     spark: SparkSession, data_dir: str, destination: Destination | None = None
 ) -> DataFrame:
@@ -183,7 +197,7 @@ def read_table(
 ) -> DataFrame:
     """List the published readings in the catalog where they lie, and scan them by name."""
     destination = destination or Destination.fresh(spark, "export")
-    report.expose_to_sql(Tables(spark, data_dir).path("published_readings"), destination)
+    report.expose_to_sql(Tables(spark, data_dir), destination)
     return catalog.read_table(spark, destination.table_name(publish.CLEAN_TABLE))
 
 

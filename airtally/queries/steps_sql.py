@@ -2,7 +2,7 @@
 
 from airtally.queries import common_sql as common
 from airtally.queries import ingestion_sql, quality_sql
-from airtally.schema import POLLUTANTS
+from airtally.schema import POLLUTANTS, TABLE_SCHEMAS
 
 PLACED_LOCATIONS = f"FROM {common.PLACED_CITIES}"
 SKIPPED_PULLS = f"SELECT * EXCLUDE (accepted) FROM ({ingestion_sql.PULL_VERDICTS}) WHERE NOT accepted"
@@ -10,10 +10,9 @@ WEATHER_READINGS = f"SELECT * RENAME (time_text AS timestamp) FROM {ingestion_sq
 JOINED_FEEDS = f"FROM {ingestion_sql.PAIRED_ENTRIES}"
 ALL_DELIVERED_ROWS = f"FROM raw_readings UNION ALL BY NAME ({ingestion_sql.STAGED_LINES})"
 
-RAW_SHAPE = """
-SELECT count(*) AS n_rows, (SELECT count(*) FROM (DESCRIBE raw_readings))::INT AS n_cols
-FROM raw_readings
-"""
+_SHAPE = "count(*) AS n_rows, (SELECT count(*) FROM (DESCRIBE $m))::INT AS n_cols FROM $m"
+RAW_SHAPE = common.each(f"SELECT {_SHAPE}", ["raw_readings"])
+TABLE_SHAPES = common.each(f"SELECT '$m' AS table_name, {_SHAPE}", TABLE_SCHEMAS, " UNION ALL ")
 RAW_COLUMNS = f"""
 SELECT column_name, replace(lower(column_type), 'varchar', 'string') AS dtype, n_rows, non_null, n_cols
 FROM (UNPIVOT (SELECT count(COLUMNS(*)) FROM raw_readings) ON COLUMNS(*)

@@ -32,6 +32,20 @@ def read_csv(
     return reader.csv(path, schema=schema)
 
 
+def read_as_uploads(spark: SparkSession, path: str, first_id: int = 0) -> DataFrame:
+    """Delivered files as rows of ``csv_uploads``, with ids that rise in order of arrival."""
+    return (
+        spark.read.format("binaryFile")
+        .load(path)
+        .orderBy("modificationTime", "path")
+        .selectExpr(
+            f"{first_id} + monotonically_increasing_id() AS upload_id",
+            "substring_index(path, '/', -1) AS file_name",
+            "make_valid_utf8(string(content)) AS content",
+        )
+    )
+
+
 def read_raw_csv(spark: SparkSession, path: str, multi_line: bool = False) -> DataFrame:
     """Read raw readings for cleaning: tidy column names, and ``ingest_seq`` in file order.
 

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from airtally.operators.lookup import estimated_bytes
 from airtally.schema import TABLE_SCHEMAS
+from airtally.sources import files
 
 # Spark scans no less than 4 MB per task, so below this size most cores would get no rows.
 SMALL_BYTES_PER_CORE = 1024 * 1024
@@ -29,10 +30,20 @@ class Tables:
         """Where a table is stored."""
         return f"{str(self.folder).rstrip('/')}/{name}.parquet"
 
+    def present(self) -> list[str]:
+        """The names of the tables that the folder has."""
+        return [name for name in TABLE_SCHEMAS if files.matching(self.spark, self.path(name))]
+
     def read(self, name: str) -> DataFrame:
         """A table with its declared schema."""
         return self.spark.read.schema(TABLE_SCHEMAS[name]).parquet(self.path(name))
 
+    def next_id(self, name: str, column: str) -> int:
+        """The number after the highest one in a table that may not exist yet."""
+        if not files.matching(self.spark, self.path(name)):
+            return 0
+        return self.read(name).selectExpr(f"coalesce(max({column}) + 1, 0)").first()[0]
+
     def as_stored(self, name: str) -> DataFrame:
         """A table with whatever columns its files have."""
         return self.spark.read.parquet(self.path(name))

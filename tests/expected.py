@@ -124,6 +124,7 @@ EXPECTED_SQL = {
     steps.heat_index: steps_sql.HEAT_INDEX,
     steps.sort_readings: steps_sql.PUBLISHED_READINGS,
     steps.write_csv: steps_sql.PUBLISHED_READINGS,
+    steps.ensure_database: steps_sql.TABLE_SHAPES,
     steps.write_table: steps_sql.PUBLISHED_READINGS,
     steps.read_table: steps_sql.PUBLISHED_READINGS,
 }

@@ -3,7 +3,7 @@
 import pytest
 
 from airtally import cli
-from tests.support import rows_of
+from tests.support import assert_matches_sql, rows_of
 
 
 def test_every_entry_point_is_listed_with_its_purpose(capsys):
@@ -30,6 +30,26 @@ def test_a_job_writes_to_the_named_folder_and_database(spark, small_dir, tmp_pat
     assert files and all(str(tmp_path) in file for file in files)
 
 
+def test_files_from_disk_are_staged_in_order_of_upload(spark, tmp_path):
+    data = ["--data", str(tmp_path / "data")]
+    for name, content in (("z.csv", b"city,timestamp\nfirst,t"), ("a.csv", b"timestamp,city\nt,\xff")):
+        (tmp_path / name).write_bytes(content)
+        cli.main(["upload", str(tmp_path / name), *data])
+    cli.main(["run", "stage_csv_uploads", *data, "--output", str(tmp_path / "out")])
+    staged = rows_of(spark.table("air_quality.staging_air_weather"), "upload_id", "city")
+    assert [city for _, city in staged] == ["first", "\ufffd"]
+
+
+def test_sql_sees_the_tables_by_plain_and_qualified_name(spark, small_dir, tmp_path):
+    statement = "TABLE clean_air_weather UNION TABLE adhoc.published_readings"
+    saved = str(tmp_path / "answer")
+    try:
+        cli.main(["sql", statement, "--data", small_dir, "--database", "adhoc", "--save", saved])
+    finally:
+        spark.catalog.setCurrentDatabase("default")
+    assert_matches_sql(spark.read.parquet(saved), "FROM published_readings", small_dir)
+
+
 @pytest.mark.parametrize(
     ("arguments", "complaint"),
     [

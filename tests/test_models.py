@@ -148,6 +148,22 @@ def test_forecasts_do_not_see_the_future(spark, small_dir, destination, backtest
     assert_same_rows(first_day(altered), expected)
 
 
+def test_the_outlook_from_saved_models_is_what_the_backtest_predicted(spark, small_dir, destination):
+    hours = learning.forecast_pm25(spark, small_dir, destination).toPandas()
+    days = learning.predict_smog_days(spark, small_dir, destination).toPandas()
+    last = days.reading_date.max()
+    until_the_eve = Tables(spark, small_dir).published_readings.where(f"date(timestamp) < '{last}'")
+    outlook = train.outlook(until_the_eve, destination).toPandas().set_index("city")
+
+    chances = days[days.reading_date == last].set_index("city").probability
+    levels = hours[hours.hour_start.dt.date == last].groupby("city").predicted_pm25
+    whole = levels.size().index[levels.size() == 24]
+    assert len(whole) and set(outlook.reading_date) == {last}
+    assert np.allclose(outlook.smog_probability[chances.index], chances)
+    assert np.allclose(outlook.expected_pm25[whole], levels.mean()[whole])
+    assert np.allclose(outlook.peak_pm25[whole], levels.max()[whole])
+
+
 def test_ozone_estimates_beat_the_median(spark, data_dir, destination):
     rows = learning.learned_ozone_fill(spark, data_dir, destination).toPandas()
     report = reported(destination, "ozone_fill")
