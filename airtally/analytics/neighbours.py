@@ -7,6 +7,7 @@ from airtally.functions.numeric import settled
 from airtally.functions.sql import aggregate, array, derive, project
 from airtally.functions.statistics import correlation
 from airtally.operators.lineage import checkpoint
+from airtally.operators.lookup import join_summary
 from airtally.operators.periods import daily_means
 from airtally.operators.spatial import nearby_cities, nearby_sites, placed, with_regions
 
@@ -43,14 +44,15 @@ def local_pollution_excess(
     """
     site_day = ["lat", "lon", "reading_date"]
     days = checkpoint(daily_means(readings, daily_pm25="avg(pm2_5)").join(placed(locations), "city"))
-    sites = aggregate(days, *site_day, n="count(*)", total="sum(daily_pm25)")
-    around = derive(
+    other_day = ("lat AS other_lat", "lon AS other_lon", "reading_date")
+    others = aggregate(days, *other_day, n="count(*)", total="sum(daily_pm25)")
+    pairs = derive(
         nearby_sites(placed(locations), radius_km),
         here="lat = other_lat AND lon = other_lon",
         weight="pow(greatest(distance_km, 1), -2)",
-    ).join(sites.withColumnsRenamed({"lat": "other_lat", "lon": "other_lon"}), ["other_lat", "other_lon"])
+    )
     surroundings = aggregate(
-        around,
+        pairs.join(others, ["other_lat", "other_lon"]),
         *site_day,
         n_neighbours="sum(n) - 1",
         weights="sum(IF(here, n - 1, n * weight))",
@@ -58,7 +60,7 @@ def local_pollution_excess(
         total_away="sum(IF(here, 0, total * weight))",
     )
     compared = project(
-        days.join(surroundings, site_day),
+        join_summary(days, surroundings, site_day),
         "city",
         "reading_date",
         "daily_pm25",
@@ -82,4 +84,4 @@ def hotspot_regions(
         region_size="count(*)",
         region_pm25="avg(avg_pm25)",
     )
-    return members.join(regions, "region").drop("region", "lat", "lon")
+    return join_summary(members, regions, ["region"]).drop("region", "lat", "lon")

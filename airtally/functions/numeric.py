@@ -42,4 +42,4 @@ def clamp(value: str, bounds: Bounds) -> str:
 
 def on_line(x: str, x0: str, y0: str, x1: str, y1: str) -> str:
     """The value at ``x`` on the straight line through two points; null if either is missing."""
-    return f"(({y1} - {y0}) / ({x1} - {x0}) * ({x} - {x0}) + {y0})"
+    return f"({y0} + ({y1} - {y0}) * ({x} - {x0}) / ({x1} - {x0}))"

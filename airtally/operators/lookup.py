@@ -1,9 +1,12 @@
-"""Joining readings to a lookup table when one key may hold a large share of the readings."""
+"""Joining rows to a table with one row per key, when one key may hold a large share of the rows."""
+
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from airtally.functions.sql import derive
+from airtally.operators.lineage import checkpoint
 
 SALTS = 32
 
@@ -28,3 +31,12 @@ def lookup(
     salted = derive(rows, _salt=f"int(pmod(xxhash64({spread_by}), {SALTS}))")
     copies = derive(table, _salt=f"explode(sequence(0, {SALTS - 1}))")
     return salted.join(copies, [on, "_salt"], how).drop("_salt")
+
+
+def join_summary(rows: DataFrame, summary: DataFrame, on: Sequence[str]) -> DataFrame:
+    """Join rows to an aggregate that is grouped by the same keys.
+
+    Adaptive execution splits a busy key only if both sides come straight from a shuffle. The
+    aggregate would run between its shuffle and the join, so it is checkpointed first.
+    """
+    return rows.join(checkpoint(summary), list(on))

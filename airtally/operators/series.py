@@ -118,10 +118,6 @@ class Series:
         """Add or replace columns."""
         return replace(self, sliced=derive(self.sliced, **columns))
 
-    def where(self, condition: str) -> "Series":
-        """Keep some of the rows; later scans see only those."""
-        return replace(self, sliced=self.sliced.where(condition))
-
     def drop(self, *columns: str) -> "Series":
         """Remove columns."""
         return replace(self, sliced=self.sliced.drop(*columns))

@@ -28,6 +28,9 @@ def write_table(frame: DataFrame, name: str, folder: str, audit: Audit | None =
     spark = frame.sparkSession
     versions = Versions(spark, folder)
     current = versions.latest()
+    if current is not None:
+        # A run that stopped just before switching left the catalog on the slot that is reused now.
+        reopen_table(spark, name, folder)
     version = 0 if current is None else current + 1
     versions.write(version, frame, audit)
     return attach_table(spark, name, versions.path(version), frame.schema)

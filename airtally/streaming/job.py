@@ -15,7 +15,6 @@ class LiveJob:
     """A stream, what to do with each of its batches, and how to read the table it maintains.
 
     Progress is kept in the destination, so a job started again there continues where it stopped.
-    No job sets a watermark: a reading counts however late it comes.
     """
 
     name: str

@@ -1,20 +1,24 @@
-"""Live views of the feed: its quality, current conditions, and alerts on outages, smog and heat."""
+"""Live views of the feed: its quality, current conditions, and alerts on outages, smog and heat.
+
+The windowed views keep every window open by default. Given a ``max_lateness`` such as ``"7 days"``,
+they close older windows, which bounds their state, and ignore readings that come later still.
+"""
 
 from functools import partial
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from airtally.analytics.exposure import is_smog, with_heat_index, with_heat_stress
-from airtally.functions.clock import hour_number, hours_between
+from airtally.functions.clock import at_micros, date_of, epoch_micros, hour_number, hours_between
 from airtally.functions.heat import DANGEROUS_HEAT
 from airtally.functions.sql import aggregate, derive, project
 from airtally.operators.impute import MISSING_MEASURES
-from airtally.operators.periods import daily_means
 from airtally.operators.ranges import count_outside, repair
 from airtally.operators.spans import merge_overlapping, merge_spans
 from airtally.operators.spatial import with_coordinates
 from airtally.operators.standardize import coerce_numeric, drop_missing_keys, standard_keys, valid_readings
-from airtally.schema import KEY, PHYSICAL_RANGES, POLLUTANTS
+from airtally.schema import CITY_DAY, KEY, PHYSICAL_RANGES, POLLUTANTS
 from airtally.sources.destination import Destination
 from airtally.streaming.job import LiveJob
 from airtally.streaming.sinks import FoldedTable, GroupedTable, only
@@ -24,16 +28,19 @@ MAX_SILENT_HOURS = 3
 MIN_WINDOW_READINGS = 18
 
 
-def live_quality_counters(raw: DataFrame, aliases: DataFrame, destination: Destination) -> LiveJob:
+def live_quality_counters(
+    raw: DataFrame, aliases: DataFrame, destination: Destination, max_lateness: str | None = None
+) -> LiveJob:
     """Count each city's rows, covered hours, missing values and impossible values per day."""
-    table = GroupedTable(destination, "live/quality_counters", ["city", "reading_date"])
-    counters = daily_means(
-        valid_readings(raw, aliases),
-        n_rows="count(*)",
-        hours_seen="bit_count(bit_or(shiftleft(1, hour(timestamp))))",
-        n_missing=f"sum({MISSING_MEASURES})",
-        n_out_of_range=f"sum({count_outside()})",
-    )
+    table = GroupedTable(destination, "live/quality_counters", CITY_DAY)
+    figures = {
+        "n_rows": "count(*)",
+        "hours_seen": "bit_count(bit_or(shiftleft(1, hour(timestamp))))",
+        "n_missing": f"sum({MISSING_MEASURES})",
+        "n_out_of_range": f"sum({count_outside()})",
+    }
+    days = _day_long_windows(valid_readings(raw, aliases), 24, max_lateness, figures)
+    counters = days.selectExpr("city", f"{date_of('window_start')} AS reading_date", *figures)
 
     def update(changed: DataFrame, batch_id: int) -> None:
         table.replace(batch_id, changed)
@@ -59,16 +66,17 @@ def live_conditions(
     return LiveJob("live_conditions", destination, latest, update, table.read)
 
 
-def live_smog_alerts(readings: DataFrame, destination: Destination) -> LiveJob:
+def live_smog_alerts(
+    readings: DataFrame, destination: Destination, max_lateness: str | None = None
+) -> LiveJob:
     """List the 24-hour windows, one every six hours, whose mean PM2.5 is above the limit."""
     table = GroupedTable(destination, "live/smog_alerts", ["city", "window_start"])
     figures = {"n_readings": "count(*)", "avg_pm25": "avg(pm2_5)", "peak_pm25": "max(pm2_5)"}
-    windows = aggregate(readings, "city", "window(timestamp, '24 hours', '6 hours') AS day", **figures)
+    windows = _day_long_windows(readings, 6, max_lateness, figures)
 
     def update(changed: DataFrame, batch_id: int) -> None:
-        flat = changed.selectExpr("city", "day.start AS window_start", "day.end AS window_end", *figures)
-        alerts = flat.where(f"n_readings >= {MIN_WINDOW_READINGS} AND {is_smog('avg_pm25')}")
-        table.replace(batch_id, alerts, cleared=flat)
+        alerts = changed.where(f"n_readings >= {MIN_WINDOW_READINGS} AND {is_smog('avg_pm25')}")
+        table.replace(batch_id, alerts, cleared=changed)
 
     return LiveJob("live_smog_alerts", destination, windows, update, table.read)
 
@@ -112,6 +120,19 @@ def live_heat_spells(readings: DataFrame, destination: Destination) -> LiveJob:
     return LiveJob("live_heat_spells", destination, hot.select(*KEY, "heat_index_c"), update, spells.read)
 
 
+def _day_long_windows(
+    readings: DataFrame, every_hours: int, max_lateness: str | None, figures: dict[str, str]
+) -> DataFrame:
+    """Aggregate a stream per city and 24-hour window. Watermarks need the time as an instant."""
+    timed = derive(readings, instant=f"timestamp_micros({epoch_micros('timestamp')})")
+    if max_lateness:
+        timed = timed.withWatermark("instant", max_lateness)
+    window = F.window("instant", "24 hours", f"{every_hours} hours")
+    windows = aggregate(timed.select("*", window), "city", "window", **figures)
+    bounds = (f"{at_micros(f'unix_micros(window.{end})')} AS window_{end}" for end in ("start", "end"))
+    return windows.selectExpr("city", *bounds, *figures)
+
+
 def _hourly_spans(readings: DataFrame, **figures: str) -> DataFrame:
     """One span per city and clock hour, which keeps a city that reports every second small."""
     return aggregate(

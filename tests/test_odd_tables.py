@@ -3,8 +3,9 @@
 import pytest
 
 from airtally.operators.series import SLICE_ROWS_SETTING
+from airtally.queries import cleaning, health, learning, quality
 from tests.expected import EXPECTED_SQL
-from tests.support import assert_matches_sql, settings
+from tests.support import assert_matches_sql, settings, write_tables
 
 AS_AT_SCALE = {SLICE_ROWS_SETTING: 5, "spark.sql.autoBroadcastJoinThreshold": -1}
 
@@ -13,3 +14,23 @@ AS_AT_SCALE = {SLICE_ROWS_SETTING: 5, "spark.sql.autoBroadcastJoinThreshold": -1
 def test_query_matches_its_sql(spark, odd_dir, query):
     with settings(spark, AS_AT_SCALE):
         assert_matches_sql(query(spark, odd_dir), EXPECTED_SQL[query], odd_dir)
+
+
+@pytest.mark.parametrize(
+    ("query", "n_rows"),
+    [
+        (cleaning.cleaning_report, 35),
+        (cleaning.export_to_database, 0),
+        (cleaning.resolve_alias_chains, 0),
+        (cleaning.upsert_published_readings, 0),
+        (quality.profile_raw_readings, 11),
+        (quality.approx_raw_profile, 9),
+        (health.hotspot_regions, 0),
+        (learning.coverage_adjusted_pm25, 0),
+        (learning.cluster_cities, 0),
+        (learning.learned_ozone_fill, 0),
+        (learning.next_day_outlook, 0),
+    ],
+)
+def test_empty_tables_are_no_error(spark, tmp_path, query, n_rows):
+    assert len(query(spark, write_tables(tmp_path)).collect()) == n_rows

@@ -4,7 +4,7 @@ import re
 
 import pytest
 
-from airtally.operators.lookup import lookup
+from airtally.operators.lookup import join_summary, lookup
 from airtally.queries import analyses, cleaning, dashboard, health, ingestion, quality, steps
 from tests.support import frame, reading, settings
 
@@ -59,3 +59,16 @@ def test_a_lookup_too_large_to_broadcast_spreads_a_busy_key(spark):
         tasks = joined.selectExpr("spark_partition_id() AS task", "lat").groupBy("task").sum("lat")
         sizes = [row[1] for row in tasks.collect()]
     assert sum(sizes) == 2000 and max(sizes) < 700
+
+
+def test_a_busy_key_is_split_when_it_meets_its_summary(spark, capsys):
+    rows = spark.range(0, 90_000, numPartitions=8).selectExpr("greatest(id, 60000) DIV 10 AS k", "id")
+    at_scale = {
+        "spark.sql.autoBroadcastJoinThreshold": -1,
+        "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": 1000,
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": 1000,
+    }
+    with settings(spark, at_scale):
+        joined = join_summary(rows, rows.groupBy("k").count(), ["k"])
+        assert len(joined.collect()) == 90_000
+    assert "skew=true" in plan_of(joined, capsys)

@@ -8,8 +8,9 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from airtally.queries import ingestion_sql, live
+from airtally.sources.tables import Tables
 from airtally.sources.versions import Versions
-from airtally.streaming import sinks
+from airtally.streaming import monitors, sinks
 from tests.expected import EXPECTED_SQL
 from tests.odd_tables import body, odd_tables
 from tests.support import arrow_table, as_delivered, assert_matches_sql, at, reading, rows_of, write_tables
@@ -38,9 +39,13 @@ class Feed:
         self.inbox.unlink()
         self.inbox.mkdir()
 
+    def add(self, rows: list) -> None:
+        incoming = self.inbox.with_name("incoming")
+        pq.write_table(arrow_table(self.table, rows), incoming)
+        incoming.rename(self.inbox / f"{len(list(self.inbox.iterdir()))}.parquet")
+
     def deliver(self, rows: list):
-        name = f"{len(list(self.inbox.iterdir()))}.parquet"
-        pq.write_table(arrow_table(self.table, rows), self.inbox / name)
+        self.add(rows)
         return self.catch_up()
 
     def catch_up(self):
@@ -138,6 +143,21 @@ def test_late_readings_withdraw_an_outage(destination):
     assert rows_of(feed.deliver(rows[2:])) == []
 
 
+def test_a_running_stream_with_a_lateness_limit_closes_old_windows(spark, destination):
+    feed = Feed(live.stream_smog_alerts, destination)
+    source = Tables(spark, feed.data_dir).stream("published_readings")
+    job = monitors.live_smog_alerts(source, destination, max_lateness="7 days")
+    smog = [reading(hour, pm2_5=90) for start in (0, 720) for hour in range(start, start + 18)]
+    query = job.follow(every="0 seconds")
+    try:
+        for rows in (smog, [reading(800)], [reading(0.5, pm2_5=-999), reading(720.5, pm2_5=-999)]):
+            feed.add(rows)
+            query.processAllAvailable()
+    finally:
+        query.stop()
+    assert rows_of(job.result(), "window_start", "n_readings") == [(at(-6), 18), (at(0), 18)]
+
+
 def test_a_grouped_table_survives_full_copies_and_slot_reuse(spark, destination, monkeypatch):
     monkeypatch.setattr(sinks, "FULL_COPY_EVERY", 3)
     table, expected, rng = sinks.GroupedTable(destination, "groups", ["k"]), [], random.Random(1)
