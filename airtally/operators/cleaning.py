@@ -17,6 +17,7 @@ from airtally.operators.standardize import (
     valid_readings,
     with_status,
 )
+from airtally.operators.validation import CheckFailed
 from airtally.schema import KEY, MEASURES, PHYSICAL_RANGES, Bounds
 
 
@@ -60,6 +61,11 @@ class Cleaning:
         """The repaired, gap-free readings."""
         return fill_gaps(repair(self._marked, self.ranges))
 
+    def require_short_gaps(self, max_hours: int) -> None:
+        """Raise ``CheckFailed`` if any gap is longer, as when a mistyped year would be filled in."""
+        if n_long := self._marked.where(f"n_missing > {max_hours}").count():
+            raise CheckFailed({"short_gaps": n_long})
+
     def report(self) -> DataFrame:
         """The number ``n`` of rows or values that each ``step`` touched, by ``subject``."""
         parts = (self._loading_counts(), self._dedup_and_fill_counts(), self._repair_counts())

@@ -9,7 +9,7 @@ from airtally.operators import dedup, gaps, profile, ranges, responses, spatial,
 from airtally.plans import publish, report
 from airtally.queries import inputs
 from airtally.schema import CLEAN_SCHEMA
-from airtally.sources import catalog, csv_files
+from airtally.sources import catalog
 from airtally.sources.destination import Destination
 from airtally.sources.tables import Tables
 
@@ -169,7 +169,7 @@ def write_csv(
     """Export the published readings as sorted CSV files, and read those back."""
     destination = destination or Destination.fresh(spark, "export")
     publish.publish_csv(inputs.published(spark, data_dir), destination)
-    return csv_files.read_csv(spark, destination.path(publish.CLEAN_CSV), CLEAN_SCHEMA, multi_line=True)
+    return destination.read_csv(publish.CLEAN_CSV, CLEAN_SCHEMA)
 
 
 def ensure_database(

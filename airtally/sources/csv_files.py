@@ -13,6 +13,10 @@ DIALECT = {
 }
 TIME_FORMAT = "yyyy-MM-dd HH:mm:ss.SSSSSS"
 
+# By default a quoted empty text reads as null. With a null marker that no text uses, only a bare
+# empty field does.
+_NO_TEXT = "\uffff"
+
 
 def write_csv(frame: DataFrame, path: str) -> None:
     """Overwrite a folder with the rows, as one file per partition."""
@@ -26,7 +30,7 @@ def read_csv(
 
     ``multi_line`` allows line breaks inside quotes, at the price of reading each file in one task.
     """
-    reader = spark.read.options(**DIALECT, multiLine=multi_line, enforceSchema=False)
+    reader = spark.read.options(**DIALECT, multiLine=multi_line, enforceSchema=False, nullValue=_NO_TEXT)
     if multi_line:
         reader = reader.option("lineSep", "\n")
     return reader.csv(path, schema=schema)

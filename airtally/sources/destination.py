@@ -48,6 +48,10 @@ class Destination:
         """Overwrite a CSV folder."""
         csv_files.write_csv(frame, self.path(name))
 
+    def read_csv(self, name: str, schema: str) -> DataFrame:
+        """A CSV folder written here, exactly as it was written."""
+        return csv_files.read_csv(self.spark, self.path(name), schema, multi_line=True)
+
     def write_parquet(self, frame: DataFrame, name: str) -> DataFrame:
         """Overwrite a Parquet folder that needs no catalog entry, and return it as read back."""
         frame.write.mode("overwrite").parquet(self.path(name))

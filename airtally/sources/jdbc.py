@@ -52,7 +52,10 @@ class Database:
         return self.url
 
     def write_table(self, frame: DataFrame, name: str, column_types: str | None = None) -> None:
-        """Replace a table, inserting in batches over several connections."""
+        """Replace a table, inserting in batches over several connections.
+
+        In Derby, a text column that ``column_types`` declares as VARCHAR cannot be given nulls.
+        """
         writer = frame.write.format("jdbc").options(
             **self.options,
             url=self.creating_url,

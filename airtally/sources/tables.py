@@ -57,7 +57,7 @@ class Tables:
 
     @property
     def raw_readings(self) -> DataFrame:
-        """Readings as delivered, all text, in the order of ``ingest_seq``."""
+        """Readings as delivered, all text; ``ingest_seq`` is their order of arrival."""
         return self._spread("raw_readings", self.read("raw_readings"))
 
     @property
@@ -93,7 +93,7 @@ class Tables:
     def _spread(self, name: str, rows: DataFrame) -> DataFrame:
         """Share a text table too small to be scanned in parallel between the cores that parse it.
 
-        A larger table is left as it is, so this never adds a shuffle at scale.
+        A larger table gets no such shuffle. For a stream, the size at its start decides.
         """
         cores = self.spark.sparkContext.defaultParallelism
         stored = self.read(name) if rows.isStreaming else rows

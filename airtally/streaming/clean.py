@@ -71,7 +71,11 @@ class _CleanTables:
         )
         self._interpolate(batch_id, context, _since(scope, "write_from"))
 
-        before, now = (medians_of(self.tallies.read(as_of=at)) for at in (batch_id - 1, batch_id))
+        before, now = run_together(
+            self.destination.spark,
+            lambda: medians_of(self.tallies.read(as_of=batch_id - 1)),
+            lambda: medians_of(self.tallies.read()),
+        )
         if moved := [name for name in MEASURES if before.get(name) != now.get(name)]:
             scope = self._with_cities_lacking(moved, scope)
         self._publish(batch_id, now, _since(scope, "write_from"))

@@ -80,6 +80,14 @@ def test_filled_values_are_repaired_and_counted_too(spark):
     ]
 
 
+def test_a_mistyped_year_is_filled_in_full_unless_the_caller_objects(spark):
+    run = cleaning(spark, [reading(-8760), reading(0), reading(2)])
+    assert run.clean.count() == 8763
+    run.require_short_gaps(8759)
+    with pytest.raises(CheckFailed, match=r"short_gaps \(1\)"):
+        run.require_short_gaps(72)
+
+
 def test_cleaning_clean_readings_changes_nothing(spark, odd_dir):
     tables = Tables(spark, odd_dir)
     once = Cleaning(tables.raw_readings, tables.city_aliases).clean

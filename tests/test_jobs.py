@@ -78,6 +78,12 @@ def test_extraction_writes_nothing_if_no_pull_is_accepted(spark, destination):
     assert not Path(destination.folder).exists()
 
 
+def test_an_accepted_pull_without_hours_extracts_to_no_rows(spark, destination):
+    pull = [(i, at(0), "Arden", f, body(f, [])) for i, f in enumerate(("weather", "air_quality"))]
+    assert extract.extract(frame(spark, "feed_responses", pull), destination).count() == 0
+    assert reported(destination, "extract") == {"rows": 0, "accepted_pulls": 1, "skipped_pulls": 0}
+
+
 def test_screening_quarantines_the_responses_of_rejected_pulls(spark, odd_dir, destination):
     ingestion.screen_responses(spark, odd_dir, destination)
     rejected = f"FROM feed_responses SEMI JOIN ({steps_sql.SKIPPED_PULLS}) USING (run_at, city)"

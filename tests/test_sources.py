@@ -17,6 +17,10 @@ AWKWARD_READINGS = [
     reading(1 / 3_600_000_000, "two\nlines", ozone=1e-300),
     reading(69 * 24 + 2.5, "Шел'😀", ozone=None),
     reading(0, "#hash"),
+    reading(0, "\ufeffreturn\r\nand\rmore\\"),
+    reading(0, ""),
+    reading(0, '""'),
+    reading(0, None),
 ]
 
 
@@ -67,9 +71,9 @@ def test_a_table_that_owns_its_files_is_never_taken_over(spark, destination):
 def test_database_tables_read_back_exactly(spark):
     database = Database("jdbc:derby:memory:read_back", connections=2)
     written = frame(spark, "published_readings", AWKWARD_READINGS)
-    for _ in range(2):
-        database.write_table(written, "readings", "city VARCHAR(100)")
-    assert rows_of(database.read_table(spark, "readings")) == rows_of(written)
+    for rows, column_types in ((written, None), (written.dropna(subset="city"), "city VARCHAR(100)")):
+        database.write_table(rows, "readings", column_types)
+        assert rows_of(database.read_table(spark, "readings")) == rows_of(rows)
 
 
 def test_database_settings_come_from_the_session_and_are_never_shown(spark):
