@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 from airtally.functions.clock import epoch_micros
 from airtally.functions.sql import aggregate, derive, project
 from airtally.operators.lineage import checkpoint_counted
+from airtally.session import shuffle_partitions
 
 SLICE_ROWS_SETTING = "spark.airtally.sliceRows"
 MIN_SLICE_ROWS = 50_000
@@ -99,9 +100,7 @@ class Series:
         if not cuts:
             return cls(derive(rows, **{_SLICE: str(_UNCUT)}), key, order, has_cuts=False)
         placed = rows.withColumn(_PLACE, F.when(F.col(key).isin(crowded), F.expr(place)))
-        cutter = Bucketizer(
-            splits=[-math.inf, *cuts, math.inf], inputCol=_PLACE, outputCol=_SLICE
-        )
+        cutter = Bucketizer(splits=[-math.inf, *cuts, math.inf], inputCol=_PLACE, outputCol=_SLICE)
         sliced = derive(cutter.transform(placed), **{_SLICE: f"coalesce(int({_SLICE}), {_UNCUT})"})
         return cls(sliced.drop(_PLACE), key, order, has_cuts=True)
 
@@ -175,6 +174,6 @@ def _choose_cuts(
 
 def _slice_rows(rows: DataFrame, n_rows: int) -> int:
     settings = rows.sparkSession.conf
-    half_a_task = n_rows // (2 * int(settings.get("spark.sql.shuffle.partitions")))
+    half_a_task = n_rows // (2 * shuffle_partitions(rows.sparkSession))
     default = min(max(half_a_task, MIN_SLICE_ROWS), MAX_SLICE_ROWS)
     return max(int(settings.get(SLICE_ROWS_SETTING, str(default))), n_rows // MAX_SLICES)

@@ -91,7 +91,7 @@ def test_components_of_a_chain_a_star_and_scraps(spark):
 
 
 def test_no_close_pair_is_missed_or_repeated(spark, monkeypatch):
-    monkeypatch.setattr(spatial, "SITES_PER_SHARD", 2)
+    monkeypatch.setattr(spatial, "POINTS_PER_SHARD", 2)
     places = scattered_places()
     pairs = spatial.nearby_cities(spark.createDataFrame(places, ["city", "lat", "lon"]), 50)
     measured = [(a[0], b[0], kilometres(a, b)) for a, b in combinations(places, 2)]
