@@ -66,7 +66,7 @@ def _parser() -> argparse.ArgumentParser:
 
     sql = add_command("sql", _sql, "query the input tables and clean_air_weather with Spark SQL")
     sql.add_argument("statement")
-    sql.add_argument("--database", default=DEFAULT_DATABASE, help="database to list the tables in")
+    sql.add_argument("--database", default="airtally_inputs", help="database to list the tables in")
 
     run = add_command("run", _run, "run a job or query")
     run.add_argument("name", choices=entry_points(), metavar="name")

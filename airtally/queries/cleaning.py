@@ -3,8 +3,10 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from airtally.operators import gaps, impute, names, ranges
+from airtally.operators.cleaning import Cleaning
 from airtally.plans import export, publish, refresh, stage
 from airtally.queries import inputs
+from airtally.schema import READING_COLUMNS
 from airtally.sources.destination import Destination
 from airtally.sources.jdbc import Database
 from airtally.sources.tables import Tables
@@ -69,6 +71,17 @@ def clean_readings(
     return publish.publish(inputs.cleaning_run(spark, data_dir).clean, destination)
 
 
+def clean_uploaded_readings(
+    spark: SparkSession, data_dir: str, destination: Destination | None = None
+) -> DataFrame:
+    """Go from delivered CSV files to a published table: stage them, then clean them in file order."""
+    tables = Tables(spark, data_dir)
+    destination = destination or Destination.fresh(spark, "clean")
+    staged = stage.stage_uploads(tables.csv_uploads, destination)
+    raw = staged.selectExpr(*READING_COLUMNS, "struct(upload_id, line_no) AS arrival")
+    return publish.publish(Cleaning(raw, tables.city_aliases, order="arrival").clean, destination)
+
+
 def cleaning_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many rows or values each cleaning step drops, fills, repairs or inserts."""
     return inputs.cleaning_run(spark, data_dir).report()

@@ -16,7 +16,7 @@ from airtally.queries.common_sql import (
     on_lines,
     repaired,
 )
-from airtally.queries.ingestion_sql import PAIRED_ENTRIES
+from airtally.queries.ingestion_sql import PAIRED_ENTRIES, STAGED_LINES
 
 _STAGES = f"""deduped AS MATERIALIZED {DEDUPED_ROWS},
     bridged AS MATERIALIZED {interpolated("deduped")},
@@ -83,6 +83,12 @@ FROM {on_lines("padded", "city, hour_start, coalesce(n, 0) AS n_readings")}
 
 CLEAN_READINGS = f"FROM {CLEAN_ROWS}"
 
+CLEAN_UPLOADED_READINGS = f"""
+WITH staged AS MATERIALIZED (
+    SELECT row_number() OVER (ORDER BY upload_id, line_no) AS ingest_seq, * FROM ({STAGED_LINES}))
+FROM {cleaned("staged")}
+"""
+
 _MEASURE_COUNTS = """
     ('interpolated', '$m', (SELECT count($m) FROM bridged) - (SELECT count($m) FROM deduped)),
     ('median_filled', '$m', (SELECT count($m) FROM imputed) - (SELECT count($m) FROM bridged)),

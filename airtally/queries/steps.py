@@ -8,7 +8,7 @@ from airtally.analytics import data_quality, exposure
 from airtally.operators import dedup, gaps, profile, ranges, responses, spatial, standardize, uploads
 from airtally.plans import publish, report
 from airtally.queries import inputs
-from airtally.schema import CLEAN_SCHEMA
+from airtally.schema import CLEAN_SCHEMA, CLEAN_TABLE
 from airtally.sources import catalog
 from airtally.sources.destination import Destination
 from airtally.sources.tables import Tables
@@ -198,7 +198,7 @@ def read_table(
     """List the published readings in the catalog where they lie, and scan them by name."""
     destination = destination or Destination.fresh(spark, "export")
     report.expose_to_sql(Tables(spark, data_dir), destination)
-    return catalog.read_table(spark, destination.table_name(publish.CLEAN_TABLE))
+    return catalog.read_table(spark, destination.table_name(CLEAN_TABLE))
 
 
 def _parsed(spark: SparkSession, data_dir: str) -> DataFrame:

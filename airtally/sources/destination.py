@@ -29,6 +29,10 @@ class Destination:
         """A path inside the output folder."""
         return f"{str(self.folder).rstrip('/')}/{name}"
 
+    def table_folder(self, name: str) -> str:
+        """The folder that holds a table's versions."""
+        return self.path(f"tables/{name}")
+
     def table_name(self, name: str) -> str:
         """A table's database-qualified name. The database is created if it is absent."""
         catalog.ensure_database(self.spark, self.database, self.path("tables"))
@@ -38,11 +42,11 @@ class Destination:
         self, frame: DataFrame, name: str, audit: Audit | None = None
     ) -> DataFrame:
         """Replace a table, if ``audit`` accepts the written rows, and return it as read back."""
-        return catalog.write_table(frame, self.table_name(name), self.path(f"tables/{name}"), audit)
+        return catalog.write_table(frame, self.table_name(name), self.table_folder(name), audit)
 
     def read_table(self, name: str) -> DataFrame:
         """A table written here, also by an earlier session."""
-        return catalog.reopen_table(self.spark, self.table_name(name), self.path(f"tables/{name}"))
+        return catalog.reopen_table(self.spark, self.table_name(name), self.table_folder(name))
 
     def write_csv(self, frame: DataFrame, name: str) -> None:
         """Overwrite a CSV folder."""

@@ -5,8 +5,10 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 
 from airtally.operators.lookup import estimated_bytes
-from airtally.schema import TABLE_SCHEMAS
+from airtally.schema import CLEAN_TABLE, TABLE_SCHEMAS
 from airtally.sources import files
+from airtally.sources.destination import Destination
+from airtally.sources.versions import Versions
 
 # Spark scans no less than 4 MB per task, so below this size most cores would get no rows.
 SMALL_BYTES_PER_CORE = 1024 * 1024
@@ -27,8 +29,17 @@ class Tables:
     folder: str
 
     def path(self, name: str) -> str:
-        """Where a table is stored."""
-        return f"{str(self.folder).rstrip('/')}/{name}.parquet"
+        """Where a table is stored.
+
+        A folder without ``published_readings`` uses the clean table that jobs have published into it.
+        """
+        home = Destination(self.spark, self.folder)
+        stored = home.path(f"{name}.parquet")
+        if name == "published_readings" and not files.matching(self.spark, stored):
+            published = Versions(self.spark, home.table_folder(CLEAN_TABLE))
+            if (version := published.latest()) is not None:
+                return published.path(version)
+        return stored
 
     def present(self) -> list[str]:
         """The names of the tables that the folder has."""
@@ -52,7 +63,8 @@ class Tables:
         """A table as a stream of the files that it has and later gains."""
         reader = self.spark.readStream.schema(TABLE_SCHEMAS[name])
         # A file stream refuses the path of a single file, but takes a pattern that matches one.
-        pattern = self.path(name).removesuffix("t") + "[t]"
+        path = self.path(name)
+        pattern = f"{path[:-1]}[{path[-1]}]"
         return self._spread(name, reader.option("maxFilesPerTrigger", files_per_batch).parquet(pattern))
 
     @property

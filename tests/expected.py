@@ -40,6 +40,7 @@ EXPECTED_SQL = {
     cleaning.find_gaps: cleaning_sql.GAPS,
     cleaning.resample_hourly: cleaning_sql.RESAMPLED_HOURS,
     cleaning.clean_readings: cleaning_sql.CLEAN_READINGS,
+    cleaning.clean_uploaded_readings: cleaning_sql.CLEAN_UPLOADED_READINGS,
     cleaning.cleaning_report: cleaning_sql.CLEANING_COUNTS,
     cleaning.upsert_published_readings: cleaning_sql.MERGED_HISTORY,
     cleaning.export_to_database: cleaning_sql.EXPORTED_TOTALS,

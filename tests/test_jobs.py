@@ -20,7 +20,7 @@ from airtally.queries import (
     quality,
     steps_sql,
 )
-from airtally.schema import READING_COLUMNS
+from airtally.schema import CLEAN_TABLE, READING_COLUMNS
 from airtally.sources.destination import Destination
 from airtally.sources.feeds import FetchPolicy
 from airtally.sources.jdbc import Database
@@ -37,10 +37,11 @@ def reported(destination, name: str) -> dict:
     return json.loads(Path(destination.path(f"reports/{name}.json")).read_text())
 
 
-def test_a_failed_fetch_is_completed_and_then_extracted(spark, tmp_path):
+def test_a_failed_fetch_is_completed_and_taken_through_to_answers(spark, tmp_path):
     locations = [("Arden", 1.0, 2.0, 0), ("Brill", 3.5, 4.0, 0)]
     data_dir = write_tables(tmp_path, locations=locations, feeds=FEEDS[:2])
-    (tmp_path / "feed_responses.parquet").unlink()
+    for not_there_yet in ("feed_responses", "published_readings"):
+        (tmp_path / f"{not_there_yet}.parquet").unlink()
     home, policy = Destination(spark, data_dir), FetchPolicy(max_attempts=2, first_pause_seconds=0)
     weather, air = (body(feed, ["2024-01-01T00:00"]) for feed in ("weather", "air_quality"))
 
@@ -61,6 +62,9 @@ def test_a_failed_fetch_is_completed_and_then_extracted(spark, tmp_path):
     extracted = ingestion.extract_raw_readings(spark, data_dir, home)
     assert rows_of(extracted, "city", "ozone") == [("Arden", 40), ("Brill", 40)]
 
+    cleaning.refresh_end_to_end(spark, data_dir, home)
+    assert rows_of(analyses.avg_pm25_by_city(spark, data_dir)) == [("Arden", 10), ("Brill", 10)]
+
 
 def test_extraction_writes_readings_skipped_pulls_and_counts(spark, odd_dir, destination):
     readings = ingestion.extract_raw_readings(spark, odd_dir, destination)
@@ -134,7 +138,7 @@ def test_published_csv_is_sorted_and_survives_failed_runs(spark, destination):
     assert tuple(written.columns) == READING_COLUMNS
     keys = list(zip(written.city, pd.to_datetime(written.timestamp)))
     assert keys == sorted((row["city"], row["timestamp"]) for row in good)
-    assert spark.table(f"test_output.{publish.CLEAN_TABLE}").count() == len(good)
+    assert spark.table(f"test_output.{CLEAN_TABLE}").count() == len(good)
 
 
 def test_merging_is_checked_counted_and_repeatable(spark, destination):
@@ -198,7 +202,7 @@ def test_a_refresh_resumes_after_a_stop_in_any_stage(spark, odd_dir, small_dir,
     for name in steps:
         with pytest.raises(InterruptedError, match=name):
             cleaning.refresh_end_to_end(spark, odd_dir, destination)
-        for table in (stage.STAGING_TABLE, publish.CLEAN_TABLE):
+        for table in (stage.STAGING_TABLE, CLEAN_TABLE):
             spark.sql(f"DROP TABLE IF EXISTS {destination.table_name(table)}")
 
     overview = cleaning.refresh_end_to_end(spark, odd_dir, destination)
