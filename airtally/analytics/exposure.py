@@ -90,7 +90,7 @@ def pollution_spikes(readings: DataFrame) -> DataFrame:
     """Hours in which a pollutant lies over three deviations above the city's preceding day."""
     figures = {"n_hours": "count(*)"}
     for name in POLLUTANTS:
-        figures |= {f"mean_{name}": f"avg({name})", f"std_{name}": f"stddev_pop({name})"}
+        figures |= {f"sum_{name}": f"sum({name})", f"std_{name}": f"stddev_pop({name})"}
     baselines = over_hours(
         hourly_means(readings, *POLLUTANTS),
         **{name: Hours(figure, -BASELINE_HOURS, -1) for name, figure in figures.items()},
@@ -99,7 +99,7 @@ def pollution_spikes(readings: DataFrame) -> DataFrame:
         {
             "pollutant": literal(name),
             "hourly_value": name,
-            "baseline_mean": f"mean_{name}",
+            "baseline_mean": f"sum_{name} / n_hours",
             "baseline_std": f"std_{name}",
         }
         for name in POLLUTANTS

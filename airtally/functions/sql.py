@@ -16,6 +16,15 @@ def derive_once(frame: DataFrame, name: str, sql: str) -> DataFrame:
     return frame.selectExpr("*", f"explode(array({sql})) AS {name}")
 
 
+def split_generated_code(frame: DataFrame) -> DataFrame:
+    """The same rows, with what follows them compiled into a method of its own.
+
+    Spark fuses neighbouring steps into one method, and the JVM only interprets a method of over
+    8,000 bytes. Two wide steps in a row can pass that; a one-row generator keeps them apart.
+    """
+    return derive_once(frame, "_split", "0").drop("_split")
+
+
 def project(frame: DataFrame, /, *kept: str, **columns: str) -> DataFrame:
     """``select`` the kept expressions, then the named ones."""
     return frame.selectExpr(*kept, *_aliased(columns))

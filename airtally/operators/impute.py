@@ -5,7 +5,7 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import DataFrame
 
 from airtally.functions.numeric import on_line
-from airtally.functions.sql import count_true, derive, literal
+from airtally.functions.sql import count_true, derive, literal, split_generated_code
 from airtally.operators.lineage import checkpoint_with
 from airtally.operators.ranking import medians_of, tally_values
 from airtally.operators.series import POSITION, Series, first_after, last_before
@@ -26,7 +26,10 @@ def interpolate_along(series: Series, axis: str, columns: Sequence[str] = MEASUR
         scans |= {x0: last_before(known_at), y0: last_before(name)}
         scans |= {x1: first_after(known_at), y1: first_after(name)}
         filled[name] = f"coalesce({name}, {on_line('_x', x0, y0, x1, y1)}, {y0}, {y1})"
-    return series.derive(_x=f"double({axis})").scan(**scans).derive(**filled).drop("_x", *scans)
+    scanned = series.derive(_x=f"double({axis})").scan(**scans)
+    if series.has_cuts:
+        scanned = scanned.transform(split_generated_code)
+    return scanned.derive(**filled).drop("_x", *scans)
 
 
 def interpolate_linear(series: Series, columns: Sequence[str] = MEASURES) -> Series:

@@ -18,7 +18,7 @@ _INSIDE_QUOTES = '[^"]*+(?:""[^"]*+)*+'
 def read_headers(uploads: DataFrame) -> DataFrame:
     """Add each file's tidied column ``names`` and the ``status`` of its header."""
     first_line = r"regexp_extract(content, r'\A\x{FEFF}?([^\n]*?)(?:\r?\n|\z)')"
-    names = f"transform({_fields(first_line)}, field -> {header_name(_unquoted('field'))})"
+    names = f"transform({_fields(first_line)}, name -> {header_name('name')})"
     return derive(
         derive_once(uploads, "names", f"IF(content <> '', {names}, array())"),
         status=f"""CASE
@@ -45,9 +45,8 @@ def header_report(uploads: DataFrame) -> DataFrame:
 def staged_rows(uploads: DataFrame) -> DataFrame:
     """The lines of the accepted files as text columns matched by name; empty fields are null."""
     lines = _data_lines(uploads).where("NOT too_long")
-    fields = {name: f"get(fields, places[{i}])" for i, name in enumerate(READING_COLUMNS)}
-    picked = project(lines, "upload_id", "line_no", **fields)
-    return derive(picked, **{name: f"nullif({_unquoted(name)}, '')" for name in READING_COLUMNS})
+    fields = {name: f"nullif(get(fields, places[{i}]), '')" for i, name in enumerate(READING_COLUMNS)}
+    return project(lines, "upload_id", "line_no", **fields)
 
 
 def rejected_uploads(uploads: DataFrame) -> DataFrame:
@@ -93,12 +92,8 @@ def _data_lines(uploads: DataFrame) -> DataFrame:
 
 
 def _fields(line: str) -> str:
-    """A line's fields, still in their quotes. Most lines have none and need no pattern."""
-    field = f"""',((?:"{_INSIDE_QUOTES}"?)?[^,]*+)'"""
-    by_pattern = f"regexp_extract_all(concat(',', {line}), {field})"
-    return f"""IF(contains({line}, '"'), {by_pattern}, split({line}, ','))"""
-
-
-def _unquoted(field: str) -> str:
-    inside = rf"""regexp_replace({field}, r'\A"({_INSIDE_QUOTES})"?', '$1')"""
-    return f"""IF(startswith({field}, '"'), replace({inside}, '""', '"'), {field})"""
+    """A line's fields without their quotes. Most lines have none and need no pattern."""
+    found = f"""regexp_extract_all(concat(',', {line}), ',((?:"{_INSIDE_QUOTES}"?)?[^,]*+)')"""
+    inside = rf"""regexp_replace(field, r'\A"({_INSIDE_QUOTES})"?', '$1')"""
+    unquoted = f"""IF(startswith(field, '"'), replace({inside}, '""', '"'), field)"""
+    return f"""IF(contains({line}, '"'), transform({found}, field -> {unquoted}), split({line}, ','))"""
