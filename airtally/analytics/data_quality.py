@@ -25,6 +25,7 @@ def raw_profile(raw: DataFrame) -> DataFrame:
     """
     readings = raw.selectExpr(*READING_COLUMNS)
     numbers = coerce_numeric(tally_values(readings, MEASURES), ["value"])
+    # Junk is counted as zero and not filtered out, since a filter would move back before the tally.
     known = derive(numbers, n="IF(value IS NULL, 0, n)")
     statistics = summarize_tallies(add_tallies(known), QUARTILES)
     is_measure = f"column_name IN ({', '.join(map(literal, MEASURES))})"

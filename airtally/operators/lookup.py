@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from airtally.functions.sql import derive
 from airtally.operators.lineage import checkpoint
+from airtally.session import broadcast_limit
 
 SALTS = 32
 
@@ -25,8 +26,7 @@ def lookup(
     join is salted with ``spread_by``, expressions that vary among the rows of one key, so a
     busy key is shared between tasks even in streams, where adaptive skew handling is off.
     """
-    settings = table.sparkSession._jsparkSession.sessionState().conf()
-    if estimated_bytes(table) <= settings.autoBroadcastJoinThreshold():
+    if estimated_bytes(table) <= broadcast_limit(table.sparkSession):
         return rows.join(F.broadcast(table), on, how)
     salted = derive(rows, _salt=f"int(pmod(xxhash64({spread_by}), {SALTS}))")
     copies = derive(table, _salt=f"explode(sequence(0, {SALTS - 1}))")

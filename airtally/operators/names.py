@@ -5,6 +5,7 @@ from pyspark.sql import DataFrame
 from airtally.functions.sql import aggregate, derive, project
 from airtally.operators.lineage import checkpoint, checkpoint_with
 from airtally.operators.standardize import apply_aliases, normalize_labels
+from airtally.session import broadcast_limit
 
 LONGEST_FORM = 128
 
@@ -33,8 +34,12 @@ def suggest_aliases(unknown: DataFrame, locations: DataFrame, max_edits: int = 2
     """
     unknown = checkpoint(unknown)
     known = _shortened(project(locations, candidate="city"), "candidate", max_edits)
-    # The planner cannot see how many forms a name has, so it must not broadcast either side.
-    pairs = _shortened(unknown, "city", max_edits).join(known.hint("merge"), "form")
+    # The planner cannot see how many forms a name has, so their size is measured.
+    sought, size = checkpoint_with(
+        _shortened(unknown, "city", max_edits), n_bytes="coalesce(sum(octet_length(city) + 32), 0)"
+    )
+    strategy = "broadcast" if size["n_bytes"] <= broadcast_limit(sought.sparkSession) else "merge"
+    pairs = known.join(sought.hint(strategy), "form")
     scored = derive(pairs, edits=f"levenshtein(city, candidate, {max_edits})").where("edits >= 0")
     closest = aggregate(
         scored,

@@ -4,10 +4,12 @@ import math
 import random
 from itertools import combinations, pairwise
 
+import pytest
+
 from airtally.operators import names, spatial
 from airtally.operators.components import connected_components
 from airtally.queries import cleaning, cleaning_sql
-from tests.support import assert_same_rows, duck, frame, rows_of
+from tests.support import assert_same_rows, duck, frame, rows_of, settings
 
 
 def edit_distance(a: str, b: str) -> int:
@@ -53,15 +55,16 @@ def scattered_places() -> list[tuple]:
     return [(f"city {i:03}", *point) for i, point in enumerate(points)]
 
 
-def test_no_close_name_is_missed(spark):
+@pytest.mark.parametrize("broadcast_limit", [-1, "100MB"])
+def test_no_close_name_is_missed(spark, broadcast_limit):
     rng = random.Random(4)
     words = sorted({"".join(rng.choices("abé😀", k=rng.randrange(1, 9))) for _ in range(400)})
     known = ["", "x" * 150, "xy" * 64, "z" * 131, *words[::6]]
     unknown = [word for word in words if word not in known] + ["y" * 5000]
     unknown += ["x" * 148 + "yz", "x" * 148, "yx" * 64, "xy" * 65, "z" * 129, "z" * 128, "w" * 150]
-    suggested = names.suggest_aliases(
-        spark.createDataFrame(zip(unknown), ["city"]), spark.createDataFrame(zip(known), ["city"])
-    )
+    tables = [spark.createDataFrame(zip(listed), ["city"]) for listed in (unknown, known)]
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": broadcast_limit}):
+        suggested = names.suggest_aliases(*tables)
     assert_same_rows(suggested.collect(), [(name, *closest(name, known)) for name in unknown])
 
 
