@@ -39,6 +39,14 @@ def write_text(spark: SparkSession, location: str, text: str) -> None:
         stream.close()
 
 
+def rename_new(spark: SparkSession, draft: str, location: str) -> None:
+    """Give a finished file its final name in one step. The name must still be free."""
+    system, path = _locate(spark, location)
+    system.mkdirs(path.getParent())
+    if system.exists(path) or not system.rename(_locate(spark, draft)[1], path):
+        raise FileExistsError(location)
+
+
 def fingerprint(spark: SparkSession, *locations: str) -> str:
     """A digest that changes when files under the locations are added, removed or rewritten."""
     listing = spark.read.format("binaryFile").option("recursiveFileLookup", True).load(list(locations))
