@@ -1,12 +1,13 @@
 """Computing a DataFrame once, in a way that outlives the executors that computed it."""
 
+from dataclasses import dataclass
 from typing import Any
 
 from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
 from airtally.functions.sql import quoted
-from airtally.session import shared_folder
+from airtally.session import broadcast_limit, shared_folder
 
 
 def checkpoint(frame: DataFrame) -> DataFrame:
@@ -32,3 +33,28 @@ def observed(frame: DataFrame, /, **figures: str) -> tuple[DataFrame, Observatio
     observation = Observation()
     columns = [F.expr(f"{sql} AS {quoted(name)}") for name, sql in figures.items()]
     return frame.observe(observation, *columns), observation
+
+
+@dataclass(frozen=True)
+class Measured:
+    """Checkpointed rows whose size is known, and not just estimated."""
+
+    rows: DataFrame
+    n_rows: int
+    n_bytes: int
+
+    @classmethod
+    def of(cls, frame: DataFrame, row_bytes: str = "16") -> "Measured":
+        """Checkpoint a table. ``row_bytes`` is an expression for the size of a row."""
+        rows, size = checkpoint_with(frame, n_rows="count(*)", n_bytes=f"coalesce(sum({row_bytes}), 0)")
+        return cls(rows, **size)
+
+    @property
+    def is_small(self) -> bool:
+        """Whether the rows are within the session's broadcast threshold."""
+        return self.n_bytes <= broadcast_limit(self.rows.sparkSession)
+
+    @property
+    def join_side(self) -> DataFrame:
+        """The rows as the hashed side of a join, so that the wide rows they meet are never sorted."""
+        return self.rows.hint("broadcast" if self.is_small else "shuffle_hash")

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from airtally.functions.sql import derive
-from airtally.operators.lineage import checkpoint
+from airtally.operators.lineage import Measured, checkpoint
 from airtally.session import broadcast_limit
 
 SALTS = 32
@@ -18,7 +18,7 @@ def estimated_bytes(frame: DataFrame) -> int:
 
 
 def lookup(
-    rows: DataFrame, table: DataFrame, on: str, spread_by: str, how: str = "left"
+    rows: DataFrame, table: DataFrame | Measured, on: str, spread_by: str, how: str = "left"
 ) -> DataFrame:
     """Join ``rows`` to a table with one row per value of ``on``.
 
@@ -26,11 +26,20 @@ def lookup(
     join is salted with ``spread_by``, expressions that vary among the rows of one key, so a
     busy key is shared between tasks even in streams, where adaptive skew handling is off.
     """
-    if estimated_bytes(table) <= broadcast_limit(table.sparkSession):
+    measured = isinstance(table, Measured)
+    table, n_bytes = (table.rows, table.n_bytes) if measured else (table, estimated_bytes(table))
+    if n_bytes <= broadcast_limit(table.sparkSession):
         return rows.join(F.broadcast(table), on, how)
+    return salted_join(rows, table, [on], spread_by, how)
+
+
+def salted_join(
+    rows: DataFrame, table: DataFrame, on: Sequence[str], spread_by: str, how: str = "inner"
+) -> DataFrame:
+    """Deal the rows into shares by ``spread_by``, and join each share to its own copy of the table."""
     salted = derive(rows, _salt=f"int(pmod(xxhash64({spread_by}), {SALTS}))")
     copies = derive(table, _salt=f"explode(sequence(0, {SALTS - 1}))")
-    return salted.join(copies, [on, "_salt"], how).drop("_salt")
+    return salted.join(copies, [*on, "_salt"], how).drop("_salt")
 
 
 def join_summary(rows: DataFrame, summary: DataFrame, on: Sequence[str]) -> DataFrame:
