@@ -5,7 +5,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from airtally.functions.sql import aggregate, derive, project
+from airtally.functions.sql import aggregate, derive, let, project
 from airtally.llm import spans
 from airtally.llm.kernels import in_small_batches, with_computed
 from airtally.llm.pretokens import Pretokens, chunk_boundaries, stitch
@@ -80,7 +80,7 @@ def decode(encoded: DataFrame, vocabulary: Vocabulary) -> DataFrame:
 def _pretokenised_chunks(texts: DataFrame, chunk_chars: int, overlap_chars: int) -> DataFrame:
     """Each text's chunks with their ``boundaries``. Repeated rows collapse, counted in ``copies``."""
     overlap = f"coalesce(substring(get(cores, i + 1), 1, {overlap_chars}), '')"
-    overlapping = spans.let(
+    overlapping = let(
         "cores", spans.pages("text", chunk_chars), f"transform(cores, (core, i) -> concat(core, {overlap}))"
     )
     chunks = texts.selectExpr("doc_id", "text_sha256", f"posexplode({overlapping}) AS (number, chunk)")

@@ -1,42 +1,13 @@
 """DataFrame steps that the corpus operators share."""
 
 from collections.abc import Callable
-from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from airtally.operators.lineage import checkpoint_with
-from airtally.session import broadcast_limit
-
 _HASH_RANGE = 2**53
 
 
-@dataclass(frozen=True)
-class Measured:
-    """Checkpointed rows whose size is known, and not just estimated."""
-
-    rows: DataFrame
-    n_rows: int
-    n_bytes: int
-
-    @classmethod
-    def of(cls, frame: DataFrame, row_bytes: str = "16") -> "Measured":
-        """Checkpoint a table. ``row_bytes`` is an expression for the size of a row."""
-        rows, size = checkpoint_with(frame, n_rows="count(*)", n_bytes=f"coalesce(sum({row_bytes}), 0)")
-        return cls(rows, **size)
-
-    @property
-    def is_small(self) -> bool:
-        """Whether the rows are within the session's broadcast threshold."""
-        return self.n_bytes <= broadcast_limit(self.rows.sparkSession)
-
-    @property
-    def join_side(self) -> DataFrame:
-        """The rows as the hashed side of a join, so that the texts they meet are never sorted."""
-        return self.rows.hint("broadcast" if self.is_small else "shuffle_hash")
-
-
 def hash_fraction(*columns: str) -> str:
     """An expression that is uniform in [0, 1), and the same for a row on every attempt of a task."""
     return f"pmod(xxhash64({', '.join(columns)}), {_HASH_RANGE}) / {_HASH_RANGE}"

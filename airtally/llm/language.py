@@ -13,13 +13,11 @@ The last two are estimated from what the texts of all pages say, by grouped sums
 import numpy as np
 from pyspark.sql import DataFrame
 
-from airtally.functions.sql import aggregate, array, derive, derive_once, literal, project
+from airtally.functions.sql import aggregate, array, derive, derive_once, let, literal, project
 from airtally.llm import urls
-from airtally.llm.frames import Measured
 from airtally.llm.kernels import with_computed
 from airtally.llm.language_model import TextModel
-from airtally.llm.spans import let
-from airtally.operators.lineage import checkpoint
+from airtally.operators.lineage import Measured, checkpoint
 
 # How many pages the level above is worth when a level is smoothed.
 SMOOTHING_PAGES = 5.0

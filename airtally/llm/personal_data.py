@@ -10,7 +10,7 @@ from dataclasses import dataclass
 import numpy as np
 from pyspark.sql import DataFrame
 
-from airtally.functions.sql import aggregate, array, derive, derive_once, literal
+from airtally.functions.sql import aggregate, array, derive, derive_once, let, literal
 from airtally.llm import spans
 from airtally.llm.frames import keeping_columns
 from airtally.llm.label_model import fit_classifier, fit_label_model
@@ -70,7 +70,7 @@ def redact_personal_data(documents: DataFrame, classifier: SpanClassifier, marke
 
 def _with_candidates(documents: DataFrame) -> DataFrame:
     by_kind = array(_candidates(number, kind) for number, kind in enumerate(KINDS))
-    candidates = spans.let("has_digit", "text RLIKE '[0-9]'", f"flatten({by_kind})")
+    candidates = let("has_digit", "text RLIKE '[0-9]'", f"flatten({by_kind})")
     return derive_once(documents, "candidates", candidates)
 
 

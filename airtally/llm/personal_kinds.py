@@ -7,8 +7,7 @@ takes quadratic time.
 
 from dataclasses import dataclass
 
-from airtally.functions.sql import literal
-from airtally.llm.spans import let
+from airtally.functions.sql import let, literal
 
 LABELERS = ("validator", "regex", "gazetteer", "cue", "impersonal_cue")
 ABSTAIN = "CAST(NULL AS BOOLEAN)"

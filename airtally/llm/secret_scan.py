@@ -12,7 +12,8 @@ from pyspark.sql import DataFrame, SparkSession
 from airtally.functions.sql import aggregate, array, derive, literal, project
 from airtally.llm import spans
 from airtally.llm.commits import Commits
-from airtally.llm.frames import Measured, keeping_columns
+from airtally.llm.frames import keeping_columns
+from airtally.operators.lineage import Measured
 
 MARKER = "[REDACTED]"
 

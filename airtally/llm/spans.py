@@ -3,18 +3,13 @@
 Everything here works within a row, and in near-linear time however many matches a text has.
 """
 
-from airtally.functions.sql import literal
+from airtally.functions.sql import let, literal
 
 CONTEXT_CHARS = 40
 
 _PAGE_CHARS = 1024
 
 
-def let(name: str, value: str, body: str) -> str:
-    """``body`` with ``name`` bound to a value that is computed once."""
-    return f"transform(array({value}), {name} -> {body})[0]"
-
-
 def pages(text: str, n_chars: int) -> str:
     """A text cut into equal pieces in one pass; ``substring`` would walk from the start for each."""
     return f"regexp_extract_all({text}, '(?s).{{1,{n_chars}}}+', 0)"

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from airtally.functions.sql import derive, literal, project
 from airtally.llm import urls
 from airtally.llm.bloom import MAX_FILTER_BYTES, BlockedBloomFilter
-from airtally.llm.frames import Measured
+from airtally.operators.lineage import Measured
 
 
 class UrlRule(NamedTuple):
