@@ -2,12 +2,13 @@
 
 import math
 from dataclasses import dataclass
+from typing import Literal
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from airtally.functions.sql import aggregate, derive
-from airtally.operators.lineage import checkpoint
+from airtally.operators.lineage import Measured, checkpoint
 
 BITS_PER_KEY = 16
 MAX_FILTER_BYTES = 64 * 1024 * 1024
@@ -41,9 +42,33 @@ class BlockedBloomFilter:
         return answered.drop("_block", *_WORDS)
 
 
+def join_few(
+    rows: DataFrame,
+    table: Measured,
+    on: str,
+    how: Literal["semi", "anti", "left"],
+    max_filter_bytes: int = MAX_FILTER_BYTES,
+) -> DataFrame:
+    """Join to a table of any size that few of the rows match.
+
+    Only the table's filter is broadcast, and only the rows that it cannot rule out go on to the exact
+    hash join, which removes the false positives. All other rows are never shuffled.
+    """
+    probed = BlockedBloomFilter.of(table.rows, on, table.n_rows, max_filter_bytes).probe(rows, on, "_maybe")
+    joined = probed.where("_maybe").join(table.join_side, on, how)
+    if how != "semi":
+        joined = probed.where("NOT _maybe").unionByName(joined, allowMissingColumns=True)
+    return joined.drop("_maybe")
+
+
 def _with_block(rows: DataFrame, column: str, n_blocks: int) -> DataFrame:
-    return derive(rows, _block=f"pmod(xxhash64({column}), {n_blocks})")
+    return derive(rows, _block=f"pmod(xxhash64({_key(column)}), {n_blocks})")
 
 
 def _bit(column: str, word: str) -> str:
-    return f"shiftleft(1L, int(shiftright(xxhash64({column}, 1), {6 * _WORDS.index(word)}) & 63))"
+    return f"shiftleft(1L, int(shiftright(xxhash64({_key(column)}, 1), {6 * _WORDS.index(word)}) & 63))"
+
+
+def _key(column: str) -> str:
+    """Keys are hashed as text, so that an integer is the same key whatever its width."""
+    return f"string({column})"

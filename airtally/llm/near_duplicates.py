@@ -16,6 +16,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 
 from airtally.functions.sql import aggregate, derive, project
+from airtally.llm.bloom import join_few
 from airtally.llm.frames import keeping_columns
 from airtally.llm.kernels import utf8, with_computed
 from airtally.llm.link_groups import link_groups
@@ -71,12 +72,14 @@ def drop_near_duplicates(documents: DataFrame, similarity: Similarity = Similari
         counted = aggregate(groups, "doc_id", kept="bool_and(kept)", n_rows="count(*)")
         affected = Measured.of(counted.where("NOT kept OR n_rows > 1"))
         repeated = Measured.of(affected.rows.where("kept"))
+        staying = join_few(rows, affected, "doc_id", "anti")
+        if not repeated.n_rows:
+            return staying
         numbered = derive(
-            derive(rows.join(repeated.join_side, "doc_id", "semi"), content="xxhash64(to_json(struct(*)))"),
+            derive(join_few(rows, repeated, "doc_id", "semi"), content="xxhash64(to_json(struct(*)))"),
             copy="row_number() OVER (PARTITION BY doc_id, text ORDER BY content)",
         )
-        first_copies = numbered.where("copy = 1").select(rows.columns)
-        return rows.join(affected.join_side, "doc_id", "anti").unionByName(first_copies)
+        return staying.unionByName(numbered.where("copy = 1").select(rows.columns))
 
     return keeping_columns(documents, keep_one_of_each_group)
 

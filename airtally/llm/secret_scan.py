@@ -9,8 +9,9 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 
-from airtally.functions.sql import aggregate, array, derive, literal, project
+from airtally.functions.sql import aggregate, array, derive, derive_once, literal, project
 from airtally.llm import spans
+from airtally.llm.bloom import join_few
 from airtally.llm.commits import Commits
 from airtally.llm.frames import keeping_columns
 from airtally.operators.lineage import Measured
@@ -81,17 +82,18 @@ class SecretLedger:
         repeated. A null text is empty and has none. Columns named ``secrets`` or ``blob_id`` are
         replaced, and no rows give no rows.
         """
-        self.update(versions)
-        findings = Measured.of(self._findings(), "64 + 48 * size(secrets)")
         addressed = derive(versions.drop("secrets"), blob_id=_BLOB_ID)
-        joined = addressed.join(findings.join_side, "blob_id", "left")
+        joined = addressed.join(self._findings(versions).join_side, "blob_id", "left")
         return derive(joined, secrets="coalesce(secrets, array())")
 
     def redact(self, documents: DataFrame, marker: str = MARKER) -> DataFrame:
         """All rows and columns, with ``marker`` in place of each secret. Null texts stay null."""
-        return keeping_columns(
-            documents, lambda rows: derive(self.scan(rows), text=spans.redacted("text", "secrets", marker))
-        )
+
+        def replace_secrets(rows: DataFrame) -> DataFrame:
+            found = join_few(derive_once(rows, "blob_id", _BLOB_ID), self._findings(rows), "blob_id", "left")
+            return derive(found, text=spans.redacted("text", "secrets", marker))
+
+        return keeping_columns(documents, replace_secrets)
 
     def update(self, versions: DataFrame) -> int:
         """Scan the pairs of blob and rule version that the ledger lacks. Returns the number of blobs."""
@@ -124,8 +126,9 @@ class SecretLedger:
         missing = f"array_except({array(map(literal, self._current))}, coalesce(seen, array()))"
         return project(known, "blob_id", rule_versions=missing).where("size(rule_versions) > 0")
 
-    def _findings(self) -> DataFrame:
-        """The current rules' findings, for the blobs that ever had any."""
+    def _findings(self, versions: DataFrame) -> Measured:
+        """The current rules' findings once the versions are scanned, for the blobs that ever had any."""
+        self.update(versions)
         scans = Commits.open(self.spark, self.folder).read("scans", _LEDGER).where("n_findings > 0")
         versions = array(map(literal, self._current))
         kinds = array(literal(rule.kind) for rule in self._current.values())
@@ -135,7 +138,7 @@ class SecretLedger:
         )
         named = f"f -> struct({kinds}[f.rule - 1] AS kind, f.start AS start, f.end AS end)"
         secrets = f"transform(sort_array(filter({ranked}, f -> f.rule > 0)), {named})"
-        return aggregate(scans, "blob_id", secrets=secrets)
+        return Measured.of(aggregate(scans, "blob_id", secrets=secrets), "64 + 48 * size(secrets)")
 
 
 def _findings_of(rule: SecretRule) -> str:
