@@ -11,9 +11,9 @@ from airtally.functions.sql import aggregate
 from airtally.schema import KEY, READING_COLUMNS
 
 
-def dedup_exact(readings: DataFrame, order: str = "ingest_seq") -> DataFrame:
+def dedup_exact(readings: DataFrame, order: str = "ingest_seq", **figures: str) -> DataFrame:
     """Keep the first of the rows that agree in city, time and every measure; nulls agree."""
-    return aggregate(readings, *READING_COLUMNS, **{order: f"min({order})"})
+    return aggregate(readings, *READING_COLUMNS, **{order: f"min({order})"}, **figures)
 
 
 def dedup_keep_last(

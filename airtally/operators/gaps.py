@@ -20,6 +20,7 @@ from airtally.functions.clock import (
 from airtally.functions.numeric import on_line
 from airtally.functions.sql import aggregate, derive, project
 from airtally.operators.impute import interpolate_along
+from airtally.operators.lineage import checkpoint
 from airtally.operators.ranges import blank_impossible
 from airtally.operators.series import Scan, Series, first_after, max_before, min_before
 from airtally.schema import KEY, MEASURES, READING_COLUMNS
@@ -99,35 +100,18 @@ def resample_hourly(readings: DataFrame) -> DataFrame:
         n_readings="count(*)",
         **{name: f"avg({name})" for name in MEASURES},
     )
-    series = Series.of(hourly, order="hour").scan(_next_hour=first_after("hour"))
-    filled = interpolate_along(series.transform(_with_empty_hours), "hour").rows
-    return filled.selectExpr("city", f"{hour_start('hour')} AS hour_start", "n_readings", *MEASURES)
-
-
-def _with_empty_hours(hourly: DataFrame) -> DataFrame:
-    return derive(
-        _repeat(hourly, "coalesce(_next_hour - hour, 1)"),
-        hour="hour + _copy",
-        n_readings="IF(_copy = 0, n_readings, 0)",
-        **{name: f"IF(_copy = 0, {name}, NULL)" for name in MEASURES},
-    )
+    marked = mark_gaps(Series.of(derive(hourly, timestamp=hour_start("hour"))))
+    filled = fill_gaps(checkpoint(interpolate_along(marked, "hour").rows), keep=["hour", "n_readings"])
+    n_readings = f"IF({hour_number('timestamp')} = hour, n_readings, 0) AS n_readings"
+    return filled.selectExpr("city", "timestamp AS hour_start", n_readings, *MEASURES)
 
 
 def _list_hours(stretches: DataFrame, start: str, n_hours: str) -> DataFrame:
-    """List each stretch's hours. A mistyped year makes a long one, so its chunks are shared out."""
-    chunks = _chunks(stretches, n_hours).repartition("city", start, "_chunk")
-    return derive(_copies(chunks, n_hours), timestamp=add_hours(start, "_copy"))
-
-
-def _repeat(frame: DataFrame, times: str) -> DataFrame:
-    """Repeat each row, numbered by ``_copy``, in chunks so that no array grows with the count."""
-    return _copies(_chunks(frame, times), times)
+    """List each stretch's hours, numbered by ``_copy``.
 
-
-def _chunks(frame: DataFrame, times: str) -> DataFrame:
-    return derive(frame, _chunk=f"explode(sequence(0L, {times} - 1, {CHUNK_HOURS}))")
-
-
-def _copies(chunks: DataFrame, times: str) -> DataFrame:
-    last = f"least({times}, _chunk + {CHUNK_HOURS}) - 1"
-    return derive(chunks, _copy=f"explode(sequence(_chunk, {last}))").drop("_chunk")
+    A mistyped year makes a long stretch, so it is cut into chunks that are shared out.
+    """
+    chunks = derive(stretches, _chunk=f"explode(sequence(0L, {n_hours} - 1, {CHUNK_HOURS}))")
+    numbers = f"explode(sequence(_chunk, least({n_hours}, _chunk + {CHUNK_HOURS}) - 1))"
+    copies = derive(chunks.repartition("city", start, "_chunk"), _copy=numbers)
+    return derive(copies, timestamp=add_hours(start, "_copy"))

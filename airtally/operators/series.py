@@ -5,28 +5,24 @@ slices of similar size, runs the window inside each slice, and carries what the
 contribute through a side table that has one row per slice. Results do not depend on the cuts.
 """
 
-import math
-from collections import Counter
 from collections.abc import Callable
 from dataclasses import dataclass, replace
 
-from pyspark.ml.feature import Bucketizer
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
-from airtally.functions.clock import epoch_micros
 from airtally.functions.sql import aggregate, derive, project
-from airtally.operators.lineage import checkpoint_counted
+from airtally.operators.dedup import dedup_keep_last
+from airtally.operators.lineage import Measured, checkpoint_counted
+from airtally.operators.lookup import lookup
 from airtally.session import shuffle_partitions
 
 SLICE_ROWS_SETTING = "spark.airtally.sliceRows"
 MIN_SLICE_ROWS = 50_000
 MAX_SLICE_ROWS = 5_000_000
-MAX_SLICES = 20_000
 PROBES_PER_SLICE = 25
 
 _SLICE = "_slice"
-_PLACE = "_place_in_series"
+_CUT_BYTES = 8
 _UNCUT = -1
 _NEAREST = "IF({own} IS NULL, {other}, {own})"
 
@@ -83,7 +79,7 @@ POSITION = total_before("1")
 
 @dataclass(frozen=True)
 class Series:
-    """Rows ordered within each key. Keys are not null, and no key has an ``order`` value twice."""
+    """Rows ordered within each key. Keys are not null, and scans need distinct ``order`` values."""
 
     sliced: DataFrame
     key: str
@@ -93,16 +89,21 @@ class Series:
     @classmethod
     def of(cls, frame: DataFrame, key: str = "city", order: str = "timestamp") -> "Series":
         """Checkpoint the rows and decide where to cut the keys that are too large for one task."""
-        rows, n_rows = checkpoint_counted(frame)
-        is_time = dict(rows.dtypes)[order] == "timestamp_ntz"
-        place = f"double({epoch_micros(order) if is_time else order})"
-        crowded, cuts = _choose_cuts(rows, n_rows, key, place)
-        if not cuts:
+        return cls.of_saved(*checkpoint_counted(frame), key, order)
+
+    @classmethod
+    def of_saved(cls, rows: DataFrame, n_rows: int, key: str = "city", order: str = "timestamp") -> "Series":
+        """The same for about ``n_rows`` rows that are cheap to read again."""
+        slice_rows = _slice_rows(rows, n_rows)
+        if n_rows <= slice_rows or not (cuts := _choose_cuts(rows, slice_rows, key, order)).n_rows:
             return cls(derive(rows, **{_SLICE: str(_UNCUT)}), key, order, has_cuts=False)
-        placed = rows.withColumn(_PLACE, F.when(F.col(key).isin(crowded), F.expr(place)))
-        cutter = Bucketizer(splits=[-math.inf, *cuts, math.inf], inputCol=_PLACE, outputCol=_SLICE)
-        sliced = derive(cutter.transform(placed), **{_SLICE: f"coalesce(int({_SLICE}), {_UNCUT})"})
-        return cls(sliced.drop(_PLACE), key, order, has_cuts=True)
+        sliced = lookup(rows, cuts, key, spread_by=order)
+        sliced = derive(sliced, **{_SLICE: f"IF(_cuts IS NULL, {_UNCUT}, 0)"})
+        # A binary search for the number of the key's cuts that a row has reached.
+        for bit in reversed(range((cuts.n_bytes // _CUT_BYTES).bit_length())):
+            reached = f"get(_cuts, {_SLICE} + {2**bit - 1}) <= {order}"
+            sliced = derive(sliced, **{_SLICE: f"{_SLICE} + IF({reached}, {2**bit}, 0)"})
+        return cls(sliced.select(*rows.columns, _SLICE), key, order, has_cuts=True)
 
     @property
     def rows(self) -> DataFrame:
@@ -121,6 +122,11 @@ class Series:
         """Remove columns."""
         return replace(self, sliced=self.sliced.drop(*columns))
 
+    def keep_last(self, by: str) -> "Series":
+        """Reduce rows with the same ``order`` value to the last by a column, in the shuffle of the scans."""
+        gathered = self.sliced.repartition(*([self.key, _SLICE] if self.has_cuts else [self.key]))
+        return replace(self, sliced=dedup_keep_last(gathered, (self.key, self.order, _SLICE), by).drop(by))
+
     def scan(self, /, **scans: Scan) -> "Series":
         """Add one column per scan. All of them share a single shuffle and sort."""
         own = {
@@ -155,25 +161,18 @@ def _over(scan: Scan, value: str, partition: str, order: str) -> str:
     return scan.window.format(value=value, all=f"PARTITION BY {partition}", rows=rows, earlier=earlier)
 
 
-def _choose_cuts(
-    rows: DataFrame, n_rows: int, key: str, place: str
-) -> tuple[list[str], list[float]]:
-    """Find the crowded keys and evenly filled cuts for them, as a range partitioner does.
-
-    The probe has about ``PROBES_PER_SLICE * MAX_SLICES`` rows at most, whatever the input's size.
-    """
-    slice_rows = _slice_rows(rows, n_rows)
-    if n_rows <= slice_rows:
-        return [], []
+def _choose_cuts(rows: DataFrame, slice_rows: int, key: str, order: str) -> Measured:
+    """Each crowded key's own evenly filled ``_cuts``, from a probe, as a range partitioner finds them."""
     per_slice = min(PROBES_PER_SLICE, slice_rows)
-    probes = rows.sample(per_slice / slice_rows, seed=0).selectExpr(key, place).collect()
-    crowded = {name for name, n in Counter(name for name, _ in probes).items() if n > per_slice}
-    places = sorted(at for name, at in probes if name in crowded)
-    return sorted(crowded), sorted(set(places[per_slice::per_slice]))
+    probes = rows.select(key, order).sample(per_slice / slice_rows, seed=0)
+    ranked = derive(probes, _n_before=f"row_number() OVER (PARTITION BY {key} ORDER BY {order}) - 1")
+    chosen = ranked.where(f"_n_before > 0 AND _n_before % {per_slice} = 0")
+    cuts = aggregate(chosen, key, _cuts=f"sort_array(collect_set({order}))")
+    return Measured.of(cuts, f"octet_length(string({key})) + {_CUT_BYTES} * (size(_cuts) + 4)")
 
 
 def _slice_rows(rows: DataFrame, n_rows: int) -> int:
     settings = rows.sparkSession.conf
     half_a_task = n_rows // (2 * shuffle_partitions(rows.sparkSession))
     default = min(max(half_a_task, MIN_SLICE_ROWS), MAX_SLICE_ROWS)
-    return max(int(settings.get(SLICE_ROWS_SETTING, str(default))), n_rows // MAX_SLICES)
+    return int(settings.get(SLICE_ROWS_SETTING, str(default)))

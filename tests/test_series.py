@@ -62,6 +62,13 @@ def test_a_burst_from_one_city_is_cut_into_even_slices(spark):
     assert sizes.where("city <> 'busy'").count() == 200
 
 
+def test_each_crowded_key_gets_only_its_own_cuts(spark):
+    rows = spark.range(200 * 2000).selectExpr("string(id % 200) AS city", "id")
+    with settings(spark, {SLICE_ROWS_SETTING: 1000}):
+        sizes = Series.of(rows, order="id").sliced.groupBy("city", "_slice").count()
+    assert 400 <= sizes.count() <= 520 and sizes.agg(F.max("count")).first()[0] < 2000
+
+
 def test_quantiles_are_exact(spark, tiny_slices):
     rng = np.random.default_rng(0)
     columns = {"spread": rng.normal(size=150), "tied": rng.integers(0, 3, 150) * 1.0}
