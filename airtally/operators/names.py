@@ -7,7 +7,8 @@ from airtally.operators.lineage import checkpoint, checkpoint_with
 from airtally.operators.standardize import apply_aliases, normalize_labels
 from airtally.session import broadcast_limit
 
-LONGEST_FORM = 128
+# A name has about half its length squared shortened forms, so longer ones are matched by segments.
+LONGEST_SHORTENED = 128
 
 
 def city_spellings(raw: DataFrame, aliases: DataFrame, locations: DataFrame) -> DataFrame:
@@ -33,10 +34,11 @@ def suggest_aliases(unknown: DataFrame, locations: DataFrame, max_edits: int = 2
     fragments, they do not bring together the many names that merely start or end alike.
     """
     unknown = checkpoint(unknown)
-    known = _shortened(project(locations, candidate="city"), "candidate", max_edits)
+    known = _forms(project(locations, candidate="city"), "candidate", max_edits, slack=0)
     # The planner cannot see how many forms a name has, so their size is measured.
     sought, size = checkpoint_with(
-        _shortened(unknown, "city", max_edits), n_bytes="coalesce(sum(octet_length(city) + 32), 0)"
+        _forms(unknown, "city", max_edits, slack=max_edits),
+        n_bytes="coalesce(sum(octet_length(city) + 32), 0)",
     )
     strategy = "broadcast" if size["n_bytes"] <= broadcast_limit(sought.sparkSession) else "merge"
     pairs = known.join(sought.hint(strategy), "form")
@@ -86,18 +88,37 @@ def _doubled(walks: DataFrame) -> DataFrame:
     )
 
 
+def _forms(names: DataFrame, column: str, max_edits: int, slack: int) -> DataFrame:
+    """The keys under which a name meets a known one, whose length is within ``slack`` of its own."""
+    short = names.where(f"length({column}) <= {LONGEST_SHORTENED + slack}")
+    long = names.where(f"length({column}) > {LONGEST_SHORTENED - slack}")
+    return _shortened(short, column, max_edits).union(_segments(long, column, max_edits + 1, slack))
+
+
 def _shortened(names: DataFrame, column: str, max_deletions: int) -> DataFrame:
     """A key for each different text that remains of a name after up to so many deletions.
 
     Characters go from right to left, and a ``cut`` of 0 deletes nothing. Of equal neighbours only
-    the last is cut. Texts too long to be real names are keyed by their length alone, which keeps
-    their number small and still matches everything that the texts themselves would.
+    the last is cut.
     """
     forms = project(names, column, form=column, cut=f"length({column}) + 1")
-    overlong, last = f"length({column}) > {LONGEST_FORM + max_deletions}", "greatest(cut - 1, 0)"
     for _ in range(max_deletions):
-        forms = derive(forms, cut=f"explode(IF({overlong}, array(0, {last}), sequence(0, {last})))")
+        forms = derive(forms, cut="explode(sequence(0, greatest(cut - 1, 0)))")
         forms = forms.where("cut = 0 OR substring(form, cut, 1) <> substring(form, cut + 1, 1)")
         forms = derive(forms, form="concat(left(form, cut - 1), substring(form, cut + 1))")
-    key = f"IF(length(form) > {LONGEST_FORM}, length(form), xxhash64(form))"
-    return project(forms, column, form=key)
+    return project(forms, column, form="xxhash64(form)")
+
+
+def _segments(names: DataFrame, column: str, n_segments: int, slack: int) -> DataFrame:
+    """A key for each segment that a known name could have, up to ``slack`` away in length and place.
+
+    With more segments than edits, one of them survives whole.
+    """
+    placed = names.select(column)
+    choices = {"longer": (-slack, slack), "shift": (-slack, slack), "i": (0, n_segments - 1)}
+    for name, (low, high) in choices.items():
+        placed = derive(placed, **{name: f"explode(sequence({low}, {high}))"})
+    size = f"(length({column}) + longer)"
+    start, end = (f"{i} * {size} DIV {n_segments}" for i in ("i", "(i + 1)"))
+    segment = f"substring({column}, {start} + shift + 1, {end} - {start})"
+    return project(placed, column, form=f"xxhash64({size}, i, {segment})")

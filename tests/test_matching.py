@@ -68,6 +68,22 @@ def test_no_close_name_is_missed(spark, broadcast_limit):
     assert_same_rows(suggested.collect(), [(name, *closest(name, known)) for name in unknown])
 
 
+def test_long_names_meet_by_their_segments_and_not_by_their_length(spark, monkeypatch):
+    monkeypatch.setattr(names, "LONGEST_SHORTENED", 12)
+    rng = random.Random(6)
+    known = ["".join(rng.choices("abcdefgh", k=rng.choice([11, 12, 13, 14, 30, 30]))) for _ in range(120)]
+
+    def edited(name: str) -> str:
+        place = rng.randrange(len(name) + 1)
+        return name[:place] + rng.choice(["", "x"]) + name[place + rng.randrange(2) :]
+
+    unknown = sorted({edited(edited(rng.choice([name, edited(name)]))) for name in known})
+    tables = [spark.createDataFrame(zip(listed), ["city"]) for listed in (unknown, known)]
+    assert_same_rows(names.suggest_aliases(*tables).collect(), [(n, *closest(n, known)) for n in unknown])
+    keys = names._forms(tables[1].where("length(city) = 30"), "city", 2, slack=0)
+    assert keys.groupBy("form").count().where("count > 1").isEmpty()
+
+
 def test_every_unlisted_city_gets_its_closest_location(spark, data_dir):
     tables = duck(data_dir)
     known = [city for (city,) in tables.sql("SELECT city FROM locations").fetchall()]
@@ -107,3 +123,27 @@ def test_regions_follow_chains_of_any_length(spark):
     links = [(a[0], b[0]) for a, b in combinations(places, 2) if kilometres(a, b) <= 50]
     expected = groups_linked_by([place[0] for place in places], links)
     assert groups_labelled(rows_of(regions, "city", "region")) == expected
+
+
+def test_ragged_clusters_near_the_limit_are_joined_exactly(spark, monkeypatch):
+    monkeypatch.setattr(spatial, "POINTS_PER_SHARD", 2)
+    rng = random.Random(7)
+    places = [
+        (f"{pair} {side} {i}", 0.46 * side + rng.uniform(-0.01, 0.01), 3 * pair + rng.uniform(-0.15, 0.15))
+        for pair in range(40)
+        for side in (0, 1)
+        for i in range(7)
+    ]
+    regions = spatial.with_regions(spark.createDataFrame(places, ["city", "lat", "lon"]), 50)
+    links = [(a[0], b[0]) for a, b in combinations(places, 2) if kilometres(a, b) <= 50]
+    expected = groups_linked_by([place[0] for place in places], links)
+    assert groups_labelled(rows_of(regions, "city", "region")) == expected and 40 < len(expected) < 80
+
+
+def test_two_crowds_just_out_of_reach_are_not_compared_site_by_site(spark):
+    """Comparing them would take ten billion distances."""
+    places = spark.range(200_000).selectExpr(
+        "id AS city", "10 + id % 2 * 0.495 + rand(1) / 50 AS lat", "20 + rand(2) / 50 AS lon"
+    )
+    sizes = spatial.with_regions(places, 50).groupBy("region").count()
+    assert rows_of(sizes, "count") == [(100_000,), (100_000,)]
