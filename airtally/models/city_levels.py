@@ -1,7 +1,7 @@
 """Separating each city's own PM2.5 level from the effects that a date has on all cities.
 
 The model is ``daily mean = city level + date effect``. Eliminating the levels leaves one equation
-per date, which conjugate gradients solve. Only vectors with an entry per date leave the cluster,
+per date, which conjugate gradients solve. Only vectors with an entry per observed date leave the cluster,
 and each step works on the distinct sets of covered dates, which most cities share.
 """
 
@@ -9,66 +9,70 @@ import json
 from collections.abc import Callable
 
 import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
 
-from airtally.functions.sql import aggregate, project
-from airtally.operators.lineage import checkpoint, checkpoint_with
+from airtally.functions.sql import aggregate, derive, project
+from airtally.operators.lineage import checkpoint
 from airtally.operators.periods import daily_means
 
 TOLERANCE = 1e-12
 
+# Rounding may stop the solver short of the tolerance, but a residual above this is a failure.
+WORST_RESIDUAL = 1e-8
+STEPS_PER_DATE = 2
+
 
 def coverage_adjusted_pm25(readings: DataFrame) -> DataFrame:
     """Each city's plain mean of daily means, and its level net of the dates that it covers."""
-    cities, span = checkpoint_with(
+    means = checkpoint(derive(daily_means(readings, "pm2_5"), date="unix_date(reading_date)"))
+    dates = np.sort(means.select("date").distinct().toArrow()["date"].to_numpy())
+    calendar = readings.sparkSession.createDataFrame(pa.table({"date": dates, "day": np.arange(len(dates))}))
+    cities = checkpoint(
         aggregate(
-            daily_means(readings, "pm2_5"),
+            means.join(calendar.hint("broadcast"), "date"),
             "city",
             avg_daily_pm25="avg(pm2_5)",
-            days="sort_array(collect_list(struct(unix_date(reading_date) AS day, pm2_5)))",
-        ),
-        first="coalesce(min(array_min(days.day)), 0)",
-        last="coalesce(max(array_max(days.day)), 0)",
+            days="sort_array(collect_list(struct(int(day) AS day, pm2_5)))",
+        )
     )
-    calendar = range(span["first"], span["last"] + 1)
     coverages = checkpoint(aggregate(cities, "days.day AS covered", n_cities="count(*)"))
     counts, excess = _sum_by_day(
-        cities.selectExpr("avg_daily_pm25", "inline(days)"), calendar, "1", "pm2_5 - avg_daily_pm25"
+        cities.selectExpr("avg_daily_pm25", "inline(days)"), len(dates), "1", "pm2_5 - avg_daily_pm25"
     )
 
     def implied_excess(effects: np.ndarray) -> np.ndarray:
-        means = project(coverages, "*", mean=_mean_over("covered", effects, calendar))
-        days = project(means, "n_cities", "mean", day="explode(covered)")
-        return counts * effects - _sum_by_day(days, calendar, "n_cities * mean")[0]
+        shared = project(coverages, "*", mean=_mean_over("covered", effects))
+        days = project(shared, "n_cities", "mean", day="explode(covered)")
+        return counts * effects - _sum_by_day(days, len(dates), "n_cities * mean")[0]
 
-    effects = _conjugate_gradients(implied_excess, excess, np.maximum(counts, 1))
+    effects = _conjugate_gradients(implied_excess, excess, counts)
     return project(
         cities,
         "city",
         "bigint(size(days)) AS n_days",
         "avg_daily_pm25",
-        adjusted_pm25=f"avg_daily_pm25 - {_mean_over('days.day', effects, calendar)}",
+        adjusted_pm25=f"avg_daily_pm25 - {_mean_over('days.day', effects)}",
     )
 
 
-def _sum_by_day(rows: DataFrame, calendar: range, *values: str) -> np.ndarray:
+def _sum_by_day(rows: DataFrame, n_days: int, *values: str) -> np.ndarray:
     sums = {f"_{i}": f"double(sum({value}))" for i, value in enumerate(values)}
-    vectors = np.zeros((len(values), len(calendar)))
+    vectors = np.zeros((len(values), n_days))
     for day, *totals in aggregate(rows, "day", **sums).collect():
-        vectors[:, day - calendar.start] = totals
+        vectors[:, day] = totals
     return vectors
 
 
-def _mean_over(days: str, vector: np.ndarray, calendar: range) -> str:
+def _mean_over(days: str, vector: np.ndarray) -> str:
     constant = f"from_json('{json.dumps(vector.tolist())}', 'ARRAY<DOUBLE>')"
-    total = f"aggregate({days}, 0D, (total, day) -> total + {constant}[day - ({calendar.start})])"
-    return f"({total} / size({days}))"
+    return f"(aggregate({days}, 0D, (total, day) -> total + {constant}[day]) / size({days}))"
 
 
 def _conjugate_gradients(
     multiply: Callable[[np.ndarray], np.ndarray], target: np.ndarray, weights: np.ndarray
 ) -> np.ndarray:
-    """Solve ``multiply(x) = target``, preconditioned by ``weights``.
+    """Solve ``multiply(x) = target``, preconditioned by ``weights``, or raise ``ArithmeticError``.
 
     The system is singular, since a group of cities linked by shared dates can trade a constant with
     its dates. Starting from zero keeps each such group's weighted effects summing to zero.
@@ -76,9 +80,9 @@ def _conjugate_gradients(
     solution, residual = np.zeros_like(target), target
     direction = residual / weights
     error = residual @ direction
-    good_enough = TOLERANCE**2 * max(error, weights.sum())
-    for _ in range(2 * len(target)):
-        if error <= good_enough:
+    scale = max(error, weights.sum())
+    for _ in range(STEPS_PER_DATE * len(target)):
+        if error <= TOLERANCE**2 * scale:
             break
         product = multiply(direction)
         curvature = direction @ product
@@ -88,4 +92,6 @@ def _conjugate_gradients(
         residual = residual - error / curvature * product
         previous, error = error, residual @ (residual / weights)
         direction = residual / weights + error / previous * direction
+    if not error <= WORST_RESIDUAL**2 * scale:
+        raise ArithmeticError(f"the date effects did not converge: residual {np.sqrt(error / scale):.1e}")
     return solution

@@ -13,7 +13,8 @@ from airtally.analytics.exposure import is_smog
 from airtally.functions.clock import date_of, hour_start, is_weekend
 from airtally.functions.sql import aggregate, derive, literal, project
 from airtally.models.linear import LinearModel, fit_linear
-from airtally.operators.lineage import checkpoint_with
+from airtally.operators.lineage import Measured, checkpoint_with
+from airtally.operators.lookup import lookup
 from airtally.operators.periods import daily_means, hourly_means
 from airtally.schema import PM25_LIMIT
 
@@ -43,6 +44,12 @@ def daily_features(readings: DataFrame) -> DataFrame:
     return _with_history(days, "city")
 
 
+def fit_changes(features: DataFrame, names: tuple[str, ...]) -> LinearModel:
+    """Fit on all the rows whose outcome is known."""
+    change = f"{_log('next_pm25')} - {_log('pm2_5')}"
+    return fit_linear(features.where("next_pm25 IS NOT NULL"), names, change)
+
+
 def fit_before_test_week(
     features: DataFrame, names: tuple[str, ...]
 ) -> tuple[LinearModel, DataFrame]:
@@ -50,8 +57,7 @@ def fit_before_test_week(
     rows, found = checkpoint_with(features, last_day="coalesce(max(day), 0)")
     known = rows.where("next_pm25 IS NOT NULL")
     is_test = f"day + 1 > {found['last_day'] - TEST_DAYS}"
-    change = f"{_log('next_pm25')} - {_log('pm2_5')}"
-    return fit_linear(known.where(f"NOT {is_test}"), names, change), known.where(is_test)
+    return fit_changes(known.where(f"NOT {is_test}"), names), known.where(is_test)
 
 
 def forecast_hours(features: DataFrame, model: LinearModel) -> DataFrame:
@@ -83,23 +89,27 @@ def forecast_smog_days(features: DataFrame, model: LinearModel) -> DataFrame:
 
 
 def next_day_outlook(readings: DataFrame, hourly: LinearModel, daily: LinearModel) -> DataFrame:
-    """For each city that reported on the latest date: the next day's levels and chance of smog.
+    """For every city, the levels and the chance of smog on the day after its own latest reading.
 
-    Only the recent days that the features use are read.
+    Only each city's recent days, which the features use, are aggregated.
     """
-    last = aggregate(readings, day=f"string({date_of('max(timestamp)')})").collect()[0]["day"]
-    today = f"DATE '{last or '1970-01-01'}'"
-    recent = readings.where(f"timestamp >= CAST({today} - {USUAL_DAYS - 1} AS TIMESTAMP_NTZ)")
-    is_today = f"day = unix_date({today})"
+    day = f"unix_date({date_of('timestamp')})"
+    last_days = Measured.of(aggregate(readings, "city", last_day=f"max({day})"), "octet_length(city) + 24")
+    dated = lookup(readings, last_days, "city", spread_by="timestamp")
+    recent = dated.where(f"{day} > last_day - {USUAL_DAYS}")
+
+    def on_last_day(features: DataFrame) -> DataFrame:
+        return lookup(features, last_days, "city", spread_by="day").where("day = last_day")
+
     levels = aggregate(
-        forecast_hours(hourly_features(recent).where(is_today), hourly),
+        forecast_hours(on_last_day(hourly_features(recent)), hourly),
         "city",
         n_hours="count(*)",
         expected_pm25="avg(predicted_pm25)",
         peak_pm25="max(predicted_pm25)",
         peak_hour="min(struct(-predicted_pm25, hour_start)).hour_start",
     )
-    chances = forecast_smog_days(daily_features(recent).where(is_today), daily)
+    chances = forecast_smog_days(on_last_day(daily_features(recent)), daily)
     return project(chances, "city", "reading_date", smog_probability="probability").join(levels, "city")
 
 

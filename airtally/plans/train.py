@@ -41,13 +41,16 @@ def backtest_smog_days(readings: DataFrame, destination: Destination) -> DataFra
 
 
 def outlook(readings: DataFrame, destination: Destination) -> DataFrame:
-    """Forecast the day after the readings with the saved models, fitting those that are not saved."""
-    spark, models = destination.spark, []
-    for name, fit in ((HOURLY_MODEL, backtest_hourly_forecast), (SMOG_MODEL, backtest_smog_days)):
-        if not files.matching(spark, destination.path(name)):
-            fit(readings, destination)
-        models.append(LinearModel.load(spark, destination.path(name)))
-    return forecast.next_day_outlook(readings, *models)
+    """Forecast each city's next day with the saved models. One that is not saved is fitted on all days."""
+
+    def model(name: str, features: DataFrame, names: tuple[str, ...]) -> LinearModel:
+        if files.matching(destination.spark, destination.path(name)):
+            return LinearModel.load(destination.spark, destination.path(name))
+        return forecast.fit_changes(features, names)
+
+    hourly = model(HOURLY_MODEL, forecast.hourly_features(readings), forecast.HOURLY_FEATURES)
+    daily = model(SMOG_MODEL, forecast.daily_features(readings), forecast.DAILY_FEATURES)
+    return forecast.next_day_outlook(readings, hourly, daily)
 
 
 def cross_validate_ozone(readings: DataFrame, destination: Destination) -> DataFrame:

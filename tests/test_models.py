@@ -17,7 +17,7 @@ from airtally.plans import train
 from airtally.queries import common_sql, learning
 from airtally.schema import MEASURES
 from airtally.sources.tables import Tables
-from tests.support import assert_matches_sql, assert_same_rows, duck, frame, reading, rows_of
+from tests.support import TYPICAL, assert_matches_sql, assert_same_rows, at, duck, frame, reading, rows_of
 
 TEST_WEEK = "(SELECT max(timestamp)::DATE - 6 FROM published_readings)"
 
@@ -71,6 +71,12 @@ def test_city_levels_with_barely_linked_and_separate_groups(spark):
     assert_same_rows(levels.collect(), levels_by_dense_least_squares(pd.DataFrame(rows)))
 
 
+def test_city_levels_that_have_not_converged_are_an_error(spark, small_dir, monkeypatch):
+    monkeypatch.setattr(city_levels, "STEPS_PER_DATE", 0)
+    with pytest.raises(ArithmeticError, match="did not converge"):
+        learning.coverage_adjusted_pm25(spark, small_dir)
+
+
 def test_clusters_are_tight_and_their_centres_are_written(spark, data_dir, destination):
     means = published(data_dir).groupby("city")[list(MEASURES)].mean()
     points = (means - means.mean()) / means.std(ddof=0)
@@ -158,12 +164,19 @@ def test_the_outlook_from_saved_models_is_what_the_backtest_predicted(spark, sma
     chances = days[days.reading_date == last].set_index("city").probability
     levels = hours[hours.hour_start.dt.date == last].groupby("city").predicted_pm25
     whole = levels.size().index[levels.size() == 24]
-    assert len(whole) and set(outlook.reading_date) == {last}
+    assert len(whole) and set(outlook.reading_date[chances.index]) == {last}
     assert np.allclose(outlook.smog_probability[chances.index], chances)
     assert np.allclose(outlook.expected_pm25[whole], levels.mean()[whole])
     assert np.allclose(outlook.peak_pm25[whole], levels.max()[whole])
 
 
+def test_every_city_has_an_outlook_for_its_own_next_day(spark, data_dir, destination):
+    one_later = frame(spark, "published_readings", [reading(24 * 400, "Newly")])
+    outlook = train.outlook(Tables(spark, data_dir).published_readings.union(one_later), destination)
+    next_days = "SELECT city, max(timestamp)::DATE + 1 AS reading_date FROM published_readings GROUP BY city"
+    assert_matches_sql(outlook.where("city <> 'Newly'").select("city", "reading_date"), next_days, data_dir)
+
+
 def test_ozone_estimates_beat_the_median(spark, data_dir, destination):
     rows = learning.learned_ozone_fill(spark, data_dir, destination).toPandas()
     report = reported(destination, "ozone_fill")
@@ -188,13 +201,41 @@ def test_sensor_faults_outscore_regional_smog(spark, data_dir):
     broken = derive(hazy, nitrogen_dioxide=f"nitrogen_dioxide * IF({faulty}, 6, 1)")
     scores = derive(anomalies.sensor_anomaly_scores(broken, tables.locations), faulty=faulty, smog=smog)
     rows = scores.toPandas()
+    assert len(rows) == len(published(data_dir))
 
+    # The sample has some stuck and biased sensors of its own, which rightly outrank single faults.
+    lasting = rows[["level_score", "flat_line_score"]].max(axis=1) > 3
+    assert lasting.mean() < 0.15 and lasting[rows.smog].mean() < lasting.mean() + 0.05
+    rows = rows[~lasting]
     suspect = rows.anomaly_score > rows.anomaly_score.quantile(0.99)
-    assert len(rows) == len(published(data_dir))
     assert (suspect & (rows.measure_name == "nitrogen_dioxide"))[rows.faulty].mean() > 0.9
     assert suspect[rows.smog].mean() < 0.05
 
 
+def test_stuck_biased_and_spiking_sensors_outscore_all_healthy_readings(spark):
+    rng = np.random.default_rng(3)
+
+    def healthy(city: str, hour: int) -> dict:
+        noisy = {name: typical * rng.uniform(0.97, 1.03) for name, typical in TYPICAL.items()}
+        return reading(hour, city, **noisy | {"pm2_5": rng.uniform(8, 14)})
+
+    faults = {("Stuck", hour): {"pm2_5": 480} for hour in range(240)}
+    faults |= {("Frozen", hour): {"ozone": 40} for hour in range(48, 72)}
+    faults |= {("Biased", hour): {"temperature_2m": rng.uniform(31, 32)} for hour in range(240)}
+    faults |= {("Brief", 9): {"pm2_5": 499}, ("Arden", 100): {"precipitation": 300}}
+    n_hours = dict.fromkeys(["Arden", "Brill", "Crale", "Stuck", "Frozen", "Biased"], 240) | {"Brief": 24}
+    rows = [healthy(c, hour) | faults.get((c, hour), {}) for c, n in n_hours.items() for hour in range(n)]
+    # The equator is an edge between cubes, and only Arden lies south of it.
+    places = [(city, -0.01 if city == "Arden" else 0.01, 20 + i / 100, 0) for i, city in enumerate(n_hours)]
+    scores = anomalies.sensor_anomaly_scores(
+        frame(spark, "published_readings", rows), frame(spark, "locations", places)
+    )
+    ranked = scores.orderBy("anomaly_score", ascending=False).collect()
+    found = {(row.city, row.timestamp, row.measure_name) for row in ranked[: len(faults)]}
+    assert found == {(city, at(hour), *values) for (city, hour), values in faults.items()}
+    assert all(row.neighbour_score is not None for row in ranked if row.city == "Arden")
+
+
 def test_only_possible_values_are_scored(spark, odd_dir):
     scores = learning.sensor_anomaly_scores(spark, odd_dir)
     possible = common_sql.each("$m BETWEEN $low AND $high", separator=" OR ")
