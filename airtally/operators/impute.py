@@ -13,6 +13,9 @@ from airtally.schema import MEASURES
 
 MISSING_MEASURES = count_true(f"{measure} IS NULL" for measure in MEASURES)
 
+# One bit for each measure that a row has.
+KNOWN_BITS = " + ".join(f"IF({name} IS NULL, 0, {1 << bit})" for bit, name in enumerate(MEASURES))
+
 
 def interpolate_along(series: Series, axis: str, columns: Sequence[str] = MEASURES) -> Series:
     """Fill nulls on the line between the nearest known values, spaced by the ``axis`` column.

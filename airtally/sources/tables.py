@@ -5,9 +5,10 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 
 from airtally.operators.lookup import estimated_bytes
-from airtally.schema import CLEAN_TABLE, TABLE_SCHEMAS
+from airtally.schema import CITY_DAY, CLEAN_TABLE, READING_COLUMNS, TABLE_SCHEMAS
 from airtally.sources import files
 from airtally.sources.destination import Destination
+from airtally.sources.folded import GroupedTable
 from airtally.sources.versions import Versions
 
 # Spark scans no less than 4 MB per task, so below this size most cores would get no rows.
@@ -41,9 +42,13 @@ class Tables:
                 return published.path(version)
         return stored
 
+    def has(self, name: str) -> bool:
+        """Whether the folder has a table's files."""
+        return bool(files.matching(self.spark, self.path(name)))
+
     def present(self) -> list[str]:
         """The names of the tables that the folder has."""
-        return [name for name in TABLE_SCHEMAS if files.matching(self.spark, self.path(name))]
+        return [name for name in TABLE_SCHEMAS if self.has(name)]
 
     def read(self, name: str) -> DataFrame:
         """A table with its declared schema."""
@@ -51,7 +56,7 @@ class Tables:
 
     def next_id(self, name: str, column: str) -> int:
         """The number after the highest one in a table that may not exist yet."""
-        if not files.matching(self.spark, self.path(name)):
+        if not self.has(name):
             return 0
         return self.read(name).selectExpr(f"coalesce(max({column}) + 1, 0)").first()[0]
 
@@ -74,9 +79,17 @@ class Tables:
 
     @property
     def published_readings(self) -> DataFrame:
-        """The clean readings that earlier runs left."""
+        """The clean readings that earlier runs left, or else those that a stream keeps in the folder."""
+        if not self.has("published_readings") and self.live_clean_table.exists():
+            return self.live_clean_table.read().select(*READING_COLUMNS)
         return self.read("published_readings")
 
+    @property
+    def live_clean_table(self) -> GroupedTable:
+        """The table that the cleaning stream keeps when this folder is its destination."""
+        home = Destination(self.spark, self.folder)
+        return GroupedTable(home, f"live/{CLEAN_TABLE}", CITY_DAY, time="reading_date")
+
     @property
     def feed_responses(self) -> DataFrame:
         """The saved answers of the feeds, one row per attempt."""

@@ -15,8 +15,7 @@ from airtally.functions.sql import aggregate, derive, project
 from airtally.operators.cleaning import interpolate_and_mark
 from airtally.operators.dedup import dedup_exact, dedup_keep_last
 from airtally.operators.gaps import fill_gaps
-from airtally.operators.impute import fill_with
-from airtally.operators.lookup import lookup
+from airtally.operators.impute import KNOWN_BITS, fill_with
 from airtally.operators.ranges import repair
 from airtally.operators.ranking import add_tallies, medians_of, tally_values
 from airtally.operators.series import Series
@@ -25,12 +24,9 @@ from airtally.operators.validation import require_publishable
 from airtally.schema import CITY_DAY, MEASURES
 from airtally.session import log, run_together
 from airtally.sources.destination import Destination
+from airtally.sources.folded import EVERYTHING, FoldedTable, GroupedTable, Scope, only, since
+from airtally.sources.tables import Tables
 from airtally.streaming.job import LiveJob
-from airtally.streaming.sinks import FoldedTable, GroupedTable, Step, everything, not_before
-
-# One bit for each measure that a row has.
-_KNOWN = " + ".join(f"IF({name} IS NULL, 0, {1 << bit})" for bit, name in enumerate(MEASURES))
-_BEGINNING = "DATE '0001-01-01'"
 
 
 def live_clean_readings(raw: DataFrame, aliases: DataFrame, destination: Destination) -> LiveJob:
@@ -45,11 +41,11 @@ class _CleanTables:
 
     def __init__(self, destination: Destination):
         self.destination = destination
-        self.versions = FoldedTable(destination, "live/cleaning/versions", dedup_exact)
-        self.interpolated = GroupedTable(destination, "live/cleaning/interpolated", CITY_DAY)
-        self.days = GroupedTable(destination, "live/cleaning/days", CITY_DAY)
+        self.versions = FoldedTable(destination, "live/cleaning/versions", dedup_exact, time="timestamp")
+        self.interpolated = GroupedTable(destination, "live/cleaning/interpolated", CITY_DAY, "reading_date")
+        self.days = GroupedTable(destination, "live/cleaning/days", CITY_DAY, "reading_date")
         self.tallies = FoldedTable(destination, "live/cleaning/tallies", add_tallies)
-        self.clean = GroupedTable(destination, "live/clean_air_weather", CITY_DAY)
+        self.clean = Tables(destination.spark, destination.folder).live_clean_table
 
     def read(self) -> DataFrame:
         """The clean readings."""
@@ -59,17 +55,17 @@ class _CleanTables:
         """Take in a batch of valid readings."""
         self.versions.merge(batch_id, dedup_exact(batch))
         if batch_id == 0:
-            self._interpolate(batch_id, self.versions.read(), everything)
-            self._publish(batch_id, medians_of(self.tallies.read()), everything)
+            self._interpolate(batch_id, self.versions.read(), EVERYTHING)
+            self._publish(batch_id, medians_of(self.tallies.read()), EVERYTHING)
             return
 
-        scope = _scope(batch, self.days.read(as_of=batch_id - 1))
+        scope = _scope(batch, self.days.read(only(batch.select("city").distinct()), as_of=batch_id - 1))
         scope = self.destination.write_parquet(scope, "live/cleaning/scope")
         # An empty row at each city's first time keeps its grid in place when only its end is read.
-        context = self.versions.read(_since(scope, "read_from")).unionByName(
+        context = self.versions.read(since(scope, "read_from")).unionByName(
             project(scope, "city", timestamp="first_time"), allowMissingColumns=True
         )
-        self._interpolate(batch_id, context, _since(scope, "write_from"))
+        self._interpolate(batch_id, context, since(scope, "write_from"))
 
         before, now = run_together(
             self.destination.spark,
@@ -78,12 +74,12 @@ class _CleanTables:
         )
         if moved := [name for name in MEASURES if before.get(name) != now.get(name)]:
             scope = self._with_cities_lacking(moved, scope)
-        self._publish(batch_id, now, _since(scope, "write_from"))
+        self._publish(batch_id, now, since(scope, "write_from"))
 
-    def _interpolate(self, batch_id: int, versions: DataFrame, rewritten: Step) -> None:
-        survivors = dedup_keep_last(versions, ever_sent=f"bit_or({_KNOWN})").drop("ingest_seq")
-        rows = interpolate_and_mark(Series.of(derive(survivors, known=_KNOWN)))
-        self.interpolated.replace(batch_id, rewritten(derive(rows, reading_date=date_of("timestamp"))))
+    def _interpolate(self, batch_id: int, versions: DataFrame, rewritten: Scope) -> None:
+        survivors = dedup_keep_last(versions, ever_sent=f"bit_or({KNOWN_BITS})").drop("ingest_seq")
+        rows = interpolate_and_mark(Series.of(derive(survivors, known=KNOWN_BITS)))
+        self.interpolated.replace(batch_id, rewritten.keep(derive(rows, reading_date=date_of("timestamp"))))
 
         fresh = self.interpolated.read(rewritten)
         change = tally_values(fresh, MEASURES)
@@ -105,13 +101,13 @@ class _CleanTables:
 
     def _with_cities_lacking(self, measures: list[str], scope: DataFrame) -> DataFrame:
         bits = sum(1 << MEASURES.index(name) for name in measures)
-        cities = aggregate(self.days.read(), "city", known="bit_or(known)")
-        lacking = project(cities.where(f"known & {bits} <> {bits}"), "city", write_from=_BEGINNING)
+        cities = aggregate(self.days.read(), "city", known="bit_or(known)", write_from="min(reading_date)")
+        lacking = cities.where(f"known & {bits} <> {bits}").select("city", "write_from")
         both = lacking.union(scope.select(lacking.columns))
         widened = aggregate(both, "city", write_from="min(write_from)")
         return self.destination.write_parquet(widened, "live/cleaning/widened_scope")
 
-    def _publish(self, batch_id: int, medians: dict[str, float], rewritten: Step) -> None:
+    def _publish(self, batch_id: int, medians: dict[str, float], rewritten: Scope) -> None:
         rows = self.interpolated.read(rewritten)
         if unknown := [name for name in MEASURES if name not in medians]:
             log.warning("clean table not updated: no city has reported %s", ", ".join(unknown))
@@ -127,12 +123,10 @@ def _scope(batch: DataFrame, days: DataFrame) -> DataFrame:
     """Each touched city's ``first_time``, and the dates to ``write_from`` and to ``read_from``.
 
     Those are its last two complete days before the batch: rewriting one day needs the known values
-    of an earlier one.
+    of an earlier one. A city without such days starts at its own first day.
     """
-    arrived = aggregate(batch, "city", first_time="min(timestamp)", ever_sent=f"bit_or({_KNOWN})")
-    history = days.join(arrived, "city", "left_semi").unionByName(
-        derive(arrived, touched_from=date_of("first_time")), allowMissingColumns=True
-    )
+    arrived = aggregate(batch, "city", first_time="min(timestamp)", ever_sent=f"bit_or({KNOWN_BITS})")
+    history = days.unionByName(derive(arrived, touched_from=date_of("first_time")), allowMissingColumns=True)
     city = "OVER (PARTITION BY city)"
     complete = f"known = bit_or(ever_sent) {city} AND reading_date < min(touched_from) {city}"
     latest_first = "sort_array(collect_list(complete_day), false)"
@@ -140,18 +134,6 @@ def _scope(batch: DataFrame, days: DataFrame) -> DataFrame:
         derive(history, complete_day=f"IF({complete}, reading_date, NULL)"),
         "city",
         first_time="min(first_time)",
-        write_from=f"coalesce(get({latest_first}, 0), {_BEGINNING})",
-        read_from=f"coalesce(get({latest_first}, 1), {_BEGINNING})",
+        write_from=f"coalesce(get({latest_first}, 0), {date_of('min(first_time)')})",
+        read_from=f"coalesce(get({latest_first}, 1), {date_of('min(first_time)')})",
     )
-
-
-def _since(scope: DataFrame, date: str) -> Step:
-    """A step that keeps the rows of the scope's cities from each one's own date on."""
-    starts = project(scope, "city", _since=f"CAST({date} AS TIMESTAMP_NTZ)")
-    recent = not_before("timestamp", starts, "_since")
-
-    def narrow(rows: DataFrame) -> DataFrame:
-        matched = lookup(rows.where(recent), starts, "city", spread_by="timestamp", how="inner")
-        return matched.where("timestamp >= _since").drop("_since")
-
-    return narrow

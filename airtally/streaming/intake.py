@@ -13,20 +13,21 @@ from airtally.operators.responses import (
 from airtally.operators.uploads import load_ledger, rejected_uploads, staged_rows
 from airtally.session import run_together
 from airtally.sources.destination import Destination
+from airtally.sources.folded import FoldedTable, GroupedTable, only
 from airtally.streaming.job import LiveJob
-from airtally.streaming.sinks import AppendTable, FoldedTable, GroupedTable, only
+from airtally.streaming.sinks import AppendTable
 
 
 def live_extraction(responses: DataFrame, destination: Destination) -> LiveJob:
     """Keep the raw readings current. A pull is extracted anew whenever it gains a response."""
-    latest = FoldedTable(destination, "live/latest_responses", latest_responses)
-    readings = GroupedTable(destination, "live/raw_readings", PULL)
+    latest = FoldedTable(destination, "live/latest_responses", latest_responses, time="run_at")
+    readings = GroupedTable(destination, "live/raw_readings", PULL, time="run_at")
     quarantine = AppendTable(destination, "live/unusable_responses")
 
     def extract_pulls(batch: DataFrame, batch_id: int) -> None:
         latest.merge(batch_id, latest_responses(batch))
         pulls = batch.select(*PULL).distinct()
-        current = latest.read(only(pulls, clustered_by="run_at"))
+        current = latest.read(only(pulls, time="run_at"))
         readings.replace(batch_id, ingest(current), cleared=pulls)
 
     def update(batch: DataFrame, batch_id: int) -> None:

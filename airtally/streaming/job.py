@@ -15,6 +15,7 @@ class LiveJob:
     """A stream, what to do with each of its batches, and how to read the table it maintains.
 
     Progress is kept in the destination, so a job started again there continues where it stopped.
+    After every batch, the session's SQL sees the table as a view under the job's name.
     """
 
     name: str
@@ -26,19 +27,28 @@ class LiveJob:
     def catch_up(self) -> DataFrame:
         """Process everything that has arrived since the last run, and return the table."""
         self._start(availableNow=True).awaitTermination()
-        return self.result()
+        return self._show()
 
     def follow(self, every: str = "1 minute") -> StreamingQuery:
         """Keep processing new data at an interval, until the returned query is stopped."""
         return self._start(processingTime=every)
 
     def _start(self, **trigger) -> StreamingQuery:
-        # An update may read its batch twice, or on a replay not at all, while the stream's state
-        # needs it to be computed exactly once.
         return (
             self.stream.writeStream.outputMode("update")
-            .foreachBatch(lambda batch, batch_id: self.update(checkpoint(batch), batch_id))
+            .foreachBatch(self._take)
             .option("checkpointLocation", self.destination.path(f"progress/{self.name}"))
             .trigger(**trigger)
             .start()
         )
+
+    def _take(self, batch: DataFrame, batch_id: int) -> None:
+        # An update may read its batch twice, or on a replay not at all, while the stream's state
+        # needs it to be computed exactly once.
+        self.update(checkpoint(batch), batch_id)
+        self._show()
+
+    def _show(self) -> DataFrame:
+        table = self.result()
+        table.createOrReplaceTempView(self.name)
+        return table

@@ -1,7 +1,6 @@
 """Live views of the feed: its quality, current conditions, and alerts on outages, smog and heat.
 
-The windowed views keep every window open by default. Given a ``max_lateness`` such as ``"7 days"``,
-they close older windows, which bounds their state, and ignore readings that come later still.
+No window is ever closed, so a reading counts however late it comes.
 """
 
 from functools import partial
@@ -20,26 +19,24 @@ from airtally.operators.spatial import with_coordinates
 from airtally.operators.standardize import coerce_numeric, drop_missing_keys, standard_keys, valid_readings
 from airtally.schema import CITY_DAY, KEY, PHYSICAL_RANGES, POLLUTANTS
 from airtally.sources.destination import Destination
+from airtally.sources.folded import FoldedTable, GroupedTable, only
 from airtally.streaming.job import LiveJob
-from airtally.streaming.sinks import FoldedTable, GroupedTable, only
 
 MAP_MEASURES = ("temperature_2m", "relative_humidity_2m", *POLLUTANTS)
 MAX_SILENT_HOURS = 3
 MIN_WINDOW_READINGS = 18
 
 
-def live_quality_counters(
-    raw: DataFrame, aliases: DataFrame, destination: Destination, max_lateness: str | None = None
-) -> LiveJob:
+def live_quality_counters(raw: DataFrame, aliases: DataFrame, destination: Destination) -> LiveJob:
     """Count each city's rows, covered hours, missing values and impossible values per day."""
-    table = GroupedTable(destination, "live/quality_counters", CITY_DAY)
+    table = GroupedTable(destination, "live/quality_counters", CITY_DAY, time="reading_date")
     figures = {
         "n_rows": "count(*)",
         "hours_seen": "bit_count(bit_or(shiftleft(1, hour(timestamp))))",
         "n_missing": f"sum({MISSING_MEASURES})",
         "n_out_of_range": f"sum({count_outside()})",
     }
-    days = _day_long_windows(valid_readings(raw, aliases), 24, max_lateness, figures)
+    days = _day_long_windows(valid_readings(raw, aliases), 24, figures)
     counters = days.selectExpr("city", f"{date_of('window_start')} AS reading_date", *figures)
 
     def update(changed: DataFrame, batch_id: int) -> None:
@@ -66,13 +63,11 @@ def live_conditions(
     return LiveJob("live_conditions", destination, latest, update, table.read)
 
 
-def live_smog_alerts(
-    readings: DataFrame, destination: Destination, max_lateness: str | None = None
-) -> LiveJob:
+def live_smog_alerts(readings: DataFrame, destination: Destination) -> LiveJob:
     """List the 24-hour windows, one every six hours, whose mean PM2.5 is above the limit."""
-    table = GroupedTable(destination, "live/smog_alerts", ["city", "window_start"])
+    table = GroupedTable(destination, "live/smog_alerts", ["city", "window_start"], time="window_start")
     figures = {"n_readings": "count(*)", "avg_pm25": "avg(pm2_5)", "peak_pm25": "max(pm2_5)"}
-    windows = _day_long_windows(readings, 6, max_lateness, figures)
+    windows = _day_long_windows(readings, 6, figures)
 
     def update(changed: DataFrame, batch_id: int) -> None:
         alerts = changed.where(f"n_readings >= {MIN_WINDOW_READINGS} AND {is_smog('avg_pm25')}")
@@ -120,13 +115,9 @@ def live_heat_spells(readings: DataFrame, destination: Destination) -> LiveJob:
     return LiveJob("live_heat_spells", destination, hot.select(*KEY, "heat_index_c"), update, spells.read)
 
 
-def _day_long_windows(
-    readings: DataFrame, every_hours: int, max_lateness: str | None, figures: dict[str, str]
-) -> DataFrame:
-    """Aggregate a stream per city and 24-hour window. Watermarks need the time as an instant."""
+def _day_long_windows(readings: DataFrame, every_hours: int, figures: dict[str, str]) -> DataFrame:
+    """Aggregate a stream per city and 24-hour window. Windows need the time as an instant."""
     timed = derive(readings, instant=f"timestamp_micros({epoch_micros('timestamp')})")
-    if max_lateness:
-        timed = timed.withWatermark("instant", max_lateness)
     window = F.window("instant", "24 hours", f"{every_hours} hours")
     windows = aggregate(timed.select("*", window), "city", "window", **figures)
     bounds = (f"{at_micros(f'unix_micros(window.{end})')} AS window_{end}" for end in ("start", "end"))

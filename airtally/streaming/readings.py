@@ -14,13 +14,14 @@ from airtally.operators.standardize import rejected_readings, valid_readings
 from airtally.schema import CITY_DAY, KEY
 from airtally.session import run_together
 from airtally.sources.destination import Destination
+from airtally.sources.folded import FoldedTable, GroupedTable, only
 from airtally.streaming.job import LiveJob
-from airtally.streaming.sinks import AppendTable, FoldedTable, GroupedTable, only
+from airtally.streaming.sinks import AppendTable
 
 
 def live_readings(raw: DataFrame, aliases: DataFrame, destination: Destination) -> LiveJob:
     """Keep the last delivered reading of each city and time, typed and repaired on arrival."""
-    table = FoldedTable(destination, "live/readings", dedup_keep_last)
+    table = FoldedTable(destination, "live/readings", dedup_keep_last, time="timestamp")
     quarantine = AppendTable(destination, "live/rejected_readings")
 
     def update(batch: DataFrame, batch_id: int) -> None:
@@ -39,8 +40,8 @@ def live_daily_pollution(raw: DataFrame, aliases: DataFrame, destination: Destin
     A batch writes the days that it touches, and those that thereby become or stop being the worst.
     """
     newest = partial(dedup_keep_last, keys=(*KEY, "reading_date"))
-    values = FoldedTable(destination, "live/pm25_values", newest)
-    daily = GroupedTable(destination, "live/daily_pollution", CITY_DAY)
+    values = FoldedTable(destination, "live/pm25_values", newest, time="reading_date")
+    daily = GroupedTable(destination, "live/daily_pollution", CITY_DAY, time="reading_date")
 
     def update(batch: DataFrame, batch_id: int) -> None:
         values.merge(batch_id, newest(batch))
@@ -48,7 +49,7 @@ def live_daily_pollution(raw: DataFrame, aliases: DataFrame, destination: Destin
             daily.replace(batch_id, _mark_worst(_daily_figures(values.read())))
             return
         touched = checkpoint(batch.select(*CITY_DAY).distinct())
-        renewed = _daily_figures(values.read(only(touched, clustered_by="reading_date")))
+        renewed = _daily_figures(values.read(only(touched, time="reading_date")))
         others = daily.read(only(touched.select("city"))).join(touched, list(CITY_DAY), "left_anti")
         days = renewed.unionByName(others, allowMissingColumns=True)
         marked = _mark_worst(days.withColumnRenamed("is_worst", "was_worst"))

@@ -1,25 +1,8 @@
-"""Parquet tables that a stream can update, and that a replayed batch leaves unchanged.
-
-A batch writes only its own changes. Readers fold them into the last full copy, and every
-``FULL_COPY_EVERY`` batches the folded table is written out as the next full copy.
-"""
-
-from collections.abc import Callable, Sequence
+"""A Parquet table that a stream only adds to, and that a replayed batch leaves unchanged."""
 
 from pyspark.sql import DataFrame
 
-from airtally.functions.sql import aggregate, derive, literal
 from airtally.sources.destination import Destination
-from airtally.sources.versions import Audit, Versions
-
-FULL_COPY_EVERY = 16
-
-Step = Callable[[DataFrame], DataFrame]
-
-
-def everything(rows: DataFrame) -> DataFrame:
-    """The step that keeps all rows."""
-    return rows
 
 
 class AppendTable:
@@ -37,89 +20,3 @@ class AppendTable:
     def read(self) -> DataFrame:
         """The rows of all batches."""
         return self.spark.read.parquet(self.path).drop("batch")
-
-
-class FoldedTable:
-    """A table defined by ``fold``, a reduction that gives the same result when applied in parts."""
-
-    def __init__(self, destination: Destination, name: str, fold: Step):
-        self.versions = Versions(destination.spark, destination.path(name), 2 * FULL_COPY_EVERY)
-        self.fold = fold
-
-    def merge(self, batch_id: int, folded: DataFrame, audit: Audit | None = None) -> None:
-        """Add a batch's rows, already folded among themselves. Every batch must do so, in order."""
-        latest = self.versions.latest()
-        if batch_id == latest:
-            return
-        if batch_id != (0 if latest is None else latest + 1):
-            raise RuntimeError(f"{self.versions.folder} does not belong to this stream's checkpoint")
-        if latest is not None and batch_id % FULL_COPY_EVERY == 0:
-            folded = self.fold(self._unfolded(latest).unionByName(folded))
-        self.versions.write(batch_id, folded, audit)
-
-    def read(self, narrow: Step = everything, as_of: int | None = None) -> DataFrame:
-        """The rows after the latest batch, or after a recent one.
-
-        ``narrow`` picks whole keys first, so that only those are folded.
-        """
-        latest = self.versions.latest() if as_of is None else as_of
-        if latest is None:
-            raise FileNotFoundError(f"no batch has been written to {self.versions.folder}")
-        rows = narrow(self._unfolded(latest))
-        return self.fold(rows) if latest % FULL_COPY_EVERY else rows
-
-    def _unfolded(self, latest: int) -> DataFrame:
-        since_full_copy = range(latest - latest % FULL_COPY_EVERY, latest + 1)
-        reader = self.versions.spark.read.schema(self.versions.schema(latest))
-        return reader.parquet(*map(self.versions.path, since_full_copy))
-
-
-class GroupedTable:
-    """A table whose rows are replaced a group at a time, such as all the rows of one city."""
-
-    def __init__(self, destination: Destination, name: str, keys: Sequence[str]):
-        self.keys = list(keys)
-        self.changes = FoldedTable(destination, name, self._newest_groups)
-
-    def replace(
-        self,
-        batch_id: int,
-        rows: DataFrame,
-        cleared: DataFrame | None = None,
-        audit: Audit | None = None,
-    ) -> None:
-        """Replace the groups that have rows in ``rows``, and empty the other ``cleared`` ones."""
-        changes = derive(rows, _present="true")
-        if cleared is not None and batch_id > 0:
-            markers = derive(cleared.select(self.keys), _present="false")
-            changes = changes.unionByName(markers, allowMissingColumns=True)
-        check = audit and (lambda written: audit(self._visible(written)))
-        self.changes.merge(batch_id, derive(changes, _batch=f"{batch_id}L"), check)
-
-    def read(self, narrow: Step = everything, as_of: int | None = None) -> DataFrame:
-        """The rows of the groups that ``narrow`` picks, after the latest batch or a recent one."""
-        return self._visible(self.changes.read(narrow, as_of))
-
-    def _newest_groups(self, changes: DataFrame) -> DataFrame:
-        newest = aggregate(changes, *self.keys, _batch="max(_batch)")
-        current = changes.where("_present").join(newest, [*self.keys, "_batch"], "left_semi")
-        return current.select(changes.columns)
-
-    @staticmethod
-    def _visible(changes: DataFrame) -> DataFrame:
-        return changes.where("_present").drop("_present", "_batch")
-
-
-def only(groups: DataFrame, clustered_by: str | None = None) -> Step:
-    """A step that keeps the rows that match one of ``groups`` in all its columns.
-
-    ``clustered_by`` names a date or time column among them, by which older files can be skipped.
-    """
-    recent = not_before(clustered_by, groups, clustered_by) if clustered_by else "true"
-    return lambda rows: rows.where(recent).join(groups, groups.columns, "left_semi")
-
-
-def not_before(column: str, frame: DataFrame, time: str) -> str:
-    """SQL for a column having reached the frame's earliest time, as a constant that scans can use."""
-    earliest = aggregate(frame, at=f"string(min({time}))").collect()[0]["at"]
-    return f"{column} >= {literal(earliest)}" if earliest else "false"
