@@ -1,4 +1,4 @@
-"""The command line: ``python -m airtally list``, ``init``, ``upload``, ``run`` and ``sql``."""
+"""The command line: ``python -m airtally list``, ``init``, ``upload``, ``clean``, ``run`` and ``sql``."""
 
 import argparse
 import inspect
@@ -7,6 +7,7 @@ from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame
 
+from airtally.plans.publish import clean_csv
 from airtally.plans.report import catalog_inputs, expose_to_sql
 from airtally.queries import (
     analyses,
@@ -64,6 +65,11 @@ def _parser() -> argparse.ArgumentParser:
     upload = add_command("upload", _upload, "add delivered CSV files to the data folder")
     upload.add_argument("files", help="a file, folder or pattern")
 
+    clean = add_command("clean", _clean, "clean and publish raw CSV of any size, given its path")
+    clean.add_argument("files", help="a file, folder or pattern")
+    clean.add_argument("--output", required=True, help="folder for the clean table, CSV and counts")
+    clean.add_argument("--database", default=DEFAULT_DATABASE, help="database for the tables")
+
     sql = add_command("sql", _sql, "query the input tables and clean_air_weather with Spark SQL")
     sql.add_argument("statement")
     sql.add_argument("--database", default="airtally_inputs", help="database to list the tables in")
@@ -73,7 +79,7 @@ def _parser() -> argparse.ArgumentParser:
     run.add_argument("--output", help="folder for what a job writes; use it again to resume")
     run.add_argument("--database", default=DEFAULT_DATABASE, help="database for a job's tables")
     run.add_argument("--pollutant", help="restrict a dashboard query to one pollutant")
-    for with_result in (run, sql):
+    for with_result in (clean, run, sql):
         with_result.add_argument("--save", help="write the whole result to this new Parquet folder")
     return parser
 
@@ -96,11 +102,17 @@ def _upload(options: argparse.Namespace) -> None:
     uploads.write.mode("append").parquet(tables.path("csv_uploads"))
 
 
+def _clean(options: argparse.Namespace) -> None:
+    spark = build_session()
+    destination = Destination(spark, options.output, options.database)
+    _deliver(clean_csv(options.files, Tables(spark, options.data).city_aliases, destination), options)
+
+
 def _sql(options: argparse.Namespace) -> None:
     spark = build_session()
     tables = Tables(spark, options.data)
     destination = Destination(spark, fresh_folder(spark, "sql"), options.database)
-    if "published_readings" in catalog_inputs(tables, destination):
+    if "published_readings" in catalog_inputs(tables, destination) or tables.live_clean_table.exists():
         expose_to_sql(tables, destination)
     spark.catalog.setCurrentDatabase(options.database)
     _deliver(spark.sql(options.statement), options)

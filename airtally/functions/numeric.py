@@ -43,3 +43,11 @@ def clamp(value: str, bounds: Bounds) -> str:
 def on_line(x: str, x0: str, y0: str, x1: str, y1: str) -> str:
     """The value at ``x`` on the straight line through two points; null if either is missing."""
     return f"({y0} + ({y1} - {y0}) * ({x} - {x0}) / ({x1} - {x0}))"
+
+
+def ordered_pair(major: str, minor: str, digits: int) -> str:
+    """One number that sorts like two whole ones, of which the second is from 0 and has so many digits.
+
+    Unlike a struct it has a fixed width, so aggregates over it can hash and need not sort.
+    """
+    return f"CAST({major} * {10**digits}BD + {minor} AS DECIMAL(38, 0))"

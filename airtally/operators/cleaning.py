@@ -1,24 +1,20 @@
 """The cleaning steps in their one correct order, and an account of what each of them did."""
 
 from collections.abc import Mapping
-from functools import cached_property, reduce
+from functools import cached_property
 
 from pyspark.sql import DataFrame
 
 from airtally.functions.sql import aggregate, literal, one_row_each, project
-from airtally.operators.dedup import dedup_exact, dedup_keep_last
+from airtally.operators.dedup import dedup_exact
 from airtally.operators.gaps import GAP_MARKS, fill_gaps, mark_gaps
-from airtally.operators.impute import fill_global_median, interpolate_along, interpolate_linear
+from airtally.operators.impute import KNOWN_BITS, fill_global_median, interpolate_along, interpolate_linear
+from airtally.operators.lineage import checkpoint_counted
 from airtally.operators.ranges import PARTICLE_CHECK, failed_checks, repair
 from airtally.operators.series import POSITION, Series
-from airtally.operators.standardize import (
-    normalize_labels,
-    parse_timestamps,
-    valid_readings,
-    with_status,
-)
+from airtally.operators.standardize import drop_missing_keys, typed_readings, with_status
 from airtally.operators.validation import CheckFailed
-from airtally.schema import KEY, MEASURES, PHYSICAL_RANGES, Bounds
+from airtally.schema import MEASURES, PHYSICAL_RANGES, Bounds
 
 
 class Cleaning:
@@ -41,10 +37,11 @@ class Cleaning:
         self.order = order
         self.ranges = ranges
 
-    @property
+    @cached_property
     def deduped(self) -> Series:
         """One typed row per city and time."""
-        return self._survivors.drop("n_versions")
+        versions, n_versions = self._versions
+        return Series.of_saved(drop_missing_keys(versions.drop("copies")), n_versions).keep_last(self.order)
 
     @property
     def interpolated(self) -> DataFrame:
@@ -54,7 +51,7 @@ class Cleaning:
     @property
     def imputed(self) -> DataFrame:
         """The rows with the overall median for measures that a city never reports."""
-        return self._marked.drop(*GAP_MARKS)
+        return self._marked.drop("known", *GAP_MARKS)
 
     @property
     def clean(self) -> DataFrame:
@@ -68,67 +65,70 @@ class Cleaning:
 
     def report(self) -> DataFrame:
         """The number ``n`` of rows or values that each ``step`` touched, by ``subject``."""
-        parts = (self._loading_counts(), self._dedup_and_fill_counts(), self._repair_counts())
-        return aggregate(reduce(DataFrame.union, parts), "step", "subject", n="sum(n)")
+        counts = [(step, *count) for step, subjects in self._steps.items() for count in subjects.items()]
+        totals = aggregate(self._cities, **{f"_{i}": f"sum({n})" for i, (_, _, n) in enumerate(counts)})
+        listed = one_row_each(
+            {"step": literal(step), "subject": literal(subject), "n": f"coalesce(_{i}, 0)"}
+            for i, (step, subject, _) in enumerate(counts)
+        )
+        return project(totals, listed)
+
+    def report_by_city(self) -> DataFrame:
+        """The same counts for each city, as a column per step. Rows without a city count under ``''``."""
+        counts = {f"n_{step}": f"coalesce({' + '.join(n.values())}, 0)" for step, n in self._steps.items()}
+        return project(self._cities, city="coalesce(city, '')", **counts)
 
     @cached_property
-    def _survivors(self) -> Series:
-        versions = dedup_exact(valid_readings(self.raw, self.aliases), self.order)
-        survivors = dedup_keep_last(versions, KEY, self.order, n_versions="count(*)")
-        return Series.of(survivors.drop(self.order))
+    def _versions(self) -> tuple[DataFrame, int]:
+        """Each different typed row with its number of ``copies``. Unusable ones stay, to be counted."""
+        typed = typed_readings(self.raw, self.aliases)
+        return checkpoint_counted(dedup_exact(typed, self.order, copies="count(*)"))
 
     @cached_property
     def _marked(self) -> DataFrame:
-        return fill_global_median(interpolate_and_mark(self.deduped))
-
-    def _loading_counts(self) -> DataFrame:
-        # Exact duplicates are the valid rows, counted here, less the versions, counted next.
-        return _count(
-            with_status(parse_timestamps(normalize_labels(self.raw))),
-            loaded={"all": "count(*)"},
-            bad_timestamp={"all": "count_if(status = 'bad_timestamp')"},
-            missing_city={"all": "count_if(status = 'missing_city')"},
-            exact_duplicates={"all": "count_if(status = 'valid')"},
-        )
+        return fill_global_median(interpolate_and_mark(self.deduped.derive(known=KNOWN_BITS)))
 
-    def _dedup_and_fill_counts(self) -> DataFrame:
-        known = {name: f"count({name})" for name in MEASURES}
-        cities = aggregate(
-            self._survivors.rows, "city", n="count(*)", versions="sum(n_versions)", **known
-        )
-        return _count(
-            cities,
-            exact_duplicates={"all": "-sum(versions)"},
-            key_duplicates={"all": "sum(versions - n)"},
-            interpolated={name: f"sum(IF({name} > 0, n - {name}, 0))" for name in MEASURES},
-            median_filled={
-                name: f"IF(max({name}) > 0, sum(IF({name} = 0, n, 0)), 0)" for name in MEASURES
-            },
+    @property
+    def _cities(self) -> DataFrame:
+        """Figures for each city, from the two stages that the run has saved anyway."""
+        loaded = aggregate(
+            with_status(self._versions[0]),
+            "city",
+            loaded="sum(copies)",
+            bad_timestamp="sum(IF(status = 'bad_timestamp', copies, 0))",
+            missing_city="sum(IF(status = 'missing_city', copies, 0))",
+            versions="count_if(status = 'valid')",
         )
-
-    def _repair_counts(self) -> DataFrame:
-        checks = failed_checks(self.ranges)
-        return _count(
+        filled = aggregate(
             self._marked,
-            clamped={name: f"count_if({checks[name]})" for name in self.ranges},
-            pm10_raised={"all": f"count_if({checks[PARTICLE_CHECK]})"},
-            inserted={"all": "sum(n_missing)"},
-            clean={"all": "sum(n_missing + 1)"},
+            "city",
+            kept="count(*)",
+            inserted="sum(n_missing)",
+            **{f"known_{name}": f"sum(getbit(known, {bit}))" for bit, name in enumerate(MEASURES)},
+            **{f"filled_{name}": f"count({name})" for name in MEASURES},
+            **{f"failed_{name}": f"count_if({sql})" for name, sql in failed_checks(self.ranges).items()},
         )
+        return loaded.join(filled, "city", "left")
+
+    @property
+    def _steps(self) -> dict[str, dict[str, str]]:
+        """Each step's counts by subject, as expressions on the figures of one city."""
+        return {
+            "loaded": {"all": "loaded"},
+            "bad_timestamp": {"all": "bad_timestamp"},
+            "missing_city": {"all": "missing_city"},
+            "exact_duplicates": {"all": "loaded - bad_timestamp - missing_city - versions"},
+            "key_duplicates": {"all": "versions - kept"},
+            "interpolated": {m: f"IF(known_{m} > 0, kept - known_{m}, 0)" for m in MEASURES},
+            "median_filled": {m: f"IF(known_{m} = 0, filled_{m}, 0)" for m in MEASURES},
+            "clamped": {name: f"failed_{name}" for name in self.ranges},
+            "pm10_raised": {"all": f"failed_{PARTICLE_CHECK}"},
+            "inserted": {"all": "inserted"},
+            "clean": {"all": "kept + inserted"},
+        }
 
 
 def interpolate_and_mark(deduped: Series) -> DataFrame:
     """``interpolate_linear`` and ``mark_gaps`` together: all that needs a city's rows in order."""
     marked = mark_gaps(deduped, _position=POSITION)
     return interpolate_along(marked, "_position").drop("_position").rows
-
-
-def _count(frame: DataFrame, /, **steps: Mapping[str, str]) -> DataFrame:
-    """Take every step's aggregates in one pass and list them as ``step, subject, n``."""
-    figures = [(step, *figure) for step, subjects in steps.items() for figure in subjects.items()]
-    totals = aggregate(frame, **{f"_{i}": sql for i, (_, _, sql) in enumerate(figures)})
-    listed = one_row_each(
-        {"step": literal(step), "subject": literal(subject), "n": f"coalesce(_{i}, 0)"}
-        for i, (step, subject, _) in enumerate(figures)
-    )
-    return project(totals, listed)

@@ -4,19 +4,21 @@ A response body holds parallel arrays under ``hourly``: ``time`` and one per mea
 city's pair of requests in one run, and it is accepted only if both its answers are usable.
 """
 
+import uuid
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 
-from airtally.functions.sql import aggregate, derive, derive_once, literal, project
+from airtally.functions.sql import aggregate, derive, derive_once, let, literal, project
 from airtally.functions.text import parse_number
 from airtally.operators.dedup import dedup_keep_last
 from airtally.schema import FEED_MEASURES, MEASURES
 
 PULL = ("run_at", "city")
 REQUEST = (*PULL, "feed")
-ARRIVAL_COLUMNS = ("response_id_w", "position_no_w", "position_no_aq")
 
+_SUFFIXES = {"weather": "w", "air_quality": "aq"}
+_ENVELOPE = f"envelope_{uuid.uuid4().hex}"
 _STRICT_JSON = """map('allowSingleQuotes', 'false', 'allowNonNumericNumbers', 'false',
     'columnNameOfCorruptRecord', 'misfit')"""
 
@@ -36,21 +38,23 @@ def latest_responses(responses: DataFrame, **figures: str) -> DataFrame:
     return dedup_keep_last(responses, REQUEST, "response_id", **figures)
 
 
-def read_body(fields: str) -> str:
-    """SQL that parses ``body`` into ``content``, a struct of the declared fields.
+def read_body(fields: str, body: str = "body") -> str:
+    """SQL that parses a body into ``content``, a struct of the declared fields.
 
-    ``misfit`` is set if the text is malformed or a field has another type. The body is read inside
-    an envelope whose last member is ``ended``, because the parser ignores text after a first value.
+    ``is_object`` says that it is one well-formed JSON object, and ``fits`` that no field has another
+    type. The parser ignores text after a first value, so the body is read as the first of exactly two
+    elements of an array, under a name that no body can know and so cannot close and open again.
     """
-    schema = f"content STRUCT<{fields}>, ended BOOLEAN, misfit STRING"
-    envelope = """concat('{"content":', body, ',"ended":true}')"""
-    return f"from_json({envelope}, '{schema}', {_STRICT_JSON})"
-
-
-def is_json_object(parsed: str) -> str:
-    """SQL for whether a body from ``read_body`` is one well-formed object, fitting or not."""
-    well_formed = f"({parsed}.misfit IS NULL OR json_object_keys(body) IS NOT NULL)"
-    return f"({parsed}.ended AND {well_formed})"
+    schema = f"{_ENVELOPE} ARRAY<STRUCT<{fields}, {_ENVELOPE}: BOOLEAN>>, misfit STRING"
+    wrapped = f"""concat('{{"{_ENVELOPE}":[', {body}, ',{{"{_ENVELOPE}":true}}]}}')"""
+    content, marker = (f"get(json.{_ENVELOPE}, {position})" for position in (0, 1))
+    well_formed = f"(json.misfit IS NULL OR json_object_keys({body}) IS NOT NULL)"
+    is_object = f"{content} IS NOT NULL AND {marker}.{_ENVELOPE} IS TRUE AND {well_formed}"
+    return let(
+        "json",
+        f"from_json({wrapped}, '{schema}', {_STRICT_JSON})",
+        f"struct({content} AS content, {is_object} AS is_object, json.misfit IS NULL AS fits)",
+    )
 
 
 def json_string(variant: str) -> str:
@@ -65,45 +69,48 @@ def parse_responses(responses: DataFrame) -> DataFrame:
     shape. No body, however broken, raises an error.
     """
     parsed = responses
-    usable, reasons, arrays = [], [], {}
-    for feed, measures in FEED_MEASURES.items():
-        fields = ", ".join(f"{name}: ARRAY<STRING>" for name in ("time", *measures))
-        body = read_body(f"hourly: STRUCT<{fields}>, reason: VARIANT")
-        parsed = derive_once(parsed, feed, f"IF(feed = {literal(feed)}, {body}, NULL)")
-        hourly = f"{feed}.content.hourly"
-        aligned = " AND ".join(
-            f"({hourly}.{name} IS NULL OR size({hourly}.{name}) = size({hourly}.time))"
-            for name in measures
-        )
-        fits = f"{feed}.ended AND {feed}.misfit IS NULL AND {hourly}.time IS NOT NULL"
-        usable.append(f"({fits} AND {aligned})")
-        reasons.append(f"IF({is_json_object(feed)}, {json_string(f'{feed}.content.reason')}, NULL)")
-        arrays |= {name: f"{hourly}.{name}" for name in measures}
+    for feed in FEED_MEASURES:
+        parsed = derive_once(parsed, feed, f"IF(feed = {literal(feed)}, {_answer(feed, 'body')}, NULL)")
     return project(
         parsed,
         *responses.columns,
-        usable=f"coalesce({' OR '.join(usable)}, false)",
-        reason=f"coalesce({', '.join(reasons)})",
-        time=f"coalesce({', '.join(f'{feed}.content.hourly.time' for feed in FEED_MEASURES)})",
-        **arrays,
+        usable="coalesce(weather.usable, air_quality.usable, false)",
+        reason="coalesce(weather.reason, air_quality.reason)",
+        time="coalesce(weather.hourly.time, air_quality.hourly.time)",
+        **{name: f"{feed}.hourly.{name}" for feed, names in FEED_MEASURES.items() for name in names},
     )
 
 
-def screen_pulls(parsed: DataFrame) -> DataFrame:
-    """For each pull of parsed latest responses: each feed's status and reason, and ``accepted``."""
+def parse_pulls(responses: DataFrame) -> DataFrame:
+    """One row for each pull, with each feed's last response parsed, and whether it is ``accepted``.
 
-    def of_feed(feed: str, value: str) -> str:
-        return f"max(IF(feed = '{feed}', {value}, NULL))"
+    This is the only shuffle of an extraction, and it moves bodies, not hours.
+    """
+    last = {}
+    for feed, suffix in _SUFFIXES.items():
+        attempt = f"IF(feed = {literal(feed)}, response_id, NULL)"
+        last |= {f"response_id_{suffix}": f"max({attempt})", f"body_{suffix}": f"max_by(body, {attempt})"}
+    pulls = aggregate(responses, *PULL, **last)
+    for feed, suffix in _SUFFIXES.items():
+        pulls = derive_once(pulls, feed, _answer(feed, f"body_{suffix}")).drop(f"body_{suffix}")
+    return derive(pulls, accepted="weather.usable AND air_quality.usable")
 
-    status = "IF(usable, 'usable', 'unusable')"
-    return aggregate(
-        parsed,
+
+def screen_pulls(pulls: DataFrame) -> DataFrame:
+    """For each of the parsed pulls: each feed's status and reason, and whether it is ``accepted``."""
+
+    def status(feed: str) -> str:
+        absent = f"response_id_{_SUFFIXES[feed]} IS NULL"
+        return f"CASE WHEN {absent} THEN 'absent' WHEN {feed}.usable THEN 'usable' ELSE 'unusable' END"
+
+    return project(
+        pulls,
         *PULL,
-        weather_status=f"coalesce({of_feed('weather', status)}, 'absent')",
-        aq_status=f"coalesce({of_feed('air_quality', status)}, 'absent')",
-        accepted=f"count_if(usable) = {len(FEED_MEASURES)}",
-        weather_reason=of_feed("weather", "reason"),
-        aq_reason=of_feed("air_quality", "reason"),
+        weather_status=status("weather"),
+        aq_status=status("air_quality"),
+        accepted="accepted",
+        weather_reason="weather.reason",
+        aq_reason="air_quality.reason",
     )
 
 
@@ -126,20 +133,22 @@ def feed_entries(parsed: DataFrame, feed: str) -> DataFrame:
     return flatten_hourly(parsed.where(f"feed = {literal(feed)}"), FEED_MEASURES[feed]).drop("feed")
 
 
-def join_feeds(
-    weather: DataFrame,
-    air: DataFrame,
-    on: Sequence[str] = (*PULL, "time_text"),
-    suffixes: tuple[str, str] = ("_w", "_aq"),
-) -> DataFrame:
-    """Pair the feeds' rows. Hours in only one vanish, and shared column names get a suffix."""
-    shared = set(weather.columns) & set(air.columns) - set(on)
-    weather, air = (
-        side.withColumnsRenamed({name: name + suffix for name in shared})
-        for side, suffix in zip((weather, air), suffixes, strict=True)
-    )
-    # Both sides come from exploded arrays, whose size the planner underestimates: never broadcast.
-    return weather.hint("merge").join(air, list(on))
+def join_feeds(pulls: DataFrame) -> DataFrame:
+    """Pair the accepted pulls' entries by time text, in order of their positions in the two feeds.
+
+    Times in only one feed vanish, and repeated ones multiply. The arrays are matched within the
+    pull's row, so hourly rows are made once and never shuffled.
+    """
+    arrays, columns = {}, {"time_text": "time_w[position_no_w]"}
+    for feed, suffix in _SUFFIXES.items():
+        arrays[f"time_{suffix}"] = f"{feed}.hourly.time"
+        columns |= {name: name for name in (f"response_id_{suffix}", f"position_no_{suffix}")}
+        for name in FEED_MEASURES[feed]:
+            arrays[name] = f"{feed}.hourly.{name}"
+            columns[name] = parse_number(f"get({name}, position_no_{suffix})")
+    accepted = derive(pulls.where("accepted"), **arrays).drop(*FEED_MEASURES)
+    matched = derive_once(accepted, "pairs", _matching_positions("time_w", "time_aq"))
+    return project(matched.selectExpr("*", "inline(pairs)"), *PULL, **columns)
 
 
 def tag_readings(entries: DataFrame) -> DataFrame:
@@ -148,12 +157,52 @@ def tag_readings(entries: DataFrame) -> DataFrame:
     return entries.selectExpr(*PULL, "time_text AS timestamp", *rest)
 
 
-def paired_readings(parsed: DataFrame) -> DataFrame:
-    """The raw readings of the accepted pulls, with the ``ARRIVAL_COLUMNS`` that order them."""
-    paired = join_feeds(feed_entries(parsed, "weather"), feed_entries(parsed, "air_quality"))
-    return tag_readings(paired.selectExpr(*PULL, "time_text", *MEASURES, *ARRIVAL_COLUMNS))
+def paired_readings(pulls: DataFrame) -> DataFrame:
+    """The raw readings of the accepted pulls."""
+    return tag_readings(join_feeds(pulls).selectExpr(*PULL, "time_text", *MEASURES))
 
 
 def ingest(responses: DataFrame) -> DataFrame:
     """The raw readings in saved responses. Nothing is deduplicated, filled or clamped."""
-    return paired_readings(parse_responses(latest_responses(responses))).drop(*ARRIVAL_COLUMNS)
+    return paired_readings(parse_pulls(responses))
+
+
+def _answer(feed: str, body: str) -> str:
+    """SQL for what a feed's body says: whether it is ``usable``, a ``reason``, and its ``hourly`` arrays."""
+    fields = ", ".join(f"{name}: ARRAY<STRING>" for name in ("time", *FEED_MEASURES[feed]))
+    hourly = "answer.content.hourly"
+    aligned = " AND ".join(
+        f"({hourly}.{name} IS NULL OR size({hourly}.{name}) = size({hourly}.time))"
+        for name in FEED_MEASURES[feed]
+    )
+    return let(
+        "answer",
+        read_body(f"hourly: STRUCT<{fields}>, reason: VARIANT", body),
+        f"""struct(answer.is_object AND answer.fits AND {hourly}.time IS NOT NULL AND {aligned} AS usable,
+            IF(answer.is_object, {json_string("answer.content.reason")}, NULL) AS reason,
+            {hourly} AS hourly)""",
+    )
+
+
+def _matching_positions(weather: str, air: str) -> str:
+    """SQL for the pairs of positions at which a pull's feeds have the same time.
+
+    Mostly both list the same distinct times. Otherwise their entries are sorted together, and each
+    run of equal times is paired off.
+    """
+    pair = "struct({} AS position_no_w, {} AS position_no_aq)".format
+    entries = ", ".join(
+        f"transform({times}, (t, i) -> struct(t AS time, {times == air} AS is_air, i AS position))"
+        for times in (weather, air)
+    )
+    starts = "filter(transform(entries, (e, i) -> i), i -> NOT entries[i].time <=> get(entries, i - 1).time)"
+    run = "slice(entries, i + 1, coalesce(get(starts, k + 1), size(entries)) - i)"
+    in_run = f"""flatten(transform(filter(run, e -> NOT e.is_air),
+        w -> transform(filter(run, e -> e.is_air), a -> {pair("w.position", "a.position")})))"""
+    merged = let(
+        "entries",
+        f"sort_array(concat({entries}))",
+        let("starts", starts, f"flatten(transform(transform(starts, (i, k) -> {run}), run -> {in_run}))"),
+    )
+    in_step = f"{weather} = {air} AND size(array_except({air}, array(NULL))) = size({air})"
+    return f"IF({in_step}, transform({air}, (t, i) -> {pair('i', 'i')}), sort_array({merged}))"

@@ -44,15 +44,19 @@ def header_report(uploads: DataFrame) -> DataFrame:
 
 def staged_rows(uploads: DataFrame) -> DataFrame:
     """The lines of the accepted files as text columns matched by name; empty fields are null."""
-    lines = _data_lines(uploads).where("NOT too_long")
+    lines = _with_fields(_data_lines(uploads)).where("NOT too_long")
     fields = {name: f"nullif(get(fields, places[{i}]), '')" for i, name in enumerate(READING_COLUMNS)}
     return project(lines, "upload_id", "line_no", **fields)
 
 
 def rejected_uploads(uploads: DataFrame) -> DataFrame:
-    """What staging leaves out, with its ``reason`` and ``text``; a whole file has no ``line_no``."""
+    """What staging leaves out, with its ``reason`` and ``text``; a whole file has no ``line_no``.
+
+    Only the few lines with enough commas to be too long are split into fields.
+    """
     files = read_headers(uploads).where(f"NOT {_ACCEPTED}")
-    lines = _data_lines(uploads).where("too_long")
+    suspects = _data_lines(uploads).where("substring_index(line, ',', width) <> line")
+    lines = _with_fields(suspects).where("too_long")
     return project(files, "upload_id", line_no="bigint(NULL)", reason="status", text="content").union(
         project(lines, "upload_id", "line_no", reason="'too_many_fields'", text="line")
     )
@@ -87,8 +91,11 @@ def _data_lines(uploads: DataFrame) -> DataFrame:
     )
     numbered = r"posexplode(split(replace(content, '\r\n', '\n'), '\n')) AS (line_index, line)"
     lines = files.selectExpr("upload_id", "width", "places", numbered)
-    split = derive_once(lines.where("line_index > 0 AND line <> ''"), "fields", _fields("line"))
-    return derive(split, line_no="line_index + 1L", too_long="size(fields) > width")
+    return derive(lines.where("line_index > 0 AND line <> ''"), line_no="line_index + 1L")
+
+
+def _with_fields(lines: DataFrame) -> DataFrame:
+    return derive(derive_once(lines, "fields", _fields("line")), too_long="size(fields) > width")
 
 
 def _fields(line: str) -> str:

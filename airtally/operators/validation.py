@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame
 
 from airtally.functions.sql import aggregate, count_true, derive, literal, one_row_each, project
+from airtally.operators.lineage import checkpoint_with
 from airtally.schema import KEY, READING_COLUMNS
 
 CHECKS = ("columns", "no_nulls", "unique_key")
@@ -27,21 +28,41 @@ def check_readings(frame: DataFrame) -> DataFrame:
 
 def require_publishable(frame: DataFrame, allow_empty: bool = False) -> int:
     """Return the row count, or raise ``CheckFailed`` naming the checks that the table fails."""
-    figures = _figures(frame).collect()[0]
-    failures = {name: figures[name] for name in CHECKS if figures[name]}
+    figures = _figures(frame).collect()[0].asDict()
+    _require_passed(figures, allow_empty)
+    return figures["n_rows"]
+
+
+def sorted_and_checked(frame: DataFrame) -> DataFrame:
+    """Checkpoint the rows in key order, or raise ``CheckFailed`` as ``require_publishable`` would.
+
+    Once sorted, rows with the same key are neighbours, so the checks need no shuffle of their own.
+    """
+    if tuple(frame.columns) != READING_COLUMNS:
+        raise CheckFailed({"columns": 1})
+    in_order = frame.repartitionByRange(*KEY).sortWithinPartitions(*KEY)
+    rows, figures = checkpoint_with(
+        derive(in_order, _nth=f"row_number() OVER (PARTITION BY {', '.join(KEY)} ORDER BY NULL)"),
+        n_rows="count(*)",
+        no_nulls=f"sum({_null_cells(frame)})",
+        unique_key="count_if(_nth > 1)",
+    )
+    _require_passed(figures, allow_empty=False)
+    return rows.drop("_nth")
+
+
+def _require_passed(figures: dict[str, int | None], allow_empty: bool) -> None:
+    failures = {name: figures[name] for name in CHECKS if figures.get(name)}
     if not figures["n_rows"] and not allow_empty:
         failures["not_empty"] = 1
     if failures:
         raise CheckFailed(failures)
-    return figures["n_rows"]
 
 
 def _figures(frame: DataFrame) -> DataFrame:
     """All checks in one pass. An absent column fails ``columns`` and is left out of the others."""
-    present = [name for name in READING_COLUMNS if name in frame.columns]
-    null_cells = count_true(f"{name} IS NULL" for name in present) if present else "0"
-    keys = [name for name in KEY if name in present]
-    per_key = aggregate(frame, *keys, n="count(*)", n_null=f"sum({null_cells})").where("n > 0")
+    keys = [name for name in KEY if name in frame.columns]
+    per_key = aggregate(frame, *keys, n="count(*)", n_null=f"sum({_null_cells(frame)})").where("n > 0")
     return aggregate(
         per_key,
         n_rows="coalesce(sum(n), 0)",
@@ -49,3 +70,7 @@ def _figures(frame: DataFrame) -> DataFrame:
         no_nulls="coalesce(sum(n_null), 0)",
         unique_key="coalesce(sum(n - 1), 0)",
     )
+
+
+def _null_cells(frame: DataFrame) -> str:
+    return count_true([f"{name} IS NULL" for name in READING_COLUMNS if name in frame.columns] or ["false"])

@@ -2,12 +2,14 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from airtally.operators import gaps, impute, names, ranges
+from airtally.functions.numeric import ordered_pair
+from airtally.operators import gaps, impute, names, ranges, revisions
 from airtally.operators.cleaning import Cleaning
 from airtally.plans import export, publish, refresh, stage
 from airtally.queries import inputs
 from airtally.schema import READING_COLUMNS
 from airtally.sources.destination import Destination
+from airtally.sources.feeds import Feed
 from airtally.sources.jdbc import Database
 from airtally.sources.tables import Tables
 
@@ -43,6 +45,15 @@ def dedup_readings(spark: SparkSession, data_dir: str) -> DataFrame:
     return inputs.deduped(spark, data_dir)
 
 
+def reading_revision_history(
+    spark: SparkSession, data_dir: str, destination: Destination | None = None
+) -> DataFrame:
+    """Write every version of each reading, so that any earlier state of the feed can be reproduced."""
+    destination = destination or Destination.fresh(spark, "revisions")
+    history = revisions.revision_history(inputs.valid(spark, data_dir))
+    return destination.write_table(history, revisions.REVISIONS_TABLE)
+
+
 def impute_missing(spark: SparkSession, data_dir: str) -> DataFrame:
     """The deduplicated readings with missing measures filled, and how many were."""
     return impute.impute_missing(inputs.cleaning_run(spark, data_dir).deduped).rows
@@ -66,9 +77,9 @@ def resample_hourly(spark: SparkSession, data_dir: str) -> DataFrame:
 def clean_readings(
     spark: SparkSession, data_dir: str, destination: Destination | None = None
 ) -> DataFrame:
-    """Clean the raw readings into gap-free series, check them, and publish table and CSV."""
+    """Clean the raw readings into gap-free series, check them, and publish table, CSV and counts."""
     destination = destination or Destination.fresh(spark, "clean")
-    return publish.publish(inputs.cleaning_run(spark, data_dir).clean, destination)
+    return publish.publish_run(inputs.cleaning_run(spark, data_dir), destination)
 
 
 def clean_uploaded_readings(
@@ -78,8 +89,8 @@ def clean_uploaded_readings(
     tables = Tables(spark, data_dir)
     destination = destination or Destination.fresh(spark, "clean")
     staged = stage.stage_uploads(tables.csv_uploads, destination)
-    raw = staged.selectExpr(*READING_COLUMNS, "struct(upload_id, line_no) AS arrival")
-    return publish.publish(Cleaning(raw, tables.city_aliases, order="arrival").clean, destination)
+    raw = staged.selectExpr(*READING_COLUMNS, f"{ordered_pair('upload_id', 'line_no', 10)} AS ingest_seq")
+    return publish.publish_run(Cleaning(raw, tables.city_aliases), destination)
 
 
 def cleaning_report(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -99,10 +110,11 @@ def approx_median_fill(
 def upsert_published_readings(
     spark: SparkSession, data_dir: str, destination: Destination | None = None
 ) -> DataFrame:
-    """Merge the cleaned raw readings into a copy of the published history."""
+    """Merge the cleaned raw readings into the destination's history, at first the published one."""
     destination = destination or Destination.fresh(spark, "merge")
     clean = inputs.cleaning_run(spark, data_dir).clean
-    return publish.merge_into_history(clean, inputs.published(spark, data_dir), destination)
+    history = publish.current_history(inputs.published(spark, data_dir), destination)
+    return publish.merge_into_history(clean, history, destination)
 
 
 def export_to_database(
@@ -116,10 +128,19 @@ def export_to_database(
 def refresh_end_to_end(
     spark: SparkSession, data_dir: str, destination: Destination | None = None
 ) -> DataFrame:
-    """Go from saved responses to a published table and its overview, resuming after a stop."""
+    """Go from saved responses to a published table and every answer, resuming after a stop."""
     destination = destination or Destination.fresh(spark, "refresh")
     return refresh.refresh(Tables(spark, data_dir), destination)
 
 
+def fetch_to_dashboard(
+    spark: SparkSession, data_dir: str, destination: Destination | None = None, feed: Feed | None = None
+) -> DataFrame:
+    """Go from the list of locations to the clean table, the ten analyses and the dashboard."""
+    destination = destination or Destination.fresh(spark, "refresh")
+    feed = feed or inputs.feed(spark, data_dir)
+    return refresh.fetch_to_dashboard(Tables(spark, data_dir), feed, destination)
+
+
 def _spellings(tables: Tables) -> DataFrame:
     return names.city_spellings(tables.read("raw_readings"), tables.city_aliases, tables.locations)

@@ -1,6 +1,6 @@
 """The expected results of the cleaning and publishing jobs, as DuckDB SQL."""
 
-from airtally.queries import analyses_sql
+from airtally.queries import analyses_sql, dashboard_sql
 from airtally.queries.common_sql import (
     CLEAN_ROWS,
     DEDUPED_ROWS,
@@ -16,7 +16,7 @@ from airtally.queries.common_sql import (
     on_lines,
     repaired,
 )
-from airtally.queries.ingestion_sql import PAIRED_ENTRIES, STAGED_LINES
+from airtally.queries.ingestion_sql import LAST_ATTEMPTS, PAIRED_ENTRIES, STAGED_LINES
 
 _STAGES = f"""deduped AS MATERIALIZED {DEDUPED_ROWS},
     bridged AS MATERIALIZED {interpolated("deduped")},
@@ -50,6 +50,22 @@ LEFT JOIN (FROM walks WHERE name NOT IN (SELECT alias FROM renames)) USING (alia
 
 DEDUPED_READINGS = f"SELECT city, timestamp, ingest_seq, {each('$m')} FROM {DEDUPED_ROWS}"
 
+REVISION_HISTORY = f"""
+WITH compared AS (
+    SELECT *, if(row_number() OVER reading = 1, '', concat_ws(',',
+        {each("if($m IS DISTINCT FROM lag($m) OVER reading, '$m', NULL)")})) AS changed
+    FROM {VALID_ROWS} WINDOW reading AS (PARTITION BY city, timestamp ORDER BY ingest_seq)),
+numbered AS (
+    SELECT *, 1 + count(nullif(changed, '')) OVER (PARTITION BY city, timestamp ORDER BY ingest_seq)
+        AS version_no
+    FROM compared)
+SELECT city, timestamp, version_no, min(ingest_seq) AS from_seq,
+    lead(min(ingest_seq)) OVER (PARTITION BY city, timestamp ORDER BY version_no) AS to_seq,
+    count(*) AS n_deliveries, {each("min($m) AS $m")}, max(changed) AS changed_measures,
+    min(ingest_seq) IN (SELECT ingest_seq FROM {DEDUPED_ROWS}) AS is_kept
+FROM numbered GROUP BY city, timestamp, version_no
+"""
+
 IMPUTED_READINGS = f"""
 WITH {_STAGES}
 SELECT city, timestamp, {each("i.$m")},
@@ -134,3 +150,16 @@ SELECT city, start_time, end_time, total_hours, avg_pm25, reading_date AS worst_
 FROM ({analyses_sql.COVERAGE}) JOIN ({analyses_sql.AVG_PM25_BY_CITY}) USING (city)
 JOIN ({analyses_sql.WORST_DAY}) USING (city) LEFT JOIN ({analyses_sql.RAINY_HOURS}) USING (city)
 """
+
+FETCHED_SCORECARD = f"""
+WITH feed_responses AS MATERIALIZED {LAST_ATTEMPTS},
+extracted AS MATERIALIZED (
+    SELECT row_number() OVER (ORDER BY city, position_no_w, position_no_aq) AS ingest_seq,
+        city, time_text AS timestamp, {each("$m::VARCHAR AS $m")}
+    FROM {PAIRED_ENTRIES}),
+published_readings AS MATERIALIZED (
+    SELECT * REPLACE (round(precipitation, 9) AS precipitation) FROM {cleaned("extracted")})
+FROM ({analyses_sql.CITY_SCORECARD})
+JOIN (SELECT city, lat, lon, count(*) AS n_days, max(max_heat_index_c) AS max_heat_index_c
+    FROM ({dashboard_sql.DAILY_CITY_FIGURES}) GROUP BY ALL) USING (city)
+"""

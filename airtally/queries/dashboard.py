@@ -26,7 +26,8 @@ def pollutant_trend(spark: SparkSession, data_dir: str, pollutant: str | None =
 
 def peak_by_city(spark: SparkSession, data_dir: str, pollutant: str | None = None) -> DataFrame:
     """Cities ranked by their peak of each pollutant."""
-    return dashboard.peak_by_city(_summary(spark, data_dir, "city"), pollutant)
+    readings = inputs.published(spark, data_dir)
+    return dashboard.peak_by_city(dashboard.summarize(readings, "city"), readings, pollutant)
 
 
 def weather_factor_split(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from airtally.analytics import causes, estimates, exposure, neighbours
+from airtally.analytics import air_index, causes, estimates, exposure, neighbours
 from airtally.queries import inputs
 from airtally.schema import KEY
 from airtally.sources.tables import Tables
@@ -29,6 +29,11 @@ def rolling_pollutant_means(spark: SparkSession, data_dir: str) -> DataFrame:
     return exposure.rolling_pollutant_means(inputs.published(spark, data_dir))
 
 
+def air_quality_index(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One hourly health index per city, with its category and the pollutant that drives it."""
+    return air_index.air_quality_index(inputs.published(spark, data_dir))
+
+
 def pollution_spikes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Hours far above the city's own preceding day."""
     return exposure.pollution_spikes(inputs.published(spark, data_dir))

@@ -140,3 +140,23 @@ SELECT *, count(*) OVER region AS region_size, avg(avg_pm25) OVER region AS regi
 FROM hotspots JOIN (SELECT city, min(other) AS region_name FROM reach GROUP BY city) USING (city)
 WINDOW region AS (PARTITION BY region_name)
 """
+
+AIR_QUALITY_INDEX = f"""
+WITH scales (pollutant, listed, span, points) AS (VALUES
+    ('pm2_5', 1, 24, [0, 30, 60, 90, 120, 250]), ('pm10', 2, 24, [0, 50, 100, 250, 350, 430]),
+    ('nitrogen_dioxide', 3, 24, [0, 40, 80, 180, 280, 400]), ('ozone', 4, 8, [0, 50, 100, 168, 208, 748])),
+means AS (
+    SELECT *, avg(value) OVER (PARTITION BY city, pollutant ORDER BY hour_start
+        RANGE to_hours(span - 1) PRECEDING) AS mean
+    FROM {long_form(HOURLY_MEANS, "pollutant", POLLUTANTS)} JOIN scales USING (pollutant)),
+indices AS (
+    SELECT *, [0, 50, 100, 200, 300, 400] AS steps, 1 + len([p FOR p IN points[2:5] IF p < mean]) AS i,
+        steps[i] + (steps[i + 1] - steps[i]) * (mean - points[i]) / (points[i + 1] - points[i]) AS own
+    FROM means)
+SELECT city, hour_start, max(own) AS aqi,
+    first(pollutant ORDER BY {at_nine("own")} DESC, listed) AS main_pollutant,
+    CASE WHEN {at_nine("aqi")} <= 50 THEN 'Good' WHEN {at_nine("aqi")} <= 100 THEN 'Satisfactory'
+        WHEN {at_nine("aqi")} <= 200 THEN 'Moderate' WHEN {at_nine("aqi")} <= 300 THEN 'Poor'
+        WHEN {at_nine("aqi")} <= 400 THEN 'Very Poor' ELSE 'Severe' END AS category
+FROM indices GROUP BY city, hour_start
+"""

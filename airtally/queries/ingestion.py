@@ -1,7 +1,5 @@
 """Getting readings in: from the feeds and from delivered files."""
 
-from datetime import UTC, datetime
-
 from pyspark.sql import DataFrame, SparkSession
 
 from airtally.analytics import data_quality, feed_health
@@ -21,16 +19,12 @@ def feed_requests(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def fetch_feed_responses(
-    spark: SparkSession,
-    data_dir: str,
-    destination: Destination | None = None,
-    transport: feeds.Transport = feeds.http_get,
-    policy: feeds.FetchPolicy = feeds.DEFAULT_POLICY,
+    spark: SparkSession, data_dir: str, destination: Destination | None = None, feed: feeds.Feed | None = None
 ) -> DataFrame:
     """Start a run: fetch every feed for every location, and save each answer unparsed."""
     destination = destination or Destination.fresh(spark, "fetch")
-    requests = feed_requests(spark, data_dir)
-    return extract.fetch_and_save(requests, _now(), destination, transport, policy)
+    feed = feed or inputs.feed(spark, data_dir)
+    return extract.fetch_and_save(feed_requests(spark, data_dir), feed, destination)
 
 
 def pending_requests(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -40,17 +34,12 @@ def pending_requests(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def fetch_pending_responses(
-    spark: SparkSession,
-    data_dir: str,
-    transport: feeds.Transport = feeds.http_get,
-    policy: feeds.FetchPolicy = feeds.DEFAULT_POLICY,
+    spark: SparkSession, data_dir: str, destination: Destination | None = None, feed: feeds.Feed | None = None
 ) -> DataFrame:
-    """Fetch the latest run's pending requests, and add the answers to the data folder's responses."""
-    run_at = Tables(spark, data_dir).feed_responses.selectExpr("max(run_at)").first()[0]
-    pending = pending_requests(spark, data_dir)
-    requests = feed_requests(spark, data_dir).join(pending, ["city", "feed"], "left_semi")
-    destination = Destination(spark, data_dir)
-    return extract.fetch_and_save(requests, run_at or _now(), destination, transport, policy)
+    """Complete a stopped run: fetch only its pending requests, and write all responses together."""
+    destination = destination or Destination.fresh(spark, "fetch")
+    feed = feed or inputs.feed(spark, data_dir)
+    return extract.complete_latest_run(Tables(spark, data_dir), feed, destination)
 
 
 def screen_responses(
@@ -111,7 +100,3 @@ def backfill_from_uploads(spark: SparkSession, data_dir: str) -> DataFrame:
     missing = gaps.find_gaps(gaps.timeline(inputs.valid_keys(spark, data_dir)))
     uploaded = standard_keys(uploads.staged_rows(tables.csv_uploads), tables.city_aliases)
     return data_quality.recovered_readings(missing, uploaded)
-
-
-def _now() -> datetime:
-    return datetime.now(UTC).replace(tzinfo=None, microsecond=0)

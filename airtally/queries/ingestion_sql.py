@@ -56,6 +56,31 @@ FROM (SELECT city, unnest(['weather', 'air_quality']) AS feed FROM locations)
 LEFT JOIN seen USING (city, feed) WHERE done IS NOT TRUE
 """
 
+REPLAYED_ATTEMPTS = f"""
+WITH RECURSIVE replies AS (
+    SELECT *, row_number() OVER (PARTITION BY url ORDER BY reply_id) AS nth FROM feed_replies),
+tried AS (
+    SELECT *, 0 AS attempt, NULL::INT AS status, NULL::VARCHAR AS body FROM ({FEED_REQUESTS})
+    UNION ALL
+    SELECT city, feed, t.url, attempt + 1, r.status, if(r.status IS NULL, NULL, r.body)
+    FROM tried t LEFT JOIN replies r ON r.url = t.url AND r.nth = attempt + 1
+    WHERE attempt < 3 AND (t.status IS NULL OR t.status = 429 OR t.status >= 500))
+SELECT city, feed, url, attempt, status, if(status IS NULL, 'TimeoutError: no reply', NULL) AS error, body
+FROM tried WHERE attempt > 0
+"""
+
+LAST_ATTEMPTS = f"""(
+    SELECT row_number() OVER (ORDER BY city, feed) AS response_id, TIMESTAMP 'epoch' AS run_at, *
+    FROM ({REPLAYED_ATTEMPTS}) QUALIFY attempt = max(attempt) OVER (PARTITION BY city, feed))"""
+
+COMPLETED_REQUESTS = f"""
+SELECT (SELECT max(run_at) FROM feed_responses) AS run_at, city, feed, url, attempt AS n_attempts,
+    status, body, usable
+FROM (WITH feed_responses AS MATERIALIZED {LAST_ATTEMPTS}
+    SELECT r.*, usable FROM feed_responses r JOIN {_JUDGED} USING (response_id))
+SEMI JOIN ({PENDING_REQUESTS}) USING (city, feed)
+"""
+
 PULL_VERDICTS = f"""
 SELECT run_at, city,
     coalesce(any_value(status) FILTER (feed = 'weather'), 'absent') AS weather_status,

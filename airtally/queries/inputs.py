@@ -1,11 +1,14 @@
 """The inputs that many entry points start from."""
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 
 from airtally.operators.cleaning import Cleaning
 from airtally.operators.dedup import dedup_readings
 from airtally.operators.standardize import drop_missing_keys, standard_keys, valid_readings
 from airtally.schema import KEY
+from airtally.sources import feeds
 from airtally.sources.tables import Tables
 
 
@@ -41,3 +44,11 @@ def cleaning_run(spark: SparkSession, data_dir: str) -> Cleaning:
     """A cleaning run over the raw readings."""
     tables = Tables(spark, data_dir)
     return Cleaning(tables.raw_readings, tables.city_aliases)
+
+
+def feed(spark: SparkSession, data_dir: str) -> feeds.Feed:
+    """A replay of the folder's ``feed_replies`` if it has such a table, and else the live feeds."""
+    tables, policy = Tables(spark, data_dir), feeds.FetchPolicy.from_settings(spark)
+    if tables.has("feed_replies"):
+        return partial(feeds.replay_payloads, replies=tables.read("feed_replies"), policy=policy)
+    return partial(feeds.fetch_payloads, policy=policy)

@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from airtally.analytics import data_quality, estimates
+from airtally.analytics import data_quality, estimates, fill_error
 from airtally.operators.gaps import timeline
 from airtally.operators.standardize import coerce_numeric
 from airtally.operators.validation import check_readings
@@ -62,6 +62,11 @@ def gap_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     return data_quality.gap_summary(timeline(inputs.valid_keys(spark, data_dir)))
 
 
+def interpolation_error_by_gap(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How wrong the straight-line fill is for each measure and length of outage."""
+    return fill_error.interpolation_error_by_gap(inputs.deduped(spark, data_dir))
+
+
 def stuck_sensor_runs(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stretches of six or more readings in which a measure never changes."""
     return data_quality.stuck_sensor_runs(inputs.cleaning_run(spark, data_dir).deduped)

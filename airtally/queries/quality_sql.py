@@ -99,3 +99,24 @@ FROM (SELECT city, (max(epoch_us(timestamp)) OVER (PARTITION BY city ORDER BY in
     - epoch_us(timestamp)) / 3.6e9 AS delay FROM {VALID_ROWS})
 GROUP BY city
 """
+
+_POSSIBLE_MEANS = f"""(SELECT city, (epoch(date_trunc('hour', timestamp)) / 3600)::BIGINT AS hour,
+    {each("avg($m) FILTER ($m BETWEEN $low AND $high) AS $m")} FROM {DEDUPED_ROWS} GROUP BY ALL)"""
+
+INTERPOLATION_ERRORS = f"""
+WITH means AS MATERIALIZED (FROM {long_form(_POSSIBLE_MEANS)} WHERE value IS NOT NULL),
+trials AS (
+    SELECT *, last(value) OVER ahead AS last_value
+    FROM (SELECT *, unnest([1, 3, 6, 12, 24]) AS gap_hours FROM means)
+    WINDOW ahead AS (PARTITION BY city, measure_name, gap_hours ORDER BY hour
+        RANGE BETWEEN CURRENT ROW AND gap_hours + 1 FOLLOWING)
+    QUALIFY count(*) OVER ahead = gap_hours + 2),
+errors AS (
+    SELECT t.measure_name, gap_hours,
+        t.value + (last_value - t.value) * step / (gap_hours + 1) - m.value AS error
+    FROM (SELECT *, unnest(range(1, gap_hours + 1)) AS step FROM trials) t
+    JOIN means m ON (m.city, m.measure_name, m.hour) = (t.city, t.measure_name, t.hour + step))
+SELECT measure_name, gap_hours, count(*) // gap_hours AS n_trials, avg(abs(error)) AS mean_abs_error,
+    sqrt(avg(error ^ 2)) AS rmse, max(abs(error)) AS max_abs_error
+FROM errors GROUP BY measure_name, gap_hours
+"""

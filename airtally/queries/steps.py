@@ -9,7 +9,7 @@ from airtally.operators import dedup, gaps, profile, ranges, responses, spatial,
 from airtally.plans import publish, report
 from airtally.queries import inputs
 from airtally.schema import CLEAN_SCHEMA, CLEAN_TABLE
-from airtally.sources import catalog
+from airtally.sources import catalog, feeds
 from airtally.sources.destination import Destination
 from airtally.sources.tables import Tables
 
@@ -19,21 +19,26 @@ def locations(spark: SparkSession, data_dir: str) -> DataFrame:
     return spatial.placed(Tables(spark, data_dir).locations)
 
 
+def fetch_payloads(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every attempt at every request, with its status and body, without saving anything."""
+    tables = Tables(spark, data_dir)
+    return inputs.feed(spark, data_dir)(feeds.feed_requests(tables.locations, tables.feeds))
+
+
 def screen_payloads(spark: SparkSession, data_dir: str) -> DataFrame:
     """The pulls that extraction skips, with what each feed said."""
-    return responses.screen_pulls(_parsed(spark, data_dir)).where("NOT accepted").drop("accepted")
+    return responses.screen_pulls(_pulls(spark, data_dir)).where("NOT accepted").drop("accepted")
 
 
 def tag_readings(spark: SparkSession, data_dir: str) -> DataFrame:
     """The weather feed's hours laid out as readings, before air quality is joined to them."""
-    return responses.tag_readings(responses.feed_entries(_parsed(spark, data_dir), "weather"))
+    latest = responses.latest_responses(Tables(spark, data_dir).feed_responses)
+    return responses.tag_readings(responses.feed_entries(responses.parse_responses(latest), "weather"))
 
 
 def join_feeds(spark: SparkSession, data_dir: str) -> DataFrame:
     """Both feeds paired on time, with the response and position that each side came from."""
-    parsed = _parsed(spark, data_dir)
-    weather, air = (responses.feed_entries(parsed, feed) for feed in ("weather", "air_quality"))
-    return responses.join_feeds(weather, air)
+    return responses.join_feeds(_pulls(spark, data_dir))
 
 
 def ingest(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -134,8 +139,8 @@ def enforce_at_least(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def order_violations(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The number of valid readings whose PM10 is below their PM2.5."""
-    return data_quality.order_violations(inputs.valid(spark, data_dir))
+    """The number of deduplicated, filled readings whose PM10 is below their PM2.5."""
+    return data_quality.order_violations(inputs.cleaning_run(spark, data_dir).imputed)
 
 
 def hourly_grid(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -198,9 +203,8 @@ def read_table(
     """List the published readings in the catalog where they lie, and scan them by name."""
     destination = destination or Destination.fresh(spark, "export")
     report.expose_to_sql(Tables(spark, data_dir), destination)
-    return catalog.read_table(spark, destination.table_name(CLEAN_TABLE))
+    return catalog.read_table(spark, CLEAN_TABLE)
 
 
-def _parsed(spark: SparkSession, data_dir: str) -> DataFrame:
-    latest = responses.latest_responses(Tables(spark, data_dir).feed_responses)
-    return responses.parse_responses(latest)
+def _pulls(spark: SparkSession, data_dir: str) -> DataFrame:
+    return responses.parse_pulls(Tables(spark, data_dir).feed_responses)

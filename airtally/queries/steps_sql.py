@@ -52,7 +52,9 @@ FLOORED_READINGS = f"""
 FROM {common.clamped(common.VALID_ROWS, ("precipitation", "wind_speed_10m", *POLLUTANTS))}
 """
 RAISED_READINGS = f"FROM {common.repaired(common.VALID_ROWS)}"
-ORDER_VIOLATIONS = f"SELECT count(*) AS n_bad {CLAMPED_READINGS} WHERE pm10 < pm2_5"
+ORDER_VIOLATIONS = f"""
+SELECT count(*) AS n_bad FROM {common.clamped(common.IMPUTED_ROWS)} WHERE round(pm10, 9) < round(pm2_5, 9)
+"""
 HOURLY_GRID = f"FROM {common.grid(common.VALID_ROWS)}"
 
 PUBLISHED_READINGS = "FROM published_readings ORDER BY city, timestamp"

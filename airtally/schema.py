@@ -60,4 +60,5 @@ TABLE_SCHEMAS = {
     "locations": "city STRING, lat DOUBLE, lon DOUBLE, utc_offset_minutes INT",
     "city_aliases": "alias STRING, city STRING",
     "feeds": "feed STRING, endpoint STRING, variables ARRAY<STRING>",
+    "feed_replies": "reply_id BIGINT, url STRING, status INT, body STRING",
 }

@@ -2,7 +2,12 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from airtally.functions.numeric import ordered_pair
+from airtally.functions.sql import project
+from airtally.operators.lineage import Measured
+from airtally.operators.lookup import lookup
 from airtally.operators.standardize import normalize_columns
+from airtally.schema import KEY, READING_COLUMNS
 
 # Standard CSV quoting. Spark's defaults would trim text and cut times to milliseconds.
 DIALECT = {
@@ -24,16 +29,19 @@ def write_csv(frame: DataFrame, path: str) -> None:
 
 
 def read_csv(
-    spark: SparkSession, path: str, schema: str | None = None, multi_line: bool = False
+    spark: SparkSession,
+    path: str,
+    schema: str | None = None,
+    multi_line: bool = False,
+    line_end: str | None = None,
 ) -> DataFrame:
     """Read a file or folder: as text, or with a schema that the header must match.
 
-    ``multi_line`` allows line breaks inside quotes, at the price of reading each file in one task.
+    Lines may end in LF or CRLF. ``multi_line`` allows line breaks inside quotes, at the price of
+    reading each file in one task. Those keep their exact characters only if ``line_end`` is given.
     """
     reader = spark.read.options(**DIALECT, multiLine=multi_line, enforceSchema=False, nullValue=_NO_TEXT)
-    if multi_line:
-        reader = reader.option("lineSep", "\n")
-    return reader.csv(path, schema=schema)
+    return reader.csv(path, schema=schema, lineSep=line_end)
 
 
 def read_as_uploads(spark: SparkSession, path: str, first_id: int = 0) -> DataFrame:
@@ -51,10 +59,23 @@ def read_as_uploads(spark: SparkSession, path: str, first_id: int = 0) -> DataFr
 
 
 def read_raw_csv(spark: SparkSession, path: str, multi_line: bool = False) -> DataFrame:
-    """Read raw readings for cleaning: tidy column names, and ``ingest_seq`` in file order.
+    """Read files with one header as raw readings, with an ``ingest_seq`` by file name and then line.
 
-    Spark hands blocks to tasks by size, so a row's id follows file order only within its block.
+    Columns are matched by their tidied names. Unknown ones are ignored, and absent measures are null.
     """
-    place = """struct(_metadata.file_path AS file, _metadata.file_block_start AS block,
-        monotonically_increasing_id() AS row) AS ingest_seq"""
-    return normalize_columns(read_csv(spark, path, multi_line=multi_line).selectExpr(place, "*"))
+    lines = read_csv(spark, path, multi_line=multi_line)
+    # Spark hands blocks to tasks by size, so a row's id follows file order only within its block.
+    row_in_task = "(monotonically_increasing_id() & 8589934591)"
+    in_file = ordered_pair("_metadata.file_block_start", row_in_task, digits=10)
+    placed = normalize_columns(project(lines, "*", _file="_metadata.file_path", _in_file=in_file))
+    if absent := [name for name in KEY if name not in placed.columns]:
+        raise ValueError(f"{path} has no column {' and no column '.join(absent)}")
+
+    listing = project(spark.read.format("binaryFile").load(path), "path", _file="_metadata.file_path")
+    by_name = listing.coalesce(1).sortWithinPartitions("path")
+    numbers = project(by_name, "_file", _file_no="monotonically_increasing_id()")
+    return project(
+        lookup(placed, Measured.of(numbers, "octet_length(_file) + 24"), "_file", spread_by="_in_file"),
+        ingest_seq=ordered_pair("_file_no", "_in_file", digits=26),
+        **{name: name if name in placed.columns else "string(NULL)" for name in READING_COLUMNS},
+    )

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from airtally.session import fresh_folder, log
 from airtally.sources import catalog, csv_files, files
-from airtally.sources.versions import Audit
+from airtally.sources.versions import Audit, Versions
 
 DEFAULT_DATABASE = "air_quality"
 
@@ -44,6 +44,10 @@ class Destination:
         """Replace a table, if ``audit`` accepts the written rows, and return it as read back."""
         return catalog.write_table(frame, self.table_name(name), self.table_folder(name), audit)
 
+    def has_table(self, name: str) -> bool:
+        """Whether a table has been written here, also by an earlier session."""
+        return Versions(self.spark, self.table_folder(name)).latest() is not None
+
     def read_table(self, name: str) -> DataFrame:
         """A table written here, also by an earlier session."""
         return catalog.reopen_table(self.spark, self.table_name(name), self.table_folder(name))
@@ -54,7 +58,7 @@ class Destination:
 
     def read_csv(self, name: str, schema: str) -> DataFrame:
         """A CSV folder written here, exactly as it was written."""
-        return csv_files.read_csv(self.spark, self.path(name), schema, multi_line=True)
+        return csv_files.read_csv(self.spark, self.path(name), schema, multi_line=True, line_end="\n")
 
     def write_parquet(self, frame: DataFrame, name: str) -> DataFrame:
         """Overwrite a Parquet folder that needs no catalog entry, and return it as read back."""

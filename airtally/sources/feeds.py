@@ -1,4 +1,4 @@
-"""Asking the hourly feeds over HTTP, from the executors."""
+"""Asking the hourly feeds over HTTP from the executors, or replaying what they once answered."""
 
 import sys
 import time
@@ -6,27 +6,37 @@ import urllib.error
 import urllib.request
 from collections.abc import Callable, Iterator
 from concurrent.futures import ThreadPoolExecutor
-from dataclasses import dataclass
+from dataclasses import dataclass, fields
 from functools import partial
 from http.client import HTTPException
 
 import pyarrow as pa
 from pyspark import cloudpickle
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from airtally.functions.sql import aggregate, project
+from airtally.functions.sql import aggregate, derive, project
 from airtally.functions.text import plain_decimal
+from airtally.operators.lineage import Measured
+from airtally.operators.lookup import salted_join
 
 # Tasks carry this module's code with them, so the package need not be installed on executors.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 LOOK_BACK_DAYS = 30
-MAX_FEEDS = 100
 REQUESTS_PER_BATCH = 256
+POLICY_SETTINGS = "spark.airtally.fetch"
+
+# Besides a timeout, throttling and any server error are worth another attempt.
+THROTTLED, FIRST_SERVER_ERROR = 429, 500
+
+_REQUEST = ("city", "feed", "url")
 
 Transport = Callable[[str, float], tuple[int, str]]
 
+# Answers requests (city, feed, url) with one row per attempt, adding attempt, status, error and body.
+Feed = Callable[[DataFrame], DataFrame]
+
 
 @dataclass(frozen=True)
 class FetchPolicy:
@@ -38,6 +48,12 @@ class FetchPolicy:
     tasks: int = 8
     threads: int = 8
 
+    @classmethod
+    def from_settings(cls, spark: SparkSession) -> "FetchPolicy":
+        """The policy with each field that the session sets as ``spark.airtally.fetch.<field>``."""
+        chosen = {field: spark.conf.get(f"{POLICY_SETTINGS}.{field.name}", None) for field in fields(cls)}
+        return cls(**{field.name: field.type(value) for field, value in chosen.items() if value})
+
 
 DEFAULT_POLICY = FetchPolicy()
 
@@ -47,14 +63,18 @@ def feed_requests(
 ) -> DataFrame:
     """The request address for every location and feed.
 
-    The list of feeds goes to every task, so it is refused beyond ``MAX_FEEDS`` entries.
+    The list of feeds goes to every task if it is within the broadcast threshold, and is joined otherwise.
     """
-    listed = "collect_list(struct(feed, endpoint, array_join(variables, ',') AS hourly))"
-    checked = f"IF(count(*) <= {MAX_FEEDS}, {listed}, raise_error('more than {MAX_FEEDS} feeds'))"
+    described = project(feeds, "feed", "endpoint", hourly="array_join(variables, ',')")
+    listed = Measured.of(described, "octet_length(concat_ws('', feed, endpoint, hourly)) + 48")
     places = project(locations, "city", lat=plain_decimal("lat"), lon=plain_decimal("lon"))
-    paired = places.withColumn("feeds", aggregate(feeds, feeds=checked).scalar())
+    if listed.is_small:
+        all_feeds = aggregate(listed.rows, feeds="collect_list(struct(feed, endpoint, hourly))").scalar()
+        paired = places.withColumn("feeds", all_feeds).select("*", F.inline("feeds"))
+    else:
+        paired = salted_join(places, listed.rows, on=[], spread_by="city")
     return project(
-        paired.select("*", F.inline("feeds")),
+        paired,
         "city",
         "feed",
         url=f"""concat(endpoint, '?latitude=', lat, '&longitude=', lon, '&hourly=', hourly,
@@ -83,9 +103,8 @@ def fetch_payloads(
 
     def fetch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         text, number = pa.string(), pa.int32()
-        schema = pa.schema(
-            {"city": text, "feed": text, "attempt": number, "status": number, "error": text, "body": text}
-        )
+        answer = {"attempt": number, "status": number, "error": text, "body": text}
+        schema = pa.schema({"city": text, "feed": text, "url": text} | answer)
         send = partial(_attempts, transport=transport, policy=policy)
         with ThreadPoolExecutor(policy.threads) as pool:
             for batch in batches:
@@ -93,10 +112,30 @@ def fetch_payloads(
                     answered = pool.map(send, batch.slice(start, REQUESTS_PER_BATCH).to_pylist())
                     yield pa.RecordBatch.from_pylist([row for rows in answered for row in rows], schema)
 
-    shared_out = requests.select("city", "feed", "url").repartition(policy.tasks, "city", "feed")
+    shared_out = requests.select(*_REQUEST).repartition(policy.tasks, "city", "feed")
     return shared_out.mapInArrow(
-        fetch, "city STRING, feed STRING, attempt INT, status INT, error STRING, body STRING"
+        fetch, "city STRING, feed STRING, url STRING, attempt INT, status INT, error STRING, body STRING"
+    )
+
+
+def replay_payloads(
+    requests: DataFrame, replies: DataFrame, policy: FetchPolicy = DEFAULT_POLICY
+) -> DataFrame:
+    """Answer requests from recorded ``replies``, with the rows and retries of ``fetch_payloads``.
+
+    A request's nth attempt gets the nth reply of its address. A reply that is absent or has no status
+    is a timeout.
+    """
+    numbered = derive(replies, attempt="row_number() OVER (PARTITION BY url ORDER BY reply_id)")
+    reachable = numbered.where(f"attempt <= {policy.max_attempts} AND status IS NOT NULL")
+    attempts = project(requests, *_REQUEST, attempt=f"explode(sequence(1, {policy.max_attempts}))")
+    is_final = f"status <> {THROTTLED} AND status < {FIRST_SERVER_ERROR}"
+    answered = derive(
+        attempts.join(reachable, ["url", "attempt"], "left"),
+        error="IF(status IS NULL, 'TimeoutError: no reply', NULL)",
+        final=f"min(IF({is_final}, attempt, {policy.max_attempts})) OVER (PARTITION BY city, feed)",
     )
+    return answered.where("attempt <= final").select(*_REQUEST, "attempt", "status", "error", "body")
 
 
 def _attempts(request: dict, transport: Transport, policy: FetchPolicy) -> list[dict]:
@@ -110,6 +149,6 @@ def _attempts(request: dict, transport: Transport, policy: FetchPolicy) -> list[
         except (OSError, HTTPException, ValueError) as failure:
             error = f"{type(failure).__name__}: {failure}"
         attempts.append(request | {"attempt": attempt, "status": status, "error": error, "body": body})
-        if error is None and status != 429 and status < 500:
+        if error is None and status != THROTTLED and status < FIRST_SERVER_ERROR:
             break
     return attempts

@@ -35,6 +35,7 @@ EXPECTED_SQL = {
     cleaning.city_spellings: cleaning_sql.CITY_SPELLINGS,
     cleaning.resolve_alias_chains: cleaning_sql.ALIAS_CHAINS,
     cleaning.dedup_readings: cleaning_sql.DEDUPED_READINGS,
+    cleaning.reading_revision_history: cleaning_sql.REVISION_HISTORY,
     cleaning.impute_missing: cleaning_sql.IMPUTED_READINGS,
     cleaning.repair_ranges: cleaning_sql.REPAIRED_READINGS,
     cleaning.find_gaps: cleaning_sql.GAPS,
@@ -45,12 +46,14 @@ EXPECTED_SQL = {
     cleaning.upsert_published_readings: cleaning_sql.MERGED_HISTORY,
     cleaning.export_to_database: cleaning_sql.EXPORTED_TOTALS,
     cleaning.refresh_end_to_end: cleaning_sql.REFRESHED_OVERVIEW,
+    cleaning.fetch_to_dashboard: cleaning_sql.FETCHED_SCORECARD,
     quality.profile_raw_readings: quality_sql.RAW_PROFILE,
     quality.validate_contract: quality_sql.PUBLISHING_CHECKS,
     quality.null_counts: quality_sql.NULL_COUNTS,
     quality.duplicate_counts: quality_sql.DUPLICATE_COUNTS,
     quality.range_violations: quality_sql.RANGE_VIOLATIONS,
     quality.gap_summary: quality_sql.GAP_SUMMARY,
+    quality.interpolation_error_by_gap: quality_sql.INTERPOLATION_ERRORS,
     quality.stuck_sensor_runs: quality_sql.STUCK_SENSOR_RUNS,
     quality.late_arrivals: quality_sql.LATE_ARRIVALS,
     analyses.avg_pm25_by_city: analyses_sql.AVG_PM25_BY_CITY,
@@ -76,6 +79,7 @@ EXPECTED_SQL = {
     health.heat_stress_exposure: health_sql.HEAT_STRESS_EXPOSURE,
     health.heat_and_smog_days: health_sql.HEAT_AND_SMOG_DAYS,
     health.rolling_pollutant_means: health_sql.ROLLING_POLLUTANT_MEANS,
+    health.air_quality_index: health_sql.AIR_QUALITY_INDEX,
     health.pollution_spikes: health_sql.POLLUTION_SPIKES,
     health.pollution_episodes: health_sql.POLLUTION_EPISODES,
     health.exceedance_days: health_sql.EXCEEDANCE_DAYS,
@@ -96,6 +100,7 @@ EXPECTED_SQL = {
     live.stream_smog_alerts: live_sql.SMOG_ALERTS,
     live.stream_heat_spells: live_sql.HEAT_SPELLS,
     steps.locations: steps_sql.PLACED_LOCATIONS,
+    steps.fetch_payloads: ingestion_sql.REPLAYED_ATTEMPTS,
     steps.screen_payloads: steps_sql.SKIPPED_PULLS,
     steps.tag_readings: steps_sql.WEATHER_READINGS,
     steps.join_feeds: steps_sql.JOINED_FEEDS,

@@ -67,6 +67,7 @@ def odd_tables() -> dict[str, list]:
         "locations": LOCATIONS,
         "city_aliases": CITY_ALIASES,
         "feeds": FEEDS,
+        "feed_replies": _feed_replies(rng),
     }
 
 
@@ -143,6 +144,7 @@ def _feed_responses(rng: random.Random) -> list[tuple]:
     odd_bodies = [
         *(None, "", "null", "5", "[]", f"[{usable}]", "<html>502</html>", usable[:-1], usable[:60]),
         *(usable + " trailing", usable + "}", usable.replace('"', "'"), f" \n{usable}\n"),
+        *(usable + ',"x":1', '{"reason":"r"},"x":1', f"{usable},{usable}", f'{usable}],"x":[1'),
         *('{"hourly": null}', '{"hourly": {}}', '{"hourly": [1]}', '{"hourly": {"time": "x"}}'),
         json.dumps({"hourly": json.dumps({"time": []})}),
         *('{"error": true, "reason": "\\u00dcber \\"limit\\""}', '{"reason": 5}', '{"reason": "cut", '),
@@ -166,6 +168,19 @@ def _feed_responses(rng: random.Random) -> list[tuple]:
     return numbered + numbered[::7]
 
 
+def _feed_replies(rng: random.Random) -> list[tuple]:
+    courses = [[200, 400], [None, 429, 200], [502, 200], [200], [400, 200], [None, 500, 429, 200], [503], []]
+    rows = []
+    for (lat, lon), statuses in zip(dict.fromkeys(place[1:3] for place in LOCATIONS), courses):
+        for feed, endpoint, variables in FEEDS[:2]:
+            asked = f"latitude={lat}&longitude={lon}&hourly={','.join(filter(None, variables))}&past_days=30"
+            for status in statuses:
+                arrays = {name: rng.choices([None, -999, 0.5, 1.5, 30], k=9) for name in FEED_MEASURES[feed]}
+                answer = body(feed, _hours(*rng.choices(range(14), k=9)), **arrays)
+                rows.append((f"{endpoint}?{asked}", status, answer if status in (200, None) else "refused"))
+    return [(3 * i, *row) for i, row in enumerate(rows)][::-1]
+
+
 def _csv_uploads() -> list[tuple]:
     line = "{},{},20,50,0,5,1000,{},30,15,40".format
     filling = "\n".join(line(" old ARDEN", t, i) for i, t in enumerate(_hours(*range(60), *range(30))))

@@ -3,7 +3,7 @@
 import pytest
 
 from airtally import cli
-from tests.support import assert_matches_sql, rows_of
+from tests.support import assert_matches_sql, reading, rows_of, settings
 
 
 def test_every_entry_point_is_listed_with_its_purpose(capsys):
@@ -40,6 +40,19 @@ def test_files_from_disk_are_staged_in_order_of_upload(spark, tmp_path):
     assert [city for _, city in staged] == ["first", "\ufffd"]
 
 
+def test_a_csv_file_is_cleaned_by_its_path_in_several_tasks(spark, small_dir, tmp_path):
+    hours = [hour for hour in range(600) if hour != 7]
+    rows = [reading(hour, ozone=ozone) for ozone in (1, 2) for hour in hours]
+    lines = [",".join(rows[0]).upper(), *(",".join(map(str, row.values())) for row in rows)]
+    (tmp_path / "raw.csv").write_text("\r\n".join(lines))
+    where = ["--data", small_dir, "--output", str(tmp_path / "out"), "--database", "by_path"]
+    with settings(spark, {"spark.sql.files.maxPartitionBytes": 10_000}):
+        cli.main(["clean", str(tmp_path / "raw.csv"), *where])
+    assert rows_of(spark.table("by_path.clean_air_weather"), "ozone") == [(2,)] * 600
+    counts = spark.table("by_path.cleaning_counts_by_city")
+    assert rows_of(counts, "city", "n_loaded", "n_key_duplicates", "n_inserted") == [("Arden", 1198, 599, 1)]
+
+
 def test_sql_sees_the_tables_by_plain_and_qualified_name(spark, small_dir, tmp_path):
     statement = "TABLE clean_air_weather UNION TABLE adhoc.published_readings"
     saved = str(tmp_path / "answer")

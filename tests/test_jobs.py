@@ -1,6 +1,7 @@
 """What the batch jobs write, what they refuse to write, and how they restart."""
 
 import json
+from functools import partial
 from pathlib import Path
 
 import pandas as pd
@@ -8,7 +9,7 @@ import pytest
 
 from airtally.analytics.cities import ANALYSES
 from airtally.operators.validation import CheckFailed
-from airtally.plans import export, extract, publish, refresh, stage
+from airtally.plans import export, extract, publish, refresh, report, stage
 from airtally.queries import (
     analyses,
     analyses_sql,
@@ -17,15 +18,17 @@ from airtally.queries import (
     dashboard,
     dashboard_sql,
     ingestion,
+    ingestion_sql,
     quality,
+    steps,
     steps_sql,
 )
 from airtally.schema import CLEAN_TABLE, READING_COLUMNS
 from airtally.sources.destination import Destination
-from airtally.sources.feeds import FetchPolicy
+from airtally.sources.feeds import FetchPolicy, fetch_payloads
 from airtally.sources.jdbc import Database
 from tests.odd_tables import FEEDS, body
-from tests.support import assert_matches_sql, at, frame, reading, rows_of, write_tables
+from tests.support import as_delivered, assert_matches_sql, at, frame, reading, rows_of, write_tables
 
 
 def csv_rows(folder: str) -> pd.DataFrame:
@@ -53,12 +56,15 @@ def test_a_failed_fetch_is_completed_and_taken_through_to_answers(spark, tmp_pat
             raise TimeoutError()
         return working(url, timeout_seconds)
 
-    first = ingestion.fetch_feed_responses(spark, data_dir, home, patchy, policy)
+    def over(transport):
+        return partial(fetch_payloads, transport=transport, policy=policy)
+
+    first = ingestion.fetch_feed_responses(spark, data_dir, home, over(patchy))
     assert first.select("response_id").distinct().count() == 5
     assert reported(home, "fetch") == {"requests": 4, "attempts": 5, "answered": 3}
     assert rows_of(ingestion.pending_requests(spark, data_dir)) == [("Brill", "air_quality", 2, None)]
 
-    assert ingestion.fetch_pending_responses(spark, data_dir, working, policy).count() == 1
+    assert ingestion.fetch_pending_responses(spark, data_dir, home, over(working)).count() == 1
     extracted = ingestion.extract_raw_readings(spark, data_dir, home)
     assert rows_of(extracted, "city", "ozone") == [("Arden", 40), ("Brill", 40)]
 
@@ -66,6 +72,21 @@ def test_a_failed_fetch_is_completed_and_taken_through_to_answers(spark, tmp_pat
     assert rows_of(analyses.avg_pm25_by_city(spark, data_dir)) == [("Arden", 10), ("Brill", 10)]
 
 
+@pytest.mark.parametrize("folder", ["data_dir", "odd_dir"])
+def test_only_pending_requests_are_fetched_and_the_unusable_stay_pending(spark, request, destination, folder):
+    data_dir = request.getfixturevalue(folder)
+    fetched = ingestion.fetch_pending_responses(spark, data_dir, destination)
+    assert_matches_sql(fetched.drop("response_id"), ingestion_sql.COMPLETED_REQUESTS, data_dir)
+
+    earlier = spark.read.parquet(f"{data_dir}/feed_responses.parquet")
+    completed = spark.read.schema(earlier.schema).parquet(destination.path("feed_responses.parquet"))
+    assert earlier.union(fetched.select(earlier.columns)).exceptAll(completed).isEmpty()
+    assert rows_of(fetched, "response_id")[0] > rows_of(earlier, "response_id")[-1]
+    unusable = rows_of(fetched.where("NOT usable"), "city", "feed")
+    fetched_again = ingestion.fetch_pending_responses(spark, data_dir, destination)
+    assert rows_of(fetched_again, "city", "feed") == unusable
+
+
 def test_extraction_writes_readings_skipped_pulls_and_counts(spark, odd_dir, destination):
     readings = ingestion.extract_raw_readings(spark, odd_dir, destination)
     written = csv_rows(destination.path(extract.RAW_CSV))
@@ -154,6 +175,21 @@ def test_merging_is_checked_counted_and_repeatable(spark, destination):
     assert rows_of(publish.merge_into_history(new, merged, destination), *READING_COLUMNS) == once
 
 
+def test_successive_merges_keep_every_window(spark, tmp_path, destination):
+    for hours in ((10, 11), (20, 21)):
+        raw = as_delivered(list(map(reading, hours)))
+        data_dir = write_tables(tmp_path / str(hours[0]), raw_readings=raw, published_readings=[reading(0)])
+        merged = cleaning.upsert_published_readings(spark, data_dir, destination)
+    assert rows_of(merged, "timestamp") == [(at(hour),) for hour in (0, 10, 11, 20, 21)]
+
+
+def test_a_cleaning_run_writes_its_counts_and_no_read_undoes_it(spark, odd_dir, destination):
+    for query in (cleaning.clean_readings, steps.read_table, analyses.analysis_report):
+        query(spark, odd_dir, destination)
+    assert_matches_sql(spark.table(f"test_output.{CLEAN_TABLE}"), cleaning_sql.CLEAN_READINGS, odd_dir)
+    assert_matches_sql(destination.read_table(publish.COUNTS_TABLE), cleaning_sql.CLEANING_COUNTS, odd_dir)
+
+
 def test_an_export_with_doubled_rows_is_loaded_again(spark):
     loads = []
 
@@ -172,7 +208,7 @@ def test_the_report_leaves_every_analysis_and_the_readings_to_sql(spark, small_d
     for name in ANALYSES:
         expected = getattr(analyses_sql, name.upper())
         assert_matches_sql(spark.table(f"test_output.{name}"), expected, small_dir)
-    for name in ("clean_air_weather", "test_output.clean_air_weather"):
+    for name in ("clean_air_weather", "test_output_inputs.clean_air_weather"):
         assert_matches_sql(spark.sql(f"TABLE {name}"), "FROM published_readings", small_dir)
 
 
@@ -196,10 +232,10 @@ def test_a_refresh_resumes_after_a_stop_in_any_stage(spark, odd_dir, small_dir,
 
         return stoppable
 
-    steps = ["extract", "stage", "publish_table", "publish_csv", "city_overview"]
-    for name in steps:
+    stages = ["extract", "stage", "publish_run", "write_analyses", "refresh_dashboard"]
+    for name in stages:
         monkeypatch.setattr(refresh, name, stopping_once(name, getattr(refresh, name)))
-    for name in steps:
+    for name in stages:
         with pytest.raises(InterruptedError, match=name):
             cleaning.refresh_end_to_end(spark, odd_dir, destination)
         for table in (stage.STAGING_TABLE, CLEAN_TABLE):
@@ -207,7 +243,8 @@ def test_a_refresh_resumes_after_a_stop_in_any_stage(spark, odd_dir, small_dir,
 
     overview = cleaning.refresh_end_to_end(spark, odd_dir, destination)
     assert_matches_sql(overview, cleaning_sql.REFRESHED_OVERVIEW, odd_dir)
-    assert sorted(calls) == sorted(steps * 2)
+    assert sorted(calls) == sorted(stages * 2)
+    assert all(destination.has_table(name) for name in (*ANALYSES, *report.DASHBOARD_TABLES))
     n_clean = destination.read_table(refresh.COUNTS_TABLE).where("step = 'clean'").first().n
     assert n_clean == len(csv_rows(destination.path(publish.CLEAN_CSV)))
 

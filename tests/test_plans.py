@@ -4,9 +4,12 @@ import re
 
 import pytest
 
+from airtally.analytics.dashboard import BY_DATE, summarize
 from airtally.operators.lookup import join_summary, lookup
 from airtally.queries import analyses, cleaning, dashboard, health, ingestion, quality, steps
-from tests.support import frame, reading, settings
+from airtally.sources import tables
+from tests.expected import EXPECTED_SQL
+from tests.support import assert_matches_sql, frame, reading, settings
 
 
 def plan_of(result, capsys) -> str:
@@ -28,6 +31,46 @@ def test_only_the_needed_columns_are_read_and_only_once(spark, small_dir, capsys
     assert re.findall(r"(\w+):", ",".join(schemas)) == columns
 
 
+@pytest.fixture
+def as_if_large(monkeypatch):
+    """Read text tables as large ones are read, without first sharing their rows between the cores."""
+    monkeypatch.setattr(tables, "SMALL_BYTES_PER_CORE", 0)
+
+
+@pytest.mark.parametrize("query", [steps.ingest, steps.union_readings, cleaning.dedup_readings])
+def test_large_text_tables_give_the_same_results(spark, small_dir, as_if_large, query):
+    assert_matches_sql(query(spark, small_dir), EXPECTED_SQL[query], small_dir)
+
+
+def test_only_small_text_tables_are_shared_out(spark, small_dir, capsys, request):
+    assert "Exchange" in plan_of(tables.Tables(spark, small_dir).raw_readings, capsys)
+    request.getfixturevalue("as_if_large")
+    assert "Exchange" not in plan_of(tables.Tables(spark, small_dir).raw_readings, capsys)
+
+
+def test_responses_are_scanned_once_and_their_hours_never_shuffled(spark, small_dir, capsys, as_if_large):
+    nodes = re.findall(r"^\(\d+\) (\w+)", plan_of(steps.ingest(spark, small_dir), capsys), re.MULTILINE)
+    assert nodes.count("Scan") == nodes.count("Exchange") == 1
+    assert nodes.index("Exchange") < nodes.index("Generate")
+
+
+def test_the_dashboard_summary_sorts_nothing(spark, small_dir, capsys):
+    readings = tables.Tables(spark, small_dir).published_readings
+    assert "Sort" not in plan_of(summarize(readings, "city", BY_DATE), capsys)
+
+
+def test_cleaning_shuffles_the_readings_three_times(spark, data_dir, as_if_large):
+    context = spark.sparkContext
+    tracker, store = context.statusTracker(), context._jsc.sc().statusStore()
+    earlier = set(tracker.getJobIdsForGroup())
+    cleaning.clean_readings(spark, data_dir)
+    context._jsc.sc().listenerBus().waitUntilEmpty()
+    jobs = set(tracker.getJobIdsForGroup()) - earlier
+    stages = {stage for job in jobs for stage in tracker.getJobInfo(job).stageIds}
+    written = sorted((store.lastStageAttempt(i).shuffleWriteBytes() for i in stages), reverse=True)
+    assert written[2] > written[0] / 2 > written[3], written
+
+
 def test_filters_reach_the_scan(spark, small_dir, capsys):
     assert "GreaterThan(precipitation,0.0)" in plan_of(analyses.rainy_hours(spark, small_dir), capsys)
 

@@ -9,6 +9,7 @@ import pytest
 
 from airtally.operators.dedup import dedup_keep_last
 from airtally.sources import catalog, csv_files, feeds
+from airtally.sources.destination import Destination
 from airtally.sources.jdbc import Database
 from tests.support import assert_same_rows, at, frame, reading, rows_of, settings
 
@@ -28,10 +29,19 @@ def test_csv_reads_back_exactly(spark, tmp_path):
     written = frame(spark, "published_readings", AWKWARD_READINGS)
     for rows in (written.limit(1), written):
         csv_files.write_csv(rows, str(tmp_path / "out"))
-    read = csv_files.read_csv(spark, str(tmp_path / "out"), written.schema.toDDL(), multi_line=True)
+    read = Destination(spark, str(tmp_path)).read_csv("out", written.schema.toDDL())
     assert rows_of(read) == rows_of(written)
 
 
+@pytest.mark.parametrize("multi_line", [False, True])
+@pytest.mark.parametrize("line_end", ["\n", "\r\n"])
+def test_line_ends_do_not_matter(spark, tmp_path, multi_line, line_end):
+    lines = ["\ufeffCITY,Note,Timestamp,Ozone", '"Arden, Upper",x,t,40', "Brill,,t,", ""]
+    (tmp_path / "raw readings.csv").write_bytes(line_end.join(lines).encode())
+    raw = csv_files.read_raw_csv(spark, str(tmp_path), multi_line).where("ingest_seq IS NOT NULL")
+    assert rows_of(raw, "city", "ozone", "pm10") == [("Arden, Upper", "40", None), ("Brill", None, None)]
+
+
 def test_csv_rows_keep_file_order_across_blocks_and_files(spark, tmp_path):
     for name, values in (("a.csv", range(30)), ("b.csv", range(30, 900))):
         lines = "".join(f"Arden,{at(value % 2)},{value}\n" for value in values)
@@ -109,7 +119,15 @@ def test_a_refusal_keeps_its_body(monkeypatch):
     assert feeds.http_get("https://feed.example", 7) == (400, "Ü 7")
 
 
-def test_a_feed_list_too_long_to_hand_to_every_task_is_refused(spark):
-    many = frame(spark, "feeds", [(str(i), "x", []) for i in range(feeds.MAX_FEEDS + 1)])
-    with pytest.raises(Exception, match="more than 100 feeds"):
-        feeds.feed_requests(frame(spark, "locations", [("Arden", 1.0, 2.0, 0)]), many).collect()
+@pytest.mark.parametrize("broadcast_limit", [100, "10MB"])
+def test_any_number_of_feeds_is_requested(spark, broadcast_limit):
+    many = frame(spark, "feeds", [(f"{i:03}", "x", []) for i in range(150)])
+    locations = frame(spark, "locations", [(city, 1.0, 2.0, 0) for city in ("Arden", "Brill")])
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": broadcast_limit}):
+        requests = rows_of(feeds.feed_requests(locations, many), "city", "feed")
+    assert requests == [(city, f"{i:03}") for city in ("Arden", "Brill") for i in range(150)]
+
+
+def test_the_session_sets_how_hard_the_feeds_are_pressed(spark):
+    with settings(spark, {"spark.airtally.fetch.tasks": 200, "spark.airtally.fetch.timeout_seconds": "2.5"}):
+        assert feeds.FetchPolicy.from_settings(spark) == feeds.FetchPolicy(timeout_seconds=2.5, tasks=200)

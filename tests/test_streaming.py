@@ -7,9 +7,10 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 
-from airtally.queries import ingestion_sql, live
+from airtally.queries import analyses, ingestion_sql, live, steps
+from airtally.sources import folded
+from airtally.sources.folded import FoldedTable, GroupedTable
 from airtally.sources.tables import Tables
-from airtally.sources.versions import Versions
 from airtally.streaming import monitors, sinks
 from tests.expected import EXPECTED_SQL
 from tests.odd_tables import body, odd_tables
@@ -115,23 +116,23 @@ def test_new_readings_rewrite_only_the_end_of_the_clean_table(spark, destination
     feed.deliver(rows[cut:])
     feed.forget_commit(1)
     assert_matches_sql(feed.catch_up(), EXPECTED_SQL[feed.query], feed.data_dir)
-    changes = Versions(spark, destination.path("live/clean_air_weather")).path(1)
-    assert rows_of(spark.read.parquet(changes), "timestamp")[0][0] > at(5 * 24)
+    changes = spark.read.parquet(destination.path("live/clean_air_weather/rows")).where("_batch = 1")
+    assert rows_of(changes, "timestamp")[0][0] > at(5 * 24)
     assert_matches_sql(feed.deliver([late]), EXPECTED_SQL[feed.query], feed.data_dir)
 
 
 def test_a_crash_between_two_tables_loses_nothing(destination, monkeypatch):
-    feed, write = Feed(live.stream_daily_pollution, destination), Versions.write
+    feed, write = Feed(live.stream_daily_pollution, destination), FoldedTable.merge
     rows = as_delivered([reading(0, pm2_5=90), reading(24, pm2_5=-4), reading(0, pm2_5=None)])
 
-    def crash_on_daily_table(versions, *arguments):
-        if versions.folder.endswith("daily_pollution"):
+    def crash_on_daily_table(table, *arguments):
+        if table.folder.endswith("daily_pollution"):
             raise InterruptedError()
-        write(versions, *arguments)
+        write(table, *arguments)
 
     feed.deliver(rows[:2])
     with monkeypatch.context() as patch, pytest.raises(StreamingQueryException):
-        patch.setattr(Versions, "write", crash_on_daily_table)
+        patch.setattr(FoldedTable, "merge", crash_on_daily_table)
         feed.deliver(rows[2:])
     assert rows_of(feed.catch_up()) == [("Arden", at(24).date(), 1, 0, 0, True)]
 
@@ -143,24 +144,24 @@ def test_late_readings_withdraw_an_outage(destination):
     assert rows_of(feed.deliver(rows[2:])) == []
 
 
-def test_a_running_stream_with_a_lateness_limit_closes_old_windows(spark, destination):
+def test_a_running_stream_counts_readings_however_late(spark, destination):
     feed = Feed(live.stream_smog_alerts, destination)
     source = Tables(spark, feed.data_dir).stream("published_readings")
-    job = monitors.live_smog_alerts(source, destination, max_lateness="7 days")
+    job = monitors.live_smog_alerts(source, destination)
     smog = [reading(hour, pm2_5=90) for start in (0, 720) for hour in range(start, start + 18)]
     query = job.follow(every="0 seconds")
     try:
-        for rows in (smog, [reading(800)], [reading(0.5, pm2_5=-999), reading(720.5, pm2_5=-999)]):
+        for rows in (smog, [reading(800)], [reading(0.5, pm2_5=-999)]):
             feed.add(rows)
             query.processAllAvailable()
     finally:
         query.stop()
-    assert rows_of(job.result(), "window_start", "n_readings") == [(at(-6), 18), (at(0), 18)]
+    assert rows_of(spark.table(job.name), "window_start", "n_readings") == [(at(714), 18), (at(720), 18)]
 
 
-def test_a_grouped_table_survives_full_copies_and_slot_reuse(spark, destination, monkeypatch):
-    monkeypatch.setattr(sinks, "FULL_COPY_EVERY", 3)
-    table, expected, rng = sinks.GroupedTable(destination, "groups", ["k"]), [], random.Random(1)
+def test_a_grouped_table_survives_compactions_and_slot_reuse(spark, destination, monkeypatch):
+    monkeypatch.setattr(folded, "COMPACT_AT", 3)
+    table, expected, rng = GroupedTable(destination, "groups", ["k"]), [], random.Random(1)
     for batch_id in range(8):
         cleared = rng.sample(range(5), 3)
         rows = [(k, batch_id) for k in rng.choices(cleared, k=3)]
@@ -168,6 +169,45 @@ def test_a_grouped_table_survives_full_copies_and_slot_reuse(spark, destination,
         groups = spark.createDataFrame(zip(cleared), ["k"])
         table.replace(batch_id, spark.createDataFrame(rows, ["k", "v"]), groups)
         assert rows_of(table.read()) == expected
-    assert len(list(Path(destination.path("groups")).iterdir())) == 6
+    assert len(list(Path(destination.path("groups")).glob("rows/*/slot=*"))) == 5
     with pytest.raises(RuntimeError, match="does not belong"):
         table.replace(0, table.read())
+
+
+def test_a_compaction_rewrites_only_the_partitions_that_changed(spark, destination, monkeypatch):
+    monkeypatch.setattr(folded, "COMPACT_AT", 3)
+    feed = Feed(live.stream_upsert_readings, destination)
+    history = [reading(24 * day, city) for day in range(0, 28, 7) for city in ("Arden", "Brill", "Crale")]
+    rows = as_delivered(history + [reading(24 * 21, ozone=revised) for revised in range(3)])
+
+    def stored() -> set[Path]:
+        return set(Path(destination.path("live/readings")).rglob("*.parquet"))
+
+    feed.deliver(rows[: len(history)])
+    at_first = stored()
+    for revision in rows[len(history) :]:
+        table = feed.deliver([revision])
+    assert_matches_sql(table, EXPECTED_SQL[feed.query], feed.data_dir)
+    assert at_first < stored() and len({file.parents[1] for file in stored() - at_first}) == 1
+    assert len(table.inputFiles()) == len(at_first) + 1
+
+
+def test_a_new_city_reads_no_old_readings_and_the_live_table_can_be_queried(spark, destination, monkeypatch):
+    feed = Feed(live.stream_clean_readings, destination)
+    rows = as_delivered([*map(reading, range(0, 24 * 30, 12)), reading(24 * 29, "Newly", pm2_5=7)])
+    feed.deliver(rows[:-1])
+    read, scanned = FoldedTable.read, set()
+
+    def recording(table, scope=folded.EVERYTHING, as_of=None):
+        result = read(table, scope, as_of)
+        if scope is not folded.EVERYTHING and "timestamp" in result.columns:
+            scanned.update(file for file in result.inputFiles() if "/rows/" in file)
+        return result
+
+    monkeypatch.setattr(FoldedTable, "read", recording)
+    assert_matches_sql(feed.deliver(rows[-1:]), EXPECTED_SQL[feed.query], feed.data_dir)
+    assert rows_of(spark.read.parquet(*scanned), "timestamp")[0][0] > at(24 * 22)
+
+    assert_matches_sql(spark.table("live_clean_readings"), EXPECTED_SQL[feed.query], feed.data_dir)
+    assert_matches_sql(steps.read_table(spark, destination.folder), EXPECTED_SQL[feed.query], feed.data_dir)
+    assert rows_of(analyses.avg_pm25_by_city(spark, destination.folder)) == [("Arden", 10), ("Newly", 7)]
