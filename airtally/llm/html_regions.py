@@ -24,7 +24,7 @@ LANDMARK_TAGS = frozenset(
 )
 
 # The regions in which main text is found, from the weakest claim to the strongest.
-TEXT_REGIONS = ("plain", "content", "main", "article")
+TEXT_REGIONS = ("wrapped", "plain", "content", "main", "article")
 
 _PURPOSES = {word: purpose for purpose, words in PURPOSE_WORDS.items() for word in words.split()}
 _NEVER_AROUND_MAIN_TEXT = frozenset({"comments", "teasers", "control", "hidden"})
@@ -39,8 +39,9 @@ _INDIRECT_CLASS = re.compile(r"(?:^|[-_])(?:has|with|no|and)[-_]|^(?:tag|categor
 class Ancestry(NamedTuple):
     """The tags and purposes of all ancestors, and the region that they add up to.
 
-    Besides the ``TEXT_REGIONS`` there is ``furniture``, which nothing inside it can undo, and
-    ``margin``, which an article inside it does: some sites wrap the whole page in a form.
+    Besides the ``TEXT_REGIONS`` there is ``furniture``, which nothing inside it can undo, and there
+    are margins, which an article inside them does: some sites wrap the whole page in a form. Mere
+    content in a single margin, like an article within an article, is ``wrapped``: a last resort.
     """
 
     marks: frozenset[str]
@@ -59,14 +60,16 @@ class Ancestry(NamedTuple):
     def _region_inside(self, tag: str, purposes: set[str]) -> str:
         if self.region == "furniture" or purposes & _NEVER_AROUND_MAIN_TEXT:
             return "furniture"
-        holds_headline = self.region in ("main", "article")
+        holds_headline = self.region in ("main", "article") or {"content"} <= purposes & self.marks
         if purposes - {"content", "main"} - ({"header"} if holds_headline else set()):
-            return "furniture" if tag in ("nav", "aside", "footer", "dialog") else "margin"
-        if tag == "article" or self.region == "article":
-            return "article"
+            if tag in ("nav", "aside", "footer", "dialog"):
+                return "furniture"
+            return "margin" if self.region == "plain" else "inner margin"
+        if tag == "article":
+            return "wrapped" if "<article>" in self.marks else "article"
         if tag == "main" or "main" in purposes:
-            return "main"
-        return "content" if self.region == "plain" else self.region
+            return "article" if self.region == "article" else "main"
+        return {"plain": "content", "margin": "wrapped"}.get(self.region, self.region)
 
 
 PAGE = Ancestry(frozenset(), "plain")

@@ -80,8 +80,10 @@ def train_extractor(labelled: DataFrame, max_pages: int = MAX_TRAINING_PAGES) ->
 
 
 def _strongest_region(blocks: list[Block]) -> str:
-    regions = {block.ancestry.region for block in blocks}
-    return next((region for region in reversed(TEXT_REGIONS) if region in regions), TEXT_REGIONS[0])
+    """The region with the best claim. One with nothing but links, such as teasers, comes last."""
+    claims = {(block.link_share < 1, block.ancestry.region) for block in blocks}
+    ranked = [(prose, TEXT_REGIONS.index(region)) for prose, region in claims if region in TEXT_REGIONS]
+    return TEXT_REGIONS[max(ranked, default=(False, 0))[1]]
 
 
 def _nodes(blocks: list[Block]) -> Iterator[Node]:

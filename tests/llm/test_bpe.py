@@ -14,16 +14,18 @@ from tests.support import rows_of
 
 AWKWARD = [*"'stlreva1 \n\t!é語😀\xa0\x1c\x85\0", "'ll", "'re", "  ", "\r\n", "<|endoftext|>"]
 awkward_texts = st.lists(st.sampled_from(AWKWARD), max_size=80).map("".join)
+unicode_texts = st.text(st.characters(exclude_categories=["Cs", "Cn"]))
 
 
 @given(awkward_texts, st.integers(1, 20), st.integers(0, 10))
 @settings(max_examples=500, deadline=None)
 def test_stitched_chunks_have_the_boundaries_of_the_whole_text(text, size, overlap):
-    chunks = [start + chunk_boundaries(text[start : start + size + overlap]) for start in range(0, len(text), size)]
+    starts = range(0, len(text), size)
+    chunks = [start + chunk_boundaries(text[start : start + size + overlap]) for start in starts]
     assert stitch(text, chunks).tolist() == pretoken_ends(text).tolist()
 
 
-@given(st.lists(awkward_texts | st.text(st.characters(exclude_categories=["Cs", "Cn"])) | st.text("ab", max_size=200)))
+@given(st.lists(awkward_texts | unicode_texts | st.text("ab", max_size=200)))
 @settings(max_examples=200, deadline=None)
 def test_any_text_has_the_ids_that_tiktoken_gives_and_decodes_to_itself(vocabulary, texts):
     ids = Pretokens.of([text.encode() for text in texts]).encode(vocabulary)
@@ -32,7 +34,8 @@ def test_any_text_has_the_ids_that_tiktoken_gives_and_decodes_to_itself(vocabula
 
 
 def test_the_sample_documents(spark, data_dir, sample_texts):
-    encoded = {i: brute_force.tokenizer(queries.VOCABULARY).encode_ordinary(t) for i, t in sample_texts.items()}
+    tokenize = brute_force.tokenizer(queries.VOCABULARY).encode_ordinary
+    encoded = {i: tokenize(text) for i, text in sample_texts.items()}
     assert rows_of(queries.token_round_trip(spark, data_dir)) == sorted(
         (i, len(ids), brute_force.sha256(",".join(map(str, ids))), brute_force.sha256(sample_texts[i]))
         for i, ids in encoded.items()

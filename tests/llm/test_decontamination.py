@@ -56,7 +56,8 @@ def test_short_and_overlapping_items_in_any_number_of_blocks(spark, block_bytes)
         return "".join(random.choice(("a", "A", "é", "É", "7")) + random.choice(" ,\n_") for _ in range(n))
 
     items = [(i, text(random.randint(4, 14))) for i in range(30)]
-    items += [(2, text(5)), (None, "7 7 7"), (40, None), (41, "?!"), (42, "word"), items[0], (43, items[0][1])]
+    items += [(2, text(5)), (None, "7 7 7"), (40, None), (41, "?!"), (42, "word")]
+    items += [items[0], (43, items[0][1])]
     texts = {i: text(random.randint(0, 90)) + random.choice(items[:30])[1] + text(3) for i in range(150)}
     found = find_benchmark_passages(documents(spark, texts.items()), benchmark(spark, items), 10, block_bytes)
     assert rows_of(found, *FIGURES) == brute_force.benchmark_overlap(texts, items)

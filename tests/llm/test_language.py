@@ -56,12 +56,13 @@ def test_each_kind_of_evidence_decides_where_the_stronger_ones_are_silent(spark,
     ]
     crawl += [(i, *case[:3]) for i, case in enumerate(cases, 1)]
     with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": broadcast_limit}):
-        found = rows_of(identify_languages(pages(spark, crawl), model).where("page_id > 0"), "page_id", "lang")
+        found = rows_of(identify_languages(pages(spark, crawl), model), "page_id", "lang")[-len(cases) :]
     assert found == [(i, case[3]) for i, case in enumerate(cases, 1)]
 
 
 def test_a_host_prior_by_hand(spark, model):
-    crawl = [(0, "http://a.com/", "", GERMAN)] * 3 + [(0, "http://b.com/", "", ENGLISH), (1, "http://a.com/", "", "")]
+    crawl = [(0, "http://a.com/", "", GERMAN)] * 3
+    crawl += [(0, "http://b.com/", "", ENGLISH), (1, "http://a.com/", "", "")]
     overall = (3 + 1) / (4 + 2)
     other_domains = (0 + 5 * overall) / (1 + 5)
     found = identify_languages(pages(spark, crawl), model).where("page_id = 1").first()
@@ -69,13 +70,13 @@ def test_a_host_prior_by_hand(spark, model):
 
 
 def test_a_declaration_that_every_template_makes_counts_for_little(spark, model):
-    crawl = [(0, f"http://{host}.com/", "<html lang=en>", text) for host, text in (("a", ENGLISH), ("b", GERMAN))]
+    crawl = [(0, "http://a.com/", "<html lang=en>", ENGLISH), (0, "http://b.com/", "<html lang=en>", GERMAN)]
     found = identify_languages(pages(spark, crawl * 200 + [(1, None, "<html lang=en>", "")]), model)
     assert 0.5 < found.where("page_id = 1").first().confidence < 0.52
 
 
 def test_odd_rows(spark, model):
-    crawl = [(None, None, None, None), (1, "no address", "", ""), (2, "http://tie.org/", "<html" * 50_000, "")]
+    crawl = [(None, None, None, None), (1, "no address", "", ""), (2, "http://tie.org", "<html" * 50_000, "")]
     crawl += [(3, None, None, GERMAN * 20_000)] * 2 + [(4, None, None, ENGLISH * 20_000)] * 2
     found = identify_languages(with_extras(pages(spark, crawl), "lang", "host", "votes"), model)
     assert rows_of(found, "page_id", "lang", "confidence", "text_lang") == [
@@ -88,4 +89,5 @@ def test_odd_rows(spark, model):
 def test_empty_tables(spark, model):
     assert rows_of(identify_languages(pages(spark, []), model)) == []
     untrained = train_text_model(table(spark, [], LABELLED))
-    assert identify_languages(pages(spark, [(1, "http://a.de/", "", GERMAN)]), untrained).first().lang == "und"
+    found = identify_languages(pages(spark, [(1, "http://a.de/", "", GERMAN)]), untrained)
+    assert found.first().lang == "und"

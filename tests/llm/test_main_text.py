@@ -55,7 +55,8 @@ def test_regions():
         "<p hidden>g</p><p>h</article></div></form><aside><article>i</article></aside>j"
     )
     regions = {block.text: block.ancestry.region for block in leaf_blocks(html)}
-    expected = {"margin": "abe", "article": "cdh", "furniture": "fgi", "plain": "j"}
+    expected = {"margin": "a", "wrapped": "b", "article": "cdh", "inner margin": "e", "furniture": "fgi"}
+    expected |= {"plain": "j"}
     assert regions == {text: region for region, texts in expected.items() for text in texts}
 
 
@@ -97,7 +98,8 @@ def test_the_sample_pages(spark, data_dir, sample_pages):
 def test_held_out_pages_with_and_without_their_landmarks(spark, model, sample_pages):
     unseen = {page["page_id"]: page["html"] for page in sample_pages if page["page_id"] >= 100}
     wanted = {(i, article_of(html)) for i, html in unseen.items()}
-    bare = [(i, re.sub('(?<=[</])(article|nav|footer|div class="ad")>', "div>", h)) for i, h in unseen.items()]
+    landmarks = re.compile('(?<=[</])(article|nav|footer|div class="ad")>')
+    bare = [(i, landmarks.sub("div>", html)) for i, html in unseen.items()]
 
     def share_right(rows) -> float:
         found = rows_of(extract_main_text(table(spark, rows, PAGES), model), "page_id", "text")
@@ -110,7 +112,8 @@ def test_held_out_pages_with_and_without_their_landmarks(spark, model, sample_pa
 def test_odd_rows(spark, model):
     short, long = "<article><p>é😀.</p></article>", "<article>" + "<p>A line.</p>" * 50_000
     rows = [(None, short), (1, None), (2, ""), (3, short), (3, short), (4, long)]
-    rows += [(5, "<div>" * 100_000 + "</b>" * 100_000 + short), (6, "<nav><a>Home</a></nav>" + "<a " * 100_000)]
+    rows += [(5, "<div>" * 100_000 + "</b>" * 100_000 + short)]
+    rows += [(6, "<nav><a>Home</a></nav>" + "<a " * 100_000)]
     found = extract_main_text(with_extras(table(spark, rows, PAGES), "text", "n_chars"), model)
     assert rows_of(found, "page_id", "text", "n_chars") == [
         *[(None, "é😀.", 3), (1, "", 0), (2, "", 0), (3, "é😀.", 3), (3, "é😀.", 3)],

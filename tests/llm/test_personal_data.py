@@ -15,6 +15,7 @@ from tests.support import rows_of
 # All people, numbers and addresses in this file are made up for the tests.
 FRAGMENTS = ["a@b.c", "x_y", "@", "1.2.3.4", "256", "0001", "4111 1111 1111 1111", "4111111111111112"]
 FRAGMENTS += ["+49", "+1 (555) 010-0199", *".- ()\n😀0", "example.org"]
+BASE_KINDS = ("email", "ip", "card", "phone")
 BASE_SPANS = "transform(filter(personal_data, s -> s.is_base), s -> struct(s.kind, s.start, s.end))"
 REDACTIONS = {
     "Write to jo@example.org or call +1 555 010 0199.": "Write to # or call #.",
@@ -38,14 +39,16 @@ def test_reliabilities_are_recovered_without_any_labels():
     random = np.random.default_rng(0)
     accuracies = np.array([0.95, 0.85, 0.75, 0.65])
     truth = np.where(random.random((50_000, 1)) < 0.4, 1, -1)
-    votes = truth * np.where(random.random((50_000, 4)) < accuracies, 1, -1) * (random.random((50_000, 4)) < 0.7)
+    is_right, takes_part = random.random((50_000, 4)) < accuracies, random.random((50_000, 4)) < 0.7
+    votes = truth * np.where(is_right, 1, -1) * takes_part
     patterns, counts = np.unique(votes, axis=0, return_counts=True)
     kinds = np.ones((len(patterns), 1))
     model = fit_label_model(kinds, patterns, counts)
     assert model.accuracies == pytest.approx(accuracies, abs=0.02)
     assert model.prevalences == pytest.approx([0.4], abs=0.02)
 
-    weights = fit_classifier(np.hstack((kinds, patterns)), model.posterior(kinds, patterns), counts, np.zeros(5))
+    soft_labels = model.posterior(kinds, patterns)
+    weights = fit_classifier(np.hstack((kinds, patterns)), soft_labels, counts, np.zeros(5))
     by_classifier, by_majority = weights[0] + votes @ weights[1:] > 0, votes.sum(axis=1) > 0
     assert np.mean(by_classifier == (truth[:, 0] > 0)) > np.mean(by_majority == (truth[:, 0] > 0)) + 0.02
 
@@ -53,10 +56,11 @@ def test_reliabilities_are_recovered_without_any_labels():
 def test_the_sample_documents_get_their_base_spans_and_clean_ones_none(spark, data_dir, sample_texts):
     result = queries.personal_data_findings(spark, data_dir)
     assert rows_of(result.drop("spans")) == sorted(
-        (doc_id, *brute_force.span_report(brute_force.base_personal_data(text), ("email", "ip", "card", "phone")))
+        (doc_id, *brute_force.span_report(brute_force.base_personal_data(text), BASE_KINDS))
         for doc_id, text in sample_texts.items()
     )
-    assert all(set(sample_texts[i]) & set("0123456789") for (i,) in rows_of(result.where("spans <> ''"), "doc_id"))
+    flagged = rows_of(result.where("spans <> ''"), "doc_id")
+    assert all(set(sample_texts[doc_id]) & set("0123456789") for (doc_id,) in flagged)
 
 
 def test_tangled_texts(spark):
@@ -69,14 +73,16 @@ def test_tangled_texts(spark):
 def test_votes_add_other_kinds_and_leave_lookalikes(spark):
     given = with_extras(documents(spark, enumerate([*REDACTIONS, *HARMLESS, None])), "candidates")
     redacted = redact_personal_data(given, fit_span_classifier(given), "#")
-    assert rows_of(redacted) == [(i, t, "extra") for i, t in enumerate([*REDACTIONS.values(), *HARMLESS, None])]
+    expected = [*REDACTIONS.values(), *HARMLESS, None]
+    assert rows_of(redacted) == [(i, text, "extra") for i, text in enumerate(expected)]
     assert "Python" not in plan_of(redacted) and "Exchange" not in plan_of(redacted)
 
 
 def test_odd_rows(spark):
     n = 300_000
     rows = [(None, "a@b.c"), (1, None), (2, ""), (3, "a@b.c"), (3, "a@b.c")]
-    rows += [(4, "1" * n), (5, "a" * n + " @"), (6, "a@b" + ".c" * n), (7, "+1" + " " * n), (8, "é a@b.c" * 20_000)]
+    rows += [(4, "1" * n), (5, "a" * n + " @"), (6, "a@b" + ".c" * n), (7, "+1" + " " * n)]
+    rows += [(8, "é a@b.c" * 20_000)]
     given = with_extras(documents(spark, rows), "personal_data", "candidates", "span", "has_digit")
     email = [("email", 0, 5)]
     assert rows_of(find_personal_data(given).selectExpr("doc_id", BASE_SPANS)) == [

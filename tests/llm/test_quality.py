@@ -3,6 +3,7 @@
 import numpy as np
 import pyarrow as pa
 
+from airtally.functions.sql import aggregate
 from airtally.llm import queries
 from airtally.llm.decision_list import Condition, DecisionList, learn_decision_list
 from airtally.llm.quality import drop_low_quality, judge_quality, learn_quality_rules
@@ -51,7 +52,7 @@ def test_held_out_labels_are_predicted(spark, data_root):
     texts, labels = tables.as_stored("documents"), tables.as_stored("labels")
     rules = learn_quality_rules(texts, labels.where("doc_id % 2 = 0"), max_examples=1000)
     judged = judge_quality(texts.join(labels.where("doc_id % 2 = 1"), "doc_id"), rules)
-    kept = dict(judged.where("NOT base_failed").selectExpr("quality", "int(kept) k").groupBy("quality").avg("k").collect())
+    kept = dict(aggregate(judged.where("NOT base_failed"), "quality", share="avg(int(kept))").collect())
     assert kept[1] > 0.995 and kept[0] < 0.03
 
 
@@ -72,7 +73,8 @@ def test_null_repeated_and_missing_labels(spark):
     texts = documents(spark, [(i, prose(60, i).upper() if i < 10 else prose(60, i)) for i in range(30)] * 2)
     labels = [(i, int(i >= 10)) for i in range(30)] + [(0, 1), (11, None), (None, 0), (99, 0)]
     schema = "doc_id BIGINT, quality INT"
-    rules = learn_quality_rules(with_extras(texts, "quality"), with_extras(table(spark, labels, schema), "text"))
+    labels = with_extras(table(spark, labels, schema), "text")
+    rules = learn_quality_rules(with_extras(texts, "quality"), labels)
     assert rows_of(drop_low_quality(texts, rules)) == rows_of(texts.where("doc_id >= 10"))
     assert learn_quality_rules(texts, table(spark, [], schema)) == DecisionList()
     assert rows_of(judge_quality(documents(spark, []), DecisionList())) == []

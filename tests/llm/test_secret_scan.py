@@ -77,7 +77,8 @@ def test_odd_rows(spark, ledger):
     crowded = f"é {HEX} " * 30_000
     rows = [(None, HEX), (1, None), (2, ""), (3, HEX), (3, HEX), (4, crowded), (5, "a" * 1_000_000)]
     given = with_extras(documents(spark, rows), "secrets", "blob_id", "found", "rule_versions")
-    assert rows_of(ledger.scan(given), "doc_id", "secrets") == [(i, brute_force.base_secrets(t)) for i, t in rows]
+    expected = [(doc_id, brute_force.base_secrets(text)) for doc_id, text in rows]
+    assert rows_of(ledger.scan(given), "doc_id", "secrets") == expected
     texts = ["#", None, "", "#", "#", "é # " * 30_000, "#"]
     assert rows_of(ledger.redact(given, "#")) == [(i, t, *["extra"] * 4) for (i, _), t in zip(rows, texts)]
 

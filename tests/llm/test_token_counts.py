@@ -47,7 +47,7 @@ def test_inserts_deletes_and_revisions_add_up_to_a_recount(spark, rollup):
         gone = random.sample(range(30), 6)
         keys = random.sample([(i, version) for i in range(25) for version in ("v1", "v2")], 20)
         counts = [
-            (i, random.choice(("web", "books", None)), random.choice(("en", None)), version, random.randrange(99))
+            (i, *random.choice([("web", "en"), ("web", None), (None, "de")]), version, random.randrange(99))
             for i, version in keys
         ]
         state = {key: row for key, row in state.items() if key[0] not in gone} | dict(zip(keys, counts))
@@ -87,13 +87,15 @@ def test_the_second_of_two_writers_is_refused(spark, tmp_path):
 
 def test_odd_rows_and_empty_batches(spark, rollup, vocabulary):
     long = prose(100_000, 1)
-    rows = [(1, None, None, None), (2, "", "web", "en"), *[(3, long, "web", "en")] * 2, (None, "a", "web", None)]
+    rows = [(1, None, None, None), (2, "", "web", "en"), (None, "a", "web", None)]
+    rows += [(3, long, "web", "en")] * 2
     given = table(spark, rows, "doc_id BIGINT, text STRING, source STRING, lang STRING")
     given = with_extras(given, "n_tokens", "tokenizer", "counts")
     rollup.apply("load", count_tokens(given, [vocabulary]))
     rollup.apply("no rows", count_tokens(given.limit(0), [vocabulary]))
     n_long = len(brute_force.tokenizer(vocabulary.name).encode_ordinary(long))
     figures = ("source", "lang", "n_documents", "n_tokens")
-    assert rows_of(rollup.totals(), *figures) == [(None, None, 1, 0), ("web", None, 1, 1), ("web", "en", 3, 2 * n_long)]
+    expected = [(None, None, 1, 0), ("web", None, 1, 1), ("web", "en", 3, 2 * n_long)]
+    assert rows_of(rollup.totals(), *figures) == expected
     rollup.apply("withdraw", deleted=given)
     assert rows_of(rollup.totals(), *figures) == [("web", None, 1, 1)]

@@ -73,7 +73,7 @@ def test_false_positives_never_block(spark, max_filter_bytes):
 
 def test_null_and_repeated_ids_long_addresses_and_empty_tables(spark):
     long = "http://a.org/" + "x/" * 200_000
-    crawl = table(spark, [(None, long), (1, "http://b.org"), (1, "http://b.org")], "page_id BIGINT, url STRING")
+    crawl = table(spark, [(None, long), *[(1, "http://b.org")] * 2], "page_id BIGINT, url STRING")
     verdicts = [(None, "block"), (1, "allow"), (1, "allow")]
     assert rows_of(judge_urls(crawl, pages(spark, [long])), "page_id", "verdict") == verdicts
     tie = [UrlRule("allow", "b.org"), UrlRule("block", "b.org")]
