@@ -43,7 +43,7 @@ def group_near_duplicates(documents: DataFrame, similarity: Similarity = Similar
     copies, originals = _collapse_copies(sketches.where("doc_id IS NOT NULL AND n_shingles > 0"))
     members = _bucket_members(originals)
     involved = Measured.of(project(members, doc_id="explode(array(doc_id, anchor))").distinct())
-    texts = checkpoint(texts.join(involved.join_side, "doc_id", "semi").distinct())
+    texts = checkpoint(join_few(texts, involved, "doc_id", "semi").distinct())
 
     links = checkpoint(_confirmed(members, texts, similarity))
     unsettled = Measured.of(_unsettled(members, link_groups(links)))
