@@ -4,6 +4,8 @@ The data folder has the Parquet tables ``documents``, ``pages``, ``labels`` and
 Long results, such as token ids, are given as digests, so that two runs are cheap to compare.
 """
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 
 from airtally.functions.sql import derive, literal, project
@@ -19,6 +21,7 @@ from airtally.llm.personal_kinds import KINDS
 from airtally.llm.quality import judge_quality, learn_quality_rules
 from airtally.llm.secret_scan import BASE_RULES, SecretLedger
 from airtally.llm.token_counts import TokenRollup, count_tokens
+from airtally.llm.url_filter import UrlRule, judge_urls
 from airtally.llm.vocabulary import Vocabulary
 from airtally.session import fresh_folder
 from airtally.sources import files
@@ -34,11 +37,11 @@ def near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
     return group_near_duplicates(documents, Similarity(shingle_words=3, percent=85))
 
 
-def token_totals(spark: SparkSession, data_dir: str, rollup_dir: str | None = None) -> DataFrame:
+def token_totals(spark: SparkSession, data_dir: str, state_dir: str | None = None) -> DataFrame:
     """Tokens by source, language and tokenizer, after bringing the rollup up to the documents."""
     tables = Tables(spark, data_dir)
     counts = count_tokens(tables.as_stored("documents"), list(map(Vocabulary.load, COUNTED_VOCABULARIES)))
-    rollup = TokenRollup(spark, rollup_dir or fresh_folder(spark, "token-rollup"))
+    rollup = TokenRollup(spark, state_dir or fresh_folder(spark, "token-rollup"))
     rollup.sync(files.fingerprint(spark, tables.path("documents")), counts)
     return rollup.totals()
 
@@ -78,9 +81,15 @@ def token_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def secret_findings(spark: SparkSession, data_dir: str, ledger_dir: str | None = None) -> DataFrame:
+def url_verdicts(spark: SparkSession, data_dir: str, rules: Sequence[UrlRule] = ()) -> DataFrame:
+    """Whether each page is allowed, by the rules and by the addresses in the table ``blocked_urls``."""
+    tables = Tables(spark, data_dir)
+    return judge_urls(tables.as_stored("pages"), tables.as_stored("blocked_urls"), rules)
+
+
+def secret_findings(spark: SparkSession, data_dir: str, state_dir: str | None = None) -> DataFrame:
     """Where each document has secrets. With the ledger of an earlier run, only new texts are scanned."""
-    ledger = SecretLedger(spark, ledger_dir or fresh_folder(spark, "secret-ledger"))
+    ledger = SecretLedger(spark, state_dir or fresh_folder(spark, "secret-ledger"))
     scanned = ledger.scan(Tables(spark, data_dir).as_stored("documents").select("doc_id", "text"))
     kinds = [rule.kind for rule in BASE_RULES]
     return _span_report(scanned, "secrets", f"span.kind IN ({', '.join(map(literal, kinds))})", kinds)

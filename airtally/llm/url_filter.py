@@ -5,9 +5,9 @@ from typing import Literal, NamedTuple
 
 from pyspark.sql import DataFrame
 
-from airtally.functions.sql import derive, literal, project
+from airtally.functions.sql import derive, derive_once, literal, project
 from airtally.llm import urls
-from airtally.llm.bloom import MAX_FILTER_BYTES, BlockedBloomFilter
+from airtally.llm.bloom import MAX_FILTER_BYTES, join_few
 from airtally.operators.lineage import Measured
 
 
@@ -34,8 +34,8 @@ def judge_urls(
     The longest rule that fits decides, and a block beats an allowance of the same length. Without a
     rule, a page is blocked if its canonical address is that of a ``url`` in ``listed``.
 
-    The list may be of any size. Only its Bloom filter is broadcast, and only the pages that the
-    filter cannot rule out go on to an exact hash join, which removes the false positives.
+    The list may be of any size. Only its blocked Bloom filter is broadcast, and only the pages that
+    the filter cannot rule out go on to an exact hash join, which removes the false positives.
 
     A null address, or one without ``://``, has an empty host and path, is allowed, and lists nothing.
     Ids may be null or repeated. Repeats in the list change nothing, an empty list blocks nothing,
@@ -43,13 +43,9 @@ def judge_urls(
     """
     entries = project(listed, canonical_url=urls.canonical("url"), listed="true").dropna().distinct()
     entries = Measured.of(entries, "octet_length(canonical_url) + 24")
-    bloom = BlockedBloomFilter.of(entries.rows, "canonical_url", entries.n_rows, max_filter_bytes)
-
-    addressed = project(pages, "page_id", "url", canonical_url=f"explode(array({urls.canonical('url')}))")
-    probed = bloom.probe(addressed, "canonical_url", answer="listed")
-    verified = probed.where("listed").drop("listed").join(entries.join_side, "canonical_url", "left")
+    addressed = derive_once(pages.select("page_id", "url"), "canonical_url", urls.canonical("url"))
     parsed = derive(
-        probed.where("NOT listed").unionByName(verified),
+        join_few(addressed, entries, "canonical_url", "left", max_filter_bytes),
         host=urls.host("url"),
         path=urls.path("url"),
         listed="coalesce(listed, false)",

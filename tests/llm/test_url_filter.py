@@ -3,6 +3,7 @@
 import pytest
 
 from airtally.llm import urls
+from airtally.llm.__main__ import main
 from airtally.llm.bloom import BlockedBloomFilter
 from airtally.llm.url_filter import UrlRule, judge_urls
 from tests.llm.support import plan_of, table, with_extras
@@ -80,3 +81,10 @@ def test_null_and_repeated_ids_long_addresses_and_empty_tables(spark):
     verdicts = [(None, "allow"), (1, "block"), (1, "block")]
     assert rows_of(judge_urls(crawl, pages(spark, []), tie), "page_id", "verdict") == verdicts
     assert rows_of(judge_urls(pages(spark, []), crawl, RULES)) == []
+
+
+def test_the_command_line_judges_a_folder_s_pages_by_its_list(spark, tmp_path):
+    pages(spark, ["http://a.org/1", "http://a.org/2"]).write.parquet(str(tmp_path / "pages.parquet"))
+    pages(spark, ["https://a.org/2/"]).write.parquet(str(tmp_path / "blocked_urls.parquet"))
+    main(["url_verdicts", "--data", str(tmp_path), "--save", str(tmp_path / "out")])
+    assert rows_of(spark.read.parquet(str(tmp_path / "out")), "page_id", "listed") == [(0, False), (1, True)]
