@@ -10,7 +10,7 @@ from dataclasses import dataclass, replace
 
 from pyspark.sql import DataFrame
 
-from airtally.functions.sql import aggregate, derive, project
+from airtally.functions.sql import aggregate, derive, derive_once, project
 from airtally.operators.dedup import dedup_keep_last
 from airtally.operators.lineage import Measured, checkpoint_counted
 from airtally.operators.lookup import lookup
@@ -97,12 +97,13 @@ class Series:
         slice_rows = _slice_rows(rows, n_rows)
         if n_rows <= slice_rows or not (cuts := _choose_cuts(rows, slice_rows, key, order)).n_rows:
             return cls(derive(rows, **{_SLICE: str(_UNCUT)}), key, order, has_cuts=False)
-        sliced = lookup(rows, cuts, key, spread_by=order)
-        sliced = derive(sliced, **{_SLICE: f"IF(_cuts IS NULL, {_UNCUT}, 0)"})
-        # A binary search for the number of the key's cuts that a row has reached.
+        # A binary search for the number of the key's cuts that a row has reached. It ends in a
+        # generator, or a filter on the slice would be rewritten into all its steps.
+        searched = derive(lookup(rows, cuts, key, spread_by=order), _reached="0")
         for bit in reversed(range((cuts.n_bytes // _CUT_BYTES).bit_length())):
-            reached = f"get(_cuts, {_SLICE} + {2**bit - 1}) <= {order}"
-            sliced = derive(sliced, **{_SLICE: f"{_SLICE} + IF({reached}, {2**bit}, 0)"})
+            further = f"get(_cuts, _reached + {2**bit - 1}) <= {order}"
+            searched = derive(searched, _reached=f"_reached + IF({further}, {2**bit}, 0)")
+        sliced = derive_once(searched, _SLICE, f"IF(_cuts IS NULL, {_UNCUT}, _reached)")
         return cls(sliced.select(*rows.columns, _SLICE), key, order, has_cuts=True)
 
     @property
