@@ -18,7 +18,7 @@ from airtally.operators.lineage import Measured, checkpoint
 
 WINDOW_WORDS = 10
 
-# How much benchmark text the driver and each task hold at a time.
+# How much benchmark text is indexed, and sent to each task, at a time.
 BLOCK_BYTES = 8 * 1024 * 1024
 
 # Lower-cases A to Z, and turns every other ASCII character but letters and digits into a space.

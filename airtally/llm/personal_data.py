@@ -85,7 +85,7 @@ def _candidates(number: int, kind: Kind) -> str:
 
 
 def _fit(voted: DataFrame) -> SpanClassifier:
-    """Each kind has fewer than a thousand possible patterns, so their counts fit on the driver."""
+    """Each kind has fewer than a thousand possible patterns, so their counts are small enough to collect."""
     candidates = voted.selectExpr("inline(candidates)")
     patterns = sorted(aggregate(candidates, "kind", "signals", n="count(*)").collect())
     kinds = np.eye(len(KINDS))[[pattern.kind for pattern in patterns]]

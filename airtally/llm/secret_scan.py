@@ -21,23 +21,27 @@ MARKER = "[REDACTED]"
 
 @dataclass(frozen=True)
 class SecretRule:
-    """A Java pattern for one kind of secret. A text without the literal ``clue`` is not searched."""
+    """A Java pattern for one kind of secret.
+
+    A text without the literal ``clue`` is not searched. A match in which ``required`` is not found is
+    dropped, and the search goes on after it.
+    """
 
     kind: str
     pattern: str
     clue: str = ""
+    required: str = ""
 
     @property
     def version(self) -> str:
         """A name that changes whenever the rule does."""
-        return f"{self.kind}-{hashlib.sha256(repr((self.pattern, self.clue)).encode()).hexdigest()[:12]}"
+        return f"{self.kind}-{hashlib.sha256(repr(self).encode()).hexdigest()[:12]}"
+
 
+_ASSIGNMENT = r"""(?i)(?=[psta])(?:password|passwd|secret|token|api_?key)["']? *+[:=] *+["']?+"""
 
 BASE_RULES = (
-    SecretRule(
-        "assign",
-        r"""(?i)(?=[psta])(?:password|passwd|secret|token|api_?key)["']? *+[:=] *+["']?[A-Z0-9+/_.=-]{6,}+""",
-    ),
+    SecretRule("assign", _ASSIGNMENT + "[A-Z0-9+/_.=-]++", required=rf"\A{_ASSIGNMENT}.{{6}}"),
     SecretRule("access", r"AKIA[A-Z0-9]{16,}+", "AKIA"),
     SecretRule("hex", r"[0-9a-f]{24,}+"),
 )
@@ -145,4 +149,5 @@ def _findings_of(rule: SecretRule) -> str:
     version = literal(rule.version)
     is_due = f"array_contains(rule_versions, {version}) AND contains(text, {literal(rule.clue)})"
     found = spans.matches("text", rule.pattern, is_due)
-    return f"transform({found}, m -> struct({version} AS rule_version, m.start AS start, m.end AS end))"
+    kept = f"filter({found}, m -> m.value RLIKE {literal(rule.required)})"
+    return f"transform({kept}, m -> struct({version} AS rule_version, m.start AS start, m.end AS end))"

@@ -36,7 +36,7 @@ class Vocabulary:
 
     @classmethod
     def load(cls, name: str, folder: str | None = None) -> "Vocabulary":
-        """Read ``<name>.tiktoken`` on the driver, from ``folder`` or else from ``$TOKENIZER_DIR``."""
+        """Read the local file ``<name>.tiktoken``, from ``folder`` or else from ``$TOKENIZER_DIR``."""
         lines = Path(folder or os.environ["TOKENIZER_DIR"], f"{name}.tiktoken").read_bytes().splitlines()
         entries = (line.split() for line in lines if line)
         return cls(name, {base64.b64decode(token): int(rank) for token, rank in entries})

@@ -36,6 +36,7 @@ def test_the_sample_documents(spark, data_dir, sample_texts):
 def test_tangled_texts(spark, ledger, broadcast_limit):
     random = Random(0)
     texts = ["".join(random.choices(FRAGMENTS, k=random.randint(0, 40))) for _ in range(500)]
+    texts += ["secret: token: abcdefgh", "token='abcde", "token='abcdef"]
     with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": broadcast_limit}):
         found = rows_of(ledger.scan(documents(spark, enumerate(texts))), "doc_id", "secrets")
     assert found == list(enumerate(map(brute_force.base_secrets, texts)))
