@@ -147,7 +147,7 @@ def join_feeds(pulls: DataFrame) -> DataFrame:
             arrays[name] = f"{feed}.hourly.{name}"
             columns[name] = parse_number(f"get({name}, position_no_{suffix})")
     accepted = derive(pulls.where("accepted"), **arrays).drop(*FEED_MEASURES)
-    matched = derive_once(accepted, "pairs", _matching_positions("time_w", "time_aq"))
+    matched = derive_once(accepted, "pairs", matching_positions("time_w", "time_aq"))
     return project(matched.selectExpr("*", "inline(pairs)"), *PULL, **columns)
 
 
@@ -184,7 +184,7 @@ def _answer(feed: str, body: str) -> str:
     )
 
 
-def _matching_positions(weather: str, air: str) -> str:
+def matching_positions(weather: str, air: str) -> str:
     """SQL for the pairs of positions at which a pull's feeds have the same time.
 
     Mostly both list the same distinct times. Otherwise their entries are sorted together, and each
