@@ -11,7 +11,6 @@ from dataclasses import dataclass, replace
 from pyspark.sql import DataFrame
 
 from airtally.functions.sql import aggregate, derive, derive_once, project
-from airtally.operators.dedup import dedup_keep_last
 from airtally.operators.lineage import Measured, checkpoint_counted
 from airtally.operators.lookup import lookup
 from airtally.session import shuffle_partitions
@@ -124,9 +123,10 @@ class Series:
         return replace(self, sliced=self.sliced.drop(*columns))
 
     def keep_last(self, by: str) -> "Series":
-        """Reduce rows with the same ``order`` value to the last by a column, in the shuffle of the scans."""
-        gathered = self.sliced.repartition(*([self.key, _SLICE] if self.has_cuts else [self.key]))
-        return replace(self, sliced=dedup_keep_last(gathered, (self.key, self.order, _SLICE), by).drop(by))
+        """Reduce rows with the same ``order`` value to the last by a column, in the scans' own sort."""
+        following = f"lead({self.order}) OVER (PARTITION BY {self.key}, {_SLICE} ORDER BY {self.order}, {by})"
+        last = derive(self.sliced, _following=following).where(f"NOT _following <=> {self.order}")
+        return replace(self, sliced=last.drop("_following", by))
 
     def scan(self, /, **scans: Scan) -> "Series":
         """Add one column per scan. All of them share a single shuffle and sort."""

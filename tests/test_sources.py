@@ -108,7 +108,8 @@ def test_fetching_retries_only_what_may_succeed_later(spark):
     expected = [(code, 1, int(code), None, f"body {code}") for code in urls[:4]]
     expected += [(code, 2, int(code), None, f"body {code}") for code in ("429", "503")]
     expected += [("slow", attempt, None, "TimeoutError: after 5", None) for attempt in (1, 2)]
-    assert_same_rows(feeds.fetch_payloads(requests, transport, policy).drop("feed").collect(), expected)
+    attempts = feeds.fetch_payloads(requests, transport, policy)
+    assert_same_rows(attempts.drop("city", "feed").collect(), expected)
 
 
 def test_a_refusal_keeps_its_body(monkeypatch):
