@@ -54,11 +54,14 @@ class Tables:
         """A table with its declared schema."""
         return self.spark.read.schema(TABLE_SCHEMAS[name]).parquet(self.path(name))
 
+    def optional(self, name: str) -> DataFrame:
+        """A table that may not exist yet, and then has no rows."""
+        paths = [self.path(name)] if self.has(name) else []
+        return self.spark.read.schema(TABLE_SCHEMAS[name]).parquet(*paths)
+
     def next_id(self, name: str, column: str) -> int:
         """The number after the highest one in a table that may not exist yet."""
-        if not self.has(name):
-            return 0
-        return self.read(name).selectExpr(f"coalesce(max({column}) + 1, 0)").first()[0]
+        return self.optional(name).selectExpr(f"coalesce(max({column}) + 1, 0)").first()[0]
 
     def as_stored(self, name: str) -> DataFrame:
         """A table with whatever columns its files have."""
