@@ -5,12 +5,12 @@ city's pair of requests in one run, and it is accepted only if both its answers
 """
 
 import uuid
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame
 
 from airtally.functions.sql import aggregate, derive, derive_once, let, literal, project
-from airtally.functions.text import parse_number
+from airtally.functions.text import finite, parse_number
 from airtally.operators.dedup import dedup_keep_last
 from airtally.schema import FEED_MEASURES, MEASURES
 
@@ -63,7 +63,7 @@ def json_string(variant: str) -> str:
 
 
 def parse_responses(responses: DataFrame) -> DataFrame:
-    """Add whether the body is ``usable``, its ``reason``, and text arrays for time and measures.
+    """Add whether the body is ``usable``, its ``reason``, and the arrays of times and measures.
 
     Usable means that there is a time array and that no measure of the feed has another length or
     shape. No body, however broken, raises an error.
@@ -124,7 +124,7 @@ def flatten_hourly(parsed: DataFrame, measures: Sequence[str] = MEASURES) -> Dat
         "position_no",
         *REQUEST,
         time_text="entry.time",
-        **{name: parse_number(f"entry.{name}") for name in measures},
+        **{name: finite(f"entry.{name}") for name in measures},
     )
 
 
@@ -145,7 +145,7 @@ def join_feeds(pulls: DataFrame) -> DataFrame:
         columns |= {name: name for name in (f"response_id_{suffix}", f"position_no_{suffix}")}
         for name in FEED_MEASURES[feed]:
             arrays[name] = f"{feed}.hourly.{name}"
-            columns[name] = parse_number(f"get({name}, position_no_{suffix})")
+            columns[name] = finite(f"get({name}, position_no_{suffix})")
     accepted = derive(pulls.where("accepted"), **arrays).drop(*FEED_MEASURES)
     matched = derive_once(accepted, "pairs", matching_positions("time_w", "time_aq"))
     return project(matched.selectExpr("*", "inline(pairs)"), *PULL, **columns)
@@ -168,20 +168,29 @@ def ingest(responses: DataFrame) -> DataFrame:
 
 
 def _answer(feed: str, body: str) -> str:
-    """SQL for what a feed's body says: whether it is ``usable``, a ``reason``, and its ``hourly`` arrays."""
-    fields = ", ".join(f"{name}: ARRAY<STRING>" for name in ("time", *FEED_MEASURES[feed]))
-    hourly = "answer.content.hourly"
+    """SQL for what a feed's body says: whether it is ``usable``, a ``reason``, and its ``hourly`` arrays.
+
+    Nearly all bodies hold plain numbers. Only those that do not are read again, as text.
+    """
+    hourly, measures = "answer.content.hourly", FEED_MEASURES[feed]
     aligned = " AND ".join(
-        f"({hourly}.{name} IS NULL OR size({hourly}.{name}) = size({hourly}.time))"
-        for name in FEED_MEASURES[feed]
+        f"({hourly}.{name} IS NULL OR size({hourly}.{name}) = size({hourly}.time))" for name in measures
     )
-    return let(
-        "answer",
-        read_body(f"hourly: STRUCT<{fields}>, reason: VARIANT", body),
-        f"""struct(answer.is_object AND answer.fits AND {hourly}.time IS NOT NULL AND {aligned} AS usable,
+
+    def read_as(kind: str) -> str:
+        fields = ", ".join(f"{name}: ARRAY<{kind}>" for name in measures)
+        return read_body(f"hourly: STRUCT<time: ARRAY<STRING>, {fields}>, reason: VARIANT", body)
+
+    def judged(numbers: Callable[[str], str]) -> str:
+        arrays = ", ".join(f"{numbers(f'{hourly}.{name}')} AS {name}" for name in measures)
+        return f"""struct(
+            answer.is_object AND answer.fits AND {hourly}.time IS NOT NULL AND {aligned} AS usable,
             IF(answer.is_object, {json_string("answer.content.reason")}, NULL) AS reason,
-            {hourly} AS hourly)""",
-    )
+            struct({hourly}.time AS time, {arrays}) AS hourly)"""
+
+    from_text = judged(lambda texts: f"transform({texts}, text -> {parse_number('text')})")
+    either = f"IF(answer.fits, {judged(str)}, {let('answer', read_as('STRING'), from_text)})"
+    return let("answer", read_as("DOUBLE"), either)
 
 
 def matching_positions(weather: str, air: str) -> str:
