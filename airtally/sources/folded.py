@@ -114,16 +114,28 @@ class FoldedTable:
     """A table defined by ``fold``, a reduction that gives the same result when applied in parts.
 
     ``time`` names the column to file rows by. The fold must not combine rows of different periods.
+    With a ``compact_at`` of 2, every partition that changes is rewritten, and readers never fold.
     """
 
-    def __init__(self, destination: Destination, name: str, fold: Step, time: str | None = None):
+    def __init__(
+        self,
+        destination: Destination,
+        name: str,
+        fold: Step,
+        time: str | None = None,
+        compact_at: int | None = None,
+    ):
         self.spark, self.folder = destination.spark, destination.path(name)
-        self.fold, self.time = fold, time
+        self.fold, self.time, self.compact_at = fold, time, compact_at or COMPACT_AT
 
     def exists(self) -> bool:
         """Whether any batch has been committed."""
         return bool(self._manifests())
 
+    def next_batch(self) -> int:
+        """The id that the next batch must have."""
+        return max(self._manifests(), default=-1) + 1
+
     def merge(self, batch_id: int, folded: DataFrame, audit: Audit | None = None) -> None:
         """Add a batch's rows, already folded among themselves. Every batch must do so, in order."""
         layout, manifests = Partitioning.from_settings(self.spark), self._manifests()
@@ -141,7 +153,7 @@ class FoldedTable:
             audit(self._scan(before.schema, added))
         for partition, new in added.items():
             live[partition] = range(live.get(partition, new).start, new.stop)
-        if crowded := {partition: writes for partition, writes in live.items() if len(writes) >= COMPACT_AT}:
+        if crowded := {n: writes for n, writes in live.items() if len(writes) >= self.compact_at}:
             live |= {partition: range(writes.stop, writes.stop) for partition, writes in crowded.items()}
             live |= self._write(self.fold(self._scan(before.schema, crowded)), layout, live)
         manifest = _Manifest(batch_id, layout, before.schema, live).text()
@@ -170,7 +182,7 @@ class FoldedTable:
     def _write(self, rows: DataFrame, layout: Partitioning, live: dict[int, range]) -> dict[int, range]:
         """Write each partition's rows to its next slot, and say which writes that were."""
         upcoming = {partition: writes.stop for partition, writes in live.items()}
-        slots = {"part": list(upcoming), "slot": list(map(_slot, upcoming.values()))}
+        slots = {"part": list(upcoming), "slot": list(map(self._slot, upcoming.values()))}
         slots = self.spark.createDataFrame(pa.table(slots, pa.schema(dict.fromkeys(slots, pa.int64()))))
         filed = derive(rows, part=layout.number(rows.columns, self.time))
         filed = filed.join(slots.hint("broadcast"), "part", "left").fillna({"slot": 0})
@@ -180,9 +192,12 @@ class FoldedTable:
         return {n: range(upcoming.get(n, 0), upcoming.get(n, 0) + 1) for n in written.get["partitions"]}
 
     def _scan(self, schema: StructType, live: dict[int, Collection[int]]) -> DataFrame:
-        paths = [f"{self.folder}/rows/part={n}/slot={_slot(write)}" for n in live for write in live[n]]
+        paths = [f"{self.folder}/rows/part={n}/slot={self._slot(write)}" for n in live for write in live[n]]
         return self.spark.read.schema(schema).parquet(*paths)
 
+    def _slot(self, write: int) -> int:
+        return write % (self.compact_at + 2)
+
 
 class GroupedTable:
     """A table whose rows are replaced a group at a time, such as all the rows of one city."""
@@ -222,7 +237,3 @@ class GroupedTable:
     @staticmethod
     def _visible(changes: DataFrame) -> DataFrame:
         return changes.where("_present").drop("_present", "_batch")
-
-
-def _slot(write: int) -> int:
-    return write % (COMPACT_AT + 2)

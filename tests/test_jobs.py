@@ -175,6 +175,30 @@ def test_merging_is_checked_counted_and_repeatable(spark, destination):
     assert rows_of(publish.merge_into_history(new, merged, destination), *READING_COLUMNS) == once
 
 
+def test_a_merge_rewrites_only_its_own_periods_and_all_at_once(spark, destination, monkeypatch):
+    def merge(*rows):
+        return publish.merge_into_history(frame(spark, "published_readings", rows), history, destination)
+
+    history = frame(spark, "published_readings", [reading(h, ozone=1) for h in (0, 500, 1000)])
+    before = set(merge().inputFiles())
+    with monkeypatch.context() as patched, pytest.raises(ZeroDivisionError):
+        patched.setattr("airtally.sources.files.write_text", lambda *_: 1 / 0)
+        merge(reading(0, ozone=9), reading(1000, ozone=9))
+    assert rows_of(publish.read_history(destination), "ozone", "merge_action") == [(1, "kept")] * 3
+
+    for ozone in (2, 3, 4):
+        after = set(merge(reading(1000, ozone=ozone)).inputFiles())
+    assert len(before) == len(after) == 3 and len(before & after) == 2
+    by_name = spark.table(publish.HISTORY_TABLE)
+    assert rows_of(by_name, "ozone", "merge_action") == [(1, "kept"), (1, "kept"), (4, "replaced")]
+
+
+def test_a_merge_continues_an_unpartitioned_history(spark, destination):
+    first, stored, new = (frame(spark, "published_readings", [reading(hour)]) for hour in range(3))
+    destination.write_table(stored, publish.HISTORY_TABLE)
+    assert rows_of(publish.merge_into_history(new, first, destination), "timestamp") == [(at(1),), (at(2),)]
+
+
 def test_successive_merges_keep_every_window(spark, tmp_path, destination):
     for hours in ((10, 11), (20, 21)):
         raw = as_delivered(list(map(reading, hours)))
