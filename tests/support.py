@@ -138,3 +138,16 @@ def _sorted(rows) -> list[tuple]:
         return [(v is not None, round(v, 5) if isinstance(v, float) else v) for v in row]
 
     return sorted(rows, key=key)
+
+
+@contextmanager
+def shuffled_bytes(spark):
+    """A list that, after the block, holds what each of its stages wrote to a shuffle, largest first."""
+    context = spark.sparkContext
+    tracker, store = context.statusTracker(), context._jsc.sc().statusStore()
+    earlier, written = set(tracker.getJobIdsForGroup()), []
+    yield written
+    context._jsc.sc().listenerBus().waitUntilEmpty()
+    jobs = set(tracker.getJobIdsForGroup()) - earlier
+    stages = {stage for job in jobs for stage in tracker.getJobInfo(job).stageIds}
+    written += sorted((store.lastStageAttempt(i).shuffleWriteBytes() for i in stages), reverse=True)

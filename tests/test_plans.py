@@ -9,7 +9,7 @@ from airtally.operators.lookup import join_summary, lookup
 from airtally.queries import analyses, cleaning, dashboard, health, ingestion, quality, steps
 from airtally.sources import tables
 from tests.expected import EXPECTED_SQL
-from tests.support import assert_matches_sql, frame, reading, settings
+from tests.support import assert_matches_sql, frame, reading, settings, shuffled_bytes
 
 
 def plan_of(result, capsys) -> str:
@@ -60,14 +60,8 @@ def test_the_dashboard_summary_sorts_nothing(spark, small_dir, capsys):
 
 
 def test_cleaning_shuffles_the_readings_three_times(spark, data_dir, as_if_large):
-    context = spark.sparkContext
-    tracker, store = context.statusTracker(), context._jsc.sc().statusStore()
-    earlier = set(tracker.getJobIdsForGroup())
-    cleaning.clean_readings(spark, data_dir)
-    context._jsc.sc().listenerBus().waitUntilEmpty()
-    jobs = set(tracker.getJobIdsForGroup()) - earlier
-    stages = {stage for job in jobs for stage in tracker.getJobInfo(job).stageIds}
-    written = sorted((store.lastStageAttempt(i).shuffleWriteBytes() for i in stages), reverse=True)
+    with shuffled_bytes(spark) as written:
+        cleaning.clean_readings(spark, data_dir)
     assert written[2] > written[0] / 2 > written[3], written
 
 
