@@ -11,10 +11,10 @@ from pyspark.sql import DataFrame, SparkSession
 
 from airtally.functions.sql import aggregate, array, derive, derive_once, literal, project
 from airtally.llm import spans
-from airtally.llm.bloom import join_few
+from airtally.llm.bloom import BlockedBloomFilter, join_few
 from airtally.llm.commits import Commits
 from airtally.llm.frames import keeping_columns
-from airtally.operators.lineage import Measured
+from airtally.operators.lineage import Measured, checkpoint_with
 
 MARKER = "[REDACTED]"
 
@@ -102,43 +102,72 @@ class SecretLedger:
     def update(self, versions: DataFrame) -> int:
         """Scan the pairs of blob and rule version that the ledger lacks. Returns the number of blobs."""
         commits = Commits.open(self.spark, self.folder)
-        blobs = project(versions.select("text"), "text", blob_id=_BLOB_ID)
-        pending = Measured.of(self._pending(blobs, commits), "64 + 32 * size(rule_versions)")
-        if not pending.n_rows:
+        blobs = derive_once(versions.select("text"), "blob_id", _BLOB_ID)
+        census, counts = checkpoint_with(
+            self._census(blobs, commits), n_due="count_if(is_due)", n_familiar="count_if(is_familiar)"
+        )
+        if not counts["n_due"]:
             return 0
-        # Either way, copies collapse before the one shuffle that their text takes.
-        if pending.is_small:
-            unseen = blobs.join(pending.join_side, "blob_id").dropDuplicates(["blob_id"])
-        else:
-            unseen = blobs.dropDuplicates(["blob_id"]).join(pending.join_side, "blob_id")
+        unseen = self._unseen(blobs, census, **counts)
         found = f"explode(array(flatten({array(map(_findings_of, self._current.values()))})))"
         scanned = project(unseen, "blob_id", "rule_versions", findings=found)
         draft = commits.draft()
         draft.write("scans", derive(scanned, n_findings="size(findings)"))
         draft.commit()
-        return pending.n_rows
+        return counts["n_due"]
 
     @property
     def _current(self) -> dict[str, SecretRule]:
         return {rule.version: rule for rule in self.rules}
 
-    def _pending(self, blobs: DataFrame, commits: Commits) -> DataFrame:
-        """Each blob that some current rules have not seen, with the versions of those."""
+    @property
+    def _rule_versions(self) -> str:
+        return array(map(literal, self._current))
+
+    def _census(self, blobs: DataFrame, commits: Commits) -> DataFrame:
+        """Each blob with the rule versions that have ``seen`` it.
+
+        It ``is_due`` if a current one has not, and ``is_familiar`` if it is repeated or in the ledger.
+        """
         scans = commits.read("scans", _LEDGER)
         seen = aggregate(scans, "blob_id", seen="flatten(collect_list(rule_versions))")
-        known = blobs.select("blob_id").distinct().join(seen, "blob_id", "left")
-        missing = f"array_except({array(map(literal, self._current))}, coalesce(seen, array()))"
-        return project(known, "blob_id", rule_versions=missing).where("size(rule_versions) > 0")
+        known = aggregate(blobs, "blob_id", copies="count(*)").join(seen, "blob_id", "left")
+        return project(
+            derive(known, seen="coalesce(seen, array())"),
+            "blob_id",
+            "seen",
+            is_due=f"size(array_except({self._rule_versions}, seen)) > 0",
+            is_familiar="copies > 1 OR size(seen) > 0",
+        )
+
+    def _unseen(self, blobs: DataFrame, census: DataFrame, n_due: int, n_familiar: int) -> DataFrame:
+        """One text of each blob that is due, with the ``rule_versions`` to run on it.
+
+        Two Bloom filters settle most texts where they are read: one that is surely not familiar needs
+        every rule, and one that is surely not due needs none. Only the others are shuffled, and their
+        copies collapse before that.
+        """
+        familiar = BlockedBloomFilter.of(census.where("is_familiar"), "blob_id", n_familiar)
+        due = BlockedBloomFilter.of(census.where("is_due"), "blob_id", n_due)
+        probed = familiar.probe(blobs, "blob_id", "maybe_familiar")
+        novel = project(probed.where("NOT maybe_familiar"), "blob_id", "text", seen="array()")
+        doubtful = (
+            due.probe(probed.where("maybe_familiar"), "blob_id", "maybe_due")
+            .where("maybe_due")
+            .dropDuplicates(["blob_id"])
+            .join(census.where("is_due").hint("shuffle_hash"), "blob_id")
+        )
+        unseen = novel.union(doubtful.select(novel.columns))
+        return derive(unseen, rule_versions=f"array_except({self._rule_versions}, seen)")
 
     def _findings(self, versions: DataFrame) -> Measured:
         """The current rules' findings once the versions are scanned, for the blobs that ever had any."""
         self.update(versions)
         scans = Commits.open(self.spark, self.folder).read("scans", _LEDGER).where("n_findings > 0")
-        versions = array(map(literal, self._current))
         kinds = array(literal(rule.kind) for rule in self._current.values())
         ranked = (
             "transform(flatten(collect_list(findings)), f -> struct(f.start AS start,"
-            f" int(array_position({versions}, f.rule_version)) AS rule, f.end AS end))"
+            f" int(array_position({self._rule_versions}, f.rule_version)) AS rule, f.end AS end))"
         )
         named = f"f -> struct({kinds}[f.rule - 1] AS kind, f.start AS start, f.end AS end)"
         secrets = f"transform(sort_array(filter({ranked}, f -> f.rule > 0)), {named})"

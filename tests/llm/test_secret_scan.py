@@ -8,8 +8,8 @@ from airtally.llm import queries
 from airtally.llm.commits import Commits
 from airtally.llm.secret_scan import BASE_RULES, SecretLedger, SecretRule
 from tests.llm import brute_force
-from tests.llm.support import documents, plan_of, table, with_extras
-from tests.support import rows_of, settings
+from tests.llm.support import documents, plan_of, prose, table, with_extras
+from tests.support import rows_of, settings, shuffled_bytes
 
 # All credentials in this file are made up for the tests.
 HEX = "0123456789abcdef01234567"
@@ -74,6 +74,17 @@ def test_only_unseen_pairs_of_blob_and_rule_version_are_scanned(spark, ledger):
     assert findings(edited) == [("b.txt", 1, "pin", 4, 8)]
 
 
+def test_texts_that_are_new_or_already_scanned_are_not_shuffled(spark, ledger):
+    texts = [prose(2000, seed) for seed in range(200)]
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": -1}):
+        for corpus in (texts[:150], texts + texts[-1:] * 100):
+            with shuffled_bytes(spark) as written:
+                ledger.update(documents(spark, enumerate(corpus)))
+            assert sum(written) < sum(map(len, corpus)) / 10
+    scanned = Commits.open(spark, ledger.folder).read("scans", "blob_id BINARY")
+    assert scanned.count() == scanned.distinct().count() == len(texts)
+
+
 def test_odd_rows(spark, ledger):
     crowded = f"é {HEX} " * 30_000
     rows = [(None, HEX), (1, None), (2, ""), (3, HEX), (3, HEX), (4, crowded), (5, "a" * 1_000_000)]
