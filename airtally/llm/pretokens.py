@@ -1,5 +1,6 @@
 """Cutting text into the pre-tokens that BPE encodes one by one, whole or chunk by chunk."""
 
+import re
 from collections.abc import Iterable
 
 import numpy as np
@@ -11,14 +12,30 @@ from airtally.llm.vocabulary import Vocabulary
 # The split pattern of the public byte-level vocabularies. It covers any text and never looks back.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
+# The letters and numbers that Unicode added after version 16, which tiktoken splits as symbols.
+_LATER_ADDITIONS = (
+    "\u0558\u058B-\u058C\u088F\u0C5C\u0CDC\u208F\u209D-\u209F\uA7CE-\uA7CF\uA7D2\uA7D4\uA7DD\uA7E2"
+    "\uA7F1\uAB6C-\uAB6D\U000107BB-\U000107BF\U00010940-\U00010959\U00010EC5-\U00010EC7"
+    "\U00010ED9-\U00010EEE\U00011B0A\U00011DB0-\U00011DDB\U00011DE0-\U00011DE9\U00011DF1\U0001246F"
+    "\U00012475-\U0001247F\U00012550-\U00012686\U00016EA0-\U00016EB8\U00016EBB-\U00016ED3"
+    "\U00016FF2-\U00016FF6\U000187F8-\U000187FF\U00018CD6-\U00018CDA\U00018D09-\U00018D20"
+    "\U00018D80-\U00018DF2\U00018E00-\U00019191\U000191A0-\U000191D2\U0001B123-\U0001B128\U0001B168"
+    "\U0001D6A6\U0001DF1F-\U0001DF24\U0001DF2B-\U0001DF81\U0001DF90-\U0001DF96\U0001DFCD-\U0001DFFF"
+    "\U0001E6C0-\U0001E6DE\U0001E6E0-\U0001E6E2\U0001E6E4-\U0001E6E5\U0001E6E7-\U0001E6ED"
+    "\U0001E6F0-\U0001E6F4\U0001E6FE-\U0001E6FF\U0002B73A-\U0002B73F\U0002B81E\U0002CEA2-\U0002CEAD"
+    "\U000323B0-\U00033479\U0003D000-\U0003FC3F"
+)
+
 # No match depends on a character this far beyond its end.
 _LOOKAHEAD = 3
 _SPLITTER = regex.compile(SPLIT_PATTERN)
+_LATER_ADDITION = re.compile(f"[{_LATER_ADDITIONS[0]}-{_LATER_ADDITIONS[-1]}](?<=[{_LATER_ADDITIONS}])")
 
 
 def pretoken_ends(text: str) -> np.ndarray:
     """Where each pre-token ends, in code points."""
-    return np.cumsum(np.fromiter(map(len, _SPLITTER.findall(text, concurrent=False)), np.int64))
+    pieces = _SPLITTER.findall(_as_unicode_16(text), concurrent=False)
+    return np.cumsum(np.fromiter(map(len, pieces), np.int64))
 
 
 def chunk_boundaries(chunk: str) -> np.ndarray:
@@ -34,6 +51,7 @@ def stitch(text: str, chunks: Iterable[np.ndarray]) -> np.ndarray:
     with the text before it, the two agree from there on. Where the overlap holds no such boundary,
     pre-tokens are matched one at a time until they meet the chunks again.
     """
+    text = _as_unicode_16(text)
     ends, position = [np.empty(0, np.int64)], 0
     for boundaries in (*chunks, np.array([len(text)])):
         while position < boundaries[-1]:
@@ -67,3 +85,8 @@ class Pretokens:
         """The token ids of each text."""
         by_piece = vocabulary.encode(self._pieces.dictionary).take(self._pieces.indices)
         return pa.ListArray.from_arrays(by_piece.offsets.take(self._first_pieces), by_piece.values)
+
+
+def _as_unicode_16(text: str) -> str:
+    """The text with a symbol for each later addition, so that newer ``regex`` tables move no boundary."""
+    return text if text.isascii() else _LATER_ADDITION.sub("#", text)

@@ -3,6 +3,7 @@
 from random import Random
 
 import pytest
+import tiktoken
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
@@ -12,9 +13,9 @@ from tests.llm import brute_force
 from tests.llm.support import documents, prose, table, with_extras
 from tests.support import rows_of
 
-AWKWARD = [*"'stlreva1 \n\t!é語😀\xa0\x1c\x85\0", "'ll", "'re", "  ", "\r\n", "<|endoftext|>"]
+AWKWARD = [*"'stlreva1 \n\t!é語😀\U000323B0\xa0\x1c\x85\0", "'ll", "'re", "  ", "\r\n", "<|endoftext|>"]
 awkward_texts = st.lists(st.sampled_from(AWKWARD), max_size=80).map("".join)
-unicode_texts = st.text(st.characters(exclude_categories=["Cs", "Cn"]))
+unicode_texts = st.text(st.characters(exclude_categories=["Cs"]))
 
 
 @given(awkward_texts, st.integers(1, 20), st.integers(0, 10))
@@ -33,6 +34,16 @@ def test_any_text_has_the_ids_that_tiktoken_gives_and_decodes_to_itself(vocabula
     assert vocabulary.decode(ids).to_pylist() == [text.encode() for text in texts]
 
 
+@pytest.mark.parametrize(("neighbour", "pattern"), [("a", r"\p{L}"), ("1", r"\p{N}")])
+def test_every_code_point_is_a_letter_or_number_just_if_it_is_to_tiktoken(neighbour, pattern):
+    characters = [chr(code) for code in range(128, 0x110000) if not 0xD800 <= code < 0xE000]
+    single_bytes = {bytes([byte]): byte for byte in range(256)}
+    matcher = tiktoken.Encoding("matcher", pat_str=pattern, mergeable_ranks=single_bytes, special_tokens={})
+    ends = set(pretoken_ends(neighbour + f"\0{neighbour}".join(characters)).tolist())
+    joined = {character for i, character in enumerate(characters) if 3 * i + 1 not in ends}
+    assert not joined ^ set(matcher.decode(matcher.encode_ordinary("".join(characters))))
+
+
 def test_the_sample_documents(spark, data_dir, sample_texts):
     tokenize = brute_force.tokenizer(queries.VOCABULARY).encode_ordinary
     encoded = {i: tokenize(text) for i, text in sample_texts.items()}
