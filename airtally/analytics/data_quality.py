@@ -6,7 +6,8 @@ from airtally.functions.clock import MICROS_PER_HOUR, add_hours, micros_between
 from airtally.functions.sql import aggregate, derive, literal, one_row_each, project
 from airtally.operators.dedup import dedup_keep_last
 from airtally.operators.gaps import grid_extents, mark_gaps
-from airtally.operators.profile import QUARTILES, profile_schema
+from airtally.operators.lineage import checkpoint
+from airtally.operators.profile import QUARTILES, describe_columns
 from airtally.operators.ranges import PARTICLE_CHECK, failed_checks
 from airtally.operators.ranking import add_tallies, summarize_tallies, tally_values
 from airtally.operators.series import POSITION, Series, last_before, max_before
@@ -21,16 +22,29 @@ STICKY_MEASURES = tuple(name for name in MEASURES if name != "precipitation")
 def raw_profile(raw: DataFrame) -> DataFrame:
     """Size, type and filled cells of each reading column, and statistics of each measure.
 
-    Texts are tallied before they are parsed, so each different text is parsed only once.
+    One scan tallies the texts, and all figures come from the tallies, so each different text is
+    parsed only once. Of the keys, and of the rows themselves, only the presence is tallied.
     """
+
+    def n_filled(name: str) -> str:
+        return f"coalesce(sum(IF(column_name = {literal(name)}, n, 0)), 0)"
+
     readings = raw.selectExpr(*READING_COLUMNS)
-    numbers = coerce_numeric(tally_values(readings, MEASURES), ["value"])
+    cells = project(
+        readings,
+        _row="''",
+        **{name: f"IF({name} IS NULL, NULL, '')" for name in KEY},
+        **{name: f"string({name})" for name in MEASURES},
+    )
+    texts = checkpoint(tally_values(cells, cells.columns))
+    columns = describe_columns(texts, readings.dtypes, n_filled("_row"), n_filled)
+    numbers = coerce_numeric(texts, ["value"])
     # Junk is counted as zero and not filtered out, since a filter would move back before the tally.
     known = derive(numbers, n="IF(value IS NULL, 0, n)")
     statistics = summarize_tallies(add_tallies(known), QUARTILES)
     is_measure = f"column_name IN ({', '.join(map(literal, MEASURES))})"
     return derive(
-        profile_schema(readings).join(statistics, "column_name", "left"),
+        columns.join(statistics, "column_name", "left"),
         n_numbers=f"IF({is_measure}, coalesce(n_numbers, 0), NULL)",
     )
 

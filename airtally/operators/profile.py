@@ -1,6 +1,6 @@
 """A first look at a table: its size, types, filled cells, statistics and first rows."""
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame
 
@@ -18,14 +18,19 @@ def table_shape(frame: DataFrame) -> DataFrame:
 
 def profile_schema(frame: DataFrame) -> DataFrame:
     """Each column's type and number of filled cells, beside the table's size."""
-    columns = frame.dtypes
-    filled = {f"_{i}": f"count({quoted(name)})" for i, (name, _) in enumerate(columns)}
+    return describe_columns(frame, frame.dtypes, "count(*)", lambda name: f"count({quoted(name)})")
+
+
+def describe_columns(
+    source: DataFrame, columns: Sequence[tuple[str, str]], n_rows: str, n_filled: Callable[[str], str]
+) -> DataFrame:
+    """The rows of ``profile_schema`` for some names and types, counted by aggregates over ``source``."""
+    filled = {f"_{i}": n_filled(name) for i, (name, _) in enumerate(columns)}
     described = one_row_each(
         {"column_name": literal(name), "dtype": literal(dtype), "n_rows": "n", "non_null": f"_{i}"}
         for i, (name, dtype) in enumerate(columns)
     )
-    counts = aggregate(frame, n="count(*)", **filled)
-    return project(counts, described, n_cols=str(len(columns)))
+    return project(aggregate(source, n=n_rows, **filled), described, n_cols=str(len(columns)))
 
 
 def describe_numeric(frame: DataFrame, columns: Sequence[str] = MEASURES) -> DataFrame:
