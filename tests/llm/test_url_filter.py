@@ -72,6 +72,21 @@ def test_false_positives_never_block(spark, max_filter_bytes):
     assert "ShuffledHashJoin" in plan and "Python" not in plan
 
 
+def test_a_listed_address_with_a_third_of_all_pages_is_split_between_tasks(spark):
+    crawl = spark.range(0, 30_000, numPartitions=8).selectExpr(
+        "id AS page_id", "'http://a.org/' || IF(id % 3 = 0, 0, id) AS url"
+    )
+    at_scale = {
+        "spark.sql.autoBroadcastJoinThreshold": -1,
+        "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": 1000,
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": 1000,
+    }
+    with settings(spark, at_scale):
+        judged = judge_urls(crawl, crawl.where("page_id < 3"))
+        assert sum(row.listed for row in judged.collect()) == 10_002
+    assert "skew=true" in plan_of(judged)
+
+
 def test_null_and_repeated_ids_long_addresses_and_empty_tables(spark):
     long = "http://a.org/" + "x/" * 200_000
     crawl = table(spark, [(None, long), *[(1, "http://b.org")] * 2], "page_id BIGINT, url STRING")
