@@ -8,7 +8,7 @@ from airtally.functions.numeric import on_line
 from airtally.functions.sql import count_true, derive, literal, split_generated_code
 from airtally.operators.lineage import checkpoint_with
 from airtally.operators.ranking import medians_of, tally_values
-from airtally.operators.series import POSITION, Series, first_after, last_before
+from airtally.operators.series import POSITION, Series, first_after_in_reverse, last_before
 from airtally.schema import MEASURES
 
 MISSING_MEASURES = count_true(f"{measure} IS NULL" for measure in MEASURES)
@@ -27,7 +27,7 @@ def interpolate_along(series: Series, axis: str, columns: Sequence[str] = MEASUR
         known_at = f"IF({name} IS NULL, NULL, _x)"
         x0, y0, x1, y1 = (f"_{name}_{part}" for part in ("x0", "y0", "x1", "y1"))
         scans |= {x0: last_before(known_at), y0: last_before(name)}
-        scans |= {x1: first_after(known_at), y1: first_after(name)}
+        scans |= {x1: first_after_in_reverse(known_at), y1: first_after_in_reverse(name)}
         filled[name] = f"coalesce({name}, {on_line('_x', x0, y0, x1, y1)}, {y0}, {y1})"
     scanned = series.derive(_x=f"double({axis})").scan(**scans)
     if series.has_cuts:

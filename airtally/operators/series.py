@@ -73,6 +73,11 @@ def first_after(value: str) -> Scan:
     return Scan(value, "lead({value}) IGNORE NULLS OVER ({rows})", summary, _NEAREST)
 
 
+def first_after_in_reverse(value: str) -> Scan:
+    """``first_after`` for many values. They share a pass and a sort, where each ``lead`` takes a pass."""
+    return replace(first_after(value), window="last({value}, true) OVER ({later})")
+
+
 POSITION = total_before("1")
 
 
@@ -129,7 +134,7 @@ class Series:
         return replace(self, sliced=last.drop("_following", by))
 
     def scan(self, /, **scans: Scan) -> "Series":
-        """Add one column per scan. All of them share a single shuffle and sort."""
+        """Add one column per scan. All of them share a single shuffle, and one sort for each direction."""
         own = {
             name: _over(scan, scan.value, f"{self.key}, {_SLICE}", self.order)
             for name, scan in scans.items()
@@ -158,8 +163,9 @@ class Series:
 
 def _over(scan: Scan, value: str, partition: str, order: str) -> str:
     rows = f"PARTITION BY {partition} ORDER BY {order}"
-    earlier = f"{rows} ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING"
-    return scan.window.format(value=value, all=f"PARTITION BY {partition}", rows=rows, earlier=earlier)
+    passed = "ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING"
+    frames = {"earlier": f"{rows} {passed}", "later": f"{rows} DESC {passed}"}
+    return scan.window.format(value=value, all=f"PARTITION BY {partition}", rows=rows, **frames)
 
 
 def _choose_cuts(rows: DataFrame, slice_rows: int, key: str, order: str) -> Measured:

@@ -12,6 +12,7 @@ from airtally.operators.series import (
     SLICE_ROWS_SETTING,
     Series,
     first_after,
+    first_after_in_reverse,
     last_before,
     max_before,
     min_before,
@@ -36,7 +37,7 @@ def test_scans_do_not_depend_on_the_cuts(spark, slice_rows):
             extremes = (max(before, default=None), min(before, default=None))
             nearest = (before[-1] if before else None, after[0] if after else None)
             rows.append((city, i, value))
-            expected.append((city, i, value, sum(before), *extremes, *nearest))
+            expected.append((city, i, value, sum(before), *extremes, *nearest, nearest[1]))
 
     with settings(spark, {SLICE_ROWS_SETTING: slice_rows}):
         series = Series.of(spark.createDataFrame(rows, "city STRING, i INT, v INT"), order="i")
@@ -46,6 +47,7 @@ def test_scans_do_not_depend_on_the_cuts(spark, slice_rows):
         lowest=min_before("v"),
         earlier=last_before("v"),
         later=first_after("v"),
+        later_in_reverse=first_after_in_reverse("v"),
     )
     assert series.has_cuts == (slice_rows < 1000)
     assert_same_rows(scanned.rows.collect(), expected)
