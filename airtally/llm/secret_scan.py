@@ -14,7 +14,7 @@ from airtally.llm import spans
 from airtally.llm.bloom import BlockedBloomFilter, join_few
 from airtally.llm.commits import Commits
 from airtally.llm.frames import keeping_columns
-from airtally.operators.lineage import Measured, checkpoint_with
+from airtally.operators.lineage import Measured, checkpoint, checkpoint_with
 
 MARKER = "[REDACTED]"
 
@@ -64,7 +64,6 @@ _LEDGER = (
     "blob_id BINARY, rule_versions ARRAY<STRING>, n_findings INT,"
     " findings ARRAY<STRUCT<rule_version: STRING, start: INT, end: INT>>"
 )
-_BLOB_ID = "unhex(sha2(coalesce(string(text), ''), 256))"
 
 
 @dataclass(frozen=True)
@@ -80,37 +79,42 @@ class SecretLedger:
     rules: Sequence[SecretRule] = RULES
 
     def scan(self, versions: DataFrame) -> DataFrame:
-        """Add ``secrets`` to rows with a ``text``: ``kind``, ``start`` and ``end``, by start, then rule.
+        """The rows with ``blob_id`` and ``secrets`` in place of their ``text``.
+
+        A secret has ``kind``, ``start`` and ``end``; they are ordered by start, then rule. The texts are
+        read once to address them, and once more if any is due.
 
         Every row gets the findings of its whole text, whatever ids, paths or revisions it has, null or
         repeated. A null text is empty and has none. Columns named ``secrets`` or ``blob_id`` are
         replaced, and no rows give no rows.
         """
-        addressed = derive(versions.drop("secrets"), blob_id=_BLOB_ID)
-        joined = addressed.join(self._findings(versions).join_side, "blob_id", "left")
+        paths = checkpoint(_addressed(versions).drop("text", "secrets"))
+        self._update(versions, paths)
+        joined = paths.join(self._findings().join_side, "blob_id", "left")
         return derive(joined, secrets="coalesce(secrets, array())")
 
     def redact(self, documents: DataFrame, marker: str = MARKER) -> DataFrame:
         """All rows and columns, with ``marker`` in place of each secret. Null texts stay null."""
 
         def replace_secrets(rows: DataFrame) -> DataFrame:
-            found = join_few(derive_once(rows, "blob_id", _BLOB_ID), self._findings(rows), "blob_id", "left")
+            self.update(rows)
+            found = join_few(_addressed(rows), self._findings(), "blob_id", "left")
             return derive(found, text=spans.redacted("text", "secrets", marker))
 
         return keeping_columns(documents, replace_secrets)
 
     def update(self, versions: DataFrame) -> int:
         """Scan the pairs of blob and rule version that the ledger lacks. Returns the number of blobs."""
+        return self._update(versions, _addressed(versions))
+
+    def _update(self, versions: DataFrame, blob_ids: DataFrame) -> int:
         commits = Commits.open(self.spark, self.folder)
-        blobs = derive_once(versions.select("text"), "blob_id", _BLOB_ID)
         census, counts = checkpoint_with(
-            self._census(blobs, commits), n_due="count_if(is_due)", n_familiar="count_if(is_familiar)"
+            self._census(blob_ids, commits), n_due="count_if(is_due)", n_familiar="count_if(is_familiar)"
         )
         if not counts["n_due"]:
             return 0
-        unseen = self._unseen(blobs, census, **counts)
-        found = f"explode(array(flatten({array(map(_findings_of, self._current.values()))})))"
-        scanned = project(unseen, "blob_id", "rule_versions", findings=found)
+        scanned = self._scan_due(_addressed(versions.select("text")), census, **counts)
         draft = commits.draft()
         draft.write("scans", derive(scanned, n_findings="size(findings)"))
         draft.commit()
@@ -140,29 +144,30 @@ class SecretLedger:
             is_familiar="copies > 1 OR size(seen) > 0",
         )
 
-    def _unseen(self, blobs: DataFrame, census: DataFrame, n_due: int, n_familiar: int) -> DataFrame:
-        """One text of each blob that is due, with the ``rule_versions`` to run on it.
+    def _scan_due(self, blobs: DataFrame, census: DataFrame, n_due: int, n_familiar: int) -> DataFrame:
+        """Each blob that is due, with the ``rule_versions`` that were run on it and their ``findings``.
 
-        Two Bloom filters settle most texts where they are read: one that is surely not familiar needs
-        every rule, and one that is surely not due needs none. Only the others are shuffled, and their
-        copies collapse before that.
+        Two Bloom filters settle most texts where they are read: one that is surely not due needs no
+        rule, and one that is surely not familiar gets them all. Only the other texts are shuffled to
+        their census entries, and their copies collapse before that.
         """
-        familiar = BlockedBloomFilter.of(census.where("is_familiar"), "blob_id", n_familiar)
         due = BlockedBloomFilter.of(census.where("is_due"), "blob_id", n_due)
-        probed = familiar.probe(blobs, "blob_id", "maybe_familiar")
-        novel = project(probed.where("NOT maybe_familiar"), "blob_id", "text", seen="array()")
-        doubtful = (
-            due.probe(probed.where("maybe_familiar"), "blob_id", "maybe_due")
-            .where("maybe_due")
-            .dropDuplicates(["blob_id"])
-            .join(census.where("is_due").hint("shuffle_hash"), "blob_id")
-        )
-        unseen = novel.union(doubtful.select(novel.columns))
-        return derive(unseen, rule_versions=f"array_except({self._rule_versions}, seen)")
+        familiar = BlockedBloomFilter.of(census.where("is_familiar"), "blob_id", n_familiar)
+        found = f"flatten({array(map(_findings_of, self._current.values()))})"
 
-    def _findings(self, versions: DataFrame) -> Measured:
-        """The current rules' findings once the versions are scanned, for the blobs that ever had any."""
-        self.update(versions)
+        probed = due.probe(blobs, "blob_id", "maybe_due").where("maybe_due")
+        probed = familiar.probe(probed, "blob_id", "maybe_familiar")
+        novel = derive(probed, rule_versions=f"IF(maybe_familiar, array(), {self._rule_versions})")
+        early = derive_once(novel, "early", found)
+
+        waiting = project(early, "blob_id", "early", text="IF(maybe_familiar, text, '')")
+        met = waiting.dropDuplicates(["blob_id"]).join(census.where("is_due").hint("shuffle_hash"), "blob_id")
+        unseen = derive(met, rule_versions=f"array_except({self._rule_versions}, seen)")
+        late = derive_once(unseen, "late", found)
+        return project(late, "blob_id", "rule_versions", findings="concat(early, late)")
+
+    def _findings(self) -> Measured:
+        """The current rules' findings, for the blobs that ever had any."""
         scans = Commits.open(self.spark, self.folder).read("scans", _LEDGER).where("n_findings > 0")
         kinds = array(literal(rule.kind) for rule in self._current.values())
         ranked = (
@@ -174,6 +179,10 @@ class SecretLedger:
         return Measured.of(aggregate(scans, "blob_id", secrets=secrets), "64 + 48 * size(secrets)")
 
 
+def _addressed(versions: DataFrame) -> DataFrame:
+    return derive_once(versions.drop("blob_id"), "blob_id", "unhex(sha2(coalesce(string(text), ''), 256))")
+
+
 def _findings_of(rule: SecretRule) -> str:
     version = literal(rule.version)
     is_due = f"array_contains(rule_versions, {version}) AND contains(text, {literal(rule.clue)})"

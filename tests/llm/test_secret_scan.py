@@ -3,6 +3,7 @@
 from random import Random
 
 import pytest
+from pyspark.sql import functions as F
 
 from airtally.llm import queries
 from airtally.llm.commits import Commits
@@ -85,6 +86,20 @@ def test_texts_that_are_new_or_already_scanned_are_not_shuffled(spark, ledger):
     assert scanned.count() == scanned.distinct().count() == len(texts)
 
 
+def test_texts_are_read_twice_and_only_once_if_none_is_due(spark, ledger):
+    reads = spark.sparkContext.accumulator(0)
+
+    @F.udf("STRING")
+    def read_text(doc_id):
+        reads.add(1)
+        return f"{doc_id % 15} {HEX}"
+
+    versions = spark.range(20).select("id", read_text("id").alias("text"))
+    for n_reads in (40, 60):
+        assert rows_of(ledger.scan(versions).selectExpr("size(secrets)")) == [(1,)] * 20
+        assert reads.value == n_reads
+
+
 def test_odd_rows(spark, ledger):
     crowded = f"é {HEX} " * 30_000
     rows = [(None, HEX), (1, None), (2, ""), (3, HEX), (3, HEX), (4, crowded), (5, "a" * 1_000_000)]
