@@ -3,6 +3,7 @@
 import random
 
 from airtally.models import anomalies
+from airtally.plans import publish
 from tests.support import (
     TYPICAL,
     frame,
@@ -37,3 +38,13 @@ def test_scoring_sensors_does_not_shuffle_evidence_for_every_reading(spark):
         scores = anomalies.sensor_anomaly_scores(readings, places).toPandas()
     assert len(scores) == 40 * 480 and scores.notna().all(axis=None)
     assert sum(written) < 10 * one_shuffle(readings), written
+
+
+def test_a_merge_shuffles_the_history_and_the_new_rows_once(spark, destination):
+    windows = (range(400), range(300, 700))
+    history, new = (frame(spark, "published_readings", varied_readings(20, hours)) for hours in windows)
+    with shuffled_bytes(spark) as written:
+        merged = publish.merge_into_history(new, history, destination)
+    actions = dict(merged.groupBy("merge_action").count().collect())
+    assert actions == {"kept": 6000, "replaced": 2000, "inserted": 6000}
+    assert sum(written) < 1.5 * one_shuffle(history.union(new)), written
