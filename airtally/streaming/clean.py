@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame
 from airtally.functions.clock import date_of
 from airtally.functions.sql import aggregate, derive, project
 from airtally.operators.cleaning import interpolate_and_mark
-from airtally.operators.dedup import dedup_exact, dedup_keep_last
+from airtally.operators.dedup import dedup_exact
 from airtally.operators.gaps import fill_gaps
 from airtally.operators.impute import KNOWN_BITS, fill_with
 from airtally.operators.ranges import repair
@@ -28,6 +28,9 @@ from airtally.sources.folded import EVERYTHING, FoldedTable, GroupedTable, Scope
 from airtally.sources.tables import Tables
 from airtally.streaming.job import LiveJob
 
+# A batch that spans more partitions than this is shuffled to file it, rather than written as it lies.
+MAX_FILES_PER_TASK = 64
+
 
 def live_clean_readings(raw: DataFrame, aliases: DataFrame, destination: Destination) -> LiveJob:
     """Keep the clean table current. While no city has some measure, it keeps its last good state."""
@@ -53,9 +56,11 @@ class _CleanTables:
 
     def update(self, batch: DataFrame, batch_id: int) -> None:
         """Take in a batch of valid readings."""
-        self.versions.merge(batch_id, dedup_exact(batch))
+        n_partitions = batch.selectExpr(self.versions.partition_of(batch)).distinct().count()
+        self.versions.merge(batch_id, dedup_exact(batch), gathered=n_partitions <= MAX_FILES_PER_TASK)
         if batch_id == 0:
-            self._interpolate(batch_id, self.versions.read(), EVERYTHING)
+            saved = self.versions.read()
+            self._interpolate(batch_id, Series.of_saved(saved, saved.count()), EVERYTHING)
             self._publish(batch_id, medians_of(self.tallies.read()), EVERYTHING)
             return
 
@@ -65,7 +70,7 @@ class _CleanTables:
         context = self.versions.read(since(scope, "read_from")).unionByName(
             project(scope, "city", timestamp="first_time"), allowMissingColumns=True
         )
-        self._interpolate(batch_id, context, since(scope, "write_from"))
+        self._interpolate(batch_id, Series.of(context), since(scope, "write_from"))
 
         before, now = run_together(
             self.destination.spark,
@@ -76,9 +81,9 @@ class _CleanTables:
             scope = self._with_cities_lacking(moved, scope)
         self._publish(batch_id, now, since(scope, "write_from"))
 
-    def _interpolate(self, batch_id: int, versions: DataFrame, rewritten: Scope) -> None:
-        survivors = dedup_keep_last(versions, ever_sent=f"bit_or({KNOWN_BITS})").drop("ingest_seq")
-        rows = interpolate_and_mark(Series.of(derive(survivors, known=KNOWN_BITS)))
+    def _interpolate(self, batch_id: int, versions: Series, rewritten: Scope) -> None:
+        survivors = versions.derive(known=KNOWN_BITS).keep_last("ingest_seq", ever_sent="bit_or(known)")
+        rows = interpolate_and_mark(survivors)
         self.interpolated.replace(batch_id, rewritten.keep(derive(rows, reading_date=date_of("timestamp"))))
 
         fresh = self.interpolated.read(rewritten)
@@ -112,10 +117,14 @@ class _CleanTables:
         if unknown := [name for name in MEASURES if name not in medians]:
             log.warning("clean table not updated: no city has reported %s", ", ".join(unknown))
             rows = rows.where("false")
+        # Read whole, the rows come from files of the same partitions, so only inserted ones need to move.
+        gathered = rewritten is EVERYTHING
+        arrange = self.clean.gather if gathered else None
         self.clean.replace(
             batch_id,
-            fill_gaps(repair(fill_with(rows, medians)), keep=["reading_date"]),
+            fill_gaps(repair(fill_with(rows, medians)), keep=["reading_date"], arrange=arrange),
             audit=lambda written: require_publishable(written.drop("reading_date"), allow_empty=True),
+            gathered=gathered,
         )
 
 

@@ -4,12 +4,18 @@ import random
 
 from airtally.models import anomalies
 from airtally.plans import publish
+from airtally.queries import cleaning_sql
+from airtally.sources.tables import Tables
+from airtally.streaming.clean import live_clean_readings
 from tests.support import (
     TYPICAL,
+    as_delivered,
+    assert_matches_sql,
     frame,
     reading,
     settings,
     shuffled_bytes,
+    write_tables,
 )
 
 NO_BROADCASTS = {"spark.sql.autoBroadcastJoinThreshold": -1}
@@ -48,3 +54,14 @@ def test_a_merge_shuffles_the_history_and_the_new_rows_once(spark, destination):
     actions = dict(merged.groupBy("merge_action").count().collect())
     assert actions == {"kept": 6000, "replaced": 2000, "inserted": 6000}
     assert sum(written) < 1.5 * one_shuffle(history.union(new)), written
+
+
+def test_the_cleaning_stream_shuffles_a_first_batch_three_times(spark, tmp_path, destination):
+    with_gaps = [row for i, row in enumerate(varied_readings(80, range(400))) if i % 100]
+    data_dir = write_tables(tmp_path / "data", raw_readings=as_delivered(with_gaps))
+    tables = Tables(spark, data_dir)
+    job = live_clean_readings(tables.read("raw_readings"), tables.city_aliases, destination)
+    with shuffled_bytes(spark) as written:
+        job.update(job.stream, 0)
+    assert written[2] > written[0] / 2 > written[3], written
+    assert_matches_sql(job.result(), cleaning_sql.CLEAN_READINGS, data_dir)
