@@ -62,7 +62,7 @@ def test_the_dashboard_summary_sorts_nothing(spark, small_dir, capsys):
 def test_cleaning_shuffles_the_readings_three_times(spark, data_dir, as_if_large):
     with shuffled_bytes(spark) as written:
         cleaning.clean_readings(spark, data_dir)
-    assert written[2] > written[0] / 2 > written[3], written
+    assert written[1] > written[0] / 2 > written[2], written
 
 
 def test_filters_reach_the_scan(spark, small_dir, capsys):

@@ -3,8 +3,11 @@
 import random
 
 from airtally.models import anomalies
+from airtally.operators.cleaning import Cleaning
+from airtally.operators.series import SLICE_ROWS_SETTING
 from airtally.plans import publish
 from airtally.queries import cleaning_sql
+from airtally.sources.csv_files import write_csv
 from airtally.sources.tables import Tables
 from airtally.streaming.clean import live_clean_readings
 from tests.support import (
@@ -65,3 +68,19 @@ def test_the_cleaning_stream_shuffles_a_first_batch_three_times(spark, tmp_path,
         job.update(job.stream, 0)
     assert written[2] > written[0] / 2 > written[3], written
     assert_matches_sql(job.result(), cleaning_sql.CLEAN_READINGS, data_dir)
+
+
+def test_cleaning_a_csv_folder_shuffles_the_readings_twice(spark, tmp_path, destination):
+    write_csv(frame(spark, "published_readings", varied_readings(20, range(800))), str(tmp_path / "raw"))
+    with shuffled_bytes(spark) as written:
+        counts = publish.clean_csv(str(tmp_path / "raw"), frame(spark, "city_aliases", []), destination)
+    assert [row.n_clean for row in counts.collect()] == [800] * 20
+    assert written[1] > written[0] / 2 > written[2], written
+
+
+def test_a_flood_of_copies_collapses_before_it_is_shuffled(spark):
+    raw = frame(spark, "raw_readings", as_delivered([reading(0)] * 50_000 + [reading(1)]))
+    with settings(spark, {SLICE_ROWS_SETTING: 1000}), shuffled_bytes(spark) as written:
+        (counts,) = Cleaning(raw, frame(spark, "city_aliases", [])).report_by_city().collect()
+    assert (counts.n_loaded, counts.n_exact_duplicates, counts.n_clean) == (50_001, 49_999, 2)
+    assert sum(written) < one_shuffle(raw) / 10, written
