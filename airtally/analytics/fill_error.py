@@ -1,9 +1,12 @@
 """How wrong a straight line through an outage is, measured where the true hours are known."""
 
+from collections.abc import Iterator
+
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
 
-from airtally.functions.numeric import on_line
-from airtally.functions.sql import aggregate, array, derive, derive_once, literal, one_row_each, project
+from airtally.functions.sql import aggregate, derive
 from airtally.operators.periods import hourly_means
 from airtally.operators.ranges import blank_impossible
 from airtally.schema import MEASURES
@@ -11,38 +14,65 @@ from airtally.schema import MEASURES
 GAP_HOURS = (1, 3, 6, 12, 24)
 BLOCK_HOURS = 512
 
+_REACH = max(GAP_HOURS) + 1
+_TOTALS = "measure_name STRING, gap_hours BIGINT, n BIGINT, total DOUBLE, squares DOUBLE, largest DOUBLE"
+
 
 def interpolation_error_by_gap(deduped: DataFrame) -> DataFrame:
     """Per measure and gap length, the errors of filling every such stretch that is in fact complete.
 
-    Each block of a city's hourly means is gathered into one row, with the hours that its last trials
-    reach into. The trials are then generated and aggregated in place, and never shuffled.
+    Each block of a city's hourly means goes to one task, with the hours that its last trials reach
+    into. The trials are added up there a batch of hours at a time, and never become rows.
     """
-    first, own = (f"floor((hour - {back}) / {BLOCK_HOURS})" for back in (max(GAP_HOURS) + 1, 0))
+    first, own = (f"floor((hour - {back}) / {BLOCK_HOURS})" for back in (_REACH, 0))
     means = hourly_means(blank_impossible(deduped), *MEASURES)
     copies = derive(means, block=f"explode(sequence({first}, {own}))")
-    in_order = f"sort_array(collect_list(struct(hour, {', '.join(MEASURES)})))"
-    by_measure = one_row_each(
-        {
-            "measure_name": literal(name),
-            "hours": f"filter(means, h -> h.{name} IS NOT NULL).hour",
-            "known": f"array_compact(means.{name})",
-        }
-        for name in MEASURES
-    )
-    series = project(aggregate(copies, "city", "block", means=in_order), "block", by_measure)
-    starts = project(series, "*", "posexplode(hours) AS (start, hour)").where(f"block = {own}")
-    trials = derive(starts, gap_hours=f"explode({array(map(str, GAP_HOURS))})").where(
-        "get(hours, start + gap_hours + 1) = hour + gap_hours + 1"
-    )
-    estimate = on_line("step", "0", "known[start]", "gap_hours + 1", "known[start + gap_hours + 1]")
-    hidden = derive(trials, step="explode(sequence(1, gap_hours))")
+    in_order = copies.repartition("city", "block").sortWithinPartitions("city", "block", "hour")
     return aggregate(
-        derive_once(hidden, "error", f"abs({estimate} - known[start + step])"),
+        in_order.mapInArrow(_error_totals, _TOTALS),
         "measure_name",
-        "gap_hours",
-        n_trials="count_if(step = 1)",
-        mean_abs_error="avg(error)",
-        rmse="sqrt(avg(error * error))",
-        max_abs_error="max(error)",
+        "int(gap_hours) AS gap_hours",
+        n_trials="sum(n)",
+        mean_abs_error="sum(total) / sum(n * gap_hours)",
+        rmse="sqrt(sum(squares) / sum(n * gap_hours))",
+        max_abs_error="max(largest)",
     )
+
+
+def _error_totals(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Add up the trials that end in each batch of ordered hours. They may begin in the batches before."""
+    earlier = []
+    for batch in batches:
+        hours = pa.concat_batches([*earlier, batch])
+        if totals := list(_trials(hours, first_end=len(hours) - len(batch))):
+            yield pa.RecordBatch.from_pylist(totals)
+        earlier = [hours.slice(max(len(hours) - _REACH, 0))]
+
+
+def _trials(hours: pa.RecordBatch, first_end: int) -> Iterator[dict]:
+    """Totals of the trials that begin in their own block, and end in row ``first_end`` or later."""
+    city = hours["city"].dictionary_encode(null_encoding="encode").indices.to_numpy()
+    hour, block = hours["hour"].to_numpy(), hours["block"].to_numpy()
+    follows = (np.diff(city) == 0) & (np.diff(block) == 0) & (np.diff(hour) == 1)
+    is_own = hour // BLOCK_HOURS == block
+    for name in MEASURES:
+        means = hours[name].to_numpy(zero_copy_only=False)
+        known = hours[name].is_valid().to_numpy(zero_copy_only=False)
+        stretch = np.append(0, np.cumsum(~(follows & known[:-1] & known[1:])))
+        for gap in GAP_HOURS:
+            span = gap + 1
+            starts = np.flatnonzero((stretch[span:] == stretch[:-span]) & is_own[:-span])
+            starts = starts[starts + span >= first_end]
+            if not len(starts):
+                continue
+            steps = np.arange(1, span)[:, None]
+            first, last = means[starts], means[starts + span]
+            errors = np.abs(first + (last - first) * steps / span - means[starts + steps])
+            yield {
+                "measure_name": name,
+                "gap_hours": gap,
+                "n": len(starts),
+                "total": errors.sum(),
+                "squares": np.square(errors).sum(),
+                "largest": errors.max(),
+            }

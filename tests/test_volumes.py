@@ -6,7 +6,7 @@ from airtally.models import anomalies
 from airtally.operators.cleaning import Cleaning
 from airtally.operators.series import SLICE_ROWS_SETTING
 from airtally.plans import publish
-from airtally.queries import cleaning_sql
+from airtally.queries import cleaning_sql, quality, quality_sql
 from airtally.sources.csv_files import write_csv
 from airtally.sources.tables import Tables
 from airtally.streaming.clean import live_clean_readings
@@ -84,3 +84,14 @@ def test_a_flood_of_copies_collapses_before_it_is_shuffled(spark):
         (counts,) = Cleaning(raw, frame(spark, "city_aliases", [])).report_by_city().collect()
     assert (counts.n_loaded, counts.n_exact_duplicates, counts.n_clean) == (50_001, 49_999, 2)
     assert sum(written) < one_shuffle(raw) / 10, written
+
+
+def test_fill_trials_never_become_rows_and_span_batches_and_blocks(spark, tmp_path, capsys):
+    rows = [row for i, row in enumerate(varied_readings(2, range(600))) if i % 170]
+    rows = [row if i % 45 else row | {"ozone": None} for i, row in enumerate(rows)]
+    data_dir = write_tables(tmp_path, raw_readings=as_delivered(rows))
+    with settings(spark, {"spark.sql.execution.arrow.maxRecordsPerBatch": 11}):
+        errors = quality.interpolation_error_by_gap(spark, data_dir)
+        errors.explain()
+        assert capsys.readouterr().out.count("Generate ") == 1
+        assert_matches_sql(errors, quality_sql.INTERPOLATION_ERRORS, data_dir)
