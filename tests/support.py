@@ -8,6 +8,7 @@ from pathlib import Path
 import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
+from py4j.protocol import Py4JJavaError
 from pyspark.sql import DataFrame
 
 from airtally.schema import TABLE_SCHEMAS
@@ -148,6 +149,20 @@ def shuffled_bytes(spark):
     earlier, written = set(tracker.getJobIdsForGroup()), []
     yield written
     context._jsc.sc().listenerBus().waitUntilEmpty()
-    jobs = set(tracker.getJobIdsForGroup()) - earlier
-    stages = {stage for job in jobs for stage in tracker.getJobInfo(job).stageIds}
-    written += sorted((store.lastStageAttempt(i).shuffleWriteBytes() for i in stages), reverse=True)
+    sizes = {}
+    for job in set(tracker.getJobIdsForGroup()) - earlier:
+        stages = {i: _stage_bytes(store, i) for i in tracker.getJobInfo(job).stageIds}
+        n_known = sum(size is not None for size in stages.values())
+        assert n_known >= store.job(job).numCompletedStages(), "Spark has forgotten a stage that ran"
+        sizes |= stages
+    written += sorted((size or 0 for size in sizes.values()), reverse=True)
+
+
+def _stage_bytes(store, stage: int) -> int | None:
+    """None if Spark has forgotten the stage. It forgets skipped ones first, which wrote nothing."""
+    try:
+        return store.lastStageAttempt(stage).shuffleWriteBytes()
+    except Py4JJavaError as error:
+        if error.java_exception.getClass().getName() != "java.util.NoSuchElementException":
+            raise
+        return None

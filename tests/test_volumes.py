@@ -1,6 +1,9 @@
 """How much data the large jobs move, compared with shuffling their input once."""
 
 import random
+from functools import reduce
+
+from pyspark.sql import DataFrame
 
 from airtally.models import anomalies
 from airtally.operators.cleaning import Cleaning
@@ -40,6 +43,15 @@ def one_shuffle(rows) -> int:
     return sum(written)
 
 
+def test_shuffles_are_measured_after_spark_forgets_skipped_stages(spark):
+    parts = (spark.range(i, i + 1, numPartitions=1).repartition(1) for i in range(30))
+    rows = reduce(DataFrame.union, parts).coalesce(1)
+    with shuffled_bytes(spark) as written:
+        for _ in range(50):
+            rows.collect()
+    assert len(written) > 1000 and sum(size > 0 for size in written) == 30
+
+
 def test_scoring_sensors_does_not_shuffle_evidence_for_every_reading(spark):
     readings = frame(spark, "published_readings", varied_readings(40, range(480)))
     places = frame(spark, "locations", [(f"Town {i}", 10.0, 20 + i / 1000, 0) for i in range(40)])
